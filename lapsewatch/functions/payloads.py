@@ -15,12 +15,9 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "problem",
 }
-_ENVELOPE = """
-    job struct<id bigint, username string, validts bigint,
-               confirmed bigint, checked bigint, valid bigint, email string>,
-    complete boolean,
-    problem string
-"""
+_JOBS = """array<struct<
+    id bigint, username string, validts bigint,
+    confirmed bigint, checked bigint, valid bigint, email string>>"""
 _MAY_BE_NO_STRING = r"\A(?:[\[{]|(?:true|false|-?\d[\d.eE+-]*|\"?-?Infinity\"?)\z)"
 
 
@@ -36,27 +33,29 @@ def decode_payload(payload: Column) -> Column:
     A usable payload is one JSON object with an integer id, a string username and email, and
     checked and valid each the integer 0 or 1. An unreadable validts or confirmed becomes null.
     """
-    # The JSON reader stops at the end of the first value. Inside an envelope, text after that
-    # value keeps it from reaching "complete".
-    envelope = F.concat(F.lit('{"job":'), payload, F.lit(',"complete":true}'))
+    # The JSON reader ignores whatever follows the first value. So the payload is read in a list,
+    # where a marker comes second only if the payload is exactly one value.
+    marker = F.xxhash64(payload)
+    listed = F.concat(F.lit("["), payload, F.lit(',{"id":'), marker.cast("string"), F.lit("}]"))
 
     def typed(parsed: Column) -> Column:
-        job = parsed["job"]
+        job = F.get(parsed, 0)
         values = {k: _flag(job[k]) if k in FLAG_KEYS else job[k] for k in PAYLOAD_KEYS}
-        filled = parsed["complete"]
+        filled = F.get(parsed, 1)["id"] == marker
         for key in _REQUIRED_KEYS:
             filled &= values[key].isNotNull()
-        # The reader turns any JSON value into text where text is declared, and reports a wrong
-        # type like broken syntax. Only the rows where either may have happened are read again.
+        # The reader turns any JSON value into text where text is declared, and gives null for a
+        # wrong type as for broken syntax. Only rows where either may have happened are read again.
         plain = (
-            parsed["problem"].isNull()
-            & ~values["username"].rlike(_MAY_BE_NO_STRING)
-            & ~values["email"].rlike(_MAY_BE_NO_STRING)
+            job["validts"].isNotNull()
+            & job["confirmed"].isNotNull()
+            & ~job["username"].rlike(_MAY_BE_NO_STRING)
+            & ~job["email"].rlike(_MAY_BE_NO_STRING)
         )
         usable = filled & (plain | _is_json_with_string_names(payload))
         return F.when(usable, F.struct(*(value.alias(key) for key, value in values.items())))
 
-    return _once(F.from_json(envelope, _ENVELOPE, _STRICT_JSON), typed)
+    return _once(F.from_json(listed, _JOBS, _STRICT_JSON), typed)
 
 
 def _is_json_with_string_names(payload: Column) -> Column:

@@ -26,7 +26,7 @@ def train_renewal(
         usable_jobs(jobs)
         .where(F.isnotnull("validts"))
         .groupBy("id", "validts")
-        .agg(F.min_by(copy, "job_no").alias("first_job"))
+        .agg(F.min_by(copy, F.struct("job_no", "as_of")).alias("first_job"))
         .select("id", "validts", "first_job.*")
     )
     subset = f"IF(validts > {as_of}, 'open', IF({classifier.is_held_out()}, 'test', 'train'))"

@@ -42,13 +42,13 @@ def segment_accounts(profiles: DataFrame, segments: int = 4, seed: int = 42) ->
 def _find_centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
     """Start again from other centres in the rare case that a segment ends up empty."""
     vectors = points.select(array_to_vector(F.col("point")).alias("features"), "count")
+    segments = min(segments, points.count())
     for start in range(_MAX_STARTS):
         model = KMeans(
             k=segments, weightCol="count", initSteps=3, maxIter=100, tol=2e-3, seed=seed + start
         ).fit(vectors)
         centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=itemgetter(-1))
-        used, distinct_points = points.agg(F.count_distinct(_nearest(centres)), F.count("*")).first()
-        if used == min(segments, distinct_points):
+        if points.select(_nearest(centres)).distinct().count() == segments:
             return centres
     raise RuntimeError(f"k-means left a segment empty in {_MAX_STARTS} starts")
 

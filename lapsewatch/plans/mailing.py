@@ -7,8 +7,7 @@ from lapsewatch.operators.jobs import progress
 from lapsewatch.operators.outcomes import apply_verdicts, new_verdicts, with_clock
 from lapsewatch.plans.campaign import Campaign
 from lapsewatch.plans.queueing import enqueue_due_jobs
-from lapsewatch.sources.readers import stream_files
-from lapsewatch.sources.tables import JOB_QUEUE, SUBSCRIBERS
+from lapsewatch.sources.tables import SUBSCRIBERS
 from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.streaming.worker import QueueWorker
 
@@ -22,11 +21,12 @@ def send_and_report(
     """
     this_run = F.col("as_of") == as_of
     queued = enqueue_due_jobs(subscribers, as_of, warehouse, campaign.lead_days)
-    worker = QueueWorker(campaign, warehouse, name="mailing")
-    worker.work_off(stream_files(warehouse.spark, warehouse.queue.path, JOB_QUEUE))
+    worker = QueueWorker(warehouse.queue.path, campaign, warehouse)
+    worker.work_off()
 
     # A job may have been queued by an earlier call, before its subscriber changed address.
-    outcomes = worker.outcomes.read().where(this_run).join(subscribers, ["id", "email"], "left_semi")
+    outcomes = worker.outcomes.read().where(this_run)
+    outcomes = outcomes.join(subscribers.select("id", "email"), ["id", "email"])
     warehouse.table(SUBSCRIBERS).write(apply_verdicts(subscribers, new_verdicts(outcomes)))
 
     figures = queued.selectExpr("1L AS jobs").unionByName(

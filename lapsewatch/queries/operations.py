@@ -6,8 +6,9 @@ from lapsewatch.operators import estimates, jobs, outcomes, renewals, worker_log
 from lapsewatch.plans import queueing
 from lapsewatch.plans.archives import archive_worker_logs
 from lapsewatch.queries import DRY_RUN_CLOCK
+from lapsewatch.sources.log_files import read_worker_logs
 from lapsewatch.sources.readers import read_table, read_tables
-from lapsewatch.sources.tables import DELIVERY_RECEIPTS, JOB_QUEUE, SUBSCRIBERS, WORKER_LOGS
+from lapsewatch.sources.tables import DELIVERY_RECEIPTS, JOB_QUEUE, SUBSCRIBERS
 from lapsewatch.sources.warehouse import Warehouse
 
 
@@ -29,7 +30,7 @@ def missed_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each run how much of its queue the workers finished."""
-    queue, logs = read_tables(spark, data_dir, JOB_QUEUE, WORKER_LOGS)
+    queue, logs = read_table(spark, data_dir, JOB_QUEUE), read_worker_logs(spark, data_dir)
     return jobs.run_progress(queue, worker_logs.step_lines(logs, "done"))
 
 
@@ -37,7 +38,7 @@ def requeue_lost_jobs(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Put the jobs that crashes and stopped runs left unfinished on the retry queue."""
-    queue, logs = read_tables(spark, data_dir, JOB_QUEUE, WORKER_LOGS)
+    queue, logs = read_table(spark, data_dir, JOB_QUEUE), read_worker_logs(spark, data_dir)
     retry_queue = queueing.requeue_lost_jobs(queue, logs, Warehouse(spark, output))
     return retry_queue.select("as_of", "id", "job_no", "payload")
 
@@ -59,38 +60,38 @@ def parse_worker_logs(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Archive the workers' text logs as a typed event table."""
-    events = archive_worker_logs(read_table(spark, data_dir, WORKER_LOGS), Warehouse(spark, output))
+    events = archive_worker_logs(read_worker_logs(spark, data_dir), Warehouse(spark, output))
     return events.drop("raw_line", "run_day")
 
 
 def job_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell from the logs how long each job took and whether it was sent, skipped or lost."""
-    return worker_logs.job_traces(read_table(spark, data_dir, WORKER_LOGS))
+    return worker_logs.job_traces(read_worker_logs(spark, data_dir))
 
 
 def cumulative_spend(
     spark: SparkSession, data_dir: str, *, unit_cost: int = outcomes.UNIT_COST
 ) -> DataFrame:
     """Report what address checks cost on each run day, and in total up to it."""
-    daily = worker_logs.daily_spend(read_table(spark, data_dir, WORKER_LOGS), unit_cost)
+    daily = worker_logs.daily_spend(read_worker_logs(spark, data_dir), unit_cost)
     return outcomes.cumulative_spend(daily, order_by="run_day")
 
 
 def repeat_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the money wasted on checking the same subscriber again."""
-    return worker_logs.repeat_charges(read_table(spark, data_dir, WORKER_LOGS))
+    return worker_logs.repeat_charges(read_worker_logs(spark, data_dir))
 
 
 def duplicate_sends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find addresses that got several reminders on one day."""
-    return worker_logs.duplicate_sends(read_table(spark, data_dir, WORKER_LOGS))
+    return worker_logs.duplicate_sends(read_worker_logs(spark, data_dir))
 
 
 def run_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the length and speed of each run, to choose the number of workers."""
-    return worker_logs.run_throughput(read_table(spark, data_dir, WORKER_LOGS))
+    return worker_logs.run_throughput(read_worker_logs(spark, data_dir))
 
 
 def approx_service_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long workers waited for the validator and the mail transport each day."""
-    return estimates.service_latency(read_table(spark, data_dir, WORKER_LOGS))
+    return estimates.service_latency(read_worker_logs(spark, data_dir))

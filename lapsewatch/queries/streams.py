@@ -20,20 +20,23 @@ from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.streaming import accounts, deliveries, sessions, verdicts
 from lapsewatch.streaming.worker import QueueWorker
 
+_MAIN_QUEUE = f"{JOB_QUEUE.name}.parquet"
+
 
 def stream_reminders(
     spark: SparkSession,
     data_dir: str,
     *,
+    queue: str = _MAIN_QUEUE,
     validator: Service = DRY_RUN_VALIDATOR,
     sender: str = SENDER,
     template: str = TEMPLATE,
     output: str | None = None,
 ) -> DataFrame:
-    """Work off the job queue, and return the messages that it has given so far."""
+    """Work off a queue in the data folder, and return all messages that workers have made."""
     campaign = Campaign(validator, sender=sender, template=template)
-    worker = QueueWorker(campaign, Warehouse(spark, output))
-    worker.work_off(stream_table(spark, data_dir, JOB_QUEUE))
+    worker = QueueWorker(f"{data_dir}/{queue}", campaign, Warehouse(spark, output))
+    worker.work_off()
     return worker.warehouse.worker_outbox.read()
 
 
@@ -41,15 +44,16 @@ def stream_counters(
     spark: SparkSession,
     data_dir: str,
     *,
+    queue: str = _MAIN_QUEUE,
     validator: Service = DRY_RUN_VALIDATOR,
     sender: str = SENDER,
     template: str = TEMPLATE,
     output: str | None = None,
 ) -> DataFrame:
-    """Work off the job queue, and return the totals that the worker publishes as it goes."""
+    """Work off a queue in the data folder, and return the totals that its worker keeps."""
     campaign = Campaign(validator, sender=sender, template=template)
-    worker = QueueWorker(campaign, Warehouse(spark, output))
-    worker.work_off(stream_table(spark, data_dir, JOB_QUEUE))
+    worker = QueueWorker(f"{data_dir}/{queue}", campaign, Warehouse(spark, output))
+    worker.work_off()
     return worker.grand_totals()
 
 

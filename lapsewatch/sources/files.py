@@ -9,6 +9,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def qualify(spark: SparkSession, location: str) -> str:
+    """The one full spelling of a path, with its scheme."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it exists."""
     file_system, path = _resolve(spark, location)

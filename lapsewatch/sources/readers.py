@@ -10,9 +10,15 @@ from lapsewatch.sources.tables import Field, Table
 # A backlog is worked off in micro-batches of about this size at most.
 MICRO_BATCH_BYTES = 64 * 2**30
 
-# Reader options under which text formats keep line breaks, outer spaces and cents.
+# Reader options under which text formats keep empty text, line breaks, outer spaces and cents.
 _FORMAT_DEFAULTS = {
-    "csv": {"header": "true", "multiLine": "true", "escape": '"', "mode": "FAILFAST"},
+    "csv": {
+        "header": "true",
+        "multiLine": "true",
+        "escape": '"',
+        "nullValue": r"\N",
+        "mode": "FAILFAST",
+    },
     "json": {"primitivesAsString": "true", "mode": "FAILFAST"},
 }
 
@@ -51,7 +57,7 @@ def stream_files(
     else:
         reader = reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
     # The file source takes a single file only when it is given as a pattern.
-    parent, _, name = path.rstrip("/").rpartition("/")
+    parent, _, name = files.qualify(spark, path).rpartition("/")
     return reader.parquet(f"{parent}/{{{name}}}")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lapsewatch.sources import files
 
 _COMMITTED = "_COMMITTED"
+_BEFORE_FIRST_BATCH = -1
 _VERSION = "v[0-9]*"
 _SAFE_NAME = re.compile(r"[\w.-]*")
 
@@ -157,7 +158,7 @@ class UpsertTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str], fold_every: int = 32
     ) -> None:
-        self.spark, self.schema, self.key, self.fold_every = spark, schema, list(key), fold_every
+        self.key, self.fold_every = list(key), fold_every
         self._bases = VersionedTable(spark, f"{path}/base", schema, ["batch"])
         self._changes = VersionedTable(
             spark, f"{path}/changes", f"{schema}, batch_id bigint", ["batch"]
@@ -166,28 +167,31 @@ class UpsertTable:
     def start_from(self, rows: DataFrame) -> None:
         """Set the rows that the table holds before the first batch, unless that was done."""
         if not self._bases.exists():
-            self._bases.write(rows, batch=-1)
+            self._bases.write(rows, batch=_BEFORE_FIRST_BATCH)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Publish what one micro-batch changed, and return those rows as stored."""
         stored = self._changes.write(rows.withColumn("batch_id", F.lit(batch_id)), batch=batch_id)
         if (batch_id + 1) % self.fold_every == 0:
-            self._bases.write(self.read(before=batch_id + 1), batch=batch_id)
+            self._bases.write(self._overlay(self.read(before=batch_id), stored), batch=batch_id)
         return stored.drop("batch_id")
 
     def read(self, before: float = float("inf")) -> DataFrame:
         """The current rows, or those that stood before the given batch."""
-        base = max(_batches(self._bases, before), default=None)
-        later = [batch for batch in _batches(self._changes, before) if base is None or batch > base]
-        rows = empty_table(self.spark, self.schema) if base is None else self._bases.read(batch=base)
+        base = max(_batches(self._bases, before), default=_BEFORE_FIRST_BATCH)
+        later = [batch for batch in _batches(self._changes, before) if batch > base]
+        rows = self._bases.read(batch=base)
         if not later:
             return rows
         changes = self._changes.read(batch=later)
         if len(later) > 1:
             age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch_id")))
             changes = changes.withColumn("age", age).where("age = 1")
-        changes = changes.select(*rows.columns)
-        return changes.unionByName(rows.join(changes, self.key, "left_anti"))
+        return self._overlay(rows, changes)
+
+    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        unchanged = rows.join(changes.select(*self.key), self.key, "left_anti")
+        return changes.select(*rows.columns).unionByName(unchanged)
 
 
 def _batches(table: VersionedTable, before: float) -> list[int]:

@@ -40,7 +40,7 @@ class Warehouse:
 
         self.verdicts = Ledger(spark, f"{root}/verdicts", VERDICT)
         self.receipts = Ledger(spark, f"{root}/receipts", RECEIPT)
-        self.queue = Ledger(spark, f"{root}/queue", JOB_QUEUE.schema)
+        self.queue = Ledger(spark, f"{root}/{JOB_QUEUE.name}.parquet", JOB_QUEUE.schema)
         self.retry_queue = Ledger(spark, f"{root}/retry_queue", f"{JOB_QUEUE.schema}, id bigint")
         self.worker_outbox = Ledger(spark, f"{root}/worker_outbox", MESSAGE)
         self.log_events = Ledger(spark, f"{root}/log_events", LOG_EVENT, ["run_day"])

@@ -1,5 +1,7 @@
 """The queue worker: from a stream of JSON jobs to outcomes, messages and live totals."""
 
+import zlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from lapsewatch.operators.skew import salted_join
 from lapsewatch.plans.campaign import Campaign
 from lapsewatch.plans.validation import buy_verdicts
 from lapsewatch.session import run_together
+from lapsewatch.sources import files
+from lapsewatch.sources.readers import stream_files
 from lapsewatch.sources.scratch import stage
 from lapsewatch.sources.stores import UpsertTable, VersionedTable
 from lapsewatch.sources.tables import JOB_QUEUE
@@ -25,7 +29,7 @@ _OUTCOME = (
 
 
 class QueueWorker:
-    """Works off one queue. Its ``name`` ties it to its checkpoint and its own tables.
+    """Works off one queue folder, for which it has its own checkpoint and tables.
 
     ``outcomes`` has a row per usable job, ``quarantine`` the other jobs with their payloads, and
     ``totals`` the counters of each run so far. Messages go to ``warehouse.worker_outbox``, each
@@ -33,18 +37,20 @@ class QueueWorker:
     same address share one call of the validator.
     """
 
-    def __init__(self, campaign: Campaign, warehouse: Warehouse, name: str = "worker") -> None:
-        self.campaign, self.warehouse = campaign, warehouse
-        spark, self._folder = warehouse.spark, warehouse.stream_folder(name)
+    def __init__(self, queue: str, campaign: Campaign, warehouse: Warehouse) -> None:
+        spark = warehouse.spark
+        self.queue, self.campaign, self.warehouse = files.qualify(spark, queue), campaign, warehouse
+        self._folder = warehouse.stream_folder(f"worker_{zlib.crc32(self.queue.encode()):08x}")
         self.outcomes = VersionedTable(spark, f"{self._folder}/outcomes", _OUTCOME, ["batch"])
         self.quarantine = VersionedTable(
             spark, f"{self._folder}/quarantine", JOB_QUEUE.schema, ["batch"]
         )
         self.totals = UpsertTable(spark, f"{self._folder}/totals", _TOTALS, ["as_of"])
 
-    def work_off(self, job_stream: DataFrame) -> None:
+    def work_off(self, files_per_batch: int | None = None) -> None:
         """Handle every job that has arrived and was not handled before, then stop."""
-        jobs = decode_jobs(job_stream.dropDuplicates(["as_of", "job_no"]))
+        arriving = stream_files(self.warehouse.spark, self.queue, JOB_QUEUE, files_per_batch)
+        jobs = decode_jobs(arriving.dropDuplicates(["as_of", "job_no"]))
         jobs = jobs.withColumn("payload", F.when(F.col("corrupt"), F.col("payload")))
         drain(jobs, self._folder, self._handle, output_mode="append")
 
