@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 def payment_succeeded(status: str = "status") -> Column:
     """Whether the status is 'success' in any case. Every other one, pending too, has failed."""
-    return F.col(status).rlike(r"(?i)\Asuccess\z")
+    value = F.col(status)
+    return (value == "success") | value.rlike(r"(?i)\Asuccess\z")
 
 
 def was_sent(status: str = "status") -> Column:

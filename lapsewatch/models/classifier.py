@@ -33,13 +33,19 @@ def fit(train: DataFrame, features: Sequence[str], label: str, folder: str) -> P
     Text and boolean features are categories, and nulls are skipped. All weights share one normal
     prior, so a rare category is pulled towards the average and a frequent one is not. One blank
     example of each class keeps the fit defined for any input.
+
+    Equal examples are merged into one with a weight. The table is therefore read once, and the
+    optimiser iterates over no more rows than there are combinations of feature values.
     """
-    blanks = train.sparkSession.range(2, numPartitions=1).selectExpr("CAST(id AS DOUBLE) AS label")
-    examples = train.select(*features, F.col(label).cast("double").alias("label"))
+    examples = train.groupBy(*features, F.col(label).cast("double").alias("label")).count()
+    classes = train.sparkSession.range(2, numPartitions=1)
+    blanks = classes.selectExpr("CAST(id AS DOUBLE) AS label", "1L AS count")
     examples = pin(examples.unionByName(blanks, allowMissingColumns=True))
+    total = examples.agg(F.sum("count")).first()[0]
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASH_BUCKETS)
     regression = LogisticRegression(
-        regParam=1 / (_PRIOR_VARIANCE * examples.count()),
+        weightCol="count",
+        regParam=1 / (_PRIOR_VARIANCE * total),
         standardization=False,
         maxIter=_MAX_ITERATIONS,
         tol=_TOLERANCE,

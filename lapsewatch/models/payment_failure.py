@@ -10,14 +10,15 @@ from lapsewatch.session import run_together
 from lapsewatch.sources.scratch import stage
 from lapsewatch.sources.stores import new_version
 
-# The counts of an order's and a customer's other payments enter as smoothed log odds.
+# The other payments of the order and of the customer enter as smoothed log odds, in steps of a
+# quarter so that many examples are equal.
 _FEATURES = {
     "system": "trim(lower(pay_system))",
-    "size": "CAST(floor(log2(1 + abs(amount))) AS STRING)",
+    "size": "CAST(floor(log(4, 1 + abs(amount))) AS STRING)",
     "pays_in_full": "amount = price",
-    "customer_odds": "ln((user_failures + 0.75) / (user_successes + 3.75))",
+    "customer_odds": "rint(4 * ln((user_failures + 0.75D) / (user_successes + 3.75D))) / 4",
+    "order_odds": "rint(4 * ln((order_failures + 0.5D) / (order_successes + 2.5D))) / 4",
     "order_failed": "log1p(least(order_failures, 10))",
-    "order_odds": "ln((order_failures + 0.5) / (order_successes + 2.5))",
     "already_covered": "order_received + amount > price AND order_successes < 20",
 }
 

@@ -1,6 +1,7 @@
 """The rules of a table definition, applied to whole tables: types, checks, keys and cascades."""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.raw_values import is_decimal, read_as
 from lapsewatch.functions.text import strip_accents
-from lapsewatch.operators.skew import find_hot_keys, salted_join
+from lapsewatch.operators.skew import salted_join
+from lapsewatch.sources.scratch import stage
 from lapsewatch.sources.tables import Field, Table
 
 
@@ -97,23 +99,15 @@ def cascade_delete(tables: BillingTables, requests: DataFrame) -> BillingTables:
         requests.select(F.col(name).alias("id")).dropna().distinct()
         for name in ("account_id", "order_id")
     )
-    closed = accounts.join(account_ids, "id", "left_semi")
-    closed = closed.selectExpr("id AS user_id", "true AS owner_closed")
-    marked = salted_join(
-        orders.join(order_ids.withColumn("requested", F.lit(True)), "id", "left"),
-        closed,
-        "user_id",
-        "left",
-        spread_by="id",
-        hot=find_hot_keys(orders, "user_id"),
-    )
-    is_deleted = F.coalesce("requested", "owner_closed", F.lit(False))
-    deleted_orders = marked.where(is_deleted).selectExpr("id AS order_id")
-    kept_payments = salted_join(payments, deleted_orders, "order_id", "left_anti", spread_by="id")
+    closed = accounts.join(account_ids, "id", "left_semi").selectExpr("id AS user_id")
+    of_closed = salted_join(orders, closed, "user_id", "left_semi", spread_by="id").select("id")
+    requested = orders.select("id").join(order_ids, "id", "left_semi")
+    deleted = stage(of_closed.union(requested))
+    kept = salted_join(payments, deleted.toDF("order_id"), "order_id", "left_anti", spread_by="id")
     return BillingTables(
         accounts.join(account_ids, "id", "left_anti"),
-        marked.where(~is_deleted).select(*orders.columns),
-        kept_payments.select(*payments.columns),
+        orders.join(deleted, "id", "left_anti"),
+        kept.select(*payments.columns),
     )
 
 
@@ -139,6 +133,11 @@ def _broken_rule(field: Field, found_type: str) -> Column:
 
 
 def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    keys = rows.selectExpr(*(f"lower(CAST({name} AS STRING)) AS {name}" for name in columns))
-    cells = keys.unpivot([], list(columns), "column_name", "key_value").dropna()
-    return cells.groupBy("column_name", "key_value").agg(F.count("*").alias("n"))
+    types = dict(rows.dtypes)
+
+    def counts(name: str) -> DataFrame:
+        key = F.lower(name) if types[name] == "string" else F.col(name)
+        grouped = rows.where(F.isnotnull(name)).groupBy(key.alias("key")).count()
+        return grouped.selectExpr(f"'{name}' column_name", "string(key) key_value", "count AS n")
+
+    return reduce(DataFrame.unionByName, map(counts, columns))

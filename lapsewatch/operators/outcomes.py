@@ -25,13 +25,13 @@ def latest_verdicts(email_verdicts: DataFrame) -> DataFrame:
     )
 
 
-def apply_verdicts(subscribers: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The subscribers, with each of ``verdicts`` (one per id) in ``valid`` and ``checked`` set."""
+def apply_verdicts(subscribers: DataFrame, verdicts: DataFrame, on: str = "id") -> DataFrame:
+    """The subscribers, with each verdict (one per ``on``) in ``valid`` and ``checked`` set."""
     updates = {
         "checked": F.col("checked") | F.isnotnull("verdict"),
         "valid": F.coalesce("verdict", "valid"),
     }
-    joined = subscribers.join(verdicts.select("id", "verdict"), "id", "left")
+    joined = subscribers.join(verdicts.select(on, "verdict"), on, "left")
     return joined.withColumns(updates).select(*subscribers.columns)
 
 
@@ -54,11 +54,6 @@ def decide(jobs: DataFrame) -> DataFrame:
     ).drop("verdict")
 
 
-def new_verdicts(outcomes: DataFrame) -> DataFrame:
-    """The ``id, verdict`` that outcomes were charged for, ready for :func:`apply_verdicts`."""
-    return outcomes.where("charged").select("id", F.col("sendable").alias("verdict"))
-
-
 def render_messages(
     outcomes: DataFrame, sender: str = SENDER, template: str = TEMPLATE
 ) -> DataFrame:

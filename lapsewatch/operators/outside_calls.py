@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,10 +36,13 @@ def call_service(
     if not count:
         return
     tasks = min(service.concurrency, context.defaultParallelism, count)
-    caller = _caller(service.call, argument, threads=service.concurrency // tasks)
+    unanswered = context.accumulator(0)
+    caller = _caller(service.call, argument, service.concurrency // tasks, unanswered)
     schema = StructType(list(requests.schema)).add("accepted", "boolean").add("error", "string")
     for wave in _waves(requests, key, math.ceil(count / service.calls_per_commit)):
         yield wave.repartition(tasks, *key).mapInArrow(caller, schema)
+    if unanswered.value:
+        logger.warning("%d of %d outside calls got no answer", unanswered.value, count)
 
 
 def _waves(requests: DataFrame, key: Sequence[str], count: int) -> Iterator[DataFrame]:
@@ -51,13 +55,14 @@ def _waves(requests: DataFrame, key: Sequence[str], count: int) -> Iterator[Data
         yield clustered.where(F.col("wave") == wave).drop("wave")
 
 
-def _caller(call: Callable, argument: Callable[[dict], object], threads: int) -> Callable:
+def _caller(call: Callable, argument: Callable, threads: int, unanswered: Accumulator) -> Callable:
     def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(threads) as pool:
             for batch in batches:
                 answers = list(pool.map(answer, batch.to_pylist()))
                 accepted = pa.array([accepted for accepted, _ in answers], pa.bool_())
                 errors = pa.array([error for _, error in answers], pa.string())
+                unanswered.add(accepted.null_count)
                 yield batch.append_column("accepted", accepted).append_column("error", errors)
 
     def answer(row: dict) -> tuple[bool | None, str | None]:

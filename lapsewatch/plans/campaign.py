@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.expiry import DAY, LEAD_DAYS
+from lapsewatch.functions.expiry import DAY, LEAD_DAYS, is_due
 from lapsewatch.functions.statuses import was_sent
 from lapsewatch.operators.audience import due_subscribers, needs_validation
 from lapsewatch.operators.outcomes import (
@@ -18,7 +18,6 @@ from lapsewatch.operators.outcomes import (
     audit_log,
     cumulative_spend,
     latest_verdicts,
-    new_verdicts,
     render_messages,
     resolve_outcomes,
     run_clock,
@@ -77,6 +76,21 @@ def write_audit_log(outcomes: DataFrame, as_of: int, warehouse: Warehouse) -> Da
     return warehouse.audit_log.write(audit_log(outcomes, as_of), run_day=day, as_of=as_of)
 
 
+def write_back(
+    subscribers: DataFrame, outcomes: DataFrame, as_of: int, campaign: Campaign, warehouse: Warehouse
+) -> DataFrame:
+    """Publish the subscribers with the verdicts that a run was charged for; this finishes the run.
+
+    Only unchecked due subscribers can change. The rest of the table is copied without a shuffle.
+    """
+    verdicts = outcomes.where("charged").selectExpr("email", "sendable AS verdict").distinct()
+    due = is_due(F.col("validts"), as_of, campaign.lead_days).eqNullSafe(True)
+    may_change = due & ~F.col("checked")
+    changed = apply_verdicts(subscribers.where(may_change), verdicts, on="email")
+    updated = subscribers.where(~may_change).unionByName(changed)
+    return warehouse.table(SUBSCRIBERS).write(updated, label=_label(as_of))
+
+
 def run_campaign(
     subscribers: DataFrame, as_of: int, campaign: Campaign, warehouse: Warehouse
 ) -> RunResult:
@@ -94,8 +108,7 @@ def run_campaign(
         lambda: write_audit_log(outcomes, as_of, warehouse),
         lambda: warehouse.run_summaries.write(summary, as_of=as_of),
     )
-    updated = apply_verdicts(subscribers, new_verdicts(outcomes))
-    return RunResult(*written, warehouse.table(SUBSCRIBERS).write(updated, label=_label(as_of)))
+    return RunResult(*written, write_back(subscribers, outcomes, as_of, campaign, warehouse))
 
 
 def daily_campaigns(
@@ -108,7 +121,7 @@ def daily_campaigns(
     table = warehouse.table(SUBSCRIBERS)
     clocks = [first_as_of + day * DAY for day in range(days)]
     for as_of in clocks:
-        if not table.has(_label(as_of)):
+        if not (table.has(_label(as_of)) and warehouse.run_summaries.exists(as_of=as_of)):
             run_campaign(subscribers, as_of, campaign, warehouse)
         subscribers = table.read()
     return cumulative_spend(warehouse.run_summaries.read()).where(F.col("as_of").isin(clocks))

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.jobs import progress
-from lapsewatch.operators.outcomes import apply_verdicts, new_verdicts, with_clock
-from lapsewatch.plans.campaign import Campaign
+from lapsewatch.operators.outcomes import with_clock
+from lapsewatch.plans.campaign import Campaign, write_back
 from lapsewatch.plans.queueing import enqueue_due_jobs
-from lapsewatch.sources.tables import SUBSCRIBERS
 from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.streaming.worker import QueueWorker
 
@@ -23,11 +22,7 @@ def send_and_report(
     queued = enqueue_due_jobs(subscribers, as_of, warehouse, campaign.lead_days)
     worker = QueueWorker(warehouse.queue.path, campaign, warehouse)
     worker.work_off()
-
-    # A job may have been queued by an earlier call, before its subscriber changed address.
-    outcomes = worker.outcomes.read().where(this_run)
-    outcomes = outcomes.join(subscribers.select("id", "email"), ["id", "email"])
-    warehouse.table(SUBSCRIBERS).write(apply_verdicts(subscribers, new_verdicts(outcomes)))
+    write_back(subscribers, worker.outcomes.read().where(this_run), as_of, campaign, warehouse)
 
     figures = queued.selectExpr("1L AS jobs").unionByName(
         worker.totals.read().where(this_run), allowMissingColumns=True

@@ -7,7 +7,7 @@ from lapsewatch.functions.statuses import was_sent
 from lapsewatch.operators.jobs import usable_jobs
 from lapsewatch.sources.stores import UpsertTable
 from lapsewatch.sources.warehouse import Warehouse
-from lapsewatch.streaming.runner import drain
+from lapsewatch.streaming.runner import drain, drop_copies
 
 
 def stream_delivery_windows(
@@ -17,9 +17,9 @@ def stream_delivery_windows(
     folder = warehouse.stream_folder(f"delivery_windows_{window_seconds}s")
     schema = "window_start bigint, attempts bigint, sent bigint, failure_rate double"
     table = UpsertTable(warehouse.spark, f"{folder}/windows", schema, ["window_start"])
+    attempts = receipt_stream.select("receipt_no", "attempted_at", was_sent().alias("sent"))
     windows = (
-        receipt_stream.select("receipt_no", "attempted_at", was_sent().alias("sent"))
-        .dropDuplicates(["receipt_no"])
+        drop_copies(attempts, ["receipt_no"])
         .groupBy(F.window("attempted_at", f"{window_seconds} seconds"))
         .agg(F.count("*").alias("attempts"), F.count_if("sent").alias("sent"))
         .withColumn("window_start", F.unix_seconds("window.start"))

@@ -1,8 +1,9 @@
-"""Running a stream until its backlog is empty."""
+"""What the streams share: dropping repeated rows, and running until the backlog is empty."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 # Without watermarks the state only grows, so it is kept off the heap and saved as a change log.
@@ -15,6 +16,21 @@ _STATE_SETTINGS = {
 }
 
 
+def drop_copies(stream: DataFrame, key: list[str]) -> DataFrame:
+    """Pass each row on once, however late its copies come. Rows with the same ``key`` are equal.
+
+    On a stream Spark shuffles all copies before it drops any. They are therefore first merged
+    within each Arrow batch, so that a flood of one row doesn't land on a single task.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates(key)
+
+
 def drain(
     stream: DataFrame,
     folder: str,

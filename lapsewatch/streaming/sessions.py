@@ -11,7 +11,7 @@ from lapsewatch.streaming.runner import drain
 # The longest that an address check is expected to take.
 MAX_GAP_SECONDS = 60
 
-_SESSION = "log_file string, first_at bigint, last_at bigint, line_count bigint"
+_SPAN = "log_file string, first_at bigint, last_at bigint, line_count bigint"
 
 
 def stream_worker_sessions(
@@ -23,43 +23,49 @@ def stream_worker_sessions(
     windows can only report by emitting all sessions in every batch. So the stream sums lines into
     slots of ``max_gap`` seconds, inside which no session can end, and each batch rebuilds the
     sessions of just the files that it touched from their slots.
+
+    A line is remembered as one bit in a word for 64 line numbers. Copies set the same bit, so
+    they count once without a row of state for every line.
     """
     spark, folder = warehouse.spark, warehouse.stream_folder(f"worker_sessions_{max_gap}s")
-    slots = UpsertTable(spark, f"{folder}/slots", f"{_SESSION}, slot bigint", ["log_file", "slot"])
-    sessions = UpsertTable(spark, f"{folder}/sessions", _SESSION, ["log_file"])
+    key = ["log_file", "slot", "word"]
+    slots = UpsertTable(spark, f"{folder}/slots", f"{_SPAN}, slot bigint, word bigint", key)
+    sessions = UpsertTable(spark, f"{folder}/sessions", _SPAN, ["log_file"])
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         touched = slots.upsert(changed, batch_id).select("log_file").distinct()
         of_touched = slots.read().join(touched, "log_file", "left_semi")
         sessions.upsert(_join_slots(of_touched, max_gap), batch_id)
 
+    lines_seen = "bit_count(bit_or(shiftleft(1L, int(line_no & 63)))) AS line_count"
     activity = (
         split_lines(log_stream)
-        .select("log_file", "line_no", "logged_at")
-        .dropna()
-        .dropDuplicates(["log_file", "line_no"])
-        .groupBy("log_file", F.floor(F.col("logged_at") / max_gap).alias("slot"))
+        .where(F.isnotnull("logged_at"))
+        .withColumn("slot", F.floor(F.col("logged_at") / max_gap))
+        .withColumn("word", F.shiftright("line_no", 6))
+        .groupBy(*key)
         .agg(
             F.min("logged_at").alias("first_at"),
             F.max("logged_at").alias("last_at"),
-            F.count("*").alias("line_count"),
+            F.expr(lines_seen),
         )
     )
     drain(activity, folder, publish)
     return sessions.read()
 
 
-def _join_slots(slots: DataFrame, max_gap: int) -> DataFrame:
-    """A file has one slot per ``max_gap`` seconds of its life at most, however many lines it has."""
+def _join_slots(words: DataFrame, max_gap: int) -> DataFrame:
+    """However many lines a file has, its window holds one row per ``max_gap`` seconds at most."""
     in_time = Window.partitionBy("log_file").orderBy("slot")
     silence = F.col("first_at") - F.lag("last_at").over(in_time)
-    return (
-        slots.withColumn("after_break", silence > max_gap)
-        .withColumn("session", F.count_if("after_break").over(in_time))
-        .groupBy("log_file", "session")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("line_count").alias("line_count"),
-        )
+    slots = _merge_spans(words, "slot").withColumn("after_break", silence > max_gap)
+    numbered = slots.withColumn("session", F.count_if("after_break").over(in_time))
+    return _merge_spans(numbered, "session")
+
+
+def _merge_spans(spans: DataFrame, part: str) -> DataFrame:
+    return spans.groupBy("log_file", part).agg(
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("line_count").alias("line_count"),
     )

@@ -11,7 +11,7 @@ from lapsewatch.sources.scratch import stage
 from lapsewatch.sources.stores import UpsertTable
 from lapsewatch.sources.tables import SUBSCRIBERS
 from lapsewatch.sources.warehouse import Warehouse
-from lapsewatch.streaming.runner import drain
+from lapsewatch.streaming.runner import drain, drop_copies
 
 
 def stream_apply_verdicts(
@@ -47,11 +47,9 @@ def stream_validate_once(
     def publish(addresses: DataFrame, batch_id: int) -> None:
         table.upsert(validate_emails(stage(addresses, spark), validator, warehouse), batch_id)
 
+    unchecked = usable_jobs(job_stream).where(~F.col("checked")).select("as_of", "job_no", "email")
     demand = (
-        usable_jobs(job_stream)
-        .where(~F.col("checked"))
-        .select("as_of", "job_no", "email")
-        .dropDuplicates(["as_of", "job_no"])
+        drop_copies(unchecked, ["as_of", "job_no"])
         .groupBy("email")
         .agg(F.count("*").alias("jobs"), (F.count("*") - 1).alias("saved"))
     )

@@ -15,7 +15,7 @@ from lapsewatch.session import run_together
 from lapsewatch.sources import files
 from lapsewatch.sources.readers import stream_files
 from lapsewatch.sources.scratch import stage
-from lapsewatch.sources.stores import UpsertTable, VersionedTable
+from lapsewatch.sources.stores import Ledger, UpsertTable
 from lapsewatch.sources.tables import JOB_QUEUE
 from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.streaming.runner import drain
@@ -23,68 +23,73 @@ from lapsewatch.streaming.runner import drain
 _COUNTERS = ("handled", "sent", "spent", "corrupt")
 _TOTALS = "as_of bigint, " + ", ".join(f"{name} bigint" for name in _COUNTERS)
 _OUTCOME = (
-    "job_no bigint, as_of bigint, id bigint, username string, email string, "
-    "charged boolean, sendable boolean"
+    f"{JOB_QUEUE.schema}, id bigint, username string, email string, "
+    "charged boolean, sendable boolean, reason string, batch bigint"
 )
+_JOB_KEY = ["as_of", "job_no"]
+_QUARANTINE_REASON = """
+    CASE WHEN corrupt THEN 'corrupt' WHEN NOT checked AND NOT charged THEN 'no_verdict' END
+"""
 
 
 class QueueWorker:
     """Works off one queue folder, for which it has its own checkpoint and tables.
 
-    ``outcomes`` has a row per usable job, ``quarantine`` the other jobs with their payloads, and
-    ``totals`` the counters of each run so far. Messages go to ``warehouse.worker_outbox``, each
-    distinct one once. ``spent`` books a check for every unchecked job, though jobs that carry the
-    same address share one call of the validator.
+    * ``outcomes`` has one row per job, and is also the memory by which repeated jobs are dropped.
+    * ``quarantine`` keeps the payloads of 'corrupt' jobs and of those that got 'no_verdict'. It
+      is a queue folder itself, so the latter can be worked off once the validator answers again.
+    * ``totals`` has the counters of each run so far. ``spent`` books a check for every unchecked
+      job, though jobs that carry the same address share one call of the validator.
+
+    Messages go to ``warehouse.worker_outbox``, each distinct one once.
     """
 
     def __init__(self, queue: str, campaign: Campaign, warehouse: Warehouse) -> None:
         spark = warehouse.spark
         self.queue, self.campaign, self.warehouse = files.qualify(spark, queue), campaign, warehouse
-        self._folder = warehouse.stream_folder(f"worker_{zlib.crc32(self.queue.encode()):08x}")
-        self.outcomes = VersionedTable(spark, f"{self._folder}/outcomes", _OUTCOME, ["batch"])
-        self.quarantine = VersionedTable(
-            spark, f"{self._folder}/quarantine", JOB_QUEUE.schema, ["batch"]
-        )
-        self.totals = UpsertTable(spark, f"{self._folder}/totals", _TOTALS, ["as_of"])
+        name = f"worker_{zlib.crc32(self.queue.encode()):08x}"
+        self._folder = folder = warehouse.stream_folder(name)
+        self.outcomes = Ledger(spark, f"{folder}/outcomes", _OUTCOME, ["batch"])
+        self.quarantine = Ledger(spark, f"{folder}/quarantine", f"{JOB_QUEUE.schema}, reason string")
+        self.totals = UpsertTable(spark, f"{folder}/totals", _TOTALS, ["as_of"])
 
     def work_off(self, files_per_batch: int | None = None) -> None:
         """Handle every job that has arrived and was not handled before, then stop."""
         arriving = stream_files(self.warehouse.spark, self.queue, JOB_QUEUE, files_per_batch)
-        jobs = decode_jobs(arriving.dropDuplicates(["as_of", "job_no"]))
-        jobs = jobs.withColumn("payload", F.when(F.col("corrupt"), F.col("payload")))
-        drain(jobs, self._folder, self._handle, output_mode="append")
+        drain(arriving, self._folder, self._handle, output_mode="append")
 
     def grand_totals(self) -> DataFrame:
         """One row with the counters summed over all runs."""
         return self.totals.read().selectExpr(*(f"coalesce(sum({c}), 0) AS {c}" for c in _COUNTERS))
 
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+    def _handle(self, arrived: DataFrame, batch_id: int) -> None:
         spark = self.warehouse.spark
-        jobs = stage(batch, spark)
-        corrupt = jobs.where("corrupt")
-        outcomes, _ = run_together(
-            spark,
-            lambda: self.outcomes.write(self._settle(jobs.where("NOT corrupt")), batch=batch_id),
-            lambda: self.quarantine.write(corrupt, batch=batch_id),
-        )
+        settled = self._settle(stage(decode_jobs(arrived.distinct()), spark))
+        settled = settled.withColumn("batch", F.lit(batch_id))
+        self.outcomes.append_missing(settled, _JOB_KEY, prune_by="as_of")
+
+        # These are the jobs that this batch was the first to bring, also when it is replayed.
+        outcomes = self.outcomes.read().where(F.col("batch") == batch_id)
+        messages = self.campaign.messages(outcomes).distinct()
+        set_aside = outcomes.where(F.isnotnull("reason"))
         run_together(
             spark,
-            lambda: self._write_messages(outcomes),
-            lambda: self._count(outcomes, corrupt, batch_id),
+            lambda: self.warehouse.worker_outbox.append_missing(messages, messages.columns, "as_of"),
+            lambda: self.quarantine.append_missing(set_aside, _JOB_KEY),
+            lambda: self._count(outcomes, batch_id),
         )
 
     def _settle(self, jobs: DataFrame) -> DataFrame:
         verdicts = buy_verdicts(needs_validation(jobs), self.campaign.validator, self.warehouse)
-        return decide(salted_join(jobs, verdicts, "email", "left", spread_by="job_no"))
-
-    def _write_messages(self, outcomes: DataFrame) -> None:
-        messages = self.campaign.messages(outcomes).distinct()
-        self.warehouse.worker_outbox.append_missing(messages, messages.columns, prune_by="as_of")
+        return (
+            decide(salted_join(jobs, verdicts, "email", "left", spread_by="job_no"))
+            .withColumn("reason", F.expr(_QUARANTINE_REASON))
+            .withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
+        )
 
-    def _count(self, outcomes: DataFrame, corrupt: DataFrame, batch_id: int) -> None:
-        jobs = outcomes.unionByName(corrupt.select("as_of", "corrupt"), allowMissingColumns=True)
-        counters = *run_totals(self.campaign.unit_cost), F.count("corrupt").alias("corrupt")
-        added = jobs.groupBy("as_of").agg(*counters)
+    def _count(self, outcomes: DataFrame, batch_id: int) -> None:
+        corrupt = F.expr("count_if(reason = 'corrupt') AS corrupt")
+        added = outcomes.groupBy("as_of").agg(*run_totals(self.campaign.unit_cost), corrupt)
         sums = (F.sum(name).alias(name) for name in _COUNTERS)
         totals = self.totals.read(before=batch_id).unionByName(added).groupBy("as_of").agg(*sums)
         self.totals.upsert(totals, batch_id)

@@ -53,13 +53,19 @@ def add_file(folder: Path, table: Table, rows: list[tuple]) -> str:
     return str(feed)
 
 
-def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect(config={"threads": 2})
-    connection.execute("SET TimeZone = 'UTC'")
-    for path in Path(data_dir).glob("*.parquet"):
-        pattern = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{pattern}'")
-    return connection.execute(sql)
+@contextmanager
+def _duckdb_over(data_dir: str):
+    with duckdb.connect(config={"threads": 2}) as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for path in Path(data_dir).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{pattern}'")
+        yield connection
+
+
+def run_sql(data_dir: str, sql: str) -> list[tuple]:
+    with _duckdb_over(data_dir) as connection:
+        return connection.execute(sql).fetchall()
 
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
@@ -69,9 +75,10 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    expected = run_sql(data_dir, sql)
-    assert result.columns == [column[0] for column in expected.description]
-    assert bag(result) == bag(expected.fetchall())
+    with _duckdb_over(data_dir) as connection:
+        expected = connection.execute(sql).fetchall()
+        assert result.columns == [column[0] for column in connection.description]
+    assert bag(result) == bag(expected)
 
 
 @contextmanager

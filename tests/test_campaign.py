@@ -26,7 +26,7 @@ def subscribers(spark, awkward_dir):
 
 @pytest.fixture
 def to_buy(awkward_dir):
-    return dict(run_sql(awkward_dir, sql.NEEDS_VALIDATION_SQL).fetchall())
+    return dict(run_sql(awkward_dir, sql.NEEDS_VALIDATION_SQL))
 
 
 def addresses(spark, count):
@@ -113,7 +113,7 @@ def test_the_queued_mailing_reports_each_run_by_itself(spark, awkward_dir, wareh
     assert bag(warehouse.table(SUBSCRIBERS).read()) == bag(after_write_back(to_buy))
 
     next_day = reminders.send_and_report(spark, warehouse.root, as_of=NOW + DAY, **options).first()
-    _, handled, sent, spent, lifetime = sorted(run_sql(awkward_dir, sql.DAILY_CAMPAIGNS_SQL).fetchall())[1]
+    _, handled, sent, spent, lifetime = sorted(run_sql(awkward_dir, sql.DAILY_CAMPAIGNS_SQL))[1]
     assert next_day == (NOW + DAY, handled, handled, sent, spent, 100, True)
     assert len(calls.arguments()) == lifetime
 

@@ -25,7 +25,7 @@ def test_a_second_delivery_sends_nothing(spark, awkward_dir, warehouse, calls):
     assert_matches_sql(first, awkward_dir, sql.DELIVER_MESSAGES_SQL)
     assert second.collect() == []
     handed_over = {row.id for row in first.collect()}
-    messages = run_sql(awkward_dir, sql.RUN_CAMPAIGN_SQL).fetchall()
+    messages = run_sql(awkward_dir, sql.RUN_CAMPAIGN_SQL)
     assert bag(calls.arguments()) == bag((*m, 1) for m in messages if m[1] in handed_over)
     earlier = {row for row in awkward_rows.TABLES[DELIVERY_RECEIPTS] if row[1] == NOW}
     assert warehouse.receipts.read().count() == len(earlier) + len(handed_over)

@@ -36,7 +36,7 @@ def assert_percentiles(rows, values_by_group, percentiles):
 
 def test_reach_of_runs_weeks_and_other_spans(spark, data_dir, warehouse):
     query = "SELECT as_of, subscriber_id FROM delivery_receipts WHERE status = 'sent'"
-    sent = run_sql(data_dir, query).fetchall()
+    sent = run_sql(data_dir, query)
     runs = sorted({run for run, _ in sent})
 
     def reach(as_of, span):
@@ -56,7 +56,7 @@ def test_payers_per_system(spark, data_dir):
         FROM owned GROUP BY 1"""
     assert sorted(billing.approx_payers_per_system(spark, data_dir).collect()) == [
         (system, payments, about(payers), about(failed))
-        for system, payments, payers, failed in sorted(run_sql(data_dir, exact).fetchall())
+        for system, payments, payers, failed in sorted(run_sql(data_dir, exact))
     ]
 
 
@@ -64,7 +64,7 @@ def test_failure_rate_quantiles(spark, data_dir):
     exact = f"""WITH {OWNED_PAYMENTS},
         rates AS (SELECT count(*) n, count(*) FILTER (failed) / n rate FROM owned GROUP BY user_id)
         SELECT if(n < 10, 'light', if(n < 100, 'regular', 'heavy')), list(rate) FROM rates GROUP BY 1"""
-    rates = {(band,): values for band, values in run_sql(data_dir, exact).fetchall()}
+    rates = {(band,): values for band, values in run_sql(data_dir, exact)}
     rows = billing.approx_failure_rate_quantiles(spark, data_dir).collect()
     assert_percentiles(rows, rates, [25, 50, 75, 90, 99])
 
@@ -74,14 +74,14 @@ def test_service_latency(spark, data_dir):
         SELECT c.run_day, if(c.body ^@ 'Checked ', 'validator', 'transport'), list(c.t - b.t)
         FROM lines c JOIN lines b ON b.log_file = c.log_file AND b.line_no = c.line_no - 1
         WHERE (c.body ^@ 'Checked ' OR c.body ^@ 'Mailed ') AND b.t IS NOT NULL GROUP BY 1, 2"""
-    waits = {(day, service): values for day, service, values in run_sql(data_dir, exact).fetchall()}
+    waits = {(day, service): values for day, service, values in run_sql(data_dir, exact)}
     rows = operations.approx_service_latency(spark, data_dir).collect()
     assert_percentiles(rows, waits, [50, 90, 99])
 
 
 def test_the_sample_stands_for_all_unchecked_addresses(spark, data_dir):
     query = f"SELECT {DOMAIN}, list((id, confirmed)) FROM subscribers WHERE NOT checked GROUP BY 1"
-    domains = {domain: dict(members) for domain, members in run_sql(data_dir, query).fetchall()}
+    domains = {domain: dict(members) for domain, members in run_sql(data_dir, query)}
     sample = mailing_list.sample_unchecked_addresses(spark, data_dir).collect()
 
     drawn = Counter(row.domain for row in sample)

@@ -45,7 +45,7 @@ def scores(rows, *columns):
 def test_address_validity_beats_the_rate_of_the_domain(spark, large_dir, warehouse):
     scored = predictions.predict_address_validity(spark, large_dir, output=warehouse.root)
     p_valid = scores(scored, "id", "p_valid")
-    checked = run_sql(large_dir, f"SELECT id, {DOMAIN}, valid FROM subscribers WHERE checked").fetchall()
+    checked = run_sql(large_dir, f"SELECT id, {DOMAIN}, valid FROM subscribers WHERE checked")
 
     loss = log_loss((valid, p_valid[row_id,]) for row_id, _, valid in checked if row_id % 5 == 0)
     assert loss < 0.95 * loss_of_group_rates(checked)
@@ -71,7 +71,7 @@ def test_payment_failure_beats_the_rate_of_the_pay_system(spark, sample_dir, war
     payments = run_sql(sample_dir, f"SELECT id, lower(pay_system), {FAILED} FROM payments")
 
     loss = log_loss(scored.select("failed", "p_failed").collect())
-    assert loss < 0.95 * loss_of_group_rates(payments.fetchall())
+    assert loss < 0.95 * loss_of_group_rates(payments)
     assert reported_loss(spark, warehouse.model_folder("payment_failure")) == pytest.approx(loss)
 
 

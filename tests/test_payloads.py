@@ -2,11 +2,15 @@
 
 import json
 
+import pytest
+
 from lapsewatch.operators.jobs import decode_jobs, encode_jobs
 from lapsewatch.sources.tables import JOB_QUEUE, SUBSCRIBERS
 from tests import awkward_rows
 from tests.support import bag, frame
 
+ROW = (8, "vel", 17, False, True, True, "v@x")
+
 
 def decode_by_hand(text):
     def refuse(constant):
@@ -46,9 +50,16 @@ def test_a_payload_is_one_compact_line_with_every_key_in_order(spark):
     )
 
 
-def test_damaged_payloads_are_judged_like_a_strict_reader_does(spark):
+@pytest.mark.parametrize(
+    "whole",
+    [
+        awkward_rows.payload(ROW).replace(" ", ""),
+        awkward_rows.payload(ROW, more={"a": [1, "b"]}),
+    ],
+    ids=["compact", "loose"],
+)
+def test_damaged_payloads_are_judged_like_a_strict_reader_does(spark, whole):
     # The damage is made up for the test: every cut, every lost character, and stray ones.
-    whole = awkward_rows.payload((8, "vel", 17, False, True, True, "v@x"), more={"a": [1, "b"]})
     places = range(len(whole) + 1)
     texts = {whole[:n] for n in places} | {whole[:n] + whole[n + 1 :] for n in places}
     texts |= {whole[:n] + stray + whole[n:] for n in places for stray in '"\\,:{}[]0-.e \t'}

@@ -55,8 +55,8 @@ def tangle(chain_length):
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_whole_feeds(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    stored = run_sql(data_dir, "SELECT username, email FROM subscribers").fetchall()
-    signups = run_sql(data_dir, "SELECT * FROM subscriber_imports").fetchall()
+    stored = run_sql(data_dir, "SELECT username, email FROM subscribers")
+    signups = run_sql(data_dir, "SELECT * FROM subscriber_imports")
     outcomes = upkeep.insert_in_arrival_order(spark, data_dir)
     assert bag(outcomes) == bag(insert_one_by_one(stored, signups))
     assert bag(upkeep.signup_conflict_clusters(spark, data_dir)) == bag(flood_clusters(signups))

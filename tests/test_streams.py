@@ -7,7 +7,7 @@ import pytest
 from lapsewatch.plans.campaign import Campaign
 from lapsewatch.queries import operations, streams, streams_sql
 from lapsewatch.queries.operations_sql import DECODE_JOBS_SQL, REQUEUE_LOST_JOBS_SQL
-from lapsewatch.services import digest_accepts
+from lapsewatch.services import DRY_RUN_VALIDATOR, Service, digest_accepts
 from lapsewatch.sources import tables
 from lapsewatch.sources.stores import UpsertTable
 from lapsewatch.streaming.worker import QueueWorker
@@ -58,7 +58,7 @@ def test_results_keep_up_through_restarts_and_a_replay(spark, tmp_path, calls, m
             assert_matches_sql(job(spark, data_dir, **options), data_dir, statement)
 
     if name in BUYING:
-        unchecked = run_sql(data_dir, streams_sql.STREAM_VALIDATE_ONCE_SQL).fetchall()
+        unchecked = run_sql(data_dir, streams_sql.STREAM_VALIDATE_ONCE_SQL)
         assert sorted(calls.arguments()) == sorted(email for email, *_ in unchecked)
 
 
@@ -68,11 +68,11 @@ def test_the_worker_accounts_for_every_job_once(tmp_path, awkward_dir, warehouse
     worker = QueueWorker(queue, Campaign(calls.service(digest_accepts)), warehouse)
     worker.work_off(files_per_batch=1)
 
-    assert worker.outcomes.partition_values("batch") == ["0", "1", "2"]
+    assert {row.batch for row in worker.outcomes.read().collect()} == {0, 1, 2}
     outcomes = f"""
         SELECT job_no, NOT checked AS charged, if(checked, valid, md5(email) < '8') AS sendable
         FROM ({DECODE_JOBS_SQL}) WHERE NOT corrupt"""
-    recorded = worker.outcomes.read().select("job_no", "charged", "sendable")
+    recorded = worker.outcomes.read().where("reason IS NULL").select("job_no", "charged", "sendable")
     assert_matches_sql(recorded, awkward_dir, outcomes)
     unusable = f"""
         SELECT DISTINCT job_no, payload
@@ -80,6 +80,20 @@ def test_the_worker_accounts_for_every_job_once(tmp_path, awkward_dir, warehouse
     assert_matches_sql(worker.quarantine.read().select("job_no", "payload"), awkward_dir, unusable)
 
 
+def test_jobs_without_a_verdict_can_be_worked_off_later(awkward_dir, warehouse, caplog):
+    def unreachable(email):
+        raise ConnectionError(email)
+
+    queue = f"{awkward_dir}/job_queue.parquet"
+    first = QueueWorker(queue, Campaign(Service(unreachable)), warehouse)
+    first.work_off()
+    assert first.grand_totals().first().spent == 0 and "got no answer" in caplog.text
+
+    QueueWorker(first.quarantine.path, Campaign(DRY_RUN_VALIDATOR), warehouse).work_off()
+    messages = warehouse.worker_outbox.read()
+    assert_matches_sql(messages, awkward_dir, streams_sql.STREAM_REMINDERS_SQL)
+
+
 def test_lost_jobs_are_queued_again_once_and_can_be_worked_off(spark, awkward_dir, warehouse):
     for _ in range(2):
         queued = operations.requeue_lost_jobs(spark, awkward_dir, output=warehouse.root)

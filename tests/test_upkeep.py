@@ -107,7 +107,7 @@ def test_a_deletion_that_stops_midway_makes_no_orphan(spark, in_place, monkeypat
     with monkeypatch.context() as patch, pytest.raises(Stop):
         stop_before_writing(patch, tables.ACCOUNTS)
         upkeep.cascade_delete(spark, in_place, output=in_place)
-    earlier_orphans = bag(run_sql(in_place, sql.ORPHAN_ROWS_SQL).fetchall())
+    earlier_orphans = bag(run_sql(in_place, sql.ORPHAN_ROWS_SQL))
     assert bag(upkeep.orphan_rows(spark, in_place)) <= earlier_orphans
 
     survivors = upkeep.cascade_delete(spark, in_place, output=in_place)
