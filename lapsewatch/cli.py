@@ -96,8 +96,8 @@ def _argument(option: inspect.Parameter) -> dict:
         return {"action": "store_true"}
     if kind == Mapping[str, str]:
         return {"nargs": "+", "default": [], "type": _key_and_value, "metavar": "KEY=VALUE"}
-    usual = {"default": option.default, "help": "default: %(default)s"}
-    return {"type": int, "nargs": "+", **usual} if kind == Sequence[int] else {"type": kind, **usual}
+    parsing = {"type": int, "nargs": "+"} if kind == Sequence[int] else {"type": kind}
+    return {**parsing, "default": option.default, "help": "default: %(default)s"}
 
 
 def _value(option: inspect.Parameter, arguments: argparse.Namespace) -> object:

@@ -43,7 +43,8 @@ def distinct_characters(bits: Column, length: int) -> Column:
 
 def _splitmix64(seeds: np.ndarray, count: int) -> np.ndarray:
     """The first ``count`` outputs of the SplitMix64 generator, in one row per seed."""
-    state = seeds[:, None] + np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    steps = np.arange(1, count + 1, dtype=np.uint64)
+    state = seeds[:, None] + steps * np.uint64(0x9E3779B97F4A7C15)
     state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
     return state ^ (state >> 31)

@@ -13,7 +13,7 @@ _SIGNALS = {
     "many_failures": ("failures / (payments + 5)", 0.05),
     "hammered_order": ("log1p(worst_order_excess)", 0.5),
     "pay_system_hopping": ("failed_systems_per_order", 0.25),
-    "tiny_amounts": ("tiny_payments / (payments + 5)", 0.1),
+    "tiny_amounts": ("tiny_failures / (payments + 5)", 0.1),
     "huge_amounts": ("log1p(greatest(largest_amount, 0))", 0.5),
 }
 _TINY_SHARE = 0.02
@@ -63,7 +63,7 @@ def _behaviour(orders: DataFrame, payments: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("payments"),
             F.count_if("failed").alias("failures"),
-            F.count_if((F.col("amount") >= 0) & (F.col("amount") < tiny_limit)).alias("tiny"),
+            F.count_if(F.col("failed") & (F.abs("amount") < tiny_limit)).alias("tiny"),
             F.max("amount").alias("largest"),
         )
         .groupBy("id")
@@ -81,7 +81,7 @@ def _behaviour(orders: DataFrame, payments: DataFrame) -> DataFrame:
             F.expr("sum(failures) AS failures"),
             F.expr("greatest(max(2 * failures - payments), 0) AS worst_order_excess"),
             F.expr("sum(failed_systems) / (count_if(failures > 0) + 1) failed_systems_per_order"),
-            F.expr("sum(tiny) AS tiny_payments"),
+            F.expr("sum(tiny) AS tiny_failures"),
             F.expr("max(largest) AS largest_amount"),
         )
     )

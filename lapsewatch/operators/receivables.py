@@ -18,8 +18,8 @@ def reconcile_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
         END AS issue
     """
     collected = f"CAST(coalesce(received, 0) AS {MONEY_TOTAL}) AS collected"
-    judged = _with_received(orders, payments).selectExpr("id", "user_id", "amount", collected, issue)
-    return judged.where(F.isnotnull("issue"))
+    balances = _with_received(orders, payments)
+    return balances.selectExpr("id", "user_id", "amount", collected, issue).dropna(subset="issue")
 
 
 def excess_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:

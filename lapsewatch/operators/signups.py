@@ -49,7 +49,8 @@ def insert_in_arrival_order(
     hot = {key: find_hot_keys(signups, key, derive=_lowered) for key in _KEYS}
     for key in _KEYS:
         stored = subscribers.selectExpr(f"lower({key}) AS {key}", f"true AS {key}_stored")
-        offers = salted_join(offers, stored.distinct(), key, "left", spread_by="row_no", hot=hot[key])
+        stored = stored.distinct()
+        offers = salted_join(offers, stored, key, "left", spread_by="row_no", hot=hot[key])
     offers = pin(offers)
 
     free = offers.where("username_stored IS NULL AND email_stored IS NULL")

@@ -77,7 +77,11 @@ def write_audit_log(outcomes: DataFrame, as_of: int, warehouse: Warehouse) -> Da
 
 
 def write_back(
-    subscribers: DataFrame, outcomes: DataFrame, as_of: int, campaign: Campaign, warehouse: Warehouse
+    subscribers: DataFrame,
+    outcomes: DataFrame,
+    as_of: int,
+    campaign: Campaign,
+    warehouse: Warehouse,
 ) -> DataFrame:
     """Publish the subscribers with the verdicts that a run was charged for; this finishes the run.
 
@@ -142,6 +146,7 @@ def resume_campaign(
     """
     due = with_clock(due_subscribers(subscribers, as_of, campaign.lead_days), as_of)
     bought = latest_verdicts(email_verdicts).selectExpr("id", "verdict AS bought")
+    receipts = receipts.unionByName(warehouse.receipts.read(), allowMissingColumns=True)
     sent = receipts.where((F.col("as_of") == as_of) & was_sent())
     sent = sent.selectExpr("subscriber_id AS id", "true AS delivered").distinct()
     source = "CASE WHEN checked THEN 'stored' WHEN bought IS NULL THEN 'new' ELSE 'bought' END"

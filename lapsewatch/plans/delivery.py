@@ -67,8 +67,11 @@ def retry_deliveries(
     undelivered = pin(undelivered.join(stored_messages(warehouse), _KEY, "left"))
 
     for _ in range(max_retries):
-        pending = _with_retries(undelivered, warehouse).where(f"NOT sent AND attempts < {max_retries:d}")
-        pending = pending.withColumn("attempt", F.col("attempts") + 1)
+        pending = (
+            _with_retries(undelivered, warehouse)
+            .where(~F.col("sent") & (F.col("attempts") < max_retries))
+            .withColumn("attempt", F.col("attempts") + 1)
+        )
         if not _offer(pending, transport, warehouse, retry=True):
             break
 

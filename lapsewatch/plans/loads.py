@@ -61,9 +61,9 @@ def load_orders_and_payments(
     """Insert orders, then payments, which may refer to them; return each import's ``outcome``."""
     load_id = load_id or _new_id()
 
-    def insert(load: _Load, stored: DataFrame, parents: DataFrame, foreign_key: str) -> DataFrame:
+    def insert(load: _Load, stored: DataFrame, parents: DataFrame, link: str) -> DataFrame:
         return load.run(
-            lambda: inserts.refused_children(load.imports, load.target, stored, parents, foreign_key),
+            lambda: inserts.refused_children(load.imports, load.target, stored, parents, link),
             lambda accepted: stored.unionByName(conform_rows(accepted, load.target)),
         )
 

@@ -1,14 +1,14 @@
-"""Auditing past runs from their job queue and their workers' logs."""
+"""Auditing past runs from their queue, their workers' logs and the outside services' answers."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.operators import estimates, jobs, outcomes, renewals, worker_logs
+from lapsewatch.operators import estimates, jobs, outcomes, providers, renewals, worker_logs
 from lapsewatch.plans import queueing
 from lapsewatch.plans.archives import archive_worker_logs
 from lapsewatch.queries import DRY_RUN_CLOCK
 from lapsewatch.sources.log_files import read_worker_logs
 from lapsewatch.sources.readers import read_table, read_tables
-from lapsewatch.sources.tables import DELIVERY_RECEIPTS, JOB_QUEUE, SUBSCRIBERS
+from lapsewatch.sources.tables import DELIVERY_RECEIPTS, EMAIL_VERDICTS, JOB_QUEUE, SUBSCRIBERS
 from lapsewatch.sources.warehouse import Warehouse
 
 
@@ -95,3 +95,27 @@ def run_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_service_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long workers waited for the validator and the mail transport each day."""
     return estimates.service_latency(read_worker_logs(spark, data_dir))
+
+
+def delivery_outages(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window_seconds: int = 600,
+    min_attempts: int = 20,
+    min_failure_rate: float = 0.8,
+) -> DataFrame:
+    """Find when the mail provider was down, and how many attempts each outage cost."""
+    receipts = read_table(spark, data_dir, DELIVERY_RECEIPTS)
+    return providers.delivery_outages(receipts, window_seconds, min_attempts, min_failure_rate)
+
+
+def unconfirmed_sends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find reminders that a worker logged as mailed but the provider never confirmed."""
+    receipts = read_table(spark, data_dir, DELIVERY_RECEIPTS)
+    return providers.unconfirmed_sends(job_traces(spark, data_dir), receipts)
+
+
+def verdict_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find subscribers about whom the validator contradicted itself."""
+    return providers.verdict_conflicts(read_table(spark, data_dir, EMAIL_VERDICTS))

@@ -1,6 +1,6 @@
 """The results of :mod:`lapsewatch.queries.operations` in a dry run, in DuckDB's SQL."""
 
-from lapsewatch.queries.shared_sql import LOG_LINES, NOW, USABLE_JOBS, due_at
+from lapsewatch.queries.shared_sql import LOG_LINES, NEWEST_VERDICTS, NOW, USABLE_JOBS, due_at
 
 _TASKS = f"""{USABLE_JOBS}, {LOG_LINES},
 tasks AS (
@@ -122,3 +122,28 @@ SELECT run_day, count(DISTINCT log_file) AS workers,
     count(*) FILTER (step = 'done') AS handled, max(t) - min(t) AS elapsed,
     handled / nullif(elapsed, 0) AS jobs_per_second, max(in_minute) AS peak_per_minute
 FROM marked GROUP BY run_day"""
+
+DELIVERY_OUTAGES_SQL = """
+WITH bad AS (
+    SELECT as_of, floor(epoch(attempted_at) / 600)::BIGINT AS w, count(*) AS n,
+        count(*) FILTER (status IS DISTINCT FROM 'sent') AS f
+    FROM (SELECT DISTINCT * FROM delivery_receipts) GROUP BY ALL HAVING n >= 20 AND f / n >= 0.8),
+spells AS (SELECT *, w - row_number() OVER (PARTITION BY as_of ORDER BY w) AS spell FROM bad)
+SELECT as_of, 600 * min(w) AS started_at, 600 * (max(w) + 1) AS ended_at,
+    sum(n)::BIGINT AS attempts, sum(f)::BIGINT AS failed
+FROM spells GROUP BY as_of, spell"""
+
+UNCONFIRMED_SENDS_SQL = f"""
+SELECT left(log_file, 10) AS run_day, id,
+    CASE WHEN count(receipt_no) = 0 THEN 'no_receipt' WHEN count(status) = 0 THEN 'no_answer'
+        ELSE 'refused' END AS reason
+FROM ({JOB_TRACES_SQL}) LEFT JOIN delivery_receipts ON subscriber_id = id
+    AND left(log_file, 10) = strftime(make_timestamp(as_of * 1000000), '%Y-%m-%d')
+WHERE outcome = 'sent' GROUP BY run_day, id HAVING count(*) FILTER (status = 'sent') = 0"""
+
+VERDICT_CONFLICTS_SQL = f"""
+WITH {NEWEST_VERDICTS}
+SELECT id, count(DISTINCT v.verdict_no) FILTER (v.verdict) AS accepted,
+    count(DISTINCT v.verdict_no) FILTER (NOT v.verdict) AS rejected, n.verdict AS newest
+FROM email_verdicts v JOIN newest n ON id = subscriber_id
+GROUP BY id, n.verdict HAVING count(DISTINCT v.verdict) = 2"""

@@ -15,7 +15,7 @@ from lapsewatch.services import (
     FLAKY_DRY_RUN_TRANSPORT,
     Service,
 )
-from lapsewatch.sources.readers import read_table, read_tables
+from lapsewatch.sources.readers import read_optional_feed, read_table
 from lapsewatch.sources.tables import DELIVERY_RECEIPTS, EMAIL_VERDICTS, SUBSCRIBERS
 from lapsewatch.sources.warehouse import Warehouse
 
@@ -186,9 +186,10 @@ def resume_campaign(
     output: str | None = None,
 ) -> DataFrame:
     """Finish a stopped run, reusing the verdicts it bought and sparing those it has mailed."""
-    tables = read_tables(spark, data_dir, SUBSCRIBERS, EMAIL_VERDICTS, DELIVERY_RECEIPTS)
+    subscribers = read_table(spark, data_dir, SUBSCRIBERS)
+    feeds = [read_optional_feed(spark, data_dir, f) for f in (EMAIL_VERDICTS, DELIVERY_RECEIPTS)]
     settings = Campaign(validator, lead_days, sender, template)
-    return campaign.resume_campaign(*tables, as_of, settings, Warehouse(spark, output))
+    return campaign.resume_campaign(subscribers, *feeds, as_of, settings, Warehouse(spark, output))
 
 
 def enqueue_due_jobs(
@@ -235,8 +236,8 @@ def deliver_messages(
 
     The messages are those of the run in ``output``. If it has none there, they are made first.
     """
-    subscribers, receipts = read_tables(spark, data_dir, SUBSCRIBERS, DELIVERY_RECEIPTS)
-    warehouse = Warehouse(spark, output)
+    subscribers, warehouse = read_table(spark, data_dir, SUBSCRIBERS), Warehouse(spark, output)
+    receipts = read_optional_feed(spark, data_dir, DELIVERY_RECEIPTS)
     outbox = delivery.stored_messages(warehouse, as_of)
     if not warehouse.outbox.exists(as_of=as_of) and outbox.isEmpty():
         settled = campaign.settle_run(subscribers, as_of, Campaign(validator), warehouse)
@@ -254,7 +255,7 @@ def retry_deliveries(
     output: str | None = None,
 ) -> DataFrame:
     """Offer undelivered messages again until each is sent or becomes a dead letter."""
-    receipts = read_table(spark, data_dir, DELIVERY_RECEIPTS)
+    receipts = read_optional_feed(spark, data_dir, DELIVERY_RECEIPTS)
     return delivery.retry_deliveries(receipts, transport, Warehouse(spark, output), max_retries)
 
 

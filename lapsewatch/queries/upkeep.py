@@ -156,7 +156,7 @@ def insert_in_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signup_conflict_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the sign-ups that shared names and addresses tie together, to settle each group once."""
+    """Group the sign-ups that are tied by shared names or addresses, to settle each group once."""
     return signups.conflict_clusters(read_table(spark, data_dir, SUBSCRIBER_IMPORTS))
 
 

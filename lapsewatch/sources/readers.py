@@ -1,12 +1,16 @@
 """Reading the declared tables, as batches or as streams."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.sources import files
-from lapsewatch.sources.stores import VersionedTable
+from lapsewatch.sources.stores import VersionedTable, empty_table
 from lapsewatch.sources.tables import Field, Table
 
+logger = logging.getLogger(__name__)
+
 # A backlog is worked off in micro-batches of about this size at most.
 MICRO_BATCH_BYTES = 64 * 2**30
 
@@ -40,6 +44,14 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def read_optional_feed(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
+    """A feed that not every installation has, such as a provider's receipts; else no rows."""
+    if files.glob(spark, f"{data_dir}/{feed.name}.parquet"):
+        return read_table(spark, data_dir, feed)
+    logger.warning("%s has no %s; going on without them", data_dir, feed.name)
+    return empty_table(spark, feed.schema)
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Follow the files that arrive in ``<name>.parquet`` of a data folder."""
     return stream_files(spark, f"{data_dir}/{table.name}.parquet", table)

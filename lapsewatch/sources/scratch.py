@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.sources import files
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -39,9 +41,11 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` to Parquet and read them back, optionally in another session.
 
     Unlike :func:`pin` this gives the optimiser the true size, where its estimates would compound
-    from one pass of a loop to the next, and it lets readers prune columns.
+    from one pass of a loop to the next, and it lets readers prune columns. The copy lasts until
+    the application ends.
     """
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "stage")
     rows.write.parquet(folder)
+    files.remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)

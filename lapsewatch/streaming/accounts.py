@@ -29,7 +29,8 @@ def stream_reliable_accounts(
         earlier = standings.read(before=batch_id).select("id", F.struct(*_COUNTS).alias("earlier"))
         totals = {name: F.expr(f"{name} + coalesce(earlier.{name}, 0)") for name in _COUNTS}
         updated = account_profiles(accounts, orders, payments).join(earlier, "id", "left")
-        standings.upsert(updated.withColumns(totals).withColumn("reliable", is_reliable()), batch_id)
+        updated = updated.withColumns(totals).withColumn("reliable", is_reliable())
+        standings.upsert(updated, batch_id)
 
     drain(payment_stream.select("order_id", "status"), folder, publish, output_mode="append")
     return standings.read().where("reliable").drop("reliable")

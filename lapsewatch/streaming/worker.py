@@ -26,6 +26,7 @@ _OUTCOME = (
     f"{JOB_QUEUE.schema}, id bigint, username string, email string, "
     "charged boolean, sendable boolean, reason string, batch bigint"
 )
+_QUARANTINED = f"{JOB_QUEUE.schema}, reason string"
 _JOB_KEY = ["as_of", "job_no"]
 _QUARANTINE_REASON = """
     CASE WHEN corrupt THEN 'corrupt' WHEN NOT checked AND NOT charged THEN 'no_verdict' END
@@ -50,7 +51,7 @@ class QueueWorker:
         name = f"worker_{zlib.crc32(self.queue.encode()):08x}"
         self._folder = folder = warehouse.stream_folder(name)
         self.outcomes = Ledger(spark, f"{folder}/outcomes", _OUTCOME, ["batch"])
-        self.quarantine = Ledger(spark, f"{folder}/quarantine", f"{JOB_QUEUE.schema}, reason string")
+        self.quarantine = Ledger(spark, f"{folder}/quarantine", _QUARANTINED)
         self.totals = UpsertTable(spark, f"{folder}/totals", _TOTALS, ["as_of"])
 
     def work_off(self, files_per_batch: int | None = None) -> None:
@@ -63,7 +64,7 @@ class QueueWorker:
         return self.totals.read().selectExpr(*(f"coalesce(sum({c}), 0) AS {c}" for c in _COUNTERS))
 
     def _handle(self, arrived: DataFrame, batch_id: int) -> None:
-        spark = self.warehouse.spark
+        spark, outbox = self.warehouse.spark, self.warehouse.worker_outbox
         settled = self._settle(stage(decode_jobs(arrived.distinct()), spark))
         settled = settled.withColumn("batch", F.lit(batch_id))
         self.outcomes.append_missing(settled, _JOB_KEY, prune_by="as_of")
@@ -74,7 +75,7 @@ class QueueWorker:
         set_aside = outcomes.where(F.isnotnull("reason"))
         run_together(
             spark,
-            lambda: self.warehouse.worker_outbox.append_missing(messages, messages.columns, "as_of"),
+            lambda: outbox.append_missing(messages, messages.columns, prune_by="as_of"),
             lambda: self.quarantine.append_missing(set_aside, _JOB_KEY),
             lambda: self._count(outcomes, batch_id),
         )

@@ -84,7 +84,7 @@ def _worker_logs() -> list[tuple]:
     bodies += ["Mailed text: x", "Mailed  text: ", "Mailed cut", "Checked x Mailed y text: z"]
     bodies += ["Worker started", "Worker stopped", "Worker stopped!"]
     bare = ["Queue empty", "Queue empty ", "", "Stack trace:", "31.12.2023 00:0", "#5 done"]
-    bad_times = ["31.02.2023 00:00:00", "01.12.2023 24:00:00", "01.12.2023 00:00:60", "1.1.2023 0:0"]
+    bad_times = ["31.02.2023 00:00:00", "01.12.2023 24:00:00", "01.12.2023 00:00:60", "1.1.23 0:0"]
     bare += [f"{time} | #5 {step}" for time in bad_times for step in ("processing", "charged")]
     rows = []
     for run, worker in product(RUNS[:4], range(3)):
@@ -134,7 +134,8 @@ _PAYMENTS = [
     for n in _random.sample([*range(-20, 900), *range(BIG, BIG + 300)], 1000)
 ]
 _RAW_AMOUNTS = ["1", "12.50", "007.5", "-5.005", "0.004999999999999999999999", "99999999.994"] * 3
-_RAW_AMOUNTS += ["99999999.995", "9" * 50, "", " 1", "1\n", "1.", ".5", "+1", "1e2", "1,5", "١", None]
+_RAW_AMOUNTS += ["99999999.995", "9" * 50]
+_RAW_AMOUNTS += ["", " 1", "1\n", "1.", ".5", "+1", "1e2", "1,5", "١", None]
 _RAW_FLAGS = ["0", "1"] * 6 + ["", "true", "1 ", "01", None]
 
 

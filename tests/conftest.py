@@ -8,6 +8,7 @@ import pytest
 from lapsewatch.session import start_session
 from lapsewatch.sources.warehouse import Warehouse
 from tests import awkward_rows
+from tests.skewed_rows import write_skewed_tables
 from tests.support import CallRecorder, write_tables
 
 
@@ -46,6 +47,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows.TABLES)
 
 
+@pytest.fixture(scope="session")
+def skewed_dir(sample_dir, tmp_path_factory) -> str:
+    return write_skewed_tables(sample_dir, tmp_path_factory.mktemp("skewed"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_rows.TABLES, []))

@@ -31,7 +31,8 @@ class Stop(Exception):
 
 def arrow_table(table: Table, rows: list[tuple]) -> pa.Table:
     schema = pa.schema([(field.name, _ARROW_TYPES[field.type]) for field in table.fields])
-    return pa.Table.from_pylist([dict(zip(table.columns, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(table.columns, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, table: Table, rows: list[tuple]) -> DataFrame:

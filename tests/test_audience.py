@@ -49,7 +49,8 @@ def test_the_send_gate(spark):
         (False, True, False, True, False),
         (False, True, None, False, False),
     ]
-    due = spark.createDataFrame([(n, *c[:2]) for n, c in enumerate(cases)], ["id", "checked", "valid"])
+    flags = [(n, *case[:2]) for n, case in enumerate(cases)]
+    due = spark.createDataFrame(flags, ["id", "checked", "valid"])
     verdicts = [(n, case[2]) for n, case in enumerate(cases) if case[2] is not None]
     resolved = outcomes.resolve_outcomes(due, spark.createDataFrame(verdicts, ["id", "verdict"]))
     expected = [(n, *case[3:]) for n, case in enumerate(cases)]

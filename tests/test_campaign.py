@@ -38,8 +38,11 @@ def after_write_back(bought):
         yield (*row[:4], True, digest_accepts(row[6]), row[6]) if row[0] in bought else row
 
 
-def test_a_run_writes_its_four_outputs_and_asks_once(subscribers, warehouse, calls, to_buy, awkward_dir):
-    run = campaign.run_campaign(subscribers, NOW, Campaign(calls.service(digest_accepts)), warehouse)
+def test_a_run_writes_its_four_outputs_and_asks_once(
+    subscribers, warehouse, calls, to_buy, awkward_dir
+):
+    settings = Campaign(calls.service(digest_accepts))
+    run = campaign.run_campaign(subscribers, NOW, settings, warehouse)
 
     assert_matches_sql(warehouse.outbox.read(), awkward_dir, sql.RUN_CAMPAIGN_SQL)
     assert_matches_sql(warehouse.audit_log.read().drop("as_of"), awkward_dir, sql.AUDIT_LOG_SQL)
@@ -65,13 +68,16 @@ def test_repeating_a_run_buys_nothing_and_doubles_nothing(subscribers, warehouse
 def test_leads_wording_and_price_come_from_the_caller(subscribers, warehouse):
     settings = Campaign(DRY_RUN_VALIDATOR, [32], "me@x", "Dear %s", unit_cost=7)
     run = campaign.run_campaign(subscribers, NOW, settings, warehouse)
-    due = [row for row in awkward_rows.SUBSCRIBERS if row[2] in (NOW + 32 * DAY - 1, NOW + 32 * DAY)]
+    expiries = (NOW + 32 * DAY - 1, NOW + 32 * DAY)
+    due = [row for row in awkward_rows.SUBSCRIBERS if row[2] in expiries]
     sendable = [row for row in due if (row[5] if row[4] else digest_accepts(row[6]))]
     assert bag(run.outbox) == bag((NOW, r[0], "me@x", r[6], f"Dear {r[1]}") for r in sendable)
     assert run.summary.first().spent == 7 * sum(not row[4] for row in due)
 
 
-def test_daily_runs_go_on_with_the_first_unfinished_one(spark, awkward_dir, warehouse, calls, monkeypatch):
+def test_daily_runs_go_on_with_the_first_unfinished_one(
+    spark, awkward_dir, warehouse, calls, monkeypatch
+):
     write = VersionedTable.write
 
     def stop_at_end_of_third_run(table, rows, label="", **rest):
@@ -92,8 +98,8 @@ def test_daily_runs_go_on_with_the_first_unfinished_one(spark, awkward_dir, ware
 
 
 def test_resuming_asks_only_about_new_rows(spark, awkward_dir, warehouse, calls):
-    validator = calls.service(digest_accepts)
-    resumed = reminders.resume_campaign(spark, awkward_dir, validator=validator, output=warehouse.root)
+    options = {"validator": calls.service(digest_accepts), "output": warehouse.root}
+    resumed = reminders.resume_campaign(spark, awkward_dir, **options)
     rows, email = resumed.collect(), {row[0]: row[6] for row in awkward_rows.SUBSCRIBERS}
 
     new = {email[row.id]: row.verdict for row in rows if row.verdict_source == "new"}
@@ -103,7 +109,9 @@ def test_resuming_asks_only_about_new_rows(spark, awkward_dir, warehouse, calls)
     assert bag(warehouse.outbox.read().select("id")) == bag(to_send)
 
 
-def test_the_queued_mailing_reports_each_run_by_itself(spark, awkward_dir, warehouse, calls, to_buy):
+def test_the_queued_mailing_reports_each_run_by_itself(
+    spark, awkward_dir, warehouse, calls, to_buy
+):
     options = {"validator": calls.service(digest_accepts), "output": warehouse.root}
     for _ in range(2):
         report = reminders.send_and_report(spark, awkward_dir, **options)

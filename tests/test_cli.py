@@ -22,8 +22,8 @@ def test_a_mailing_and_its_delivery(spark, awkward_dir, tmp_path, capsys):
 
 
 def test_options_reach_the_job(spark, awkward_dir, tmp_path):
-    options = ["--include-fully-paid", "--max-failure-rate", "0.3", "--save", str(tmp_path / "list")]
-    main(["reliable_accounts", "--input", awkward_dir, *options])
+    options = ["--include-fully-paid", "--max-failure-rate", "0.3"]
+    main(["reliable_accounts", "--input", awkward_dir, *options, "--save", str(tmp_path / "list")])
     expected = billing.reliable_accounts(
         spark, awkward_dir, include_fully_paid=True, max_failure_rate=0.3
     )

@@ -26,7 +26,8 @@ def about(count):
 
 
 def assert_percentiles(rows, values_by_group, percentiles):
-    assert bag(row[:-2] for row in rows) == bag((*g, p) for g in values_by_group for p in percentiles)
+    expected = [(*group, percentile) for group in values_by_group for percentile in percentiles]
+    assert bag(row[:-2] for row in rows) == bag(expected)
     for *group, percentile, size, estimate in rows:
         values = values_by_group[tuple(group)]
         assert size == len(values) and estimate in values
@@ -46,7 +47,8 @@ def test_reach_of_runs_weeks_and_other_spans(spark, data_dir, warehouse):
         weekly = mailing_list.approx_reminder_reach(spark, data_dir, output=warehouse.root)
     two_days = trailing_reach(warehouse.reach_sketches.read(), 2 * DAY)
     for estimates, span in ((weekly, WEEK), (two_days, 2 * DAY)):
-        assert sorted(estimates.collect()) == [(run, reach(run, 1), reach(run, span)) for run in runs]
+        expected = [(run, reach(run, 1), reach(run, span)) for run in runs]
+        assert sorted(estimates.collect()) == expected
 
 
 def test_payers_per_system(spark, data_dir):
@@ -63,7 +65,8 @@ def test_payers_per_system(spark, data_dir):
 def test_failure_rate_quantiles(spark, data_dir):
     exact = f"""WITH {OWNED_PAYMENTS},
         rates AS (SELECT count(*) n, count(*) FILTER (failed) / n rate FROM owned GROUP BY user_id)
-        SELECT if(n < 10, 'light', if(n < 100, 'regular', 'heavy')), list(rate) FROM rates GROUP BY 1"""
+        SELECT if(n < 10, 'light', if(n < 100, 'regular', 'heavy')), list(rate)
+        FROM rates GROUP BY 1"""
     rates = {(band,): values for band, values in run_sql(data_dir, exact)}
     rows = billing.approx_failure_rate_quantiles(spark, data_dir).collect()
     assert_percentiles(rows, rates, [25, 50, 75, 90, 99])

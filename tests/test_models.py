@@ -130,7 +130,7 @@ def test_accounts_lie_nearest_to_their_own_segment(spark, request, folder):
     assert_matches_sql(segmented.drop("segment"), data_dir, figures)
 
     rows = segmented.collect()
-    points = np.array([(math.log(row.order_count), row.paid_share, row.failure_rate) for row in rows])
+    points = np.array([(math.log(r.order_count), r.paid_share, r.failure_rate) for r in rows])
     points, segments = points / points.std(axis=0), np.array([row.segment for row in rows])
     assert set(segments) == {1, 2, 3, 4}
     means = np.array([points[segments == segment].mean(axis=0) for segment in (1, 2, 3, 4)])
@@ -159,7 +159,7 @@ def test_planted_card_testers_stand_out_and_busy_accounts_do_not(spark, sample_d
     planted = (
         frame(spark, ACCOUNTS, [(first_id, "prober"), (first_id + 1, "hopper")]),
         frame(spark, ORDERS, [(first_id + n, first_id + n, Decimal(500), False) for n in (0, 1)]),
-        frame(spark, PAYMENTS, [(first_id + n, *probe, "failed") for n, probe in enumerate(probes)]),
+        frame(spark, PAYMENTS, [(first_id + n, *row, "failed") for n, row in enumerate(probes)]),
     )
     usual = read_tables(spark, sample_dir, ACCOUNTS, ORDERS, PAYMENTS)
     tables = [stored.union(added) for stored, added in zip(usual, planted)]

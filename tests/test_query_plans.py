@@ -38,7 +38,8 @@ def test_payloads_and_times_are_parsed_once_per_row(plan_of):
 
 
 def test_a_large_domain_is_cut_to_its_sample_before_the_shuffle(plan_of):
-    assert re.search(r"WindowGroupLimit .*Partial", plan_of(mailing_list.sample_unchecked_addresses))
+    plan = plan_of(mailing_list.sample_unchecked_addresses)
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
 def test_typo_suggestions_shuffle_no_addresses(plan_of):

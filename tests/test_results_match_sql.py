@@ -14,12 +14,26 @@ from lapsewatch.queries import (
 from tests.support import assert_matches_sql, settings
 
 JOBS = jobs()
+MODULES = (billing_sql, mailing_list_sql, operations_sql, reminders_sql, streams_sql, upkeep_sql)
 STATEMENTS = {
     name.removesuffix("_SQL").lower(): sql
-    for module in (billing_sql, mailing_list_sql, operations_sql, reminders_sql, streams_sql, upkeep_sql)
+    for module in MODULES
     for name, sql in vars(module).items()
     if name.endswith("_SQL")
 }
+SPLIT_HOT_KEYS = (
+    "cascade_delete",
+    "excess_payments",
+    "failure_streaks",
+    "job_traces",
+    "load_orders_and_payments",
+    "orphan_rows",
+    "payment_retry_outcomes",
+    "payments_with_owner",
+    "renewal_after_reminder",
+    "stale_jobs",
+    "stream_counters",
+)
 LIKE_A_FOREIGN_CLUSTER = {
     "spark.sql.session.timeZone": "America/St_Johns",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -37,6 +51,12 @@ def test_on_awkward_tables(spark, awkward_dir, name):
         assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
 
 
+@pytest.mark.parametrize("name", SPLIT_HOT_KEYS)
+def test_on_tables_with_hot_keys(spark, skewed_dir, name):
+    with settings(spark, LIKE_A_FOREIGN_CLUSTER):
+        assert_matches_sql(JOBS[name](spark, skewed_dir), skewed_dir, STATEMENTS[name])
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(JOBS[name](spark, empty_dir), empty_dir, STATEMENTS[name])

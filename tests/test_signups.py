@@ -76,12 +76,10 @@ def test_contraction_alone_finds_the_clusters(spark):
     assert bag(clusters) == bag(flood_clusters(signups))
 
 
-def test_an_address_that_a_third_of_the_rows_share(spark):
+def test_an_address_that_most_rows_share(spark):
     rng = random.Random(2)
-    signups = [
-        (n, f"name{rng.randrange(9000)}", "nobody" if n % 3 else f"mail{rng.randrange(4000)}", None, "0")
-        for n in range(12_000)
-    ]
+    emails = [f"mail{rng.randrange(4000)}" if n % 3 == 0 else "nobody" for n in range(12_000)]
+    signups = [(n, f"name{rng.randrange(9000)}", mail, None, "0") for n, mail in enumerate(emails)]
     offered = frame(spark, SUBSCRIBER_IMPORTS, signups)
     outcomes = insert_in_arrival_order(frame(spark, SUBSCRIBERS, []), offered)
     assert bag(outcomes) == bag(insert_one_by_one([], signups))

@@ -72,8 +72,8 @@ def test_the_worker_accounts_for_every_job_once(tmp_path, awkward_dir, warehouse
     outcomes = f"""
         SELECT job_no, NOT checked AS charged, if(checked, valid, md5(email) < '8') AS sendable
         FROM ({DECODE_JOBS_SQL}) WHERE NOT corrupt"""
-    recorded = worker.outcomes.read().where("reason IS NULL").select("job_no", "charged", "sendable")
-    assert_matches_sql(recorded, awkward_dir, outcomes)
+    recorded = worker.outcomes.read().where("reason IS NULL")
+    assert_matches_sql(recorded.select("job_no", "charged", "sendable"), awkward_dir, outcomes)
     unusable = f"""
         SELECT DISTINCT job_no, payload
         FROM ({DECODE_JOBS_SQL}) JOIN job_queue USING (job_no) WHERE corrupt"""

@@ -49,7 +49,8 @@ def test_refused_signups_are_quarantined_with_their_reason(spark, warehouse):
         (5, "", "", None, "0"),
     ]
     imports = frame(spark, tables.SUBSCRIBER_IMPORTS, signups)
-    table = loads.load_subscribers(frame(spark, tables.SUBSCRIBERS, stored), imports, warehouse, "a")
+    subscribers = frame(spark, tables.SUBSCRIBERS, stored)
+    table = loads.load_subscribers(subscribers, imports, warehouse, load_id="a")
 
     added = [(8, "Cy", -5, True, False, False, "cy@x"), (9, "", None, False, False, False, "")]
     assert bag(table) == bag(stored + added)
@@ -166,7 +167,8 @@ def test_folding_agrees_with_unicode(spark):
         decomposed = unicodedata.normalize("NFD", text.lower())
         return "".join(char for char in decomposed if unicodedata.category(char) != "Mn")
 
-    names = ["É", "é", "e", "e", "e ", "İ", "i", "Й", "и", "ø", "o", "한", "한", "ΟΔΌΣ", "οδος", "́", ""]
+    names = ["É", "e\u0301", "e", "e", "e ", "İ", "i", "Й", "и", "ø", "o", "ΟΔΌΣ", "οδος"]
+    names += ["\ud55c", "\u1112\u1161\u11ab", "\u0301", ""]
     spellings = Counter(fold(name) for name in {name.lower() for name in names})
     rows = Counter(map(fold, names))
     values = spark.createDataFrame([(name,) for name in [*names, None]], "name string")
@@ -179,7 +181,7 @@ def test_seeded_rows_have_the_intended_shape(spark, empty_dir):
     rows = upkeep.seed_subscribers(spark, empty_dir).collect()
 
     assert sorted(row.id for row in rows) == list(range(1, 10_001))
-    names = [name for row in rows for name in (row.username, row.email.removesuffix("@example.com"))]
+    names = [row.username for row in rows] + [r.email.removesuffix("@example.com") for r in rows]
     assert all(len(name) == len(set(name)) == 32 and name.isalnum() for name in names)
     assert len({name.lower() for name in names}) == 20_000
     assert len({name[0] for name in names}) == len(set("".join(names))) == 62
