@@ -2,8 +2,9 @@
 
 import logging
 import math
+import threading
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 
 import pyarrow as pa
 from pyspark import Accumulator
@@ -56,15 +57,6 @@ def _waves(requests: DataFrame, key: Sequence[str], count: int) -> Iterator[Data
 
 
 def _caller(call: Callable, argument: Callable, threads: int, unanswered: Accumulator) -> Callable:
-    def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(threads) as pool:
-            for batch in batches:
-                answers = list(pool.map(answer, batch.to_pylist()))
-                accepted = pa.array([accepted for accepted, _ in answers], pa.bool_())
-                errors = pa.array([error for _, error in answers], pa.string())
-                unanswered.add(accepted.null_count)
-                yield batch.append_column("accepted", accepted).append_column("error", errors)
-
     def answer(row: dict) -> tuple[bool | None, str | None]:
         try:
             accepted = call(argument(row))
@@ -74,4 +66,34 @@ def _caller(call: Callable, argument: Callable, threads: int, unanswered: Accumu
             raise TypeError("an outside service must return True or False, not None")
         return bool(accepted), None
 
+    def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            answers = _map_in_threads(answer, batch.to_pylist(), threads)
+            accepted = pa.array([accepted for accepted, _ in answers], pa.bool_())
+            errors = pa.array([error for _, error in answers], pa.string())
+            unanswered.add(accepted.null_count)
+            yield batch.append_column("accepted", accepted).append_column("error", errors)
+
     return answer_batches
+
+
+def _map_in_threads(function: Callable, items: list, threads: int) -> list:
+    """Like ``Executor.map``, but with one future per thread and not one per item."""
+    results = [None] * len(items)
+    waiting, lock, stop = enumerate(items), threading.Lock(), threading.Event()
+
+    def work() -> None:
+        while not stop.is_set():
+            with lock:
+                place, item = next(waiting, (None, None))
+            if place is None:
+                return
+            results[place] = function(item)
+
+    with ThreadPoolExecutor(threads) as pool:
+        workers = [pool.submit(work) for _ in range(threads)]
+        wait(workers, return_when=FIRST_EXCEPTION)
+        stop.set()
+    for worker in workers:
+        worker.result()
+    return results

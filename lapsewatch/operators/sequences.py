@@ -2,7 +2,7 @@
 
 A large group is cut at quantiles of its order column. Each range is windowed by itself, and one
 summary row per range carries the figure of the earlier ranges across the cut. The order column
-is numeric, never null, and unique within a group.
+is numeric and unique within a group. Neither it nor the key may be null.
 
 The input is read more than once, so pin or stage one that is costly to compute.
 """

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
 _PIECES_PER_PARTITION = 4
+_MAX_PIECES = 20_000
 _SALT = "_salt"
 
 
@@ -32,7 +33,8 @@ class HotKeys:
 
 def piece_count(rows: DataFrame) -> int:
     """Into how many equal pieces to cut a table, so that each is well below one task's share."""
-    return _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(_PIECES_PER_PARTITION * partitions, _MAX_PIECES)
 
 
 def size_sample(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Listing and marking folders on whatever file system Spark is configured for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -21,10 +23,13 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
-def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a folder that this application has just made removed when the application ends."""
-    file_system, path = _resolve(spark, own_folder)
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new, empty folder in ``parent``, which is removed when the application ends."""
+    folder = f"{parent.rstrip('/')}/stage-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    return folder
 
 
 def _resolve(spark: SparkSession, location: str):

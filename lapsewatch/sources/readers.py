@@ -14,6 +14,8 @@ logger = logging.getLogger(__name__)
 # A backlog is worked off in micro-batches of about this size at most.
 MICRO_BATCH_BYTES = 64 * 2**30
 
+_MAX_CONNECTIONS = 16
+
 # Reader options under which text formats keep empty text, line breaks, outer spaces and cents.
 _FORMAT_DEFAULTS = {
     "csv": {
@@ -81,18 +83,32 @@ def scan_table(
     ``source`` is a path, or a table name for the ``jdbc`` format. A missing column raises at
     once, and a value that doesn't fit its type fails the job that reads it.
     """
-    reader = spark.read.format(source_format)
-    reader = reader.options(**{**_FORMAT_DEFAULTS.get(source_format, {}), **options})
     if source_format == "jdbc":
-        rows = reader.option("dbtable", source).load()
+        rows = _read_database(spark, source, options)
     else:
-        rows = reader.load(source)
+        options = {**_FORMAT_DEFAULTS.get(source_format, {}), **options}
+        rows = spark.read.load(source, format=source_format, **options)
     found = {name.lower(): kind for name, kind in rows.dtypes}
     if missing := [name for name in table.columns if name not in found]:
         raise ValueError(f"{source} lacks the declared columns {missing} of {table.name}")
     return rows.select(*(_cast_or_fail(table, field, found[field.name]) for field in table.fields))
 
 
+def _read_database(spark: SparkSession, name: str, options: dict[str, str]) -> DataFrame:
+    """Read a database table in ranges of its ids; left alone, Spark reads it all in one task."""
+    ranges = {}
+    if "partitionColumn" not in options:
+        bounds = f"(SELECT MIN(id) AS low_id, MAX(id) AS high_id FROM {name}) bounds"
+        low, high = spark.read.load(format="jdbc", dbtable=bounds, **options).first()
+        ranges = {
+            "partitionColumn": "id",
+            "lowerBound": int(low or 0),
+            "upperBound": int(high or 0),
+            "numPartitions": min(spark.sparkContext.defaultParallelism, _MAX_CONNECTIONS),
+        }
+    return spark.read.load(format="jdbc", dbtable=name, **{**ranges, **options})
+
+
 def _cast_or_fail(table: Table, field: Field, found_type: str) -> Column:
     value = F.col(field.name)
     if found_type != field.type:

@@ -45,7 +45,6 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     the application ends.
     """
     spark = spark or rows.sparkSession
-    folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
-    files.remove_at_exit(spark, folder)
+    folder = files.temporary_folder(spark, shared_folder(spark))
+    rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)

@@ -16,7 +16,7 @@ from tests.support import CallRecorder, write_tables
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[4, 2]",
         "spark.sql.shuffle.partitions": "3",
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),

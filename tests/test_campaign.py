@@ -1,5 +1,6 @@
 """Reminder runs pay for each address once, and can be repeated and resumed."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -153,6 +154,20 @@ def test_an_unanswered_address_alone_is_asked_about_again(spark, warehouse, call
     assert calls.arguments() == ["3@x"]
 
 
+def test_a_task_that_dies_is_repeated_and_stores_nothing_twice(spark, warehouse, tmp_path):
+    marker = tmp_path / "has died"
+
+    def die_once(email):
+        if email == "30@x" and not marker.exists():
+            marker.touch()
+            os._exit(1)
+        return digest_accepts(email)
+
+    verdicts = validate_emails(addresses(spark, 60), Service(die_once), warehouse)
+    assert marker.exists() and warehouse.verdicts.read().count() == 60
+    assert bag(verdicts) == bag((n, f"{n}@x", digest_accepts(f"{n}@x")) for n in range(60))
+
+
 def test_a_failed_job_keeps_the_verdicts_of_its_finished_waves(spark, warehouse, calls, tmp_path):
     log = tmp_path / "calls.jsonl"
 

@@ -5,6 +5,7 @@ import unicodedata
 from collections import Counter
 from decimal import Decimal
 from itertools import product
+from unittest.mock import Mock
 
 import pytest
 
@@ -157,6 +158,22 @@ def test_a_source_that_does_not_fit_fails_clearly(spark, tmp_path):
         scan_table(spark, str(source), tables.ORDERS, "csv")
 
 
+def test_a_database_table_is_read_in_ranges_of_its_ids(spark):
+    # No database takes part. The session is a stand-in, and its address is made up for the test.
+    session = Mock(**{"sparkContext.defaultParallelism": 400})
+    session.read.load.side_effect = [
+        spark.sql("SELECT 3, 900"),
+        spark.sql("SELECT 'ann' AS USERNAME, CAST(3 AS DECIMAL(20, 0)) AS ID"),
+    ]
+    rows = scan_table(session, "shop.accounts", tables.ACCOUNTS, "jdbc", url="jdbc:none")
+
+    assert rows.dtypes == [("id", "bigint"), ("username", "string")] and rows.first() == (3, "ann")
+    ranges = {"partitionColumn": "id", "lowerBound": 3, "upperBound": 900, "numPartitions": 16}
+    session.read.load.assert_called_with(
+        format="jdbc", dbtable="shop.accounts", url="jdbc:none", **ranges
+    )
+
+
 def test_conforming_needs_every_column_without_a_default(spark):
     with pytest.raises(ValueError, match="subscribers.email has no default"):
         integrity.conform_rows(spark.sql("SELECT 'ann' AS username"), tables.SUBSCRIBERS)
