@@ -1,5 +1,6 @@
 """What the streams share: dropping repeated rows, and running until the backlog is empty."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -7,13 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 # Without watermarks the state only grows, so it is kept off the heap and saved as a change log.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def drop_copies(stream: DataFrame, key: list[str]) -> DataFrame:
@@ -48,7 +50,7 @@ def drain(
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
     )
-    with _state_defaults(stream.sparkSession):
+    with _STARTING, _state_settings(stream.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -57,15 +59,24 @@ def drain(
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A query copies them when it starts."""
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = {**_STATE_SETTINGS, **partitions}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Set up the session for a query that starts now and copies its settings.
+
+    A state partition costs a store and its files in every batch, and is never coalesced. A stream
+    therefore gets one per core, unless the number of cores is still to grow.
+    """
+    context = spark.sparkContext
+    wanted = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+    if context.getConf().get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        wanted["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
