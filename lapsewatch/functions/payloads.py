@@ -45,6 +45,7 @@ def decode_payload(payload: Column) -> Column:
 
 
 def _cut(payload: Column) -> Column:
+    # The parts run:  {  id  :8,  username  :  ann  ,  validts  :17,  confirmed  :0,  and so on.
     def typed(parts: Column) -> Column:
         return F.struct(
             F.btrim(parts[2], F.lit(":,")).try_cast("bigint").alias("id"),

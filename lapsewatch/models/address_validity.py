@@ -33,7 +33,7 @@ def train_address_validity(subscribers: DataFrame, model_folder: str) -> DataFra
     ``subset`` tells whether a row was learned from, held out as a test, or has no verdict.
     """
     spark, features = subscribers.sparkSession, address_features()
-    subset = f"IF(checked, IF({classifier.is_held_out()}, 'test', 'train'), 'unlabelled')"
+    subset = f"IF(checked, IF({classifier.HELD_OUT}, 'test', 'train'), 'unlabelled')"
     rows = subscribers.withColumns({**features, "subset": F.expr(subset)})
     with new_version(spark, model_folder) as folder:
         model = classifier.fit(rows.where("subset = 'train'"), list(features), "valid", folder)

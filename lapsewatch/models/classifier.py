@@ -19,6 +19,9 @@ from lapsewatch.sources.stores import committed_versions
 
 logger = logging.getLogger(__name__)
 
+# The fifth of the rows that is scored but never learned from.
+HELD_OUT = "id % 5 = 0"
+
 _HASH_BUCKETS = 2**15
 _PRIOR_VARIANCE = 0.5
 _MAX_ITERATIONS = 40
@@ -86,8 +89,3 @@ def latest_version(spark: SparkSession, model_folder: str) -> str:
     if not versions:
         raise FileNotFoundError(f"no model has been trained in {model_folder}")
     return versions[-1]
-
-
-def is_held_out(column: str = "id") -> str:
-    """The SQL condition for the fifth of the rows that are scored but never learned from."""
-    return f"{column} % 5 = 0"

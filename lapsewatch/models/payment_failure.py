@@ -31,7 +31,7 @@ def train_payment_failure(orders: DataFrame, payments: DataFrame, model_folder:
     """
     spark = payments.sparkSession
     labelled = payments.withColumns(
-        {"failed": ~payment_succeeded(), "held_out": F.expr(classifier.is_held_out())}
+        {"failed": ~payment_succeeded(), "held_out": F.expr(classifier.HELD_OUT)}
     )
     labelled = labelled.withColumn("counted_as_failed", F.expr("IF(held_out, NULL, failed)"))
     with new_version(spark, model_folder) as folder:

@@ -29,7 +29,7 @@ def train_renewal(
         .agg(F.min_by(copy, F.struct("job_no", "as_of")).alias("first_job"))
         .select("id", "validts", "first_job.*")
     )
-    subset = f"IF(validts > {as_of}, 'open', IF({classifier.is_held_out()}, 'test', 'train'))"
+    subset = f"IF(validts > {as_of}, 'open', IF({classifier.HELD_OUT}, 'test', 'train'))"
     features = _job_features()
     rows = pin(
         with_renewed(terms, subscribers, find_hot_keys(jobs, "id", derive=usable_jobs))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.expiry import LEAD_DAYS, is_active, is_due, matching_lead
 from lapsewatch.operators.sequences import number_rows
 
+_MAX_ROWS_IN_ONE_SORT = 10_000
+
 
 def active_subscribers(subscribers: DataFrame, as_of: int) -> DataFrame:
     """The subscribers whose subscription is still running."""
@@ -43,8 +45,14 @@ def needs_validation(jobs: DataFrame) -> DataFrame:
 
 
 def page_rows(rows: DataFrame, limit: int, offset: int = 0, order_by: str = "id") -> DataFrame:
-    """One page of ``rows``. With a unique ``order_by``, pages neither overlap nor leave gaps."""
-    return rows.orderBy(order_by).offset(offset).limit(limit)
+    """One page of ``rows`` by a unique, numeric column. Pages neither overlap nor leave gaps.
+
+    Spark skips an offset in one task, so the rows before a deep page are numbered instead.
+    """
+    if offset + limit <= _MAX_ROWS_IN_ONE_SORT:
+        return rows.orderBy(order_by).offset(offset).limit(limit)
+    on_page = F.col("_place").between(offset + 1, offset + limit)
+    return number_rows(rows, order_by, "_place").where(on_page).drop("_place").orderBy(order_by)
 
 
 def assign_batches(rows: DataFrame, target_batches: int = 150, max_size: int = 2000) -> DataFrame:

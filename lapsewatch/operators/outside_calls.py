@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapsewatch.services import Service
-from lapsewatch.sources.scratch import pin, stage
+from lapsewatch.sources.scratch import stage
 
 logger = logging.getLogger(__name__)
 
@@ -23,8 +23,9 @@ def call_service(
 ) -> Iterator[DataFrame]:
     """Yield ``requests`` in waves, each with the columns ``accepted`` and ``error`` added.
 
-    ``argument`` turns a row into what the service takes, and ``key`` identifies a request. The
-    calls are made whenever a wave is evaluated, so write each wave once and read it back.
+    ``requests`` are pinned or staged rows that ``key`` identifies, and ``argument`` turns one into
+    what the service takes. The calls are made whenever a wave is evaluated, so write each wave
+    once and read it back.
 
     A call mostly waits, so every task keeps several in flight. Tasks times threads never exceeds
     the service's concurrency.
@@ -32,7 +33,6 @@ def call_service(
     context = requests.sparkSession.sparkContext
     if context.getConf().get("spark.speculation", "false").lower() == "true":
         logger.warning("spark.speculation is on: duplicate tasks will repeat outside calls")
-    requests = pin(requests)
     count = requests.count()
     if not count:
         return

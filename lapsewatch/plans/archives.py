@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from lapsewatch.functions.log_lines import run_day
 from lapsewatch.operators.estimates import merge_sketches, reach_sketches
 from lapsewatch.operators.worker_logs import parse_worker_logs
+from lapsewatch.sources.stores import range_of
 from lapsewatch.sources.warehouse import Warehouse
 
 _LINE = ["log_file", "line_no"]
@@ -15,10 +16,12 @@ def archive_worker_logs(logs: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Lines of no known form are also kept, as they were, in ``warehouse.unrecognised_lines``.
     """
-    warehouse.log_events.append_missing(parse_worker_logs(logs).select("*", run_day()), _LINE)
+    days = range_of(logs.select(run_day()).distinct(), "run_day")
+    warehouse.log_events.append_missing(parse_worker_logs(logs).select("*", run_day()), _LINE, days)
     events = warehouse.log_events.read()
-    unrecognised = events.where("event = 'other'").selectExpr(*_LINE, "raw_line AS log_line")
-    warehouse.unrecognised_lines.append_missing(unrecognised, _LINE)
+    unrecognised = events.where(days).where("event = 'other'")
+    unrecognised = unrecognised.withColumnRenamed("raw_line", "log_line")
+    warehouse.unrecognised_lines.append_missing(unrecognised, _LINE, days)
     return events
 
 

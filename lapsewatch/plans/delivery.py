@@ -31,10 +31,10 @@ def stored_messages(warehouse: Warehouse, as_of: int | None = None) -> DataFrame
 
 def record_receipts(receipts: DataFrame, as_of: int, warehouse: Warehouse) -> None:
     """Add the provider's receipts for one run to the warehouse's own, each of them once."""
-    of_run = receipts.where(F.col("as_of") == as_of).distinct()
+    this_run = F.col("as_of") == as_of
     blanks = dict.fromkeys(("delivery_id", "retry_no", "error"), F.lit(None))
-    key = ["as_of", "receipt_no"]
-    warehouse.receipts.append_missing(of_run.withColumns(blanks), key, prune_by="as_of")
+    of_run = receipts.where(this_run).distinct().withColumns(blanks)
+    warehouse.receipts.append_missing(of_run, ["receipt_no"], within=this_run)
 
 
 def deliver_messages(
@@ -98,7 +98,7 @@ def _with_retries(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
 def _offer(pending: DataFrame, transport: Service, warehouse: Warehouse, retry: bool) -> str | None:
     """Hand the messages over and store the receipts; return their delivery id if there are any."""
     delivery_id = None
-    requests = pending.select(*Message._fields)
+    requests = pin(pending.select(*Message._fields))
     for wave in call_service(requests, _KEY, transport, lambda row: Message(**row)):
         delivery_id = delivery_id or uuid.uuid4().hex
         warehouse.receipts.append(

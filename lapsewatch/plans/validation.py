@@ -4,6 +4,7 @@ Spark evaluates a plan again for every action. Answers therefore go straight int
 verdict store, and everything else reads them from there.
 """
 
+import uuid
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
@@ -11,29 +12,38 @@ from pyspark.sql import functions as F
 
 from lapsewatch.operators.outside_calls import call_service
 from lapsewatch.services import Service
+from lapsewatch.sources.scratch import stage
 from lapsewatch.sources.warehouse import Warehouse
 
 
 def stored_verdicts(warehouse: Warehouse) -> DataFrame:
     """The ``email, verdict`` of every address that the validator has answered for."""
-    answered = warehouse.verdicts.read().where(F.isnotnull("verdict"))
-    return answered.groupBy("email").agg(F.max_by("verdict", "answered_at").alias("verdict"))
+    return _answers(warehouse.verdicts.read())
 
 
 def buy_verdicts(candidates: DataFrame, validator: Service, warehouse: Warehouse) -> DataFrame:
-    """Ask once about each ``email`` that the store lacks, and return all stored verdicts.
+    """The ``email, verdict`` of the candidates, asking once about each that the store lacks.
 
-    Addresses are compared exactly. One that got no answer is asked about again next time.
+    Addresses are compared exactly. One that gets no answer has no row, and is asked about again
+    next time.
     """
     addresses = candidates.select("email").distinct()
-    unknown = addresses.join(stored_verdicts(warehouse), "email", "left_anti")
+    looked_up = stage(addresses.join(stored_verdicts(warehouse), "email", "left"))
+    unknown = looked_up.where(F.isnull("verdict")).select("email")
+    purchase = F.lit(uuid.uuid4().hex)
     for wave in call_service(unknown, ["email"], validator, itemgetter("email")):
-        answers = {"verdict": F.col("accepted"), "answered_at": F.current_timestamp()}
-        warehouse.verdicts.append(wave.withColumns(answers))
-    return stored_verdicts(warehouse)
+        stamped = wave.withColumns({"answered_at": F.current_timestamp(), "purchase_id": purchase})
+        warehouse.verdicts.append(stamped.withColumnRenamed("accepted", "verdict"))
+    bought = warehouse.verdicts.read().where(F.col("purchase_id") == purchase)
+    return looked_up.dropna().unionByName(_answers(bought))
 
 
 def validate_emails(candidates: DataFrame, validator: Service, warehouse: Warehouse) -> DataFrame:
     """Add the ``verdict`` to rows of distinct addresses; it is null where there was no answer."""
     verdicts = buy_verdicts(candidates, validator, warehouse)
     return candidates.join(verdicts, "email", "left").select(*candidates.columns, "verdict")
+
+
+def _answers(records: DataFrame) -> DataFrame:
+    answered = records.where(F.isnotnull("verdict"))
+    return answered.groupBy("email").agg(F.max_by("verdict", "answered_at").alias("verdict"))

@@ -7,7 +7,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.sources import files
@@ -92,6 +92,11 @@ class VersionedTable:
         current = self._current({})
         return sorted({folder.rpartition(f"/{key}=")[2].partition("/")[0] for folder in current})
 
+    def superseded(self) -> list[str]:
+        """The folders that a newer version has replaced, for a retention job to remove."""
+        versions = committed_versions(self.spark, self._location({}))
+        return sorted(set(versions) - set(self._current({})))
+
     def _location(self, partition: dict) -> str:
         if unknown := set(partition) - set(self.partition_by):
             raise ValueError(f"{self.path} is not partitioned by {sorted(unknown)}")
@@ -116,13 +121,9 @@ class Ledger:
     ) -> None:
         self.spark, self.path, self.schema, self.partition_by = spark, path, schema, partition_by
 
-    def exists(self) -> bool:
-        """Whether anything was ever appended."""
-        return bool(files.glob(self.spark, self.path))
-
     def read(self) -> DataFrame:
         """The rows stored at this moment."""
-        if not self.exists():
+        if not files.glob(self.spark, self.path):
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
@@ -133,20 +134,23 @@ class Ledger:
         writer.parquet(self.path, mode="append")
 
     def append_missing(
-        self, rows: DataFrame, key: Sequence[str], prune_by: str | None = None
+        self, rows: DataFrame, key: Sequence[str], within: Column | None = None
     ) -> None:
         """Add those of ``rows`` whose ``key`` is not stored yet.
 
-        With ``prune_by``, a key column that rises over time, only the stored rows in the range
-        of the new ones are read, and the cost doesn't grow with the age of the ledger.
+        ``within`` is a condition on the key that all the rows meet, such as their run. Stored
+        rows outside it are not read, so the cost doesn't grow with the age of the ledger.
         """
-        stored = self.read()
-        if prune_by and self.exists():
-            low, high = rows.agg(F.min(prune_by), F.max(prune_by)).first()
-            stored = stored.where(F.col(prune_by).between(low, high))
+        stored = self.read() if within is None else self.read().where(within)
         self.append(rows.join(stored.select(*key), list(key), "left_anti"))
 
 
+def range_of(rows: DataFrame, column: str) -> Column:
+    """The condition that ``column`` lies between its least and greatest value in ``rows``."""
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(low, high)
+
+
 class UpsertTable:
     """The result of a stream, to which each micro-batch writes only the keys that it changed.
 

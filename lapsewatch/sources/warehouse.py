@@ -9,10 +9,11 @@ from lapsewatch.sources.tables import DELIVERY_RECEIPTS, JOB_QUEUE, WORKER_LOGS,
 MESSAGE = "as_of bigint, id bigint, sender string, recipient string, body string"
 AUDIT_EVENT = "as_of bigint, id bigint, seq int, event string, logged_at string"
 RUN_SUMMARY = "as_of bigint, handled bigint, sent bigint, spent bigint"
-VERDICT = "email string, verdict boolean, error string, answered_at timestamp"
+VERDICT = "email string, verdict boolean, error string, answered_at timestamp, purchase_id string"
 RECEIPT = f"{DELIVERY_RECEIPTS.schema}, delivery_id string, retry_no int, error string"
 DEAD_LETTER = f"{MESSAGE}, attempts int"
 REACH_SKETCH = "as_of bigint, sketch binary"
+UNRECOGNISED_LINE = f"{WORKER_LOGS.schema}, run_day string"
 LOG_EVENT = (
     "log_file string, line_no bigint, event string, logged_at bigint, id bigint, email string, "
     "raw_line string, run_day string"
@@ -44,7 +45,7 @@ class Warehouse:
         self.retry_queue = Ledger(spark, f"{root}/retry_queue", f"{JOB_QUEUE.schema}, id bigint")
         self.worker_outbox = Ledger(spark, f"{root}/worker_outbox", MESSAGE)
         self.log_events = Ledger(spark, f"{root}/log_events", LOG_EVENT, ["run_day"])
-        self.unrecognised_lines = Ledger(spark, f"{root}/unrecognised_lines", WORKER_LOGS.schema)
+        self.unrecognised_lines = Ledger(spark, f"{root}/unrecognised_lines", UNRECOGNISED_LINE)
 
     def table(self, table: Table) -> VersionedTable:
         """One of the operational tables."""

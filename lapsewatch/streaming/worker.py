@@ -15,7 +15,7 @@ from lapsewatch.session import run_together
 from lapsewatch.sources import files
 from lapsewatch.sources.readers import stream_files
 from lapsewatch.sources.scratch import stage
-from lapsewatch.sources.stores import Ledger, UpsertTable
+from lapsewatch.sources.stores import Ledger, UpsertTable, range_of
 from lapsewatch.sources.tables import JOB_QUEUE
 from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.streaming.runner import drain
@@ -65,9 +65,11 @@ class QueueWorker:
 
     def _handle(self, arrived: DataFrame, batch_id: int) -> None:
         spark, outbox = self.warehouse.spark, self.warehouse.worker_outbox
-        settled = self._settle(stage(decode_jobs(arrived.distinct()), spark))
-        settled = settled.withColumn("batch", F.lit(batch_id))
-        self.outcomes.append_missing(settled, _JOB_KEY, prune_by="as_of")
+        jobs = stage(decode_jobs(arrived.distinct()), spark)
+        settled, runs = run_together(
+            spark, lambda: self._settle(jobs), lambda: range_of(jobs, "as_of")
+        )
+        self.outcomes.append_missing(settled.withColumn("batch", F.lit(batch_id)), _JOB_KEY, runs)
 
         # These are the jobs that this batch was the first to bring, also when it is replayed.
         outcomes = self.outcomes.read().where(F.col("batch") == batch_id)
@@ -75,8 +77,8 @@ class QueueWorker:
         set_aside = outcomes.where(F.isnotnull("reason"))
         run_together(
             spark,
-            lambda: outbox.append_missing(messages, messages.columns, prune_by="as_of"),
-            lambda: self.quarantine.append_missing(set_aside, _JOB_KEY),
+            lambda: outbox.append_missing(messages, messages.columns, runs),
+            lambda: self.quarantine.append_missing(set_aside, _JOB_KEY, runs),
             lambda: self._count(outcomes, batch_id),
         )
 

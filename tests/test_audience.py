@@ -64,6 +64,12 @@ def test_pages_cover_every_row_once(spark):
     assert [row.id for page in pages for row in page] == list(range(25))
 
 
+def test_a_deep_page_continues_a_shallow_one(spark):
+    rows = spark.range(0, 40_000, 2)
+    pages = [audience.page_rows(rows, 5, offset).collect() for offset in (9995, 10_000)]
+    assert [row.id for page in pages for row in page] == list(range(19_990, 20_010, 2))
+
+
 def test_capped_batches_go_on_beyond_the_target(spark):
     batches = audience.assign_batches(spark.range(0, 309, 3), target_batches=4, max_size=10)
     assert bag(batches) == bag((3 * n, n // 10 + 1) for n in range(103))

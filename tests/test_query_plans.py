@@ -34,7 +34,7 @@ def test_the_reliable_list_reads_each_table_once_and_no_amounts(plan_of):
 def test_payloads_and_times_are_parsed_once_per_row(plan_of):
     plan = plan_of(operations.run_progress)
     assert plan.count("from_json(ArrayType") == 1
-    assert plan.count("dd.MM.yyyy") == 1
+    assert plan.count("unix_seconds(") == 1
 
 
 def test_a_large_domain_is_cut_to_its_sample_before_the_shuffle(plan_of):

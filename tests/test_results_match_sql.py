@@ -1,4 +1,7 @@
-"""Every job whose result SQL can state gives that result, on usual, awkward and empty tables."""
+"""Every job whose result SQL can state gives it, on usual, awkward, empty and skewed tables."""
+
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
@@ -38,28 +41,35 @@ LIKE_A_FOREIGN_CLUSTER = {
     "spark.sql.session.timeZone": "America/St_Johns",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
+CASES = [
+    *product(["sample_dir", "awkward_dir", "empty_dir"], STATEMENTS),
+    *product(["skewed_dir"], SPLIT_HOT_KEYS),
+]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, STATEMENTS[name])
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    with settings(spark, LIKE_A_FOREIGN_CLUSTER):
-        assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+def compare(spark, name, data_dir, session_settings):
+    session = spark.newSession()
+    with settings(session, session_settings):
+        assert_matches_sql(JOBS[name](session, data_dir), data_dir, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", SPLIT_HOT_KEYS)
-def test_on_tables_with_hot_keys(spark, skewed_dir, name):
-    with settings(spark, LIKE_A_FOREIGN_CLUSTER):
-        assert_matches_sql(JOBS[name](spark, skewed_dir), skewed_dir, STATEMENTS[name])
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, running a few at a time, since a job on small tables mostly plans."""
+    pool, running = ThreadPoolExecutor(4), {}
+    for item in request.session.items:
+        if "comparisons" in item.fixturenames:
+            folder, name = item.callspec.params["folder"], item.callspec.params["name"]
+            foreign = LIKE_A_FOREIGN_CLUSTER if folder in ("awkward_dir", "skewed_dir") else {}
+            data_dir = request.getfixturevalue(folder)
+            running[folder, name] = pool.submit(compare, spark, name, data_dir, foreign)
+    yield running
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), empty_dir, STATEMENTS[name])
+@pytest.mark.parametrize("folder, name", CASES)
+def test_the_result_is_what_the_sql_states(comparisons, folder, name):
+    comparisons[folder, name].result()
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from lapsewatch.sources.scratch import shared_folder, stage
-from lapsewatch.sources.stores import Ledger, UpsertTable, VersionedTable
+from lapsewatch.sources.stores import Ledger, UpsertTable, VersionedTable, range_of
 from tests.support import Stop, bag
 
 
@@ -21,6 +21,7 @@ def test_a_table_can_be_replaced_by_a_function_of_itself(spark, tmp_path):
     table.write(table.read().selectExpr("id + 10 AS id"))
     assert ids(table.read()) == [10, 11]
     assert table.has("first") and not table.has("firs")
+    assert [Path(folder).name for folder in table.superseded()] == ["v00000001-first"]
 
 
 def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path):
@@ -51,11 +52,12 @@ def test_replacing_a_partition_leaves_the_others(spark, tmp_path):
         table.write(spark.range(1), run="../elsewhere")
 
 
-@pytest.mark.parametrize("prune_by", [None, "id"])
-def test_a_ledger_adds_only_what_it_lacks(spark, tmp_path, prune_by):
+@pytest.mark.parametrize("pruned", [False, True])
+def test_a_ledger_adds_only_what_it_lacks(spark, tmp_path, pruned):
     ledger = Ledger(spark, str(tmp_path / "ledger"), "id bigint")
     for start, end in [(0, 3), (2, 5), (2, 5), (0, 0)]:
-        ledger.append_missing(spark.range(start, end), ["id"], prune_by)
+        rows = spark.range(start, end)
+        ledger.append_missing(rows, ["id"], range_of(rows, "id") if pruned else None)
     assert ids(ledger.read()) == [0, 1, 2, 3, 4]
 
 

@@ -52,7 +52,7 @@ def test_archiving_twice_stores_each_line_once(spark, awkward_dir, warehouse):
     assert_matches_sql(events, awkward_dir, PARSE_WORKER_LOGS_SQL)
     assert Path(warehouse.log_events.path, "run_day=2023-12-31").is_dir()
     unrecognised = f"""
-        SELECT DISTINCT log_file, line_no, log_line
+        SELECT DISTINCT log_file, line_no, log_line, left(log_file, 10) AS run_day
         FROM worker_logs JOIN ({PARSE_WORKER_LOGS_SQL}) USING (log_file, line_no)
         WHERE event = 'other'"""
     assert_matches_sql(warehouse.unrecognised_lines.read(), awkward_dir, unrecognised)
