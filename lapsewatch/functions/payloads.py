@@ -39,7 +39,7 @@ def decode_payload(payload: Column) -> Column:
     checked and valid each the integer 0 or 1. An unreadable validts or confirmed becomes null.
 
     Nearly all payloads are just as they were written and have no escapes. Those are cut at their
-    quotes, which takes a third of the time that parsing them does.
+    quotes, which takes about half the time that parsing them does.
     """
     return F.when(payload.rlike(_COMPACT_FORM), _cut(payload)).otherwise(_parse(payload))
 

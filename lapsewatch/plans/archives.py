@@ -1,6 +1,7 @@
 """Condensing raw feeds into tables that outlive them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapsewatch.functions.log_lines import run_day
 from lapsewatch.operators.estimates import merge_sketches, reach_sketches
@@ -16,11 +17,12 @@ def archive_worker_logs(logs: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Lines of no known form are also kept, as they were, in ``warehouse.unrecognised_lines``.
     """
-    days = range_of(logs.select(run_day()).distinct(), "run_day")
+    # An empty partition value is read back as null.
+    days = range_of(logs.select(run_day()).distinct(), "run_day") | F.isnull("run_day")
     warehouse.log_events.append_missing(parse_worker_logs(logs).select("*", run_day()), _LINE, days)
     events = warehouse.log_events.read()
     unrecognised = events.where(days).where("event = 'other'")
-    unrecognised = unrecognised.withColumnRenamed("raw_line", "log_line")
+    unrecognised = unrecognised.select(*_LINE, F.col("raw_line").alias("log_line"), run_day())
     warehouse.unrecognised_lines.append_missing(unrecognised, _LINE, days)
     return events
 
