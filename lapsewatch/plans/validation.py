@@ -18,7 +18,8 @@ from lapsewatch.sources.warehouse import Warehouse
 
 def stored_verdicts(warehouse: Warehouse) -> DataFrame:
     """The ``email, verdict`` of every address that the validator has answered for."""
-    return _answers(warehouse.verdicts.read())
+    answered = warehouse.verdicts.read().where(F.isnotnull("verdict"))
+    return answered.groupBy("email").agg(F.max_by("verdict", "answered_at").alias("verdict"))
 
 
 def buy_verdicts(candidates: DataFrame, validator: Service, warehouse: Warehouse) -> DataFrame:
@@ -35,15 +36,10 @@ def buy_verdicts(candidates: DataFrame, validator: Service, warehouse: Warehouse
         stamped = wave.withColumns({"answered_at": F.current_timestamp(), "purchase_id": purchase})
         warehouse.verdicts.append(stamped.withColumnRenamed("accepted", "verdict"))
     bought = warehouse.verdicts.read().where(F.col("purchase_id") == purchase)
-    return looked_up.dropna().unionByName(_answers(bought))
+    return looked_up.unionByName(bought.select("email", "verdict")).dropna()
 
 
 def validate_emails(candidates: DataFrame, validator: Service, warehouse: Warehouse) -> DataFrame:
     """Add the ``verdict`` to rows of distinct addresses; it is null where there was no answer."""
     verdicts = buy_verdicts(candidates, validator, warehouse)
     return candidates.join(verdicts, "email", "left").select(*candidates.columns, "verdict")
-
-
-def _answers(records: DataFrame) -> DataFrame:
-    answered = records.where(F.isnotnull("verdict"))
-    return answered.groupBy("email").agg(F.max_by("verdict", "answered_at").alias("verdict"))
