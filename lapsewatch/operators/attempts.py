@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.bitsets import bits_of, word_of
 from lapsewatch.functions.statuses import payment_succeeded
 from lapsewatch.operators.reliability import payments_with_owner
 from lapsewatch.operators.sequences import last_before
@@ -13,14 +14,22 @@ from lapsewatch.sources.tables import MONEY_TOTAL
 def pay_system_report(payments: DataFrame) -> DataFrame:
     """Payments, distinct orders and money by pay system and status, with subtotals as 'ALL'.
 
-    ``share`` is a row's part of the payments one level up.
+    ``share`` is a row's part of the payments one level up. Orders are counted exactly, as bits,
+    so that the three levels are formed from condensed rows and not from every payment.
     """
+    keys = ["word", "pay_system", "status"]
+    sums = F.sum("payments").alias("payments"), F.sum("amount").alias("amount")
     report = (
         payments.withColumns({name: F.lower(name) for name in ("pay_system", "status")})
-        .rollup("pay_system", "status")
+        .withColumn("payments", F.lit(1))
+        .groupBy(word_of("order_id"), "pay_system", "status")
+        .agg(*sums, bits_of("order_id").alias("orders"))
+        .groupingSets([keys, keys[:2], keys[:1]], *keys)
+        .agg(*sums, F.bit_count(F.bit_or("orders")).alias("orders"))
+        .groupBy("pay_system", "status")
         .agg(
-            F.count("*").alias("payments"),
-            F.count_distinct("order_id").alias("order_count"),
+            F.sum("payments").alias("payments"),
+            F.sum("orders").alias("order_count"),
             F.sum("amount").cast(MONEY_TOTAL).alias("amount_total"),
         )
     )

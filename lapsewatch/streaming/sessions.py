@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.bitsets import bits_of, word_of
 from lapsewatch.operators.worker_logs import split_lines
 from lapsewatch.sources.stores import UpsertTable
 from lapsewatch.sources.warehouse import Warehouse
@@ -37,17 +38,16 @@ def stream_worker_sessions(
         of_touched = slots.read().join(touched, "log_file", "left_semi")
         sessions.upsert(_join_slots(of_touched, max_gap), batch_id)
 
-    lines_seen = "bit_count(bit_or(shiftleft(1L, int(line_no & 63)))) AS line_count"
     activity = (
         split_lines(log_stream)
         .where(F.isnotnull("logged_at"))
         .withColumn("slot", F.floor(F.col("logged_at") / max_gap))
-        .withColumn("word", F.shiftright("line_no", 6))
+        .withColumn("word", word_of("line_no"))
         .groupBy(*key)
         .agg(
             F.min("logged_at").alias("first_at"),
             F.max("logged_at").alias("last_at"),
-            F.expr(lines_seen),
+            F.bit_count(bits_of("line_no")).alias("line_count"),
         )
     )
     drain(activity, folder, publish)
