@@ -60,20 +60,21 @@ def failure_streaks(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """The longest and the current run of failed payments of each user who ever failed."""
     outcomes = payments.select("id", "order_id", payment_succeeded().alias("succeeded"))
     attempts = stage(payments_with_owner(outcomes, orders).drop("order_id"))
-    # The payments after one success, up to and including the next, are one streak and its end.
+    # A streak is the failures that follow the same success. All of a user's successes form one
+    # more group, of length 0, which is the latest if the last payment went through.
     success_id = F.when(F.col("succeeded"), F.col("id"))
     streaks = (
         last_before(attempts, "user_id", "id", success_id, "last_success")
-        .groupBy("user_id", "last_success")
+        .groupBy("user_id", "succeeded", F.expr("IF(succeeded, NULL, last_success)"))
         .agg(
             F.expr("count_if(NOT succeeded) AS length"),
             F.expr("min(id) AS first_id"),
-            F.expr("bool_or(succeeded) AS ended"),
+            F.expr("max(id) AS last_id"),
         )
-        .where("length > 0")
     )
-    return streaks.groupBy("user_id").agg(
+    per_user = streaks.groupBy("user_id").agg(
         F.expr("max(length) AS longest"),
         F.expr("min_by(first_id, struct(-length, first_id)) AS first_payment_id"),
-        F.expr("max(IF(ended, 0, length)) AS current_streak"),
+        F.expr("max_by(length, last_id) AS current_streak"),
     )
+    return per_user.where("longest > 0")
