@@ -21,13 +21,14 @@ from lapsewatch.queries import (
     operations,
     predictions,
     reminders,
+    scoring,
     streams,
     upkeep,
 )
 from lapsewatch.services import Service
 from lapsewatch.session import start_session
 
-_MODULES = (reminders, mailing_list, operations, billing, upkeep, streams, predictions)
+_MODULES = (reminders, mailing_list, operations, billing, upkeep, streams, predictions, scoring)
 
 
 def jobs() -> dict[str, Callable]:

@@ -1,6 +1,6 @@
 """The model behind the three predictions: logistic regression on hashed features.
 
-Hashing gives the model a fixed size however many domains or pay systems there are, and lets it
+Hashing bounds the size of the model however many domains or pay systems there are, and lets it
 score values that it has never seen.
 """
 
@@ -22,7 +22,8 @@ logger = logging.getLogger(__name__)
 # The fifth of the rows that is scored but never learned from.
 HELD_OUT = "id % 5 = 0"
 
-_HASH_BUCKETS = 2**15
+_BUCKETS_PER_CATEGORY = 16
+_MIN_BUCKETS, _MAX_BUCKETS = 2**14, 2**20
 _PRIOR_VARIANCE = 0.5
 _MAX_ITERATIONS = 40
 _TOLERANCE = 1e-3
@@ -44,8 +45,11 @@ def fit(train: DataFrame, features: Sequence[str], label: str, folder: str) -> P
     classes = train.sparkSession.range(2, numPartitions=1)
     blanks = classes.selectExpr("CAST(id AS DOUBLE) AS label", "1L AS count")
     examples = pin(examples.unionByName(blanks, allowMissingColumns=True))
-    total = examples.agg(F.sum("count")).first()[0]
-    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASH_BUCKETS)
+    values = (F.approx_count_distinct(name) for name, kind in examples.dtypes if kind == "string")
+    total, *categories = examples.agg(F.sum("count"), *values).first()
+    buckets = 2 ** (_BUCKETS_PER_CATEGORY * sum(categories)).bit_length()
+    buckets = min(max(buckets, _MIN_BUCKETS), _MAX_BUCKETS)
+    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=buckets)
     regression = LogisticRegression(
         weightCol="count",
         regParam=1 / (_PRIOR_VARIANCE * total),

@@ -30,6 +30,9 @@ def unusual_payment_behaviour(
     the distance between the median and the 90th percentile, which outliers cannot move. An account
     is listed if any score passes ``threshold``. ``card_testing`` marks the accounts that mostly
     fail and either probe with tiny amounts or try one order through many pay systems.
+
+    Of the figures, ``worst_order_excess`` is the most by which failures outnumber successes on one
+    order, and ``tiny_failures`` counts the failed payments among the smallest 2% of all amounts.
     """
     behaviour = pin(accounts.join(_behaviour(orders, payments), "id"))
     measures = {name: F.expr(measure).cast("double") for name, (measure, _) in _SIGNALS.items()}

@@ -36,7 +36,7 @@ def train_payment_failure(orders: DataFrame, payments: DataFrame, model_folder:
     labelled = labelled.withColumn("counted_as_failed", F.expr("IF(held_out, NULL, failed)"))
     with new_version(spark, model_folder) as folder:
         _write_histories(orders, labelled.where("NOT held_out"), folder)
-        described = _with_features(labelled, orders, folder)
+        described = _with_features(labelled, orders, folder, key="id")
         rows = stage(described.select("id", "failed", "held_out", *_FEATURES))
         model = classifier.fit(rows.where("NOT held_out"), list(_FEATURES), "failed", folder)
         test = classifier.predict(model, rows.where("held_out"), "p_failed")
@@ -44,11 +44,13 @@ def train_payment_failure(orders: DataFrame, payments: DataFrame, model_folder:
     return test.select("id", "failed", "p_failed")
 
 
-def score_payments(orders: DataFrame, payments: DataFrame, model_folder: str) -> DataFrame:
-    """Add ``p_failed`` from the saved model to new payments, which need no status."""
+def score_payments(
+    orders: DataFrame, payments: DataFrame, model_folder: str, key: str = "id"
+) -> DataFrame:
+    """Add ``p_failed`` from the saved model to new payments, which ``key`` tells apart."""
     folder = classifier.latest_version(payments.sparkSession, model_folder)
     uncounted = payments.withColumn("counted_as_failed", F.lit(None).cast("boolean"))
-    described = _with_features(uncounted, orders, folder)
+    described = _with_features(uncounted, orders, folder, key)
     scored = classifier.predict(classifier.load(folder), described, "p_failed")
     return scored.select(*payments.columns, "p_failed")
 
@@ -71,7 +73,7 @@ def _orders_with_history(orders: DataFrame, folder: str) -> DataFrame:
     return known.join(history, "order_id", "left")
 
 
-def _with_features(payments: DataFrame, orders: DataFrame, folder: str) -> DataFrame:
+def _with_features(payments: DataFrame, orders: DataFrame, folder: str, key: str) -> DataFrame:
     spark = payments.sparkSession
     hot_users, hot_orders = run_together(
         spark,
@@ -81,7 +83,7 @@ def _with_features(payments: DataFrame, orders: DataFrame, folder: str) -> DataF
     users = spark.read.parquet(f"{folder}/user_history")
     context = _orders_with_history(orders, folder)
     context = salted_join(context, users, "user_id", "left", spread_by="order_id", hot=hot_users)
-    joined = salted_join(payments, context, "order_id", "left", spread_by="id", hot=hot_orders)
+    joined = salted_join(payments, context, "order_id", "left", spread_by=key, hot=hot_orders)
     own_part = {
         "order_failures": "IF(counted_as_failed, 1, 0)",
         "user_failures": "IF(counted_as_failed, 1, 0)",

@@ -15,7 +15,11 @@ DEFAULT_CONCURRENCY = 150
 
 
 class Message(NamedTuple):
-    """What a transport is handed. The content is None where only the key of a message is known."""
+    """What a transport is handed.
+
+    The content is None where only the key of a message is known. ``attempt`` is 1 in a delivery,
+    and counts the retries from 1 when a message is retried.
+    """
 
     as_of: int
     id: int

@@ -13,11 +13,11 @@ from lapsewatch.models import address_validity, classifier, payment_failure, ren
 from lapsewatch.models.outliers import unusual_payment_behaviour
 from lapsewatch.models.segments import segment_accounts
 from lapsewatch.queries import DRY_RUN_CLOCK as NOW
-from lapsewatch.queries import predictions
+from lapsewatch.queries import predictions, scoring
 from lapsewatch.queries.shared_sql import DOMAIN, FAILED, PROFILES, USABLE_JOBS
 from lapsewatch.sources.readers import read_table, read_tables
 from lapsewatch.sources.tables import ACCOUNTS, JOB_QUEUE, ORDERS, PAYMENTS, SUBSCRIBERS
-from tests.support import assert_matches_sql, frame, run_sql
+from tests.support import assert_matches_sql, bag, frame, run_sql
 
 
 def log_loss(labels_and_probabilities):
@@ -119,6 +119,36 @@ def test_renewal_scores_come_from_the_first_job_of_a_term(spark, awkward_dir, tm
     assert scores(reloaded, *columns) == pytest.approx(scores(trained, *columns))
 
 
+@pytest.mark.parametrize(
+    "train, score, expected",
+    [
+        (
+            predictions.predict_address_validity,
+            scoring.score_signups,
+            "SELECT row_no FROM subscriber_imports WHERE email IS NOT NULL",
+        ),
+        (
+            predictions.predict_payment_failure,
+            scoring.score_payment_imports,
+            "SELECT row_no FROM payment_imports",
+        ),
+        (
+            predictions.predict_renewal,
+            scoring.score_queued_jobs,
+            f"WITH {USABLE_JOBS} SELECT job_no FROM usable",
+        ),
+    ],
+    ids=["signups", "payments", "jobs"],
+)
+def test_a_saved_model_scores_raw_feeds(spark, awkward_dir, tmp_path, train, score, expected):
+    with pytest.raises(FileNotFoundError, match="no model has been trained"):
+        score(spark, awkward_dir, models=str(tmp_path))
+    train(spark, awkward_dir, output=str(tmp_path))
+    rows = score(spark, awkward_dir, models=str(tmp_path)).collect()
+    assert bag(row[:1] for row in rows) == bag(run_sql(awkward_dir, expected))
+    assert all(0 < row[-1] < 1 for row in rows)
+
+
 @pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
 def test_accounts_lie_nearest_to_their_own_segment(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

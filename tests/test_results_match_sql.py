@@ -11,6 +11,7 @@ from lapsewatch.queries import (
     mailing_list_sql,
     operations_sql,
     reminders_sql,
+    scoring,
     streams_sql,
     upkeep_sql,
 )
@@ -24,6 +25,7 @@ STATEMENTS = {
     for name, sql in vars(module).items()
     if name.endswith("_SQL")
 }
+TESTED_ELSEWHERE = {"seed_subscribers", "snapshot_tables", *vars(scoring)}
 SPLIT_HOT_KEYS = (
     "cascade_delete",
     "excess_payments",
@@ -72,8 +74,6 @@ def test_the_result_is_what_the_sql_states(comparisons, folder, name):
     comparisons[folder, name].result()
 
 
-@pytest.mark.parametrize(
-    "name", sorted(set(JOBS) - set(STATEMENTS) - {"seed_subscribers", "snapshot_tables"})
-)
+@pytest.mark.parametrize("name", sorted(set(JOBS) - set(STATEMENTS) - TESTED_ELSEWHERE))
 def test_the_other_jobs_give_no_rows_for_empty_tables(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []
