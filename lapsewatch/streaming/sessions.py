@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.bitsets import bits_of, word_of
+from lapsewatch.operators.skew import salted_join
 from lapsewatch.operators.worker_logs import split_lines
 from lapsewatch.sources.stores import UpsertTable
 from lapsewatch.sources.warehouse import Warehouse
@@ -35,7 +36,7 @@ def stream_worker_sessions(
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         touched = slots.upsert(changed, batch_id).select("log_file").distinct()
-        of_touched = slots.read().join(touched, "log_file", "left_semi")
+        of_touched = salted_join(slots.read(), touched, "log_file", "left_semi", spread_by="word")
         sessions.upsert(_join_slots(of_touched, max_gap), batch_id)
 
     activity = (
