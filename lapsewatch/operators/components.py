@@ -1,39 +1,36 @@
 """Connected components of a graph whose nodes are 64-bit numbers.
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020). Every pass merges a constant share of the nodes into a neighbour, so
-even one long chain takes a logarithmic number of passes.
+component analysis", 2020) until no edge is left. Every pass merges a constant share of the nodes
+into a neighbour, so even one long chain takes a logarithmic number of passes.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.skew import salted_join
-from lapsewatch.sources.scratch import stage
-
-# A remainder of this many rows is finished in one task, sooner than another pass could start.
-MAX_TASK_ROWS = 200_000
+from lapsewatch.operators.skew import HotKeys, salted_join, stage_with_hot_keys
+from lapsewatch.sources.scratch import stage, stage_and_count
 
 
-def connected_components(edges: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges ``(a, b)``: one row of ``node, label`` each.
 
     A label is some node of the component. Edges from a node to itself are ignored.
     """
-    edges = stage(_simple(edges))
-    merges = []
-    while edges.count() > max_task_rows:
-        merge = stage(_merge_targets(edges, seed=len(merges)))
-        moved = _relabel(edges, "a", merge, spread_by="b")
-        edges = stage(_simple(_relabel(stage(moved.distinct()), "b", merge, spread_by="a")))
-        merges.append(merge)
-
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, "node bigint, label bigint")
-    for merge in reversed(merges):
-        labels = stage(_relabel(merge, "label", labels, spread_by="node"))
+    edges, count = stage_and_count(_simple(edges))
+    labels = edges.selectExpr("a AS node", "b AS label")
+    passes = []
+    while count:
+        targets = _merge_targets(edges, seed=len(passes))
+        merge, hubs = stage_with_hot_keys(targets, "node", "degree", 2 * count)
+        moved = _relabel(edges, "a", merge, hubs, spread_by="b").distinct()
+        edges, count = stage_and_count(_simple(_relabel(moved, "b", merge, hubs, spread_by="a")))
+        passes.append((merge.drop("degree"), hubs))
+
+    if passes:
+        labels, _ = passes.pop()
+    for merge, hubs in reversed(passes):
+        labels = stage(_relabel(merge, "label", labels, hubs, spread_by="node"))
     return labels
 
 
@@ -42,33 +39,19 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
+    """For each node, its ``degree`` and the one with the lowest hash of it and its neighbours."""
     salt = F.lit(seed)
     lower_end = F.when(F.xxhash64(salt, "a") < F.xxhash64(salt, "b"), F.col("a"))
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"), lower_end.otherwise(F.col("b")).alias("label")
     )
-    return offers.groupBy("node").agg(F.min_by("label", F.xxhash64(salt, "label")).alias("label"))
+    lowest = F.min_by("label", F.xxhash64(salt, "label"))
+    return offers.groupBy("node").agg(lowest.alias("label"), F.count("*").alias("degree"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, spread_by: str) -> DataFrame:
+def _relabel(
+    rows: DataFrame, column: str, labels: DataFrame, hubs: HotKeys, spread_by: str
+) -> DataFrame:
     lookup = labels.select(F.col("node").alias(column), F.col("label").alias("new_label"))
-    joined = salted_join(rows, lookup, column, "left", spread_by=spread_by)
+    joined = salted_join(rows, lookup, column, "left", spread_by=spread_by, hot=hubs)
     return joined.withColumn(column, F.coalesce("new_label", column)).select(*rows.columns)
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root(a)] = root(b)
-    nodes = list(parent)
-    columns = [pa.array(nodes, pa.int64()), pa.array(map(root, nodes), pa.int64())]
-    yield pa.record_batch(columns, names=["node", "label"])

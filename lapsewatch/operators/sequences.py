@@ -90,7 +90,7 @@ def _fold_before(
     hot: HotKeys | None = None,
 ) -> DataFrame:
     hot = hot or find_hot_keys(shaped_like, key)
-    if not hot.values:
+    if not hot.hashes:
         return rows.withColumn(name, fold(value).over(_earlier_rows([key], order)))
 
     is_hot = hot.holds(key)
@@ -103,7 +103,7 @@ def _fold_before(
         .agg(summary.alias(_CARRIED))
         .withColumn(_CARRIED, fold(F.col(_CARRIED)).over(_earlier_rows([key], _RANGE)))
     )
-    if len(hot.values) * (len(cuts) + 1) <= _MAX_BROADCAST_SUMMARIES:
+    if len(hot.hashes) * (len(cuts) + 1) <= _MAX_BROADCAST_SUMMARIES:
         carried = F.broadcast(carried)
     return (
         ranged.withColumn(name, fold(value).over(_earlier_rows([key, _RANGE], order)))

@@ -7,11 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.components import MAX_TASK_ROWS, connected_components
+from lapsewatch.operators.components import connected_components
 from lapsewatch.operators.sequences import sum_before
 from lapsewatch.operators.skew import HotKeys, find_hot_keys, salted_join
 from lapsewatch.sources.scratch import pin, stage
 
+MAX_TASK_ROWS = 200_000
+
 _KEYS = ("username", "email")
 
 
@@ -27,7 +29,7 @@ def conflict_clusters(signups: DataFrame, max_task_rows: int = MAX_TASK_ROWS) ->
     links = salted_join(claims, shared.where("n > 1"), "claim", spread_by="row_no", hot=hot)
     linked = pin(links.groupBy("row_no").agg(F.min("first").alias("a"), F.max("first").alias("b")))
 
-    labels = connected_components(linked, max_task_rows).withColumnRenamed("node", "a")
+    labels = connected_components(linked).withColumnRenamed("node", "a")
     members = salted_join(linked, labels, "a", "left", spread_by="row_no")
     members = pin(members.select("row_no", F.coalesce("label", "a").alias("label")))
     clusters = members.groupBy("label").agg(F.min("row_no").alias("first"), F.count("*").alias("n"))

@@ -11,8 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.sources.scratch import stage_and_measure
+
 _SAMPLE_FRACTION = 0.01
-_MIN_SAMPLED_ROWS = 20
+_MIN_SAMPLED_ROWS = 5
+_MIN_HOT_ROWS = 200
 _PIECES_PER_PARTITION = 4
 _MAX_PIECES = 20_000
 _SALT = "_salt"
@@ -20,15 +23,18 @@ _SALT = "_salt"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The overfull values of a key, and the number of pieces that the fullest one needs."""
+    """The overfull values of a key, and the number of pieces that the fullest one needs.
+
+    The values are known by their hashes, so a key may be of any type and length, or null.
+    """
 
-    values: tuple = ()
+    hashes: tuple[int, ...] = ()
     pieces: int = 1
 
     def holds(self, key: str) -> Column:
         """Whether the current row has one of these values."""
-        listed = F.col(key).isin([value for value in self.values if value is not None])
-        return listed | F.isnull(key) if None in self.values else listed
+        listed = ", ".join(f"{value}L" for value in self.hashes)
+        return F.expr(f"xxhash64(`{key}`) IN ({listed})") if listed else F.lit(False)
 
 
 def piece_count(rows: DataFrame) -> int:
@@ -52,8 +58,9 @@ def find_hot_keys(
     pieces = piece_count(rows)
     sample = derive(size_sample(rows)) if derive else size_sample(rows.select(key))
     counts = (
-        sample.rollup(key)
-        .agg(F.count("*").alias("n"), F.grouping(key).alias("is_total"))
+        sample.select(F.xxhash64(key).alias("hash"))
+        .rollup("hash")
+        .agg(F.count("*").alias("n"), F.grouping("hash").alias("is_total"))
         .orderBy(F.desc("n"))
         .take(pieces + 1)
     )
@@ -62,7 +69,23 @@ def find_hot_keys(
     hot = [row for row in counts if not row.is_total and row.n > threshold]
     if not hot:
         return HotKeys()
-    return HotKeys(tuple(row[key] for row in hot), math.ceil(pieces * hot[0].n / total))
+    return HotKeys(tuple(row.hash for row in hot), math.ceil(pieces * hot[0].n / total))
+
+
+def stage_with_hot_keys(
+    counts: DataFrame, key: str, count: str, total: int
+) -> tuple[DataFrame, HotKeys]:
+    """Stage a table with the ``count`` of each ``key`` among ``total`` rows, and name the hot keys.
+
+    Where a job counts its keys anyway, this spares it the sample.
+    """
+    pieces = piece_count(counts)
+    is_hot = F.col(count) > max(_MIN_HOT_ROWS, total / pieces)
+    figures = F.collect_set(F.when(is_hot, F.xxhash64(key))), F.max(count)
+    staged, (hashes, most) = stage_and_measure(counts, *figures)
+    if not hashes:
+        return staged, HotKeys()
+    return staged, HotKeys(tuple(sorted(hashes)), math.ceil(pieces * most / total))
 
 
 def salted_join(
@@ -83,8 +106,12 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the lookup rows")
     hot = hot or find_hot_keys(rows, key)
-    if not hot.values:
+    if not hot.hashes:
         return rows.join(lookup, key, how)
+    if dict(rows.dtypes)[key] != dict(lookup.dtypes)[key]:
+        common = rows.select(key).union(lookup.select(key)).schema[key].dataType
+        rows, lookup = (side.withColumn(key, F.col(key).cast(common)) for side in (rows, lookup))
+        return salted_join(rows, lookup, key, how, spread_by=spread_by)
     pieces = F.when(hot.holds(key), hot.pieces).otherwise(1)
     scattered = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), pieces).cast("int"))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))

@@ -6,7 +6,8 @@ What is stored there outlives any executor.
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.sources import files
 
@@ -48,3 +49,16 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     folder = files.temporary_folder(spark, shared_folder(spark))
     rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def stage_and_measure(rows: DataFrame, *figures: Column) -> tuple[DataFrame, list]:
+    """:func:`stage`, and the values of some aggregates, which are taken during the write."""
+    seen = Observation()
+    named = [figure.alias(f"figure_{number}") for number, figure in enumerate(figures)]
+    return stage(rows.observe(seen, *named)), list(seen.get.values())
+
+
+def stage_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`stage`, and the number of rows."""
+    staged, (count,) = stage_and_measure(rows, F.count("*"))
+    return staged, count

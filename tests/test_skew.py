@@ -31,10 +31,16 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def test_hot_keys_are_found(skewed):
-    assert find_hot_keys(skewed, "key").values == (1, 2)
-    assert find_hot_keys(skewed, "rare").values == (None,)
-    assert find_hot_keys(skewed, "id").values == ()
+@pytest.mark.parametrize(("key", "expected"), [("key", {1, 2}), ("rare", {None}), ("id", set())])
+def test_hot_keys_are_found(skewed, key, expected):
+    hot_rows = skewed.where(find_hot_keys(skewed, key).holds(key))
+    assert {value for (value,) in hot_rows.select(key).distinct().collect()} == expected
+
+
+def test_a_salted_join_takes_keys_of_different_widths(spark, skewed):
+    lookup = spark.range(5).selectExpr("CAST(id AS int) AS key")
+    joined = salted_join(skewed, lookup, "key", spread_by="id")
+    assert bag(joined) == bag(skewed.join(lookup, "key"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
