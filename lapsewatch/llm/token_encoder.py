@@ -1,53 +1,75 @@
 """Token ids for many texts at once, by a tokenizer of the ``tokenizers`` library.
 
-A byte-level tokenizer never lets a token run from other characters into a space. Texts can
-therefore be cut there into pieces, mostly single words, and each distinct piece be encoded once.
-The ids are exactly those of the whole text. Any other tokenizer is given whole texts.
+A byte-level tokenizer never lets a token run from other characters into white space, nor from a
+letter into punctuation. Texts can therefore be cut there into pieces, mostly single words, and each
+distinct piece be encoded once. The ids are exactly those of the whole text. Any other tokenizer is
+given whole texts.
 """
 
 import json
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lapsewatch.llm.arrays import text_slices, utf8_texts
 
-_SLICE_BYTES = 2**22
+_SLICE_BYTES = 2**23
 _MAX_REMEMBERED_BYTES = 2**24
-_IDS = pa.large_list(pa.uint32())
+_PIECES_PER_CALL = 200
+_BLANKS, _PUNCTUATION = b" \n", b".,!"
 
 
 class TokenEncoder:
-    """Encodes without special tokens, truncation or padding, remembering the pieces it has seen."""
+    """Encodes without special tokens, truncation or padding, remembering the pieces it has seen.
+
+    A copy that is sent to a task starts with no memory.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_pieces = _ends_tokens_at_spaces(self.tokenizer)
+        vocabulary = self.tokenizer.get_vocab()
+        self.by_pieces = _is_plain_byte_level(self.tokenizer, vocabulary)
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._forget()
+
+    def __getstate__(self) -> dict:
         self._forget()
+        return vars(self)
+
+    @property
+    def largest_id(self) -> int:
+        return len(self.token_bytes) - 1
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text; a null has none."""
+        """The ids of each text. A null has none, and broken UTF-8 reads as U+FFFD."""
         for part in text_slices(texts, _SLICE_BYTES):
-            values = list(utf8_texts(part))
-            data = b"".join(values)
-            text_bounds = np.cumsum([0, *map(len, values)])
-            is_bound = np.zeros(len(data) + 1, bool)
+            values = [text.decode(errors="replace").encode() for text in utf8_texts(part)]
             if self.by_pieces:
-                is_bound[:-1] = _spaces_after_words(np.frombuffer(data, np.uint8))
-            is_bound[text_bounds] = True
-            bounds = np.flatnonzero(is_bound)
-            pieces = pa.LargeStringArray.from_buffers(
-                len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)
-            ).dictionary_encode()
-            encoded = self._look_up(pieces.dictionary).take(pieces.indices)
-            ids = encoded.values.to_numpy()
-            cuts = encoded.offsets.to_numpy()[np.searchsorted(bounds, text_bounds)].tolist()
-            yield from (ids[start:stop] for start, stop in zip(cuts, cuts[1:]))
+                yield from self._encode_by_pieces(values)
+            else:
+                yield from (np.array(self._ids(text), np.uint32) for text in values)
+
+    def _encode_by_pieces(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        data = b"".join(texts)
+        text_bounds = np.cumsum([0, *map(len, texts)])
+        is_bound = _safe_cuts(data)
+        is_bound[text_bounds] = True
+        bounds = np.flatnonzero(is_bound)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        pieces = pieces.dictionary_encode()
+        encoded = self._look_up(pieces.dictionary).take(pieces.indices)
+        ids = encoded.values.to_numpy()
+        cuts = encoded.offsets.to_numpy()[np.searchsorted(bounds, text_bounds)]
+        return (ids[start:stop] for start, stop in pairwise(cuts.tolist()))
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
         if self.known_pieces.nbytes > _MAX_REMEMBERED_BYTES:
@@ -55,39 +77,59 @@ class TokenEncoder:
         places = pc.index_in(pieces, self.known_pieces).fill_null(-1).to_numpy().copy()
         new = pieces.filter(places < 0)
         places[places < 0] = len(self.known_pieces) + np.arange(len(new))
-        encoded = map(self._encode_pieces, text_slices(new, 2**14))
         self.known_pieces = pa.concat_arrays([self.known_pieces, new])
-        self.known_ids = pa.concat_arrays([self.known_ids, *encoded])
+        self.known_ids = pa.concat_arrays([self.known_ids, self._encode_new(new)])
         return self.known_ids.take(places)
 
-    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        decoded = [piece.decode(errors="replace") for piece in utf8_texts(pieces)]
-        encoding = self.tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(pieces) + 1))
-        return pa.LargeListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32()))
+    def _encode_new(self, pieces: pa.Array) -> pa.Array:
+        """Pieces that meet at a safe cut share a call, whose ids are parted by their lengths."""
+        data = b"".join(pieces.to_numpy(zero_copy_only=False))
+        bounds = np.concatenate([[0], np.cumsum(pc.binary_length(pieces).to_numpy())])
+        starts_call = ~_safe_cuts(data)[bounds]
+        starts_call[::_PIECES_PER_CALL] = True
+        calls = (data[start:stop] for start, stop in pairwise(bounds[starts_call].tolist()))
+        ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), np.uint32)
+        offsets = np.searchsorted(np.cumsum(self.token_bytes[ids]), bounds, "right")
+        return pa.LargeListArray.from_arrays(offsets, ids)
+
+    def _ids(self, text: bytes) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
 
     def _forget(self) -> None:
-        self.known_pieces, self.known_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+        self.known_pieces = pa.array([], pa.large_binary())
+        self.known_ids = pa.array([], pa.large_list(pa.uint32()))
 
 
-def _ends_tokens_at_spaces(tokenizer: Tokenizer) -> bool:
-    if tokenizer.normalizer or not tokenizer.pre_tokenizer:
+def _is_plain_byte_level(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool:
+    if tokenizer.normalizer or not isinstance(tokenizer.pre_tokenizer, ByteLevel):
         return False
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
-    added = tokenizer.get_added_tokens_decoder().values()
+    added_tokens_stay_whole = all(
+        token.content.isascii()
+        and not set(token.content.encode()) & set(_BLANKS + _PUNCTUATION)
+        and not (token.lstrip or token.rstrip)
+        for token in tokenizer.get_added_tokens_decoder().values()
+    )
     return (
-        splitter["type"] == "ByteLevel"
-        and splitter["use_regex"]
+        splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+        and not getattr(tokenizer.model, "continuing_subword_prefix", None)
+        and not getattr(tokenizer.model, "end_of_word_suffix", None)
+        and vocabulary.keys() >= set(ByteLevel.alphabet())
+        and added_tokens_stay_whole
     )
 
 
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """The spaces that follow a character which its UTF-8 lead byte proves not to be white space."""
-    ends_word = (data > 0x20) & (data < 0x7F)
-    ends_word[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    ends_word[2:] |= (data[:-2] >= 0xE4) & (data[:-2] <= 0xEF)
-    is_cut = data == 0x20
-    is_cut[1:] &= ends_word[:-1]
+def _safe_cuts(text: bytes) -> np.ndarray:
+    """For each offset up to the text's length, whether its bytes prove that no token spans it."""
+    data = np.frombuffer(text, np.uint8)
+    ends_letter = (data | 0x20) - ord("a") < 26
+    # These UTF-8 lead bytes start only characters that are not white space.
+    ends_visible = (data > 0x20) & (data < 0x7F)
+    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    ends_visible[2:] |= (data[:-2] >= 0xE4) & (data[:-2] <= 0xEF)
+    is_cut = np.zeros(len(data) + 1, bool)
+    for before, followers in ((ends_visible, _BLANKS), (ends_letter, _PUNCTUATION)):
+        for follower in followers:
+            is_cut[1:-1] |= before[:-1] & (data[1:] == follower)
     return is_cut

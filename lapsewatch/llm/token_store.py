@@ -66,9 +66,8 @@ def write_token_store(
         raise FileExistsError(f"{folder} is not empty")
     docs = docs.select(document_id(), "text")
     count = docs.count()
-    definition = storage.read_bytes(tokenizer_path).decode()
-    encoder = TokenEncoder(definition)
-    id_bytes = 2 if max(end_id, *encoder.tokenizer.get_vocab().values()) < 2**16 else 4
+    encoder = TokenEncoder(storage.read_bytes(tokenizer_path).decode())
+    id_bytes = 2 if max(end_id, encoder.largest_id) < 2**16 else 4
     ending = end_id.to_bytes(id_bytes, "little")
 
     def serialise(ids: np.ndarray) -> bytes:
@@ -82,12 +81,11 @@ def write_token_store(
     cuts = _shard_cuts(docs, max(math.ceil(count / shard_docs), shuffle_partitions(docs)))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task_encoder = TokenEncoder(definition)
         shared = zstandard.ZstdCompressionDict(dictionary)
         compressor = zstandard.ZstdCompressor(level, dict_data=shared, write_checksum=True)
         for batch in batches:
             lengths, frames = [], []
-            for ids in task_encoder.encode(batch["text"]):
+            for ids in encoder.encode(batch["text"]):
                 lengths.append(len(ids) + 1)
                 frames.append(compressor.compress(serialise(ids)))
             shards = np.searchsorted(cuts, batch["doc_id"].fill_null(2**63 - 1).to_numpy(), "right")
