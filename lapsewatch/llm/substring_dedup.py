@@ -186,7 +186,8 @@ def _without_spans(docs: DataFrame) -> DataFrame:
             for start in range(0, len(batch), 1024):
                 part = batch[start : start + 1024]
                 trimmed = pa.array(map(trim, utf8_texts(part["text"]), part["spans"]), result)
-                yield pa.RecordBatch.from_struct_array(trimmed).add_column(0, "doc_id", part["doc_id"])
+                columns = pa.RecordBatch.from_struct_array(trimmed)
+                yield columns.add_column(0, "doc_id", part["doc_id"])
 
     trimmed = docs.select("doc.doc_id", "text", "spans").mapInArrow(
         trim_all,

@@ -64,7 +64,7 @@ def read_records(
 
 
 def find_candidates(splits: DataFrame, split_bytes: int) -> DataFrame:
-    """Each candidate's ``offset``, its ``successor``, and the ``exit`` of its chain from the split."""
+    """Each candidate's ``offset`` and ``successor``, and its chain's ``exit`` from the split."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):

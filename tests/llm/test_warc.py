@@ -54,7 +54,8 @@ def test_a_broken_chain_fails_unless_tolerated(spark, tmp_path):
 def test_odd_pages_round_trip(spark, tmp_path, compressed):
     shared, small = "é" * 50, "x" * 99
     rows = [(n, f"http://example.org/{n}", html) for n, html in enumerate(ODD_TEXTS)]
-    rows += [(20, "a\r\nWARC-Type: revisit", DECOYS[0].decode()), (21, None, small), (22, "", small)]
+    rows += [(20, "a\r\nWARC-Type: revisit", DECOYS[0].decode())]
+    rows += [(21, None, small), (22, "", small)]
     rows += [(30, "u", shared), (30, "u", shared), (None, "u", shared), (31, "u", shared)]
     rows += [(page_id, "u", shared) for page_id in range(31, 1000)]
     table = with_clashing_columns(spark.createDataFrame(rows[::-1], COLUMNS))
