@@ -23,6 +23,18 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
+def modified_at(spark: SparkSession, location: str) -> int:
+    """When a file or folder last changed, in epoch milliseconds; 0 if there is none."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getFileStatus(path).getModificationTime() if file_system.exists(path) else 0
+
+
 def temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, empty folder in ``parent``, which is removed when the application ends."""
     folder = f"{parent.rstrip('/')}/stage-{uuid.uuid4().hex}"

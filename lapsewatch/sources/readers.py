@@ -1,12 +1,14 @@
 """Reading the declared tables, as batches or as streams."""
 
+import hashlib
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.sources import files
-from lapsewatch.sources.stores import VersionedTable, empty_table
+from lapsewatch.sources.stores import committed_versions, empty_table
 from lapsewatch.sources.tables import Field, Table
 
 logger = logging.getLogger(__name__)
@@ -29,34 +31,69 @@ _FORMAT_DEFAULTS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read ``table`` from a data folder with its declared schema.
+def locate(spark: SparkSession, data_dir: str, table: Table, output: str | None = None) -> str:
+    """Where the current version of ``table`` lies. Every reader goes by this.
 
-    The newest version that a job has published in the folder wins. Without one, the rows come
-    from ``<name>.parquet``, which may be a file or a folder.
+    It is the newest version that a job has published in ``output``, or else in the data folder.
+    Without one it is the data folder's ``<name>.parquet``, which may be a file or a folder.
     """
-    published = VersionedTable(spark, f"{data_dir}/{table.name}", table.schema)
-    if published.exists():
-        return published.read()
-    return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
+    original = f"{data_dir}/{table.name}.parquet"
+    for folder in filter(None, (output, data_dir)):
+        for version in committed_versions(spark, f"{folder}/{table.name}")[-1:]:
+            if files.modified_at(spark, original) > files.modified_at(spark, version):
+                logger.warning("%s has changed since %s took its place", original, version)
+            return version
+    return original
+
+
+def edition(
+    spark: SparkSession,
+    data_dir: str,
+    fixed: Sequence[Table],
+    growing: Sequence[Table] = (),
+    output: str | None = None,
+) -> str:
+    """A short name that changes when one of the tables is replaced, or a ``fixed`` one changes."""
+    places = [files.qualify(spark, locate(spark, data_dir, t, output)) for t in (*fixed, *growing)]
+    times = [files.modified_at(spark, place) for place in places[: len(fixed)]]
+    return hashlib.sha256(repr((places, times)).encode()).hexdigest()[:16]
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, table: Table, output: str | None = None
+) -> DataFrame:
+    """Read the current version of ``table`` with its declared schema."""
+    return spark.read.schema(table.schema).parquet(locate(spark, data_dir, table, output))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+def read_tables(
+    spark: SparkSession, data_dir: str, *tables: Table, output: str | None = None
+) -> list[DataFrame]:
     """:func:`read_table` for several tables."""
-    return [read_table(spark, data_dir, table) for table in tables]
+    return [read_table(spark, data_dir, table, output) for table in tables]
+
+
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    """Whether a folder holds any version of ``table``."""
+    return bool(files.glob(spark, locate(spark, data_dir, table)))
 
 
 def read_optional_feed(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
     """A feed that not every installation has, such as a provider's receipts; else no rows."""
-    if files.glob(spark, f"{data_dir}/{feed.name}.parquet"):
+    if has_table(spark, data_dir, feed):
         return read_table(spark, data_dir, feed)
     logger.warning("%s has no %s; going on without them", data_dir, feed.name)
     return empty_table(spark, feed.schema)
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Follow the files that arrive in ``<name>.parquet`` of a data folder."""
-    return stream_files(spark, f"{data_dir}/{table.name}.parquet", table)
+def stream_table(
+    spark: SparkSession, data_dir: str, table: Table, output: str | None = None
+) -> DataFrame:
+    """Follow the files of the current version of ``table``.
+
+    A checkpoint is good for one version only. Name it by :func:`edition` if jobs replace the table.
+    """
+    return stream_files(spark, locate(spark, data_dir, table, output), table)
 
 
 def stream_files(

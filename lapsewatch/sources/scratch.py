@@ -51,11 +51,13 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def stage_and_measure(rows: DataFrame, *figures: Column) -> tuple[DataFrame, list]:
+def stage_and_measure(
+    rows: DataFrame, *figures: Column, spark: SparkSession | None = None
+) -> tuple[DataFrame, list]:
     """:func:`stage`, and the values of some aggregates, which are taken during the write."""
     seen = Observation()
     named = [figure.alias(f"figure_{number}") for number, figure in enumerate(figures)]
-    return stage(rows.observe(seen, *named)), list(seen.get.values())
+    return stage(rows.observe(seen, *named), spark), list(seen.get.values())
 
 
 def stage_and_count(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -1,16 +1,20 @@
 """Three ways to keep a table in plain Parquet folders, so that a job can be repeated safely.
 
-None of them overwrites or removes a file. Each expects one writer at a time.
+None of them overwrites or removes a file. Each expects one writer at a time. Reads take a
+condition ``within``, which may name the :mod:`~lapsewatch.sources.buckets` of a table that has a
+``bucket_by`` key.
 """
 
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.sources import files
+from lapsewatch.sources.buckets import BUCKET, bucketed_writer
 
 _COMMITTED = "_COMMITTED"
 _BEFORE_FIRST_BATCH = -1
@@ -39,7 +43,34 @@ def new_version(spark: SparkSession, path: str, label: str = "") -> Iterator[str
     files.touch(spark, f"{folder}/{_COMMITTED}")
 
 
-class VersionedTable:
+class _ParquetTable:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        bucket_by: str | None = None,
+    ) -> None:
+        self.spark, self.path, self.schema = spark, path, schema
+        self.partition_by, self.bucket_by = partition_by, bucket_by
+
+    @cached_property
+    def _declared(self) -> dict[str, str]:
+        return dict(empty_table(self.spark, self.schema).dtypes)
+
+    def _as_declared(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"CAST({c} AS {kind}) {c}" for c, kind in self._declared.items()))
+
+    def _scan(self, folders: list[str], within: Column | None = None) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        stored = f"{self.schema}, {BUCKET} int" if self.bucket_by else self.schema
+        rows = self.spark.read.schema(stored).parquet(*folders)
+        return (rows if within is None else rows.where(within)).selectExpr(*self._declared)
+
+
+class VersionedTable(_ParquetTable):
     """A table that is replaced whole, or one partition at a time.
 
     A write goes to a new folder, such as ``outbox/as_of=1704067200/v00000002``, and readers turn
@@ -47,11 +78,6 @@ class VersionedTable:
     job may replace a table that it is reading.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
-    ) -> None:
-        self.spark, self.path, self.schema, self.partition_by = spark, path, schema, partition_by
-
     def write(
         self,
         rows: DataFrame,
@@ -68,15 +94,19 @@ class VersionedTable:
         if set(partition) != set(self.partition_by):
             raise ValueError(f"a write to {self.path} must name {list(self.partition_by)}")
         with new_version(self.spark, self._location(partition), label) as folder:
-            _as_declared(rows, self.schema).write.parquet(folder)
+            bucketed_writer(self._as_declared(rows), self.bucket_by).parquet(folder)
             stored = self._scan([folder])
             if verify:
                 verify(stored)
         return stored
 
-    def read(self, **partition: object) -> DataFrame:
+    def write_once(self, rows: DataFrame, **partition: object) -> DataFrame:
+        """The named partition as stored, which is first written from ``rows`` if it is absent."""
+        return self.read(**partition) if self.exists(**partition) else self.write(rows, **partition)
+
+    def read(self, within: Column | None = None, **partition: object) -> DataFrame:
         """The current rows of the matching partitions. A list matches any of its values."""
-        return self._scan(self._current(partition))
+        return self._scan(self._current(partition), within)
 
     def has(self, label: str) -> bool:
         """Whether a version with this label was ever committed."""
@@ -107,29 +137,21 @@ class VersionedTable:
         versions = committed_versions(self.spark, self._location(partition))
         return list({folder.rpartition("/")[0]: folder for folder in versions}.values())
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
 
-class Ledger:
+class Ledger(_ParquetTable):
     """A table that only grows. Its folder can be read as a stream."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
-    ) -> None:
-        self.spark, self.path, self.schema, self.partition_by = spark, path, schema, partition_by
+    def exists(self) -> bool:
+        """Whether anything was ever appended, be it no rows."""
+        return bool(files.glob(self.spark, self.path))
 
-    def read(self) -> DataFrame:
+    def read(self, within: Column | None = None) -> DataFrame:
         """The rows stored at this moment."""
-        if not files.glob(self.spark, self.path):
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self._scan([self.path] if self.exists() else [], within)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. Each task commits by itself, so a failed job keeps what was finished."""
-        writer = _as_declared(rows, self.schema).write.partitionBy(*self.partition_by)
+        writer = bucketed_writer(self._as_declared(rows), self.bucket_by, self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         writer.parquet(self.path, mode="append")
 
@@ -141,8 +163,7 @@ class Ledger:
         ``within`` is a condition on the key that all the rows meet, such as their run. Stored
         rows outside it are not read, so the cost doesn't grow with the age of the ledger.
         """
-        stored = self.read() if within is None else self.read().where(within)
-        self.append(rows.join(stored.select(*key), list(key), "left_anti"))
+        self.append(rows.join(self.read(within).select(*key), list(key), "left_anti"))
 
 
 def range_of(rows: DataFrame, column: str) -> Column:
@@ -160,18 +181,27 @@ class UpsertTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], fold_every: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        bucket_by: str | None = None,
+        fold_every: int = 32,
     ) -> None:
         self.key, self.fold_every = list(key), fold_every
-        self._bases = VersionedTable(spark, f"{path}/base", schema, ["batch"])
+        self._bases = VersionedTable(spark, f"{path}/base", schema, ["batch"], bucket_by)
         self._changes = VersionedTable(
-            spark, f"{path}/changes", f"{schema}, batch_id bigint", ["batch"]
+            spark, f"{path}/changes", f"{schema}, batch_id bigint", ["batch"], bucket_by
         )
 
+    def exists(self) -> bool:
+        """Whether any batch was published."""
+        return self._changes.exists()
+
     def start_from(self, rows: DataFrame) -> None:
         """Set the rows that the table holds before the first batch, unless that was done."""
-        if not self._bases.exists():
-            self._bases.write(rows, batch=_BEFORE_FIRST_BATCH)
+        self._bases.write_once(rows, batch=_BEFORE_FIRST_BATCH)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Publish what one micro-batch changed, and return those rows as stored."""
@@ -180,14 +210,14 @@ class UpsertTable:
             self._bases.write(self._overlay(self.read(before=batch_id), stored), batch=batch_id)
         return stored.drop("batch_id")
 
-    def read(self, before: float = float("inf")) -> DataFrame:
-        """The current rows, or those that stood before the given batch."""
+    def read(self, within: Column | None = None, before: float = float("inf")) -> DataFrame:
+        """The current rows, or those before the given batch. ``within`` must depend on the key."""
         base = max(_batches(self._bases, before), default=_BEFORE_FIRST_BATCH)
         later = [batch for batch in _batches(self._changes, before) if batch > base]
-        rows = self._bases.read(batch=base)
+        rows = self._bases.read(within, batch=base)
         if not later:
             return rows
-        changes = self._changes.read(batch=later)
+        changes = self._changes.read(within, batch=later)
         if len(later) > 1:
             age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch_id")))
             changes = changes.withColumn("age", age).where("age = 1")
@@ -202,11 +232,6 @@ def _batches(table: VersionedTable, before: float) -> list[int]:
     return [batch for batch in map(int, table.partition_values("batch")) if batch < before]
 
 
-def _as_declared(rows: DataFrame, schema: str) -> DataFrame:
-    declared = empty_table(rows.sparkSession, schema).dtypes
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in declared))
-
-
 def _pattern(value: object) -> str:
     if isinstance(value, list):
         return "{" + ",".join(map(_safe, value)) + "}"
