@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.expiry import LEAD_DAYS, is_active, is_due, matching_lead
-from lapsewatch.operators.sequences import number_rows
+from lapsewatch.operators.sequences import number_and_count, number_rows
 
 _MAX_ROWS_IN_ONE_SORT = 10_000
 
@@ -63,6 +63,6 @@ def assign_batches(rows: DataFrame, target_batches: int = 150, max_size: int = 2
     """
     if target_batches < 1 or max_size < 1:
         raise ValueError("target_batches and max_size must be at least 1")
-    size = min(rows.count() // target_batches + 1, max_size)
-    numbered = number_rows(rows, "id", "batch_no", start=0)
+    numbered, count = number_and_count(rows, "id", "batch_no", start=0)
+    size = min(count // target_batches + 1, max_size)
     return numbered.withColumn("batch_no", F.expr(f"batch_no DIV {size} + 1"))

@@ -99,10 +99,10 @@ def cascade_delete(tables: BillingTables, requests: DataFrame) -> BillingTables:
         requests.select(F.col(name).alias("id")).dropna().distinct()
         for name in ("account_id", "order_id")
     )
-    closed = accounts.join(account_ids, "id", "left_semi").selectExpr("id AS user_id")
-    of_closed = salted_join(orders, closed, "user_id", "left_semi", spread_by="id").select("id")
-    requested = orders.select("id").join(order_ids, "id", "left_semi")
-    deleted = stage(of_closed.union(requested))
+    closed = accounts.join(account_ids, "id", "left_semi").selectExpr("id user_id", "true closed")
+    marked = salted_join(orders, closed, "user_id", "left", spread_by="id")
+    marked = marked.join(order_ids.withColumn("requested", F.lit(True)), "id", "left")
+    deleted = stage(marked.where("closed OR requested").select("id"))
     kept = salted_join(payments, deleted.toDF("order_id"), "order_id", "left_anti", spread_by="id")
     return BillingTables(
         accounts.join(account_ids, "id", "left_anti"),

@@ -4,7 +4,7 @@ A large group is cut at quantiles of its order column. Each range is windowed by
 summary row per range carries the figure of the earlier ranges across the cut. The order column
 is numeric and unique within a group. Neither it nor the key may be null.
 
-The input is read more than once, so pin or stage one that is costly to compute.
+The input of a grouped figure is read more than once, so stage one that is costly to compute.
 """
 
 from collections.abc import Callable
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.skew import HotKeys, find_hot_keys, piece_count, size_sample
+from lapsewatch.sources.scratch import stage_and_measure
 
 _RANGE = "_range"
 _CARRIED = "_carried"
@@ -23,13 +24,19 @@ _MAX_BROADCAST_SUMMARIES = 100_000
 
 def number_rows(rows: DataFrame, order: str, name: str, start: int = 1) -> DataFrame:
     """Add column ``name`` with consecutive numbers from ``start``, in rising ``order``."""
-    cuts = _cut_points(rows, order)
+    return number_and_count(rows, order, name, start)[0]
+
+
+def number_and_count(rows: DataFrame, order: str, name: str, start: int) -> tuple[DataFrame, int]:
+    """:func:`number_rows`, and the number of rows. The input is computed once."""
+    rows, (quantiles,) = stage_and_measure(rows, _quantiles(rows, order))
+    cuts = _cut_points(quantiles)
     ranged = _with_range(rows, order, cuts)
-    sizes = dict(ranged.groupBy(_RANGE).count().take(len(cuts) + 1))
+    sizes = dict(ranged.groupBy(_RANGE).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=start - 1)
     offset = F.expr(f"array({', '.join(f'{value}L' for value in offsets)})[{_RANGE}]")
     position = F.row_number().over(Window.partitionBy(_RANGE).orderBy(order))
-    return ranged.withColumn(name, offset + position).drop(_RANGE)
+    return ranged.withColumn(name, offset + position).drop(_RANGE), sum(sizes.values())
 
 
 def sum_before(
@@ -94,7 +101,8 @@ def _fold_before(
         return rows.withColumn(name, fold(value).over(_earlier_rows([key], order)))
 
     is_hot = hot.holds(key)
-    cuts = _cut_points(size_sample(shaped_like.where(is_hot).select(order)), order)
+    sample = size_sample(shaped_like.where(is_hot).select(order))
+    cuts = _cut_points(sample.agg(_quantiles(rows, order)).first()[0])
     ranged = _with_range(rows, order, cuts)
     ranged = ranged.withColumn(_RANGE, F.when(is_hot, F.col(_RANGE)).otherwise(0))
     carried = (
@@ -116,10 +124,14 @@ def _earlier_rows(group: list[str], order: str) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _cut_points(rows: DataFrame, order: str) -> list[float]:
+def _quantiles(rows: DataFrame, order: str) -> Column:
     ranges = piece_count(rows)
-    shares = [index / ranges for index in range(1, ranges)]
-    return sorted(set(rows.approxQuantile(order, shares, 0.25 / ranges))) or [0.0]
+    shares = ", ".join(f"{index / ranges}D" for index in range(1, ranges))
+    return F.expr(f"approx_percentile(double({order}), array({shares}), {4 * ranges})")
+
+
+def _cut_points(quantiles: list[float] | None) -> list[float]:
+    return sorted(set(quantiles or [0.0]))
 
 
 def _with_range(rows: DataFrame, order: str, cuts: list[float]) -> DataFrame:

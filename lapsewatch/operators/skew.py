@@ -101,10 +101,13 @@ def salted_join(
 
     Rows with a hot key are scattered by a hash of ``spread_by``, a column that tells them apart,
     and only their lookup rows are copied to each piece. Pass ``hot`` if the hot keys are known,
-    or are cheaper to find from another table.
+    or are cheaper to find from another table. A lookup table within the session's broadcast limit
+    is broadcast instead, so no row moves and no hot key needs finding.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the lookup rows")
+    if _fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
     hot = hot or find_hot_keys(rows, key)
     if not hot.hashes:
         return rows.join(lookup, key, how)
@@ -116,3 +119,9 @@ def salted_join(
     scattered = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), pieces).cast("int"))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return scattered.join(copied, [key, _SALT], how).drop(_SALT)
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether the size that Spark derives from a table's files is within its broadcast limit."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

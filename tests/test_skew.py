@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lapsewatch.operators import jobs, sequences
 from lapsewatch.operators.sequences import last_before, number_rows, sum_before
 from lapsewatch.operators.skew import find_hot_keys, salted_join
-from tests.support import bag, settings
+from lapsewatch.queries import operations, operations_sql
+from tests.support import assert_matches_sql, bag, settings
 
 PLAIN_SHUFFLES = {
     "spark.sql.adaptive.enabled": "false",
@@ -39,7 +41,8 @@ def test_hot_keys_are_found(skewed, key, expected):
 
 def test_a_salted_join_takes_keys_of_different_widths(spark, skewed):
     lookup = spark.range(5).selectExpr("CAST(id AS int) AS key")
-    joined = salted_join(skewed, lookup, "key", spread_by="id")
+    with settings(spark, PLAIN_SHUFFLES):
+        joined = salted_join(skewed, lookup, "key", spread_by="id")
     assert bag(joined) == bag(skewed.join(lookup, "key"))
 
 
@@ -47,7 +50,9 @@ def test_a_salted_join_takes_keys_of_different_widths(spark, skewed):
 def test_a_salted_join_equals_the_plain_one(spark, skewed, how):
     rows = skewed.withColumn("key", F.expr("IF(value > 3, NULL, key)"))
     lookup = spark.range(1, 900, 2).selectExpr("id AS key", "id * 10 AS looked_up")
-    joined = salted_join(rows, lookup, "key", how, spread_by="id")
+    with settings(spark, PLAIN_SHUFFLES):
+        joined = salted_join(rows, lookup, "key", how, spread_by="id")
+    assert bag(salted_join(rows, lookup, "key", how, spread_by="id")) == bag(joined)
     assert bag(joined) == bag(rows.join(lookup, "key", how))
 
 
@@ -80,3 +85,17 @@ def test_rows_are_numbered_without_gaps(spark, ids):
     rows = spark.range(5000).selectExpr(f"{ids} AS id")
     numbered = sorted(number_rows(rows, "id", "n", start=2**40).collect())
     assert [row.n for row in numbered] == list(range(2**40, 2**40 + 5000))
+
+
+def test_range_summaries_too_many_to_broadcast_are_joined(skewed, monkeypatch):
+    monkeypatch.setattr(sequences, "_MAX_BROADCAST_SUMMARIES", 0)
+    earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    summed = sum_before(skewed, "key", "id", F.col("value"), "total")
+    assert bag(summed) == bag(skewed.withColumn("total", F.sum("value").over(earlier)))
+
+
+def test_runs_too_many_to_broadcast_are_joined(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "_MAX_BROADCAST_RUNS", 0)
+    with settings(spark, PLAIN_SHUFFLES):
+        missed = operations.missed_reminders(spark, awkward_dir)
+        assert_matches_sql(missed, awkward_dir, operations_sql.MISSED_REMINDERS_SQL)
