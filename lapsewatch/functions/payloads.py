@@ -10,11 +10,6 @@ PAYLOAD_KEYS = ("id", "username", "validts", "confirmed", "checked", "valid", "e
 FLAG_KEYS = ("confirmed", "checked", "valid")
 _REQUIRED_KEYS = ("id", "username", "checked", "valid", "email")
 
-_NUMBER, _TEXT = r"(?:0|[1-9]\d{0,17})", r'"[^"\\\x00-\x1f]*+"'
-_COMPACT_FORM = (
-    rf'\A\{{"id":{_NUMBER},"username":{_TEXT},"validts":{_NUMBER},'
-    rf'"confirmed":[01],"checked":[01],"valid":[01],"email":{_TEXT}\}}\z'
-)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -37,28 +32,7 @@ def decode_payload(payload: Column) -> Column:
 
     A usable payload is one JSON object with an integer id, a string username and email, and
     checked and valid each the integer 0 or 1. An unreadable validts or confirmed becomes null.
-
-    Nearly all payloads are just as they were written and have no escapes. Those are cut at their
-    quotes, which takes about half the time that parsing them does.
     """
-    return F.when(payload.rlike(_COMPACT_FORM), _cut(payload)).otherwise(_parse(payload))
-
-
-def _cut(payload: Column) -> Column:
-    # The parts run:  {  id  :8,  username  :  ann  ,  validts  :17,  confirmed  :0,  and so on.
-    def typed(parts: Column) -> Column:
-        return F.struct(
-            F.btrim(parts[2], F.lit(":,")).try_cast("bigint").alias("id"),
-            parts[5].alias("username"),
-            F.btrim(parts[8], F.lit(":,")).try_cast("bigint").alias("validts"),
-            *((parts[at] == ":1,").alias(key) for key, at in zip(FLAG_KEYS, (10, 12, 14))),
-            parts[17].alias("email"),
-        )
-
-    return _once(F.split(payload, '"'), typed)
-
-
-def _parse(payload: Column) -> Column:
     # The JSON reader ignores whatever follows the first value. So the payload is read in a list,
     # where a marker comes second only if the payload is exactly one value.
     marker = F.xxhash64(payload)

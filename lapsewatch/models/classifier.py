@@ -22,8 +22,9 @@ logger = logging.getLogger(__name__)
 # The fifth of the rows that is scored but never learned from.
 HELD_OUT = "id % 5 = 0"
 
-_BUCKETS_PER_CATEGORY = 16
-_MIN_BUCKETS, _MAX_BUCKETS = 2**14, 2**20
+# The number of weights. About 16 for each category that matters keeps clashes of hashes rare.
+HASH_BUCKETS = 2**16
+
 _PRIOR_VARIANCE = 0.5
 _MAX_ITERATIONS = 40
 _TOLERANCE = 1e-3
@@ -31,12 +32,19 @@ _MIN_PROBABILITY = 1e-6
 _METRICS = "test_rows bigint, test_log_loss double"
 
 
-def fit(train: DataFrame, features: Sequence[str], label: str, folder: str) -> PipelineModel:
+def fit(
+    train: DataFrame,
+    features: Sequence[str],
+    label: str,
+    folder: str,
+    buckets: int = HASH_BUCKETS,
+) -> PipelineModel:
     """Learn the boolean ``label``, save the model in a version folder, and return it as saved.
 
     Text and boolean features are categories, and nulls are skipped. All weights share one normal
     prior, so a rare category is pulled towards the average and a frequent one is not. One blank
-    example of each class keeps the fit defined for any input.
+    example of each class keeps the fit defined for any input. Features are hashed into ``buckets``
+    weights, however large the table is.
 
     Equal examples are merged into one with a weight. The table is therefore read once, and the
     optimiser iterates over no more rows than there are combinations of feature values.
@@ -45,10 +53,7 @@ def fit(train: DataFrame, features: Sequence[str], label: str, folder: str) -> P
     classes = train.sparkSession.range(2, numPartitions=1)
     blanks = classes.selectExpr("CAST(id AS DOUBLE) AS label", "1L AS count")
     examples = pin(examples.unionByName(blanks, allowMissingColumns=True))
-    values = (F.approx_count_distinct(name) for name, kind in examples.dtypes if kind == "string")
-    total, *categories = examples.agg(F.sum("count"), *values).first()
-    buckets = 2 ** (_BUCKETS_PER_CATEGORY * sum(categories)).bit_length()
-    buckets = min(max(buckets, _MIN_BUCKETS), _MAX_BUCKETS)
+    total = examples.agg(F.sum("count")).first()[0]
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=buckets)
     regression = LogisticRegression(
         weightCol="count",
