@@ -54,9 +54,12 @@ def build_parser() -> argparse.ArgumentParser:
         options = _options(job)
         for option in options:
             command.add_argument(f"--{option.name.replace('_', '-')}", **_argument(option))
-        if any(option.annotation is Service for option in options):
+        if any(_kind(option) is Service for option in options):
             command.add_argument("--concurrency", type=int, default=Service.concurrency)
             command.add_argument("--calls-per-commit", type=int, default=Service.calls_per_commit)
+            command.add_argument(
+                "--seconds-per-commit", type=float, default=Service.seconds_per_commit
+            )
     return parser
 
 
@@ -104,7 +107,8 @@ def _argument(option: inspect.Parameter) -> dict:
 def _value(option: inspect.Parameter, arguments: argparse.Namespace) -> object:
     value = getattr(arguments, option.name)
     if _kind(option) is Service:
-        return Service(value, arguments.concurrency, arguments.calls_per_commit)
+        commits = arguments.calls_per_commit, arguments.seconds_per_commit
+        return Service(value, arguments.concurrency, *commits)
     return dict(value) if _kind(option) == Mapping[str, str] else value
 
 

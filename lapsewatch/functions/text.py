@@ -12,6 +12,11 @@ def mail_domain(email: Column) -> Column:
     return F.when(email.contains("@"), F.lower(F.substring_index(email, "@", -1))).otherwise("")
 
 
+def unique_key(text: Column, ignore_accents: bool = False) -> Column:
+    """The form in which a unique column compares: lower-cased and, if asked, without accents."""
+    return strip_accents(F.lower(text)) if ignore_accents else F.lower(text)
+
+
 def strip_accents(text: Column) -> Column:
     """The text in canonical decomposition, without its nonspacing marks.
 

@@ -7,6 +7,7 @@ rows that stay out, with their raw values and a ``reason``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.text import unique_key
 from lapsewatch.operators.integrity import conform_rows, is_well_formed
 from lapsewatch.operators.sequences import number_rows
 from lapsewatch.operators.skew import find_hot_keys, salted_join
@@ -34,16 +35,28 @@ def refused_values(imports: DataFrame, table: Table) -> DataFrame:
     return imports.where(~is_well_formed(imports, table)).withColumn("reason", F.lit("bad_value"))
 
 
-def refused_signups(subscribers: DataFrame, imports: DataFrame) -> DataFrame:
+def refused_updates(
+    imports: DataFrame, table: Table, parents: DataFrame, foreign_key: str
+) -> DataFrame:
+    """The imports with a 'bad_value' or without a parent ('orphan'). Their ids may be in use."""
+    offered = imports.where(is_well_formed(imports, table))
+    parent_ids = parents.selectExpr(f"id AS {foreign_key}")
+    orphans = salted_join(offered, parent_ids, foreign_key, "left_anti", spread_by="row_no")
+    return refused_values(imports, table).unionByName(orphans.withColumn("reason", F.lit("orphan")))
+
+
+def refused_signups(
+    subscribers: DataFrame, imports: DataFrame, ignore_accents: bool = False
+) -> DataFrame:
     """The sign-ups with a 'bad_value', or whose username or email is taken.
 
     A value is taken, ignoring case, by a stored subscriber or by any earlier well-formed sign-up,
     whether or not that one gets in.
     """
     well_formed = is_well_formed(imports, SUBSCRIBERS)
-    keys = "lower(username) AS username", "lower(email) AS email"
-    stored = subscribers.selectExpr("CAST(NULL AS BIGINT) AS row_no", *keys)
-    claims = stored.unionByName(imports.where(well_formed).selectExpr("row_no", *keys))
+    keys = [unique_key(F.col(key), ignore_accents).alias(key) for key in ("username", "email")]
+    stored = subscribers.select(F.expr("CAST(NULL AS BIGINT) AS row_no"), *keys)
+    claims = stored.unionByName(imports.where(well_formed).select("row_no", *keys))
     # Winners are joined back by row number, so a value that many rows claim is only aggregated.
     won = (
         claims.unpivot("row_no", ["username", "email"], "column_name", "value")

@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.expiry import DAY, LEAD_DAYS, epoch_day, is_due, matching_lead, utc_date
 from lapsewatch.functions.payloads import decode_payload, encode_payload
+from lapsewatch.operators.outcomes import CLOSING_SEQ, events_of_job
 from lapsewatch.operators.skew import find_hot_keys, salted_join
 
 _MAX_BROADCAST_RUNS = 100_000
+_JOB = ["as_of", "job_no"]
+_CLOSING_EVENT = """
+    CASE WHEN corrupt THEN 'corrupt' WHEN sendable THEN 'sent' WHEN decided THEN 'skipped' END
+"""
 
 
 def encode_jobs(due: DataFrame) -> DataFrame:
@@ -66,6 +71,29 @@ def lost_jobs(jobs: DataFrame, handled: DataFrame) -> DataFrame:
     return lost.select("as_of", "id", "job_no", "payload")
 
 
+def job_events(outcomes: DataFrame) -> DataFrame:
+    """Each outcome once per event, with ``seq`` and ``event``. Only a ``decided`` job is closed."""
+    return outcomes.selectExpr("*", events_of_job(_CLOSING_EVENT)).where(F.isnotnull("event"))
+
+
+def closed_tasks(trail: DataFrame) -> DataFrame:
+    """The ``run_day, id`` of the usable jobs that a worker's trail closes."""
+    return _with_run_day(_closings(trail)).select("run_day", "id").dropna()
+
+
+def trail_progress(jobs: DataFrame, trail: DataFrame) -> DataFrame:
+    """Per run, its distinct jobs, corrupt ones included, and how many of them the trail closes."""
+    compared = jobs.select(*_JOB).distinct().join(_closings(trail), _JOB, "left")
+    counts = F.count("*").alias("jobs"), F.count("event").alias("handled")
+    return compared.groupBy("as_of").agg(*counts).select("*", *progress())
+
+
+def open_jobs(jobs: DataFrame, trail: DataFrame) -> DataFrame:
+    """The distinct jobs without a closing event, each with its subscriber's ``id`` if usable."""
+    unclosed = jobs.distinct().join(_closings(trail), _JOB, "left_anti")
+    return decode_jobs(unclosed).select(*jobs.columns, "id")
+
+
 def missed_reminders(
     subscribers: DataFrame, jobs: DataFrame, lead_days: Sequence[int] = LEAD_DAYS
 ) -> DataFrame:
@@ -107,6 +135,10 @@ def stale_jobs(jobs: DataFrame, subscribers: DataFrame) -> DataFrame:
     return compared.selectExpr("job_no", "as_of", "id", reason).where(F.isnotnull("reason"))
 
 
+def _closings(trail: DataFrame) -> DataFrame:
+    return trail.where(F.col("seq") == CLOSING_SEQ)
+
+
 def _comparable(prefix: str) -> list[Column]:
     rest = (F.col(name).alias(prefix + name) for name in ("validts", "checked", "valid"))
     return [F.lower("email").alias(f"{prefix}email"), *rest]

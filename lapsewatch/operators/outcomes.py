@@ -10,6 +10,9 @@ SENDER = "info@website.com"
 TEMPLATE = "%s, your subscription is expiring soon"
 UNIT_COST = 1
 
+# The number of the event that ends a job.
+CLOSING_SEQ = 5
+
 
 def latest_verdicts(email_verdicts: DataFrame) -> DataFrame:
     """Each subscriber's newest answer, as ``id, verdict, verdict_no``. Also works on a stream.
@@ -58,28 +61,43 @@ def render_messages(
     outcomes: DataFrame, sender: str = SENDER, template: str = TEMPLATE
 ) -> DataFrame:
     """One message per sendable outcome. The username takes the place of ``%s``."""
-    return outcomes.where("sendable").select(
-        "as_of",
-        "id",
-        F.lit(sender).alias("sender"),
-        F.col("email").alias("recipient"),
-        F.format_string(template, "username").alias("body"),
-    )
+    return outcomes.where("sendable").select("as_of", "id", *message_columns(sender, template))
+
+
+def message_columns(sender: str = SENDER, template: str = TEMPLATE) -> list[Column]:
+    """The ``sender``, ``recipient`` and ``body`` of the message for the current subscriber."""
+    body = F.format_string(template, "username").alias("body")
+    return [F.lit(sender).alias("sender"), F.col("email").alias("recipient"), body]
+
+
+def message_digest(sender: Column | str, recipient: Column | str, body: Column | str) -> Column:
+    """A hash that tells apart the messages for one subscriber and run."""
+    return F.xxhash64(sender, recipient, body)
+
+
+def events_of_job(closing: str = "IF(sendable, 'sent', 'skipped')") -> str:
+    """SQL that makes rows of ``seq, event`` from an outcome; those that didn't happen are null."""
+    return f"""inline(array(
+        named_struct('seq', 1, 'event', 'processing'),
+        named_struct('seq', 2, 'event', IF(charged, 'checked', NULL)),
+        named_struct('seq', 3, 'event', IF(charged, 'verdict_stored', NULL)),
+        named_struct('seq', 4, 'event', IF(charged, 'charged', NULL)),
+        named_struct('seq', {CLOSING_SEQ}, 'event', {closing})))"""
 
 
 def audit_log(outcomes: DataFrame, as_of: int) -> DataFrame:
     """The events of each job of a run: five if a verdict was bought for it, else two."""
-    events = """
-        inline(array(
-            named_struct('seq', 1, 'event', 'processing'),
-            named_struct('seq', 2, 'event', IF(charged, 'checked', NULL)),
-            named_struct('seq', 3, 'event', IF(charged, 'verdict_stored', NULL)),
-            named_struct('seq', 4, 'event', IF(charged, 'charged', NULL)),
-            named_struct('seq', 5, 'event', IF(sendable, 'sent', 'skipped'))))
-    """
-    logged_at = f"{run_clock(as_of):%d.%m.%Y %H:%M:%S}"
-    trail = outcomes.selectExpr("as_of", "id", events).where(F.isnotnull("event"))
-    return trail.withColumn("logged_at", F.lit(logged_at))
+    trail = outcomes.selectExpr("as_of", "id", events_of_job()).where(F.isnotnull("event"))
+    return trail.withColumn("logged_at", F.lit(f"{run_clock(as_of):%d.%m.%Y %H:%M:%S}"))
+
+
+def logged_totals(events: DataFrame, unit_cost: int = UNIT_COST) -> DataFrame:
+    """One row with the ``handled``, ``sent`` and ``spent`` that an audit log shows."""
+    return events.selectExpr(
+        f"count_if(seq = {CLOSING_SEQ}) AS handled",
+        "count_if(event = 'sent') AS sent",
+        f"count_if(event = 'charged') * {unit_cost:d} AS spent",
+    )
 
 
 def run_clock(as_of: int) -> datetime:

@@ -3,47 +3,73 @@
 import logging
 import math
 import threading
+import time
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark import Accumulator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapsewatch.services import Service
+from lapsewatch.services import Service, ServiceError
 from lapsewatch.sources.scratch import stage
 
 logger = logging.getLogger(__name__)
 
+_ANSWER = pa.struct({"accepted": pa.bool_(), "error": pa.string(), "fatal": pa.bool_()})
 
-def call_service(
-    requests: DataFrame, key: Sequence[str], service: Service, argument: Callable[[dict], object]
-) -> Iterator[DataFrame]:
-    """Yield ``requests`` in waves, each with the columns ``accepted`` and ``error`` added.
-
-    ``requests`` are pinned or staged rows that ``key`` identifies, and ``argument`` turns one into
-    what the service takes. The calls are made whenever a wave is evaluated, so write each wave
-    once and read it back.
 
-    A call mostly waits, so every task keeps several in flight. Tasks times threads never exceeds
-    the service's concurrency.
+def call_service(
+    requests: DataFrame,
+    count: int,
+    key: Sequence[str],
+    service: Service,
+    argument: Callable[[dict], object],
+    record: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Ask ``service`` about ``count`` staged ``requests``, which ``key`` identifies.
+
+    ``argument`` turns a request into what the service takes. ``record`` is handed the requests in
+    waves, with the columns ``accepted`` and ``error`` added. The calls are made whenever a wave is
+    evaluated, so it must write each one once, and return what it has stored so far.
+
+    A call mostly waits, so every task keeps several in flight; tasks times threads never exceeds
+    the service's concurrency. A task takes no more rows once its time is up or a call has raised an
+    unexpected error. It still ends normally, so that its answers are committed, and only then is
+    the error raised here as a :class:`ServiceError`.
     """
     context = requests.sparkSession.sparkContext
     if context.getConf().get("spark.speculation", "false").lower() == "true":
         logger.warning("spark.speculation is on: duplicate tasks will repeat outside calls")
-    count = requests.count()
     if not count:
         return
     tasks = min(service.concurrency, context.defaultParallelism, count)
-    unanswered = context.accumulator(0)
-    caller = _caller(service.call, argument, service.concurrency // tasks, unanswered)
-    schema = StructType(list(requests.schema)).add("accepted", "boolean").add("error", "string")
+    schema = StructType(list(requests.schema))
+    schema = schema.add("accepted", "boolean").add("error", "string").add("fatal", "boolean")
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        caller = _Caller(service, argument, service.concurrency // tasks)
+        return map(caller.answer_batch, batches)
+
     for wave in _waves(requests, key, math.ceil(count / service.calls_per_commit)):
-        yield wave.repartition(tasks, *key).mapInArrow(caller, schema)
-    if unanswered.value:
-        logger.warning("%d of %d outside calls got no answer", unanswered.value, count)
+        while True:
+            tally = Observation()
+            answers = wave.repartition(tasks, *key).mapInArrow(ask, schema).observe(
+                tally,
+                F.expr("count_if(fatal IS NULL) AS unasked"),
+                F.expr("count(error) AS unanswered"),
+                F.expr("max(IF(fatal, error, NULL)) AS failure"),
+            )
+            stored = record(answers.where("fatal IS NOT NULL").drop("fatal"))
+            unasked, unanswered, failure = tally.get.values()
+            if failure:
+                raise ServiceError(f"{failure}; the answers received so far are stored")
+            if unanswered:
+                logger.warning("%d of %d outside calls got no answer", unanswered, count)
+            if not unasked:
+                break
+            wave = stage(wave.join(stored, list(key), "left_anti").select(*requests.columns))
 
 
 def _waves(requests: DataFrame, key: Sequence[str], count: int) -> Iterator[DataFrame]:
@@ -56,44 +82,41 @@ def _waves(requests: DataFrame, key: Sequence[str], count: int) -> Iterator[Data
         yield clustered.where(F.col("wave") == wave).drop("wave")
 
 
-def _caller(call: Callable, argument: Callable, threads: int, unanswered: Accumulator) -> Callable:
-    def answer(row: dict) -> tuple[bool | None, str | None]:
+class _Caller:
+    """The calls of one task. A row that it leaves unasked has nulls for an answer."""
+
+    def __init__(self, service: Service, argument: Callable[[dict], object], threads: int) -> None:
+        self._call, self._argument, self._threads = service.call, argument, threads
+        self._deadline = time.monotonic() + service.seconds_per_commit
+        self._stop = threading.Event()
+
+    def answer_batch(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        answers = [(None, None, None)] * len(batch)
+        waiting, lock = enumerate(batch.to_pylist()), threading.Lock()
+
+        def work(_: int) -> None:
+            while not self._stop.is_set():
+                with lock:
+                    place, row = next(waiting, (None, None))
+                if place is None:
+                    return
+                answers[place] = self._answer(row)
+                if time.monotonic() >= self._deadline:
+                    self._stop.set()
+
+        with ThreadPoolExecutor(self._threads) as pool:
+            list(pool.map(work, range(self._threads)))
+        columns = [*batch.columns, *pa.array(answers, _ANSWER).flatten()]
+        return pa.record_batch(columns, [*batch.column_names, *_ANSWER.names])
+
+    def _answer(self, row: dict) -> tuple[bool | None, str | None, bool]:
         try:
-            accepted = call(argument(row))
+            accepted = self._call(self._argument(row))
+            if accepted is None:
+                raise TypeError("an outside service must return True or False, not None")
+            return bool(accepted), None, False
         except OSError as error:
-            return None, repr(error)
-        if accepted is None:
-            raise TypeError("an outside service must return True or False, not None")
-        return bool(accepted), None
-
-    def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            answers = _map_in_threads(answer, batch.to_pylist(), threads)
-            accepted = pa.array([accepted for accepted, _ in answers], pa.bool_())
-            errors = pa.array([error for _, error in answers], pa.string())
-            unanswered.add(accepted.null_count)
-            yield batch.append_column("accepted", accepted).append_column("error", errors)
-
-    return answer_batches
-
-
-def _map_in_threads(function: Callable, items: list, threads: int) -> list:
-    """Like ``Executor.map``, but with one future per thread and not one per item."""
-    results = [None] * len(items)
-    waiting, lock, stop = enumerate(items), threading.Lock(), threading.Event()
-
-    def work() -> None:
-        while not stop.is_set():
-            with lock:
-                place, item = next(waiting, (None, None))
-            if place is None:
-                return
-            results[place] = function(item)
-
-    with ThreadPoolExecutor(threads) as pool:
-        workers = [pool.submit(work) for _ in range(threads)]
-        wait(workers, return_when=FIRST_EXCEPTION)
-        stop.set()
-    for worker in workers:
-        worker.result()
-    return results
+            return None, repr(error), False
+        except Exception as error:
+            self._stop.set()
+            return None, repr(error), True

@@ -11,13 +11,14 @@ from lapsewatch.functions.statuses import was_sent
 def delivery_outages(
     receipts: DataFrame,
     window_seconds: int = 600,
-    min_attempts: int = 20,
     min_failure_rate: float = 0.8,
+    conclusive_attempts: int = 10,
 ) -> DataFrame:
     """The spells in which the mail provider failed nearly all attempts of a run.
 
-    A spell is a row of adjacent windows, each with ``min_attempts`` or more of which a share of
-    at least ``min_failure_rate`` was not sent. Its bounds are epoch seconds.
+    A spell is a row of adjacent windows in each of which a share of at least ``min_failure_rate``
+    was not sent. Its bounds are epoch seconds. Every spell is listed, however quiet. One with fewer
+    than ``conclusive_attempts`` may be chance, and is marked as not ``conclusive``.
     """
     second = F.unix_seconds("attempted_at")
     start = second - F.pmod(second, F.lit(window_seconds))
@@ -26,7 +27,6 @@ def delivery_outages(
         .distinct()
         .groupBy("as_of", "start")
         .agg(F.count("*").alias("attempts"), F.count_if(~F.col("sent")).alias("failed"))
-        .where(F.col("attempts") >= min_attempts)
         .where(F.col("failed") / F.col("attempts") >= min_failure_rate)
     )
     spell = F.session_window(F.timestamp_seconds("start"), f"{window_seconds} seconds")
@@ -39,16 +39,17 @@ def delivery_outages(
             F.sum("failed").alias("failed"),
         )
         .drop("session_window")
+        .withColumn("conclusive", F.col("attempts") >= conclusive_attempts)
     )
 
 
-def unconfirmed_sends(traces: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Subscribers whom the job traces show as mailed on a day for which no receipt says 'sent'.
+def unconfirmed_sends(logged_jobs: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Subscribers whom a job mailed, by its log, on a day for which no receipt says 'sent'.
 
-    The ``reason`` is 'refused' if the provider answered any attempt, 'no_answer' if it answered
-    none, and 'no_receipt' if it knows of no attempt.
+    A job that crashed after mailing counts too. The ``reason`` is 'refused' if the provider
+    answered any attempt, 'no_answer' if it answered none, and 'no_receipt' if it knows of none.
     """
-    mailed = traces.where("outcome = 'sent'").select(run_day(), "id").distinct()
+    mailed = logged_jobs.where("mailed").select(run_day(), "id").distinct()
     day = utc_date(F.col("as_of")).alias("run_day")
     answers = receipts.groupBy(day, F.col("subscriber_id").alias("id")).agg(
         F.bool_or(was_sent()).alias("sent"), F.bool_or(F.isnotnull("status")).alias("answered")

@@ -32,7 +32,7 @@ def order_stats(orders: DataFrame) -> DataFrame:
 
 def payment_stats(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """The ``total_payments`` and ``failed_payments`` of each user who has any."""
-    return orders.join(_per_order(payments), "id").groupBy("user_id").agg(*_payment_counts())
+    return orders.join(payments_per_order(payments), "id").groupBy("user_id").agg(*payment_counts())
 
 
 def user_stats(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -41,8 +41,8 @@ def user_stats(orders: DataFrame, payments: DataFrame) -> DataFrame:
     Payments are summed per order before the join. An order thereby counts once, and one with a
     large share of all payments arrives as a single row.
     """
-    joined = orders.join(_per_order(payments), "id", "left")
-    return joined.groupBy(F.col("user_id").alias("id")).agg(*_order_counts(), *_payment_counts())
+    joined = orders.join(payments_per_order(payments), "id", "left")
+    return joined.groupBy(F.col("user_id").alias("id")).agg(*_order_counts(), *payment_counts())
 
 
 def account_profiles(accounts: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -119,22 +119,38 @@ def reliability_threshold_grid(
     return profiles.agg(cells.alias("cells")).select(F.inline("cells"))
 
 
-def _per_order(payments: DataFrame) -> DataFrame:
-    counts = F.count("*").alias("attempts"), F.count_if(~payment_succeeded()).alias("failures")
-    return payments.groupBy(F.col("order_id").alias("id")).agg(*counts)
+def list_changes(before: DataFrame, after: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The ``change`` of each account on either of two lists: 'joined', 'stayed' or 'left', or
+    'deleted' if it is no longer among the ``accounts``."""
+    change = """
+        CASE WHEN still_stored IS NULL THEN 'deleted' WHEN old_name IS NULL THEN 'joined'
+             WHEN new_name IS NULL THEN 'left' ELSE 'stayed' END AS change
+    """
+    listed = before.toDF("id", "old_name").join(after.toDF("id", "new_name"), "id", "full")
+    stored = accounts.selectExpr("id", "true AS still_stored")
+    return listed.join(stored, "id", "left").selectExpr(
+        "id", "coalesce(new_name, old_name) AS username", change
+    )
 
 
-def _order_counts() -> list[Column]:
-    return [F.expr("count_if(payed) AS paid_orders"), F.expr("count_if(NOT payed) unpaid_orders")]
+def payments_per_order(payments: DataFrame) -> DataFrame:
+    """The ``attempts`` and ``failures`` of each order ``id`` that has a payment."""
+    counts = F.count("*").alias("attempts"), F.count_if(~payment_succeeded()).alias("failures")
+    return payments.groupBy(F.col("order_id").alias("id")).agg(*counts)
 
 
-def _payment_counts() -> list[Column]:
+def payment_counts() -> list[Column]:
+    """Aggregates of :func:`payments_per_order`: ``total_payments`` and ``failed_payments``."""
     return [
         F.expr("coalesce(sum(attempts), 0) AS total_payments"),
         F.expr("coalesce(sum(failures), 0) AS failed_payments"),
     ]
 
 
+def _order_counts() -> list[Column]:
+    return [F.expr("count_if(payed) AS paid_orders"), F.expr("count_if(NOT payed) unpaid_orders")]
+
+
 def _reliable(paid_ratio: float, failure_rate: float | Fraction, include_fully_paid: bool) -> str:
     passes = f"{_mostly_paid(paid_ratio)} AND {_fails_rarely(failure_rate)}"
     return passes if include_fully_paid else f"{passes} AND unpaid_orders > 0"

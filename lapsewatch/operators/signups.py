@@ -1,63 +1,55 @@
-"""Sign-ups that compete for the same usernames and addresses, compared ignoring case."""
+"""Sign-ups that compete for the same usernames and addresses."""
 
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.text import unique_key
 from lapsewatch.operators.components import connected_components
 from lapsewatch.operators.sequences import sum_before
 from lapsewatch.operators.skew import HotKeys, find_hot_keys, salted_join
-from lapsewatch.sources.scratch import pin, stage
+from lapsewatch.sources.scratch import stage, stage_and_measure
 
-MAX_TASK_ROWS = 200_000
+SLAB_ROWS = 200_000
 
 _KEYS = ("username", "email")
 
 
-def conflict_clusters(signups: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
+def conflict_clusters(signups: DataFrame) -> DataFrame:
     """Each sign-up's cluster: all rows that a chain of shared usernames or addresses links.
 
-    ``cluster_no`` is the lowest ``row_no`` in the cluster. A row is linked only to the first row
-    with each of its two values, so a value that n rows share gives n links, not n squared.
+    Values compare ignoring case. ``cluster_no`` is the lowest ``row_no`` in the cluster.
     """
-    claims = _claims(signups)
-    shared = claims.groupBy("claim").agg(F.min("row_no").alias("first"), F.count("*").alias("n"))
-    hot = find_hot_keys(signups, "claim", derive=_claims)
-    links = salted_join(claims, shared.where("n > 1"), "claim", spread_by="row_no", hot=hot)
-    linked = pin(links.groupBy("row_no").agg(F.min("first").alias("a"), F.max("first").alias("b")))
-
-    labels = connected_components(linked).withColumnRenamed("node", "a")
-    members = salted_join(linked, labels, "a", "left", spread_by="row_no")
-    members = pin(members.select("row_no", F.coalesce("label", "a").alias("label")))
-    clusters = members.groupBy("label").agg(F.min("row_no").alias("first"), F.count("*").alias("n"))
-    placed = salted_join(members, clusters, "label", spread_by="row_no")
-    return signups.join(placed, "row_no", "left").selectExpr(
-        "row_no", "coalesce(first, row_no) AS cluster_no", "coalesce(n, 1) AS cluster_size"
+    return signups.join(_clusters(_keyed(signups, "row_no")), "row_no", "left").selectExpr(
+        "row_no", "coalesce(cluster_no, row_no) AS cluster_no", "coalesce(n, 1) AS cluster_size"
     )
 
 
 def insert_in_arrival_order(
-    subscribers: DataFrame, signups: DataFrame, max_task_rows: int = MAX_TASK_ROWS
+    subscribers: DataFrame,
+    signups: DataFrame,
+    ignore_accents: bool = False,
+    slab_rows: int = SLAB_ROWS,
 ) -> DataFrame:
     """The ``outcome`` of each sign-up if they were inserted one by one, in ``row_no`` order.
 
-    It is 'incomplete', 'username_taken', 'email_taken' or 'inserted'. A refused row reserves
-    nothing, so whether a row gets in can hang on a chain of earlier ones.
+    It is 'incomplete', 'username_taken', 'email_taken' or 'inserted'. Values compare ignoring case.
+    A refused row reserves nothing, so whether a row gets in can hang on a chain of earlier ones.
+    No task holds more than ``slab_rows`` rows of such a chain.
     """
-    offers = _lowered(signups)
-    hot = {key: find_hot_keys(signups, key, derive=_lowered) for key in _KEYS}
+    offers = stage(_keyed(signups, "row_no", ignore_accents))
+    stored = _keyed(subscribers, "id", ignore_accents)
+    hot = {key: find_hot_keys(offers, key) for key in _KEYS}
     for key in _KEYS:
-        stored = subscribers.selectExpr(f"lower({key}) AS {key}", f"true AS {key}_stored")
-        stored = stored.distinct()
-        offers = salted_join(offers, stored, key, "left", spread_by="row_no", hot=hot[key])
-    offers = pin(offers)
+        values = stored.selectExpr(key, f"true AS {key}_stored").distinct()
+        offers = salted_join(offers, values, key, "left", spread_by="row_no", hot=hot[key])
+    offers = stage(offers)
 
     free = offers.where("username_stored IS NULL AND email_stored IS NULL")
-    admitted = _admit(free.select("row_no", *_KEYS).dropna(), hot, max_task_rows)
-    holders = admitted.select("username", F.col("row_no").alias("holder"))
+    contenders = _without_hopeless(free.select("row_no", *_KEYS).dropna(), hot)
+    holders = _admit(contenders, hot, slab_rows).selectExpr("username", "row_no AS holder")
     held = salted_join(offers, holders, "username", "left", spread_by="row_no", hot=hot["username"])
     outcome = """
         CASE WHEN username IS NULL OR email IS NULL THEN 'incomplete'
@@ -69,45 +61,71 @@ def insert_in_arrival_order(
     return held.selectExpr("row_no", outcome)
 
 
-def _admit(undecided: DataFrame, hot: dict[str, HotKeys], max_task_rows: int) -> DataFrame:
-    """The rows that get in, of complete sign-ups that clash with no stored subscriber.
+def with_holders(signups: DataFrame, subscribers: DataFrame, ignore_accents: bool) -> DataFrame:
+    """``row_no``, ``outcome`` and ``subscriber_id`` of sign-ups that were offered to a table.
 
-    Two kinds of pass take turns. One admits every row that is the first on both its values, which
-    settles most rows and empties crowded values. The other replays the start of each remaining
-    cluster in order, which settles long chains.
+    The id is the lowest that holds the address if that was taken, and else the username. It is thus
+    an inserted row's own. A row with a bad value has none.
     """
-    admitted = []
-    winners = stage(_first_on_both_values(undecided))
-    while True:
-        admitted.append(winners)
-        for key in _KEYS:
-            taken = winners.select(key)
-            undecided = salted_join(
-                undecided, taken, key, "left_anti", spread_by="row_no", hot=hot[key]
-            )
-        undecided = stage(undecided)
-        if undecided.count() <= max_task_rows:
-            admitted.append(_replay(undecided.withColumn("cluster_no", F.lit(0))))
-            return reduce(DataFrame.unionByName, admitted)
-        if len(admitted) % 2:
-            winners = stage(_replay(_cluster_starts(undecided, max_task_rows)))
-        else:
-            winners = stage(_first_on_both_values(undecided))
-
-
-def _first_on_both_values(undecided: DataFrame) -> DataFrame:
-    winners = undecided
-    for key in _KEYS:
-        firsts = undecided.groupBy(key).agg(F.min("row_no").alias("row_no")).select("row_no")
-        winners = winners.join(firsts, "row_no", "left_semi")
-    return winners
+    claim = """
+        CASE outcome WHEN 'bad_value' THEN NULL WHEN 'email_taken' THEN 'e' || email
+                     ELSE 'u' || username END AS claim
+    """
+    wanted = signups.withColumns({key: unique_key(F.col(key), ignore_accents) for key in _KEYS})
+    wanted = stage(wanted.selectExpr("row_no", "outcome", claim))
+    claims = _claims(_keyed(subscribers, "id", ignore_accents))
+    holders = claims.groupBy("claim").agg(F.min("id").alias("subscriber_id"))
+    return salted_join(wanted, holders, "claim", "left", spread_by="row_no").drop("claim")
+
+
+def _clusters(keyed: DataFrame) -> DataFrame:
+    """The ``cluster_no`` and its size ``n`` for each ``row_no`` that shares a value.
 
+    A row is linked only to the first row with each of its two values, so a value that n rows share
+    gives n links, not n squared.
+    """
+    claims = _claims(keyed)
+    shared = claims.groupBy("claim").agg(F.min("row_no").alias("first"), F.count("*").alias("n"))
+    links = salted_join(claims, stage(shared.where("n > 1")), "claim", spread_by="row_no")
+    linked = stage(links.groupBy("row_no").agg(F.expr("min(first) a"), F.expr("max(first) b")))
+
+    labels = connected_components(linked).withColumnRenamed("node", "a")
+    members = salted_join(linked, labels, "a", "left", spread_by="row_no")
+    members = stage(members.select("row_no", F.coalesce("label", "a").alias("label")))
+    clusters = members.groupBy("label").agg(F.expr("min(row_no) cluster_no"), F.expr("count(*) n"))
+    return salted_join(members, clusters, "label", spread_by="row_no").drop("label")
 
-def _cluster_starts(undecided: DataFrame, max_task_rows: int) -> DataFrame:
-    """The earliest rows of each cluster. No later row can change what becomes of them."""
-    clustered = stage(undecided.join(conflict_clusters(undecided, max_task_rows), "row_no"))
-    ranked = sum_before(clustered, "cluster_no", "row_no", F.lit(1), "earlier")
-    return ranked.where(F.coalesce("earlier", F.lit(0)) < max_task_rows)
+
+def _without_hopeless(offers: DataFrame, hot: dict[str, HotKeys]) -> DataFrame:
+    """Drop rows that are certain to be refused, which empties the values that many rows claim.
+
+    A row that is the first to claim one value leaves its other value taken, by itself or by an
+    earlier row. Every later claim of that other value must fail.
+    """
+    for key, other in (_KEYS[::-1], _KEYS):
+        firsts = offers.groupBy(other).agg(F.min(F.struct("row_no", key)).alias("first"))
+        limits = firsts.groupBy(f"first.{key}").agg(F.min("first.row_no").alias("taken_after"))
+        limited = salted_join(offers, limits, key, "left", spread_by="row_no", hot=hot[key])
+        offers = stage(limited.where("(row_no > taken_after) IS NOT TRUE").drop("taken_after"))
+    return offers
+
+
+def _admit(contenders: DataFrame, hot: dict[str, HotKeys], slab_rows: int) -> DataFrame:
+    """The rows that get in. Clusters are replayed side by side, each in slabs of its rows."""
+    clustered = stage(contenders.join(_clusters(contenders), "row_no", "left"))
+    contested = clustered.where("cluster_no IS NOT NULL")
+    ranked = sum_before(contested, "cluster_no", "row_no", F.lit(1), "earlier")
+    slabs = ranked.withColumn("slab", F.expr(f"coalesce(earlier, 0) DIV {slab_rows}"))
+    slabs, (last_slab,) = stage_and_measure(slabs, F.coalesce(F.max("slab"), F.lit(0)))
+
+    winners = stage(_replay(slabs.where("slab = 0")))
+    for slab in range(1, last_slab + 1):
+        rows = slabs.where(F.col("slab") == slab)
+        for key in _KEYS:
+            taken = winners.select(key)
+            rows = salted_join(rows, taken, key, "left_anti", spread_by="row_no", hot=hot[key])
+        winners = winners.union(stage(_replay(rows)))
+    return winners.union(clustered.where("cluster_no IS NULL").select(*winners.columns))
 
 
 def _replay(clustered: DataFrame) -> DataFrame:
@@ -130,11 +148,11 @@ def _admit_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield batch.filter(pa.array(admitted, pa.bool_()))
 
 
-def _lowered(signups: DataFrame) -> DataFrame:
-    return signups.select("row_no", *(F.lower(key).alias(key) for key in _KEYS))
+def _keyed(rows: DataFrame, number: str, ignore_accents: bool = False) -> DataFrame:
+    return rows.select(number, *(unique_key(F.col(k), ignore_accents).alias(k) for k in _KEYS))
 
 
-def _claims(signups: DataFrame) -> DataFrame:
-    """One row per sign-up and non-null value, marked so that no username equals an address."""
-    both = "explode(array('u' || lower(username), 'e' || lower(email))) AS claim"
-    return signups.selectExpr("row_no", both).dropna()
+def _claims(keyed: DataFrame) -> DataFrame:
+    """One row per non-null value, marked so that no username equals an address."""
+    both = F.expr("explode(array('u' || username, 'e' || email))")
+    return keyed.withColumn("claim", both).drop(*_KEYS).dropna()

@@ -2,15 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.expiry import DAY, LEAD_DAYS, is_due
 from lapsewatch.functions.statuses import was_sent
 from lapsewatch.operators.audience import due_subscribers, needs_validation
 from lapsewatch.operators.outcomes import (
+    CLOSING_SEQ,
     SENDER,
     TEMPLATE,
     UNIT_COST,
@@ -18,6 +21,8 @@ from lapsewatch.operators.outcomes import (
     audit_log,
     cumulative_spend,
     latest_verdicts,
+    logged_totals,
+    message_columns,
     render_messages,
     resolve_outcomes,
     run_clock,
@@ -27,7 +32,7 @@ from lapsewatch.operators.outcomes import (
 from lapsewatch.plans.validation import buy_verdicts
 from lapsewatch.services import Service
 from lapsewatch.session import run_together
-from lapsewatch.sources.scratch import pin
+from lapsewatch.sources.scratch import pin, stage
 from lapsewatch.sources.tables import SUBSCRIBERS
 from lapsewatch.sources.warehouse import Warehouse
 
@@ -46,9 +51,13 @@ class Campaign:
         """This campaign's message for each sendable outcome."""
         return render_messages(outcomes, self.sender, self.template)
 
+    def message_columns(self) -> list[Column]:
+        """The sender, recipient and body of this campaign's message for the current row."""
+        return message_columns(self.sender, self.template)
+
 
 class RunResult(NamedTuple):
-    """The four outputs of a run, as stored."""
+    """The outputs of a run as stored, and the ``summary`` of what this start of it did."""
 
     outbox: DataFrame
     audit_log: DataFrame
@@ -60,7 +69,7 @@ def settle_run(
     subscribers: DataFrame, as_of: int, campaign: Campaign, warehouse: Warehouse
 ) -> DataFrame:
     """The outcome of every due subscriber, after buying verdicts for the unchecked ones."""
-    due = with_clock(due_subscribers(subscribers, as_of, campaign.lead_days), as_of)
+    due = stage(with_clock(due_subscribers(subscribers, as_of, campaign.lead_days), as_of))
     verdicts = buy_verdicts(needs_validation(due), campaign.validator, warehouse)
     return resolve_outcomes(due, verdicts, on="email")
 
@@ -70,29 +79,45 @@ def write_outbox(messages: DataFrame, as_of: int, warehouse: Warehouse) -> DataF
     return warehouse.outbox.write(messages, as_of=as_of)
 
 
-def write_audit_log(outcomes: DataFrame, as_of: int, warehouse: Warehouse) -> DataFrame:
-    """Replace the event trail of one run under its day, and return it as stored."""
-    day = run_clock(as_of).date()
-    return warehouse.audit_log.write(audit_log(outcomes, as_of), run_day=day, as_of=as_of)
+def book_run(
+    outcomes: DataFrame, as_of: int, campaign: Campaign, warehouse: Warehouse
+) -> DataFrame:
+    """Replace a run's audit log and summary, and return the log as stored.
+
+    Money once spent stays on the books: the checks that earlier starts of the run paid for are kept
+    in both, though their subscribers are checked by now or no longer due.
+    """
+    log, events = warehouse.audit_log, audit_log(outcomes, as_of)
+    if log.exists(as_of=as_of):
+        purchases = log.read(~F.col("seq").isin(1, CLOSING_SEQ), as_of=as_of)
+        events = events.unionByName(purchases).distinct()
+    summary = with_clock(logged_totals(events, campaign.unit_cost), as_of)
+    stored, _ = run_together(
+        warehouse.spark,
+        lambda: log.write(events, run_day=run_clock(as_of).date(), as_of=as_of),
+        lambda: warehouse.run_summaries.write(summary, as_of=as_of),
+    )
+    return stored
 
 
 def write_back(
     subscribers: DataFrame,
     outcomes: DataFrame,
-    as_of: int,
+    clocks: Sequence[int],
     campaign: Campaign,
     warehouse: Warehouse,
+    label: str = "",
 ) -> DataFrame:
-    """Publish the subscribers with the verdicts that a run was charged for; this finishes the run.
+    """Publish the subscribers with the verdicts that the runs at ``clocks`` were charged for.
 
     Only unchecked due subscribers can change. The rest of the table is copied without a shuffle.
     """
     verdicts = outcomes.where("charged").selectExpr("email", "sendable AS verdict").distinct()
-    due = is_due(F.col("validts"), as_of, campaign.lead_days).eqNullSafe(True)
-    may_change = due & ~F.col("checked")
+    due = reduce(or_, (is_due(F.col("validts"), as_of, campaign.lead_days) for as_of in clocks))
+    may_change = due.eqNullSafe(True) & ~F.col("checked")
     changed = apply_verdicts(subscribers.where(may_change), verdicts, on="email")
     updated = subscribers.where(~may_change).unionByName(changed)
-    return warehouse.table(SUBSCRIBERS).write(updated, label=_label(as_of))
+    return warehouse.table(SUBSCRIBERS).write(updated, label=label)
 
 
 def run_campaign(
@@ -102,17 +127,17 @@ def run_campaign(
 
     The subscribers are written last and mark the run as finished. Repeating an unfinished run
     finds its verdicts in the store and gives the same outputs. Repeating it on the updated
-    subscribers gives the same outbox, and a summary that shows nothing spent.
+    subscribers gives the same outbox and reports nothing spent, while the books stay as they were.
     """
     outcomes = pin(settle_run(subscribers, as_of, campaign, warehouse))
-    summary = with_clock(run_summary(outcomes, campaign.unit_cost), as_of)
-    written = run_together(
+    outbox, log = run_together(
         warehouse.spark,
         lambda: write_outbox(campaign.messages(outcomes), as_of, warehouse),
-        lambda: write_audit_log(outcomes, as_of, warehouse),
-        lambda: warehouse.run_summaries.write(summary, as_of=as_of),
+        lambda: book_run(outcomes, as_of, campaign, warehouse),
     )
-    return RunResult(*written, write_back(subscribers, outcomes, as_of, campaign, warehouse))
+    summary = with_clock(run_summary(outcomes, campaign.unit_cost), as_of)
+    updated = write_back(subscribers, outcomes, [as_of], campaign, warehouse, _label(as_of))
+    return RunResult(outbox, log, summary, updated)
 
 
 def daily_campaigns(

@@ -10,23 +10,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.statuses import was_sent
+from lapsewatch.operators.outcomes import message_digest
 from lapsewatch.operators.outside_calls import call_service
 from lapsewatch.services import Message, Service
-from lapsewatch.sources.scratch import pin
+from lapsewatch.sources.scratch import pin, stage, stage_and_count
 from lapsewatch.sources.warehouse import Warehouse
 
 MAX_RETRIES = 5
 
 _KEY = ["as_of", "id"]
+_CONTENT = ["sender", "recipient", "body"]
 
 
 def stored_messages(warehouse: Warehouse, as_of: int | None = None) -> DataFrame:
-    """One message per run and subscriber, from batch runs and queue workers together."""
-    messages = warehouse.outbox.read(as_of=as_of).unionByName(warehouse.worker_outbox.read())
-    if as_of is not None:
-        messages = messages.where(F.col("as_of") == as_of)
-    content = F.max(F.struct("sender", "recipient", "body")).alias("content")
-    return messages.groupBy(*_KEY).agg(content).select(*_KEY, "content.*")
+    """One message per run and subscriber, from batch runs and queue workers together.
+
+    A subscriber who was queued several times, say before and after a change of address, gets the
+    message of the newest job, and a job's message goes before a batch run's. The others are
+    recorded in ``warehouse.superseded_messages``.
+    """
+    messages = warehouse.outbox.read(as_of=as_of)
+    if not warehouse.worker_outbox.exists():
+        return messages
+    runs = None if as_of is None else F.col("as_of") == as_of
+    columns, made_as = messages.columns, [*_KEY, "message_digest"]
+    sent = warehouse.job_trail.read(runs).where("event = 'sent'")
+    jobs = sent.groupBy(*made_as).agg(F.max("job_no").alias("job_no"))
+    messages = messages.union(warehouse.worker_outbox.read(runs)).distinct()
+    messages = messages.withColumn("message_digest", message_digest(*_CONTENT))
+    messages = stage(messages.join(jobs, made_as, "left"))
+
+    newest = F.max(F.struct("job_no", *_CONTENT)).alias("newest")
+    chosen = stage(messages.groupBy(*_KEY).agg(newest).select(*_KEY, "newest.*")).select(*columns)
+    superseded = messages.join(chosen, columns, "left_anti")
+    warehouse.superseded_messages.append_missing(superseded, columns, runs)
+    return chosen
 
 
 def record_receipts(receipts: DataFrame, as_of: int, warehouse: Warehouse) -> None:
@@ -97,10 +115,9 @@ def _with_retries(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def _offer(pending: DataFrame, transport: Service, warehouse: Warehouse, retry: bool) -> str | None:
     """Hand the messages over and store the receipts; return their delivery id if there are any."""
-    delivery_id = None
-    requests = pin(pending.select(*Message._fields))
-    for wave in call_service(requests, _KEY, transport, lambda row: Message(**row)):
-        delivery_id = delivery_id or uuid.uuid4().hex
+    delivery_id = uuid.uuid4().hex
+
+    def record(wave: DataFrame) -> DataFrame:
         warehouse.receipts.append(
             wave.selectExpr(
                 "NULL AS receipt_no",
@@ -113,4 +130,8 @@ def _offer(pending: DataFrame, transport: Service, warehouse: Warehouse, retry:
                 "error",
             )
         )
-    return delivery_id
+        return _receipts(warehouse).where(F.col("delivery_id") == delivery_id)
+
+    requests, count = stage_and_count(pending.select(*Message._fields))
+    call_service(requests, count, _KEY, transport, lambda row: Message(**row), record)
+    return delivery_id if count else None

@@ -7,12 +7,13 @@ same feed inserts nothing either, because its keys are taken by then.
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.operators import inserts
-from lapsewatch.operators.integrity import conform_rows
+from lapsewatch.operators import inserts, signups
+from lapsewatch.operators.integrity import conform_rows, is_well_formed
 from lapsewatch.sources.tables import (
     ORDER_IMPORTS,
     ORDERS,
@@ -26,16 +27,37 @@ from lapsewatch.sources.warehouse import Warehouse
 
 
 def load_subscribers(
-    subscribers: DataFrame, imports: DataFrame, warehouse: Warehouse, load_id: str | None = None
+    subscribers: DataFrame,
+    imports: DataFrame,
+    warehouse: Warehouse,
+    load_id: str | None = None,
+    ignore_accents: bool = False,
 ) -> DataFrame:
     """Insert the acceptable sign-ups with consecutive new ids, and return the enlarged table."""
+    load = _Load(imports, SUBSCRIBER_IMPORTS, SUBSCRIBERS, warehouse, load_id or _new_id())
+    refuse = partial(inserts.refused_signups, subscribers, imports, ignore_accents)
+    return load.run(refuse, partial(_with_signups, subscribers))
 
-    def enlarged(accepted: DataFrame) -> DataFrame:
-        new_rows = conform_rows(accepted, SUBSCRIBERS, keep=["row_no"])
-        return inserts.append_rows(subscribers, new_rows, order_by="row_no")
 
-    load = _Load(imports, SUBSCRIBER_IMPORTS, SUBSCRIBERS, warehouse, load_id or _new_id())
-    return load.run(lambda: inserts.refused_signups(subscribers, imports), enlarged)
+def register_signups(
+    subscribers: DataFrame, imports: DataFrame, warehouse: Warehouse, load_id: str
+) -> DataFrame:
+    """Insert sign-ups as if one by one, under keys that ignore case and accents.
+
+    Unlike in :func:`load_subscribers`, a refused row reserves nothing. Returns each row's
+    ``outcome``, and as ``subscriber_id`` its new id or the one that it clashes with.
+    """
+
+    def refuse() -> DataFrame:
+        offered = imports.where(is_well_formed(imports, SUBSCRIBERS))
+        outcomes = signups.insert_in_arrival_order(subscribers, offered, ignore_accents=True)
+        clashes = outcomes.where("outcome <> 'inserted'").toDF("row_no", "reason")
+        bad_values = inserts.refused_values(imports, SUBSCRIBERS)
+        return bad_values.unionByName(imports.join(clashes, "row_no"))
+
+    load = _Load(imports, SUBSCRIBER_IMPORTS, SUBSCRIBERS, warehouse, load_id)
+    enlarged = load.run(refuse, partial(_with_signups, subscribers))
+    return signups.with_holders(load.with_outcomes("inserted"), enlarged, ignore_accents=True)
 
 
 def upsert_payments(
@@ -96,14 +118,20 @@ class _Load:
         accepted = self.imports.join(refused, "row_no", "left_anti")
         return self._table.write(merge(accepted), label=label)
 
+    def with_outcomes(self, accepted: str) -> DataFrame:
+        """The imports with an ``outcome``: their reason for quarantine, or else ``accepted``."""
+        reasons = self._quarantine.read(load_id=self.load_id).selectExpr("row_no", "reason outcome")
+        return self.imports.join(reasons, "row_no", "left").fillna({"outcome": accepted})
+
     def outcomes(self) -> DataFrame:
-        """Each import's reason for quarantine, or 'loaded'."""
-        reasons = self._quarantine.read(load_id=self.load_id).select("row_no", "reason")
-        return self.imports.join(reasons, "row_no", "left").select(
-            F.lit(self.feed.name).alias("table_name"),
-            "row_no",
-            F.coalesce("reason", F.lit("loaded")).alias("outcome"),
-        )
+        """The feed's name, and each import's number and outcome."""
+        feed = F.lit(self.feed.name).alias("table_name")
+        return self.with_outcomes("loaded").select(feed, "row_no", "outcome")
+
+
+def _with_signups(subscribers: DataFrame, accepted: DataFrame) -> DataFrame:
+    new_rows = conform_rows(accepted, SUBSCRIBERS, keep=["row_no"])
+    return inserts.append_rows(subscribers, new_rows, order_by="row_no")
 
 
 def _new_id() -> str:

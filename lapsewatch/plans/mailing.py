@@ -1,31 +1,76 @@
 """The daily mailing by way of the job queue."""
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.jobs import progress
 from lapsewatch.operators.outcomes import with_clock
-from lapsewatch.plans.campaign import Campaign, write_back
+from lapsewatch.plans.campaign import Campaign, book_run, write_back
 from lapsewatch.plans.queueing import enqueue_due_jobs
+from lapsewatch.session import run_together
+from lapsewatch.sources.tables import SUBSCRIBERS
 from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.streaming.worker import QueueWorker
 
+_FIGURES = ("jobs", "handled", "sent", "spent", "spent_total")
+
 
 def send_and_report(
     subscribers: DataFrame, as_of: int, campaign: Campaign, warehouse: Warehouse
 ) -> DataFrame:
-    """Queue the due subscribers, work off the queue, store the verdicts and report in one row.
+    """Queue the due subscribers, work off the queue, keep the books and report in one row.
 
-    The report compares the run's queue with what the worker recorded for it.
+    A job counts as handled once it is decided. One whose address got no answer stays open, so the
+    run is not ``finished``, and the next start asks again. Verdicts, audit log and summary are
+    stored for this run and for any earlier one whose open jobs were decided meanwhile.
+    ``spent_total`` is the booked spend of all runs.
     """
-    this_run = F.col("as_of") == as_of
     queued = enqueue_due_jobs(subscribers, as_of, warehouse, campaign.lead_days)
     worker = QueueWorker(warehouse.queue.path, campaign, warehouse)
     worker.work_off()
-    write_back(subscribers, worker.outcomes.read().where(this_run), as_of, campaign, warehouse)
 
-    figures = queued.selectExpr("1L AS jobs").unionByName(
-        worker.totals.read().where(this_run), allowMissingColumns=True
+    clocks = [*_runs_to_rebook(worker, as_of), as_of]
+    outcomes = worker.outcomes.read(F.col("as_of").isin(clocks))
+    bookings = (
+        partial(book_run, outcomes.where(F.col("as_of") == clock), clock, campaign, warehouse)
+        for clock in clocks
+    )
+    store_verdicts = partial(write_back, subscribers, outcomes, clocks, campaign, warehouse)
+    run_together(warehouse.spark, store_verdicts, *bookings)
+
+    booked = warehouse.run_summaries
+    parts = (
+        queued.selectExpr("1L AS jobs"),
+        booked.read(as_of=as_of),
+        booked.read().selectExpr("spent AS spent_total"),
     )
-    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in ("jobs", "handled", "sent", "spent"))
+    figures = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in _FIGURES)
     return with_clock(figures.selectExpr(*sums), as_of).select("*", *progress())
+
+
+def mailing_ledger(
+    subscribers: DataFrame, starts: Sequence[tuple[int, Campaign]], warehouse: Warehouse
+) -> DataFrame:
+    """Start the mailing once per clock and campaign, and return each report with its ``start_no``.
+
+    Starts with the same clock continue the same run.
+    """
+    if not starts:
+        raise ValueError("a ledger needs at least one start")
+    reports = []
+    for start_no, (as_of, campaign) in enumerate(starts, 1):
+        report = send_and_report(subscribers, as_of, campaign, warehouse)
+        reports.append(report.select(F.lit(start_no).alias("start_no"), "*"))
+        subscribers = warehouse.table(SUBSCRIBERS).read()
+    return reduce(DataFrame.union, reports)
+
+
+def _runs_to_rebook(worker: QueueWorker, as_of: int) -> list[int]:
+    """The other runs whose stored summary lags behind the worker. Both have one row per run."""
+    others = worker.totals.read(F.col("as_of") != as_of)
+    lagging = others.join(worker.warehouse.run_summaries.read(), ["as_of", "handled"], "left_anti")
+    return [row.as_of for row in lagging.collect()]

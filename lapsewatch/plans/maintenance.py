@@ -1,6 +1,6 @@
 """Creating, copying, updating and pruning the operational tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from lapsewatch.operators import integrity, outcomes
 from lapsewatch.operators.integrity import BillingTables
 from lapsewatch.operators.synthetic import generate_subscribers
+from lapsewatch.operators.worker_logs import logged_verdicts
 from lapsewatch.session import run_together
-from lapsewatch.sources.readers import scan_table
-from lapsewatch.sources.scratch import pin
+from lapsewatch.sources.readers import has_table, read_table, scan_table
+from lapsewatch.sources.scratch import pin, stage
+from lapsewatch.sources.stores import empty_table
 from lapsewatch.sources.tables import (
     ACCOUNTS,
     MONEY_TOTAL,
@@ -29,16 +31,18 @@ class IntegrityError(ValueError):
 
 
 def seed_subscribers(warehouse: Warehouse, n: int, as_of: int, seed: int = 42) -> DataFrame:
-    """Create the subscriber table, or top it up, with made-up rows up to the id ``n``."""
-    table = warehouse.table(SUBSCRIBERS)
-    stored = table.read()
-    last_id = stored.agg(F.max("id")).first()[0] or 0
-    if table.exists() and last_id >= n:
-        return stored
-    new_rows = pin(generate_subscribers(warehouse.spark, n, as_of, seed, first_id=last_id + 1))
-    filled = stored.unionByName(new_rows)
+    """Create the subscriber table, or top up the warehouse's, with made-up rows to ``n`` in all."""
+    spark = warehouse.spark
+    stored, count, last_id = empty_table(spark, SUBSCRIBERS.schema), 0, 0
+    if has_table(spark, warehouse.root, SUBSCRIBERS):
+        stored = read_table(spark, warehouse.root, SUBSCRIBERS)
+        count, last_id = stored.selectExpr("count(*)", "coalesce(max(id), 0)").first()
+        if count >= n:
+            return stored
+    new_rows = generate_subscribers(spark, last_id + n - count, as_of, seed, first_id=last_id + 1)
+    filled = stored.unionByName(pin(new_rows))
     require_valid(filled, SUBSCRIBERS)
-    return table.write(filled)
+    return warehouse.table(SUBSCRIBERS).write(filled)
 
 
 def require_valid(rows: DataFrame, table: Table) -> None:
@@ -51,20 +55,19 @@ def require_valid(rows: DataFrame, table: Table) -> None:
 
 
 def snapshot_tables(
-    source: str,
+    source: Callable[[Table], str],
     warehouse: Warehouse,
     source_format: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Copy the four operational tables, and return the control totals of each copy.
 
-    ``source`` is a path or a database table name with ``{table}`` in it. The totals of the source
-    are taken while it is read, and a copy is only published if its own totals are the same.
+    ``source`` gives each table's path, or its name in a database. The totals of the source are
+    taken while it is read, and a copy is only published if its own totals are the same.
     """
 
     def copy(table: Table) -> DataFrame:
-        location = source.replace("{table}", table.name)
-        rows = scan_table(warehouse.spark, location, table, source_format, **(options or {}))
+        rows = scan_table(warehouse.spark, source(table), table, source_format, **(options or {}))
         totals, at_source = _control_totals(table), Observation()
 
         def compare(stored: DataFrame) -> None:
@@ -87,18 +90,52 @@ def apply_verdicts(
     return warehouse.table(SUBSCRIBERS).write(updated)
 
 
+def publish_verdicts(
+    subscribers: DataFrame, verdicts: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """Publish the subscribers with one ``verdict`` per ``id`` stored, unless nothing changes."""
+    table = warehouse.table(SUBSCRIBERS)
+    news = subscribers.join(verdicts, "id").where("NOT checked OR valid <> verdict")
+    if table.exists() and news.isEmpty():
+        return subscribers
+    return table.write(outcomes.apply_verdicts(subscribers, verdicts))
+
+
+def recover_logged_verdicts(
+    subscribers: DataFrame, logs: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """Store the verdicts that the logs prove for the present address of an unchecked subscriber.
+
+    Returns them as ``id, valid, checked_at``. No validator is asked.
+    """
+    unchecked = subscribers.where("NOT checked")
+    recovered = stage(logged_verdicts(logs).join(unchecked, ["id", "email"], "left_semi"))
+    publish_verdicts(subscribers, recovered.select("id", "verdict"), warehouse)
+    return recovered.selectExpr("id", "verdict AS valid", "checked_at")
+
+
 def cascade_delete(
     tables: BillingTables, requests: DataFrame, warehouse: Warehouse
 ) -> BillingTables:
     """Publish the billing tables without the requested rows and their dependants.
 
-    Children are written before their parents. A job that stops midway has therefore made no
-    orphan, and running it again completes the deletion.
+    Running it again completes a deletion that stopped midway.
+    """
+    return publish_billing(integrity.cascade_delete(tables, requests), warehouse)
+
+
+def publish_billing(tables: BillingTables, warehouse: Warehouse, label: str = "") -> BillingTables:
+    """Publish the three tables, skipping those that already have a version with this ``label``.
+
+    Children are written before their parents, so a deletion that stops midway makes no orphan.
     """
-    survivors = integrity.cascade_delete(tables, requests)
-    payments = warehouse.table(PAYMENTS).write(survivors.payments)
-    orders = warehouse.table(ORDERS).write(survivors.orders)
-    return BillingTables(warehouse.table(ACCOUNTS).write(survivors.accounts), orders, payments)
+
+    def publish(table: Table, rows: DataFrame) -> DataFrame:
+        target = warehouse.table(table)
+        return target.read() if label and target.has(label) else target.write(rows, label=label)
+
+    payments, orders = publish(PAYMENTS, tables.payments), publish(ORDERS, tables.orders)
+    return BillingTables(publish(ACCOUNTS, tables.accounts), orders, payments)
 
 
 def _control_totals(table: Table) -> list[Column]:

@@ -7,18 +7,19 @@ verdict store, and everything else reads them from there.
 import uuid
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.outside_calls import call_service
 from lapsewatch.services import Service
-from lapsewatch.sources.scratch import stage
+from lapsewatch.sources.buckets import buckets_of, in_buckets
+from lapsewatch.sources.scratch import stage_and_measure
 from lapsewatch.sources.warehouse import Warehouse
 
 
-def stored_verdicts(warehouse: Warehouse) -> DataFrame:
+def stored_verdicts(warehouse: Warehouse, within: Column | None = None) -> DataFrame:
     """The ``email, verdict`` of every address that the validator has answered for."""
-    answered = warehouse.verdicts.read().where(F.isnotnull("verdict"))
+    answered = warehouse.verdicts.read(within).where(F.isnotnull("verdict"))
     return answered.groupBy("email").agg(F.max_by("verdict", "answered_at").alias("verdict"))
 
 
@@ -26,20 +27,34 @@ def buy_verdicts(candidates: DataFrame, validator: Service, warehouse: Warehouse
     """The ``email, verdict`` of the candidates, asking once about each that the store lacks.
 
     Addresses are compared exactly. One that gets no answer has no row, and is asked about again
-    next time.
+    next time. Only the candidates' buckets of the store are read.
     """
-    addresses = candidates.select("email").distinct()
-    looked_up = stage(addresses.join(stored_verdicts(warehouse), "email", "left"))
+    distinct = candidates.select("email").distinct()
+    addresses, (count, buckets) = stage_and_measure(distinct, F.count("*"), buckets_of("email"))
+    if not warehouse.verdicts.exists():
+        return _buy(addresses, count, validator, warehouse)
+    looked_up = addresses.join(stored_verdicts(warehouse, in_buckets(buckets)), "email", "left")
+    looked_up, (count,) = stage_and_measure(looked_up, F.count_if(F.isnull("verdict")))
     unknown = looked_up.where(F.isnull("verdict")).select("email")
-    purchase = F.lit(uuid.uuid4().hex)
-    for wave in call_service(unknown, ["email"], validator, itemgetter("email")):
-        stamped = wave.withColumns({"answered_at": F.current_timestamp(), "purchase_id": purchase})
-        warehouse.verdicts.append(stamped.withColumnRenamed("accepted", "verdict"))
-    bought = warehouse.verdicts.read().where(F.col("purchase_id") == purchase)
-    return looked_up.unionByName(bought.select("email", "verdict")).dropna()
+    return looked_up.dropna().union(_buy(unknown, count, validator, warehouse))
 
 
 def validate_emails(candidates: DataFrame, validator: Service, warehouse: Warehouse) -> DataFrame:
     """Add the ``verdict`` to rows of distinct addresses; it is null where there was no answer."""
     verdicts = buy_verdicts(candidates, validator, warehouse)
     return candidates.join(verdicts, "email", "left").select(*candidates.columns, "verdict")
+
+
+def _buy(addresses: DataFrame, count: int, validator: Service, warehouse: Warehouse) -> DataFrame:
+    purchase = F.lit(uuid.uuid4().hex)
+
+    def bought() -> DataFrame:
+        return warehouse.verdicts.read(F.col("purchase_id") == purchase).select("email", "verdict")
+
+    def record(wave: DataFrame) -> DataFrame:
+        stamped = wave.withColumns({"answered_at": F.current_timestamp(), "purchase_id": purchase})
+        warehouse.verdicts.append(stamped.withColumnRenamed("accepted", "verdict"))
+        return bought()
+
+    call_service(addresses, count, ["email"], validator, itemgetter("email"), record)
+    return bought().dropna()

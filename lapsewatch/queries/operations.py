@@ -1,14 +1,23 @@
 """Auditing past runs from their queue, their workers' logs and the outside services' answers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lapsewatch.functions.expiry import utc_date
 from lapsewatch.operators import estimates, jobs, outcomes, providers, renewals, worker_logs
 from lapsewatch.plans import queueing
 from lapsewatch.plans.archives import archive_worker_logs
 from lapsewatch.queries import DRY_RUN_CLOCK
-from lapsewatch.sources.log_files import read_worker_logs
+from lapsewatch.sources.log_files import has_worker_logs, read_worker_logs
 from lapsewatch.sources.readers import read_table, read_tables
-from lapsewatch.sources.tables import DELIVERY_RECEIPTS, EMAIL_VERDICTS, JOB_QUEUE, SUBSCRIBERS
+from lapsewatch.sources.stores import empty_table
+from lapsewatch.sources.tables import (
+    DELIVERY_RECEIPTS,
+    EMAIL_VERDICTS,
+    JOB_QUEUE,
+    SUBSCRIBERS,
+    WORKER_LOGS,
+)
 from lapsewatch.sources.warehouse import Warehouse
 
 
@@ -30,16 +39,15 @@ def missed_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each run how much of its queue the workers finished."""
-    queue, logs = read_table(spark, data_dir, JOB_QUEUE), read_worker_logs(spark, data_dir)
-    return jobs.run_progress(queue, worker_logs.step_lines(logs, "done"))
+    return jobs.run_progress(read_table(spark, data_dir, JOB_QUEUE), _handled(spark, data_dir))
 
 
 def requeue_lost_jobs(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Put the jobs that crashes and stopped runs left unfinished on the retry queue."""
-    queue, logs = read_table(spark, data_dir, JOB_QUEUE), read_worker_logs(spark, data_dir)
-    retry_queue = queueing.requeue_lost_jobs(queue, logs, Warehouse(spark, output))
+    queue, handled = read_table(spark, data_dir, JOB_QUEUE), _handled(spark, data_dir)
+    retry_queue = queueing.requeue_lost_jobs(queue, handled, Warehouse(spark, output))
     return retry_queue.select("as_of", "id", "job_no", "payload")
 
 
@@ -72,8 +80,15 @@ def job_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 def cumulative_spend(
     spark: SparkSession, data_dir: str, *, unit_cost: int = outcomes.UNIT_COST
 ) -> DataFrame:
-    """Report what address checks cost on each run day, and in total up to it."""
-    daily = worker_logs.daily_spend(read_worker_logs(spark, data_dir), unit_cost)
+    """Report what address checks cost on each run day, and in total up to it.
+
+    The charges in the workers' logs count, and so does what this library's runs booked there.
+    """
+    booked = Warehouse(spark, data_dir).run_summaries
+    daily = worker_logs.daily_spend(_logs(spark, data_dir, optional=booked.exists()), unit_cost)
+    if booked.exists():
+        both = daily.union(booked.read().select(utc_date(F.col("as_of")), "spent"))
+        daily = both.groupBy("run_day").agg(F.sum("spent").alias("spent"))
     return outcomes.cumulative_spend(daily, order_by="run_day")
 
 
@@ -102,20 +117,36 @@ def delivery_outages(
     data_dir: str,
     *,
     window_seconds: int = 600,
-    min_attempts: int = 20,
     min_failure_rate: float = 0.8,
+    conclusive_attempts: int = 10,
 ) -> DataFrame:
     """Find when the mail provider was down, and how many attempts each outage cost."""
     receipts = read_table(spark, data_dir, DELIVERY_RECEIPTS)
-    return providers.delivery_outages(receipts, window_seconds, min_attempts, min_failure_rate)
+    return providers.delivery_outages(
+        receipts, window_seconds, min_failure_rate, conclusive_attempts
+    )
 
 
 def unconfirmed_sends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find reminders that a worker logged as mailed but the provider never confirmed."""
     receipts = read_table(spark, data_dir, DELIVERY_RECEIPTS)
-    return providers.unconfirmed_sends(job_traces(spark, data_dir), receipts)
+    logged = worker_logs.logged_jobs(read_worker_logs(spark, data_dir))
+    return providers.unconfirmed_sends(logged, receipts)
 
 
 def verdict_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find subscribers about whom the validator contradicted itself."""
     return providers.verdict_conflicts(read_table(spark, data_dir, EMAIL_VERDICTS))
+
+
+def _handled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``run_day, id`` of the jobs that a text log or this library's own trail shows as done."""
+    trail = Warehouse(spark, data_dir).job_trail
+    logged = worker_logs.step_lines(_logs(spark, data_dir, optional=trail.exists()), "done")
+    return logged.select("run_day", "id").union(jobs.closed_tasks(trail.read()))
+
+
+def _logs(spark: SparkSession, data_dir: str, optional: bool) -> DataFrame:
+    if optional and not has_worker_logs(spark, data_dir):
+        return empty_table(spark, WORKER_LOGS.schema)
+    return read_worker_logs(spark, data_dir)

@@ -127,19 +127,24 @@ DELIVERY_OUTAGES_SQL = """
 WITH bad AS (
     SELECT as_of, floor(epoch(attempted_at) / 600)::BIGINT AS w, count(*) AS n,
         count(*) FILTER (status IS DISTINCT FROM 'sent') AS f
-    FROM (SELECT DISTINCT * FROM delivery_receipts) GROUP BY ALL HAVING n >= 20 AND f / n >= 0.8),
+    FROM (SELECT DISTINCT * FROM delivery_receipts) GROUP BY ALL HAVING f / n >= 0.8),
 spells AS (SELECT *, w - row_number() OVER (PARTITION BY as_of ORDER BY w) AS spell FROM bad)
 SELECT as_of, 600 * min(w) AS started_at, 600 * (max(w) + 1) AS ended_at,
-    sum(n)::BIGINT AS attempts, sum(f)::BIGINT AS failed
+    sum(n)::BIGINT AS attempts, sum(f)::BIGINT AS failed, sum(n) >= 10 AS conclusive
 FROM spells GROUP BY as_of, spell"""
 
 UNCONFIRMED_SENDS_SQL = f"""
-SELECT left(log_file, 10) AS run_day, id,
+WITH {LOG_LINES},
+mailings AS (
+    SELECT run_day, arg_max(n, CASE WHEN step = 'processing' THEN line_no END)
+        OVER (PARTITION BY log_file ORDER BY line_no) AS id
+    FROM lines QUALIFY starts_with(body, 'Mailed ') AND id IS NOT NULL)
+SELECT run_day, id,
     CASE WHEN count(receipt_no) = 0 THEN 'no_receipt' WHEN count(status) = 0 THEN 'no_answer'
         ELSE 'refused' END AS reason
-FROM ({JOB_TRACES_SQL}) LEFT JOIN delivery_receipts ON subscriber_id = id
-    AND left(log_file, 10) = strftime(make_timestamp(as_of * 1000000), '%Y-%m-%d')
-WHERE outcome = 'sent' GROUP BY run_day, id HAVING count(*) FILTER (status = 'sent') = 0"""
+FROM mailings LEFT JOIN delivery_receipts ON subscriber_id = id
+    AND run_day = strftime(make_timestamp(as_of * 1000000), '%Y-%m-%d')
+GROUP BY run_day, id HAVING count(*) FILTER (status = 'sent') = 0"""
 
 VERDICT_CONFLICTS_SQL = f"""
 WITH {NEWEST_VERDICTS}

@@ -1,10 +1,11 @@
 """Selecting subscribers, running reminder campaigns and delivering their messages."""
 
 from collections.abc import Sequence
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.functions.expiry import LEAD_DAYS
+from lapsewatch.functions.expiry import DAY, LEAD_DAYS
 from lapsewatch.operators import audience, outcomes
 from lapsewatch.plans import campaign, delivery, mailing, queueing, validation
 from lapsewatch.plans.campaign import Campaign
@@ -13,6 +14,7 @@ from lapsewatch.services import (
     DRY_RUN_TRANSPORT,
     DRY_RUN_VALIDATOR,
     FLAKY_DRY_RUN_TRANSPORT,
+    FLAKY_DRY_RUN_VALIDATOR,
     Service,
 )
 from lapsewatch.sources.readers import read_optional_feed, read_table
@@ -91,7 +93,8 @@ def validate_emails(
     output: str | None = None,
 ) -> DataFrame:
     """Buy and store a verdict for every due address that was never checked."""
-    candidates = needs_validation(spark, data_dir, as_of=as_of)
+    subscribers = read_table(spark, data_dir, SUBSCRIBERS, output)
+    candidates = audience.needs_validation(audience.due_subscribers(subscribers, as_of))
     return validation.validate_emails(candidates, validator, Warehouse(spark, output))
 
 
@@ -134,9 +137,10 @@ def audit_log(
     output: str | None = None,
 ) -> DataFrame:
     """Write and return a run's trail of events for each of its jobs."""
-    subscribers, warehouse = read_table(spark, data_dir, SUBSCRIBERS), Warehouse(spark, output)
+    subscribers = read_table(spark, data_dir, SUBSCRIBERS, output)
+    warehouse = Warehouse(spark, output)
     settled = campaign.settle_run(subscribers, as_of, Campaign(validator), warehouse)
-    return campaign.write_audit_log(settled, as_of, warehouse).drop("as_of")
+    return campaign.book_run(settled, as_of, Campaign(validator), warehouse).drop("as_of")
 
 
 def run_campaign(
@@ -151,7 +155,7 @@ def run_campaign(
     output: str | None = None,
 ) -> DataFrame:
     """Run one day's reminders as a batch job, and return its outbox."""
-    subscribers = read_table(spark, data_dir, SUBSCRIBERS)
+    subscribers = read_table(spark, data_dir, SUBSCRIBERS, output)
     settings = Campaign(validator, lead_days, sender, template)
     return campaign.run_campaign(subscribers, as_of, settings, Warehouse(spark, output)).outbox
 
@@ -169,7 +173,7 @@ def daily_campaigns(
     output: str | None = None,
 ) -> DataFrame:
     """Run the reminders of several days in turn, and report the daily and the lifetime spend."""
-    subscribers = read_table(spark, data_dir, SUBSCRIBERS)
+    subscribers = read_table(spark, data_dir, SUBSCRIBERS, output)
     settings = Campaign(validator, lead_days, sender, template)
     return campaign.daily_campaigns(subscribers, as_of, days, settings, Warehouse(spark, output))
 
@@ -186,7 +190,7 @@ def resume_campaign(
     output: str | None = None,
 ) -> DataFrame:
     """Finish a stopped run, reusing the verdicts it bought and sparing those it has mailed."""
-    subscribers = read_table(spark, data_dir, SUBSCRIBERS)
+    subscribers = read_table(spark, data_dir, SUBSCRIBERS, output)
     feeds = [read_optional_feed(spark, data_dir, f) for f in (EMAIL_VERDICTS, DELIVERY_RECEIPTS)]
     settings = Campaign(validator, lead_days, sender, template)
     return campaign.resume_campaign(subscribers, *feeds, as_of, settings, Warehouse(spark, output))
@@ -201,9 +205,9 @@ def enqueue_due_jobs(
     output: str | None = None,
 ) -> DataFrame:
     """Put one JSON job per due subscriber on the queue, and return the run's jobs."""
-    subscribers = read_table(spark, data_dir, SUBSCRIBERS)
+    subscribers = read_table(spark, data_dir, SUBSCRIBERS, output)
     queued = queueing.enqueue_due_jobs(subscribers, as_of, Warehouse(spark, output), lead_days)
-    return queued.selectExpr("as_of", "job_no AS id", "payload")
+    return queued.select("as_of", "id", "payload")
 
 
 def send_and_report(
@@ -218,9 +222,39 @@ def send_and_report(
     output: str | None = None,
 ) -> DataFrame:
     """Run the daily mailing through the job queue, and report its progress and spend."""
-    subscribers = read_table(spark, data_dir, SUBSCRIBERS)
+    subscribers = read_table(spark, data_dir, SUBSCRIBERS, output)
     settings = Campaign(validator, lead_days, sender, template)
-    return mailing.send_and_report(subscribers, as_of, settings, Warehouse(spark, output))
+    report = mailing.send_and_report(subscribers, as_of, settings, Warehouse(spark, output))
+    return report.drop("spent_total")
+
+
+def mailing_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: int = DRY_RUN_CLOCK,
+    start_days: Sequence[int] = (0, 0, 1, 2, 2),
+    lead_days: Sequence[int] = LEAD_DAYS,
+    validator: Service | None = None,
+    sender: str = outcomes.SENDER,
+    template: str = outcomes.TEMPLATE,
+    output: str | None = None,
+) -> DataFrame:
+    """Start the queued mailing again and again, and report progress and lifetime spend each time.
+
+    Each start's clock lies one of ``start_days`` after ``as_of``, and a day that comes again
+    continues its run. Without a validator this is a rehearsal of an outage: the stand-in times out
+    on a quarter of the addresses during the first start.
+    """
+    stand_ins = chain([FLAKY_DRY_RUN_VALIDATOR], repeat(DRY_RUN_VALIDATOR))
+    starts = [
+        (as_of + day * DAY, Campaign(validator or stand_in, lead_days, sender, template))
+        for day, stand_in in zip(start_days, stand_ins)
+    ]
+    subscribers = read_table(spark, data_dir, SUBSCRIBERS, output)
+    return mailing.mailing_ledger(subscribers, starts, Warehouse(spark, output)).select(
+        "start_no", "as_of", "jobs", "handled", "sent", "spent", "finished", "spent_total"
+    )
 
 
 def deliver_messages(
@@ -236,7 +270,8 @@ def deliver_messages(
 
     The messages are those of the run in ``output``. If it has none there, they are made first.
     """
-    subscribers, warehouse = read_table(spark, data_dir, SUBSCRIBERS), Warehouse(spark, output)
+    subscribers = read_table(spark, data_dir, SUBSCRIBERS, output)
+    warehouse = Warehouse(spark, output)
     receipts = read_optional_feed(spark, data_dir, DELIVERY_RECEIPTS)
     outbox = delivery.stored_messages(warehouse, as_of)
     if not warehouse.outbox.exists(as_of=as_of) and outbox.isEmpty():

@@ -71,6 +71,25 @@ totals AS (
     FROM runs LEFT JOIN jobs USING (as_of) GROUP BY as_of)
 SELECT *, (sum(spent) OVER (ORDER BY as_of))::BIGINT AS spent_total FROM totals"""
 
+MAILING_LEDGER_SQL = f"""
+WITH starts AS (
+    SELECT start_no, {NOW} + 86400 * k AS as_of
+    FROM (VALUES (1, 0), (2, 0), (3, 1), (4, 2), (5, 2)) t(start_no, k)),
+queued AS (
+    SELECT *, NOT checked AND as_of = min(as_of) OVER (PARTITION BY id) AS is_bought,
+        checked OR start_no > 1 OR right(md5(email), 1) > '3' AS is_decided
+    FROM starts JOIN subscribers ON {due_at("as_of")}),
+totals AS (
+    SELECT start_no, s.as_of, count(id) AS jobs, count(*) FILTER (is_decided) AS handled,
+        count(*) FILTER (is_decided AND {SENDABLE}) AS sent,
+        count(*) FILTER (is_decided AND is_bought) AS spent
+    FROM starts s LEFT JOIN queued USING (start_no) GROUP BY start_no, s.as_of),
+runs AS (SELECT as_of, max(spent) AS spent FROM totals GROUP BY as_of)
+SELECT *, handled = jobs AS finished,
+    spent + (SELECT coalesce(sum(r.spent), 0) FROM runs r WHERE r.as_of < totals.as_of)::BIGINT
+        AS spent_total
+FROM totals"""
+
 RESUME_CAMPAIGN_SQL = f"""
 WITH {DUE}, {NEWEST_VERDICTS},
 judged AS (

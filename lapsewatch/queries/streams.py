@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.operators.outcomes import SENDER, TEMPLATE
 from lapsewatch.plans.campaign import Campaign
+from lapsewatch.plans.queueing import reconcile_with_trail
 from lapsewatch.services import DRY_RUN_VALIDATOR, Service
-from lapsewatch.sources.readers import read_table, read_tables, stream_table
+from lapsewatch.sources.readers import edition, read_table, read_tables, stream_table
 from lapsewatch.sources.tables import (
     ACCOUNTS,
     DELIVERY_RECEIPTS,
@@ -57,11 +58,33 @@ def stream_counters(
     return worker.grand_totals()
 
 
+def stream_job_trail(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    validator: Service = DRY_RUN_VALIDATOR,
+    sender: str = SENDER,
+    template: str = TEMPLATE,
+    output: str | None = None,
+) -> DataFrame:
+    """Work off the queue, and return the events that the worker recorded for every job.
+
+    The trail is then held against the queue: each run's progress is stored, and the jobs that are
+    still open go on the retry queue.
+    """
+    campaign = Campaign(validator, sender=sender, template=template)
+    warehouse = Warehouse(spark, output)
+    queued = read_table(spark, data_dir, JOB_QUEUE)
+    QueueWorker(f"{data_dir}/{_MAIN_QUEUE}", campaign, warehouse).work_off()
+    reconcile_with_trail(queued, warehouse)
+    return warehouse.job_trail.read().select("job_no", "as_of", "id", "seq", "event")
+
+
 def stream_apply_verdicts(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Keep each subscriber's flags at their newest verdict as verdicts arrive."""
-    subscribers = read_table(spark, data_dir, SUBSCRIBERS)
+    subscribers = read_table(spark, data_dir, SUBSCRIBERS, output)
     arriving = stream_table(spark, data_dir, EMAIL_VERDICTS)
     updated = verdicts.stream_apply_verdicts(subscribers, arriving, Warehouse(spark, output))
     return updated.select("id", "checked", "valid", "verdict_no")
@@ -111,7 +134,11 @@ def stream_worker_sessions(
 def stream_reliable_accounts(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Keep the reliable list up to date as payments arrive."""
-    fixed = read_tables(spark, data_dir, ACCOUNTS, ORDERS)
-    payments = stream_table(spark, data_dir, PAYMENTS)
-    return accounts.stream_reliable_accounts(*fixed, payments, Warehouse(spark, output))
+    """Keep the reliable list up to date as payments arrive.
+
+    Once a job has replaced one of the billing tables, the next start builds the list afresh.
+    """
+    fixed = read_tables(spark, data_dir, ACCOUNTS, ORDERS, output=output)
+    payments = stream_table(spark, data_dir, PAYMENTS, output)
+    versions = edition(spark, data_dir, [ACCOUNTS, ORDERS], [PAYMENTS], output)
+    return accounts.stream_reliable_accounts(*fixed, payments, Warehouse(spark, output), versions)

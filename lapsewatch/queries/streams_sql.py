@@ -20,6 +20,19 @@ SELECT count(*) AS handled, count(*) FILTER ({SENDABLE}) AS sent,
     (SELECT count(DISTINCT job_no) FROM job_queue) - count(*) AS corrupt
 FROM usable"""
 
+STREAM_JOB_TRAIL_SQL = f"""
+WITH {USABLE_JOBS},
+queued AS (
+    SELECT q.job_no, q.as_of, id, checked, valid, email
+    FROM (SELECT DISTINCT job_no, as_of FROM job_queue) q LEFT JOIN usable USING (job_no))
+SELECT job_no, as_of, id, 1 AS seq, 'processing' AS event FROM queued
+UNION ALL SELECT job_no, as_of, id, 2, 'checked' FROM queued WHERE NOT checked
+UNION ALL SELECT job_no, as_of, id, 3, 'verdict_stored' FROM queued WHERE NOT checked
+UNION ALL SELECT job_no, as_of, id, 4, 'charged' FROM queued WHERE NOT checked
+UNION ALL SELECT job_no, as_of, id, 5,
+    CASE WHEN id IS NULL THEN 'corrupt' WHEN {SENDABLE} THEN 'sent' ELSE 'skipped' END
+FROM queued"""
+
 STREAM_APPLY_VERDICTS_SQL = f"""
 WITH {NEWEST_VERDICTS}
 SELECT id, checked OR verdict IS NOT NULL AS checked, coalesce(verdict, valid) AS valid, verdict_no

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.operators import integrity, signups
-from lapsewatch.plans import loads, maintenance
+from lapsewatch.plans import billing_day, loads, maintenance
 from lapsewatch.queries import DRY_RUN_CLOCK
-from lapsewatch.sources.readers import read_table, read_tables
+from lapsewatch.sources.log_files import read_worker_logs
+from lapsewatch.sources.readers import edition, locate, read_table, read_tables
 from lapsewatch.sources.tables import (
     ACCOUNTS,
     DELETE_REQUESTS,
@@ -41,6 +42,7 @@ def seed_subscribers(
     """Fill a subscriber table with made-up rows.
 
     Unless ``rows`` is given it gets the size of the one in the data folder, and 10,000 at least.
+    Subscribers that the output folder already holds stay, and count towards that size.
     """
     if rows is None:
         rows = max(read_table(spark, data_dir, SUBSCRIBERS).count(), _MIN_SEED_ROWS)
@@ -57,27 +59,52 @@ def snapshot_tables(
 ) -> DataFrame:
     """Copy the four operational tables, with control totals that show the copy to be complete.
 
-    Files are read from ``<table>.<format>`` in the data folder. For the ``jdbc`` format, the name
-    of the database schema takes the folder's place, and ``options`` hold the connection.
+    Parquet tables are copied in their current version, and other files from ``<table>.<format>`` in
+    the data folder. For the ``jdbc`` format, the name of the database schema takes the folder's
+    place, and ``options`` hold the connection.
     """
-    is_database = source_format == "jdbc"
-    source = f"{data_dir}.{{table}}" if is_database else f"{data_dir}/{{table}}.{source_format}"
+
+    def source(table: Table) -> str:
+        if source_format == "parquet":
+            return locate(spark, data_dir, table)
+        if source_format == "jdbc":
+            return f"{data_dir}.{table.name}"
+        return f"{data_dir}/{table.name}.{source_format}"
+
     return maintenance.snapshot_tables(source, Warehouse(spark, output), source_format, options)
 
 
 def load_subscribers(
-    spark: SparkSession, data_dir: str, *, load_id: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ignore_accents: bool = False,
+    load_id: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Insert the waiting sign-ups into the subscriber table, and quarantine the refused ones."""
-    tables = read_tables(spark, data_dir, SUBSCRIBERS, SUBSCRIBER_IMPORTS)
-    return loads.load_subscribers(*tables, Warehouse(spark, output), load_id)
+    tables = read_tables(spark, data_dir, SUBSCRIBERS, SUBSCRIBER_IMPORTS, output=output)
+    return loads.load_subscribers(*tables, Warehouse(spark, output), load_id, ignore_accents)
+
+
+def register_signups(
+    spark: SparkSession, data_dir: str, *, load_id: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Insert sign-ups in arrival order, and tell each its new id or whom it clashes with.
+
+    Names and addresses clash whatever their case and accents. Unless a ``load_id`` is given, the
+    feed's files name the load, so repeating it changes nothing and gives the same answers.
+    """
+    tables = read_tables(spark, data_dir, SUBSCRIBERS, SUBSCRIBER_IMPORTS, output=output)
+    load_id = load_id or edition(spark, data_dir, [SUBSCRIBER_IMPORTS])
+    return loads.register_signups(*tables, Warehouse(spark, output), load_id)
 
 
 def load_orders_and_payments(
     spark: SparkSession, data_dir: str, *, load_id: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Insert the waiting orders and payments, and tell what became of each."""
-    tables = read_tables(spark, data_dir, *_BILLING, ORDER_IMPORTS, PAYMENT_IMPORTS)
+    tables = read_tables(spark, data_dir, *_BILLING, ORDER_IMPORTS, PAYMENT_IMPORTS, output=output)
     return loads.load_orders_and_payments(*tables, Warehouse(spark, output), load_id)
 
 
@@ -85,24 +112,48 @@ def upsert_payments(
     spark: SparkSession, data_dir: str, *, load_id: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Merge the payment feed into the payments, settling known ones and adding new ones."""
-    tables = read_tables(spark, data_dir, PAYMENTS, PAYMENT_IMPORTS)
+    tables = read_tables(spark, data_dir, PAYMENTS, PAYMENT_IMPORTS, output=output)
     return loads.upsert_payments(*tables, Warehouse(spark, output), load_id)
 
 
 def apply_verdicts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write the bought verdicts back to the subscribers, so that none is bought again."""
-    tables = read_tables(spark, data_dir, SUBSCRIBERS, EMAIL_VERDICTS)
+    tables = read_tables(spark, data_dir, SUBSCRIBERS, EMAIL_VERDICTS, output=output)
     return maintenance.apply_verdicts(*tables, Warehouse(spark, output))
 
 
+def recover_logged_verdicts(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Write back the verdicts that the workers' logs show as paid for, yet were never stored."""
+    subscribers = read_table(spark, data_dir, SUBSCRIBERS, output)
+    logs = read_worker_logs(spark, data_dir)
+    return maintenance.recover_logged_verdicts(subscribers, logs, Warehouse(spark, output))
+
+
 def cascade_delete(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Delete the requested accounts and orders with all that hangs on them; list what is left."""
-    *tables, requests = read_tables(spark, data_dir, *_BILLING, DELETE_REQUESTS)
+    *tables, requests = read_tables(spark, data_dir, *_BILLING, DELETE_REQUESTS, output=output)
     billing = integrity.BillingTables(*tables)
     survivors = maintenance.cascade_delete(billing, requests, Warehouse(spark, output))
     return _by_table({table: rows.select("id") for table, rows in zip(_BILLING, survivors)})
 
 
+def refresh_reliable_accounts(
+    spark: SparkSession, data_dir: str, *, load_id: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Apply a day's orders, payments and deletions, and tell who joins or leaves the reliable list.
+
+    Unless a ``load_id`` is given, the files of the three feeds name the day, so a plain restart
+    continues a stopped job.
+    """
+    feeds = (ORDER_IMPORTS, PAYMENT_IMPORTS, DELETE_REQUESTS)
+    tables = integrity.BillingTables(*read_tables(spark, data_dir, *_BILLING, output=output))
+    changes, warehouse = read_tables(spark, data_dir, *feeds), Warehouse(spark, output)
+    load_id = load_id or edition(spark, data_dir, feeds)
+    return billing_day.refresh_reliable_accounts(tables, *changes, warehouse, load_id)
+
+
 def conform_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the waiting sign-ups with the types and defaults of the subscriber table."""
     imports = read_table(spark, data_dir, SUBSCRIBER_IMPORTS)

@@ -1,6 +1,6 @@
 """The results of :mod:`lapsewatch.queries.upkeep`, in DuckDB's SQL."""
 
-from lapsewatch.queries.shared_sql import NEWEST_VERDICTS
+from lapsewatch.queries.shared_sql import LOG_LINES, NEWEST_VERDICTS
 
 _READABLE_EXPIRY = "regexp_full_match(validts, '-?[0-9]{1,18}')"
 _READABLE_AMOUNT = r"regexp_full_match(amount, '-?[0-9]+(\.[0-9]+)?')"
@@ -69,6 +69,59 @@ SELECT id, username, validts, confirmed, checked OR verdict IS NOT NULL AS check
     coalesce(verdict, valid) AS valid, email
 FROM subscribers LEFT JOIN newest USING (id)"""
 
+RECOVER_LOGGED_VERDICTS_SQL = f"""
+WITH {LOG_LINES},
+owned AS (
+    SELECT *, max(CASE WHEN step = 'processing' THEN line_no END) OVER so_far AS opened_on,
+        arg_max(n, CASE WHEN step = 'processing' THEN line_no END) OVER so_far AS id
+    FROM lines WINDOW so_far AS (PARTITION BY log_file ORDER BY line_no)),
+in_time AS (
+    SELECT * FROM owned QUALIFY line_no < min(CASE WHEN step = 'done' AND n = id THEN line_no END)
+        OVER (PARTITION BY log_file, opened_on)),
+proved AS (
+    SELECT id, bool_or(starts_with(body, 'Mailed ')) AS verdict,
+        arg_min(substr(body, 9), line_no) FILTER (starts_with(body, 'Checked ')) AS email,
+        arg_min(t, line_no) FILTER (starts_with(body, 'Checked ')) AS checked_at
+    FROM in_time GROUP BY log_file, opened_on, id)
+SELECT id, verdict AS valid, checked_at FROM proved JOIN subscribers USING (id, email)
+WHERE NOT checked
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY checked_at DESC, verdict) = 1"""
+
+
+def _reliable_ids(orders: str, payments: str) -> str:
+    return f"""
+        SELECT user_id FROM {orders} GROUP BY user_id
+        HAVING count(*) FILTER (payed) / nullif(count(*) FILTER (NOT payed), 0) > 2
+        INTERSECT
+        SELECT user_id FROM {payments} JOIN {orders} o ON o.id = order_id GROUP BY user_id
+        HAVING count(*) FILTER (lower(status) <> 'success') / count(*) < 0.15"""
+
+
+REFRESH_RELIABLE_ACCOUNTS_SQL = f"""
+WITH all_orders AS (
+    SELECT id, user_id, payed FROM account_orders
+    UNION ALL (
+        SELECT id, user_id, payed = '1' FROM order_imports
+        WHERE {_GOOD_ORDER} AND user_id IN (SELECT id FROM accounts)
+            AND id NOT IN (SELECT id FROM account_orders)
+        QUALIFY row_no = min(row_no) OVER (PARTITION BY id))),
+incoming AS (
+    SELECT id, order_id, status FROM payment_imports
+    WHERE {_GOOD_PAYMENT} AND order_id IN (SELECT id FROM all_orders)
+    QUALIFY row_no = max(row_no) OVER (PARTITION BY id)),
+merged AS (
+    SELECT id, order_id, status FROM payments ANTI JOIN incoming USING (id)
+    UNION ALL SELECT * FROM incoming),
+kept_orders AS (SELECT * FROM all_orders ANTI JOIN delete_requests ON id = order_id),
+standings AS (
+    SELECT *, id IN ({_reliable_ids("account_orders", "payments")}) AS was_listed,
+        id IN ({_reliable_ids("kept_orders", "merged")}) AS qualifies,
+        id IN (SELECT account_id FROM delete_requests WHERE account_id IS NOT NULL) AS gone
+    FROM accounts)
+SELECT id, username, CASE WHEN gone THEN 'deleted' WHEN NOT was_listed THEN 'joined'
+    WHEN qualifies THEN 'stayed' ELSE 'left' END AS change
+FROM standings WHERE was_listed OR qualifies AND NOT gone"""
+
 CASCADE_DELETE_SQL = """
 WITH closed AS (SELECT id FROM accounts SEMI JOIN delete_requests ON id = account_id),
 cancelled AS (

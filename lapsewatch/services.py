@@ -3,7 +3,8 @@
 Both are plain callables supplied by the caller. A validator takes an address, a transport takes
 a :class:`Message`, and each returns whether it accepts. They run on the executors, from several
 threads at once. Raising :class:`OSError` (timeouts, refused connections, SMTP errors) means "no
-answer" for that one call; any other exception fails the job.
+answer" for that one call. Any other exception is recorded likewise, and then fails the job once
+the answers received so far are stored.
 """
 
 import hashlib
@@ -14,6 +15,10 @@ from typing import Any, NamedTuple
 DEFAULT_CONCURRENCY = 150
 
 
+class ServiceError(RuntimeError):
+    """An outside service raised something other than :class:`OSError`."""
+
+
 class Message(NamedTuple):
     """What a transport is handed.
 
@@ -38,13 +43,15 @@ class Message(NamedTuple):
 class Service:
     """An outside service and the limits under which it is called.
 
-    ``concurrency`` caps the calls in flight over the whole cluster. Answers are committed about
-    every ``calls_per_commit`` calls, which bounds the calls that a lost executor repeats.
+    ``concurrency`` caps the calls in flight over the whole cluster. Answers are committed after
+    about ``seconds_per_commit`` or ``calls_per_commit``, whichever comes first, which bounds the
+    calls that a lost executor repeats.
     """
 
     call: Callable[[Any], bool]
     concurrency: int = DEFAULT_CONCURRENCY
     calls_per_commit: int = 250_000
+    seconds_per_commit: float = 300.0
 
     def __post_init__(self) -> None:
         if self.concurrency < 1 or self.calls_per_commit < 1:
@@ -56,6 +63,13 @@ def digest_accepts(text: str) -> bool:
     return hashlib.md5(text.encode(), usedforsecurity=False).digest()[0] < 0x80
 
 
+def time_out_on_a_quarter(text: str) -> bool:
+    """:func:`digest_accepts`, but with no answer if the digest ends with a digit 0 to 3."""
+    if hashlib.md5(text.encode(), usedforsecurity=False).digest()[-1] % 16 < 4:
+        raise TimeoutError("the stand-in validator gave no answer")
+    return digest_accepts(text)
+
+
 def accept_every_message(message: Message) -> bool:
     """Accept a message without sending it."""
     return True
@@ -68,5 +82,6 @@ def accept_half_of_attempts(message: Message) -> bool:
 
 # Stand-ins for dry runs. They cost nothing and contact nobody.
 DRY_RUN_VALIDATOR = Service(digest_accepts)
+FLAKY_DRY_RUN_VALIDATOR = Service(time_out_on_a_quarter)
 DRY_RUN_TRANSPORT = Service(accept_every_message)
 FLAKY_DRY_RUN_TRANSPORT = Service(accept_half_of_attempts)

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from lapsewatch.sources.scratch import new_folder
 from lapsewatch.sources.stores import Ledger, VersionedTable
-from lapsewatch.sources.tables import DELIVERY_RECEIPTS, JOB_QUEUE, WORKER_LOGS, Table
+from lapsewatch.sources.tables import ACCOUNTS, DELIVERY_RECEIPTS, JOB_QUEUE, WORKER_LOGS, Table
 
 MESSAGE = "as_of bigint, id bigint, sender string, recipient string, body string"
 AUDIT_EVENT = "as_of bigint, id bigint, seq int, event string, logged_at string"
@@ -12,6 +12,13 @@ RUN_SUMMARY = "as_of bigint, handled bigint, sent bigint, spent bigint"
 VERDICT = "email string, verdict boolean, error string, answered_at timestamp, purchase_id string"
 RECEIPT = f"{DELIVERY_RECEIPTS.schema}, delivery_id string, retry_no int, error string"
 DEAD_LETTER = f"{MESSAGE}, attempts int"
+SUPERSEDED_MESSAGE = f"{MESSAGE}, job_no bigint"
+JOB_EVENT = (
+    "job_no bigint, as_of bigint, id bigint, seq int, event string, logged_at timestamp, "
+    "message_digest bigint"
+)
+QUEUED_JOB = f"{JOB_QUEUE.schema}, id bigint"
+RUN_PROGRESS = "as_of bigint, jobs bigint, handled bigint, percent int, finished boolean"
 REACH_SKETCH = "as_of bigint, sketch binary"
 UNRECOGNISED_LINE = f"{WORKER_LOGS.schema}, run_day string"
 LOG_EVENT = (
@@ -38,12 +45,18 @@ class Warehouse:
         self.run_summaries = VersionedTable(spark, f"{root}/run_summaries", RUN_SUMMARY, ["as_of"])
         self.dead_letters = VersionedTable(spark, f"{root}/dead_letters", DEAD_LETTER)
         self.reach_sketches = VersionedTable(spark, f"{root}/reach_sketches", REACH_SKETCH)
+        self.queue_progress = VersionedTable(spark, f"{root}/queue_progress", RUN_PROGRESS)
+        self.reliable_lists = VersionedTable(
+            spark, f"{root}/reliable_lists", ACCOUNTS.schema, ["load_id", "moment"]
+        )
 
-        self.verdicts = Ledger(spark, f"{root}/verdicts", VERDICT)
+        self.verdicts = Ledger(spark, f"{root}/verdicts", VERDICT, bucket_by="email")
         self.receipts = Ledger(spark, f"{root}/receipts", RECEIPT)
-        self.queue = Ledger(spark, f"{root}/{JOB_QUEUE.name}.parquet", JOB_QUEUE.schema)
-        self.retry_queue = Ledger(spark, f"{root}/retry_queue", f"{JOB_QUEUE.schema}, id bigint")
-        self.worker_outbox = Ledger(spark, f"{root}/worker_outbox", MESSAGE)
+        self.queue = Ledger(spark, f"{root}/{JOB_QUEUE.name}.parquet", QUEUED_JOB)
+        self.retry_queue = Ledger(spark, f"{root}/retry_queue", QUEUED_JOB)
+        self.job_trail = Ledger(spark, f"{root}/job_trail", JOB_EVENT, ["as_of"], "job_no")
+        self.worker_outbox = Ledger(spark, f"{root}/worker_outbox", MESSAGE, ["as_of"], "id")
+        self.superseded_messages = Ledger(spark, f"{root}/superseded_messages", SUPERSEDED_MESSAGE)
         self.log_events = Ledger(spark, f"{root}/log_events", LOG_EVENT, ["run_day"])
         self.unrecognised_lines = Ledger(spark, f"{root}/unrecognised_lines", UNRECOGNISED_LINE)
 

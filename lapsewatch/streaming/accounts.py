@@ -1,36 +1,62 @@
 """The list of reliable accounts, kept current as payments arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lapsewatch.operators.reliability import account_profiles, is_reliable
-from lapsewatch.sources.stores import UpsertTable
+from lapsewatch.operators.reliability import (
+    is_reliable,
+    order_stats,
+    payment_counts,
+    payments_per_order,
+)
+from lapsewatch.session import run_together
+from lapsewatch.sources.buckets import buckets_of, in_buckets
+from lapsewatch.sources.scratch import stage_and_measure
+from lapsewatch.sources.stores import UpsertTable, VersionedTable
 from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.streaming.runner import drain
 
-_COUNTS = ("total_payments", "failed_payments")
 _STANDING = (
-    "id bigint, username string, total_payments bigint, failed_payments bigint, reliable boolean"
+    "id bigint, username string, paid_orders bigint, unpaid_orders bigint, "
+    "total_payments bigint, failed_payments bigint, reliable boolean"
 )
 
 
 def stream_reliable_accounts(
-    accounts: DataFrame, orders: DataFrame, payment_stream: DataFrame, warehouse: Warehouse
+    accounts: DataFrame,
+    orders: DataFrame,
+    payment_stream: DataFrame,
+    warehouse: Warehouse,
+    edition: str = "",
 ) -> DataFrame:
     """Publish the standing of each account that a batch touches; return the reliable ones.
 
-    The published table is also the state. Unlike a stream-static join, this lets each batch be
-    summed per order before it meets the orders.
+    Accounts and orders are read once, at the first start, into tables by bucket. A batch is summed
+    per order, and reads only the buckets of its orders and of their owners. ``edition`` names the
+    versions of the three tables: under a new one the list is built afresh.
     """
-    folder = warehouse.stream_folder("reliable_accounts")
-    standings = UpsertTable(warehouse.spark, f"{folder}/standings", _STANDING, ["id"])
+    spark, folder = warehouse.spark, warehouse.stream_folder(f"reliable_accounts_{edition}")
+    owners = VersionedTable(spark, f"{folder}/owners", "id bigint, user_id bigint", bucket_by="id")
+    standings = UpsertTable(spark, f"{folder}/standings", _STANDING, ["id"], bucket_by="id")
 
     def publish(payments: DataFrame, batch_id: int) -> None:
-        earlier = standings.read(before=batch_id).select("id", F.struct(*_COUNTS).alias("earlier"))
-        totals = {name: F.expr(f"{name} + coalesce(earlier.{name}, 0)") for name in _COUNTS}
-        updated = account_profiles(accounts, orders, payments).join(earlier, "id", "left")
-        updated = updated.withColumns(totals).withColumn("reliable", is_reliable())
-        standings.upsert(updated, batch_id)
-
+        per_order = payments_per_order(payments)
+        per_order, (buckets,) = stage_and_measure(per_order, buckets_of("id"), spark=spark)
+        owned = per_order.join(owners.read(in_buckets(buckets)), "id")
+        added = owned.groupBy("user_id").agg(*payment_counts()).toDF("id", "total", "failed")
+        added, (buckets,) = stage_and_measure(added, buckets_of("id"))
+        touched = standings.read(in_buckets(buckets), before=batch_id).join(added, "id")
+        updated = touched.withColumns(
+            {
+                "total_payments": touched.total_payments + touched.total,
+                "failed_payments": touched.failed_payments + touched.failed,
+            }
+        )
+        standings.upsert(updated.withColumn("reliable", is_reliable()), batch_id)
+
+    blank = accounts.join(order_stats(orders).withColumnRenamed("user_id", "id"), "id").selectExpr(
+        "*", "0 AS total_payments", "0 AS failed_payments", "false AS reliable"
+    )
+    run_together(spark, lambda: owners.write_once(orders), lambda: standings.start_from(blank))
     drain(payment_stream.select("order_id", "status"), folder, publish, output_mode="append")
-    return standings.read().where("reliable").drop("reliable")
+    reliable = standings.read().where("reliable")
+    return reliable.select("id", "username", "total_payments", "failed_payments")

@@ -62,13 +62,14 @@ def drain(
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Set up the session for a query that starts now and copies its settings.
 
-    A state partition costs a store and its files in every batch, and is never coalesced. A stream
-    therefore gets one per core, unless the number of cores is still to grow.
+    Whatever the caller has set stands. That includes ``spark.sql.shuffle.partitions``, which a new
+    checkpoint fixes for good as its number of state partitions. Each costs a store and its files in
+    every batch, so where it is unset a stream gets one per core, unless more cores are to come.
     """
-    context = spark.sparkContext
-    wanted = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+    context, defaults = spark.sparkContext, dict(_STATE_DEFAULTS)
     if context.getConf().get("spark.dynamicAllocation.enabled", "false").lower() != "true":
-        wanted["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    wanted = {name: spark.conf.get(name, value) for name, value in defaults.items()}
     before = {name: spark.conf.get(name, None) for name in wanted}
     for name, value in wanted.items():
         spark.conf.set(name, value)

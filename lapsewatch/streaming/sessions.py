@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.bitsets import bits_of, word_of
-from lapsewatch.operators.skew import salted_join
 from lapsewatch.operators.worker_logs import split_lines
+from lapsewatch.sources.buckets import buckets_of, in_buckets
 from lapsewatch.sources.stores import UpsertTable
 from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.streaming.runner import drain
@@ -14,6 +14,7 @@ from lapsewatch.streaming.runner import drain
 MAX_GAP_SECONDS = 60
 
 _SPAN = "log_file string, first_at bigint, last_at bigint, line_count bigint"
+_SLOT_WORD = f"{_SPAN}, slot bigint, word bigint"
 
 
 def stream_worker_sessions(
@@ -31,13 +32,13 @@ def stream_worker_sessions(
     """
     spark, folder = warehouse.spark, warehouse.stream_folder(f"worker_sessions_{max_gap}s")
     key = ["log_file", "slot", "word"]
-    slots = UpsertTable(spark, f"{folder}/slots", f"{_SPAN}, slot bigint, word bigint", key)
+    slots = UpsertTable(spark, f"{folder}/slots", _SLOT_WORD, key, bucket_by="log_file")
     sessions = UpsertTable(spark, f"{folder}/sessions", _SPAN, ["log_file"])
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         touched = slots.upsert(changed, batch_id).select("log_file").distinct()
-        of_touched = salted_join(slots.read(), touched, "log_file", "left_semi", spread_by="word")
-        sessions.upsert(_join_slots(of_touched, max_gap), batch_id)
+        nearby = slots.read(in_buckets(touched.agg(buckets_of("log_file")).first()[0]))
+        sessions.upsert(_join_slots(nearby, max_gap).join(touched, "log_file"), batch_id)
 
     activity = (
         split_lines(log_stream)

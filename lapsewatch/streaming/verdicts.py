@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from lapsewatch.operators.jobs import usable_jobs
 from lapsewatch.operators.outcomes import latest_verdicts
-from lapsewatch.plans.validation import validate_emails
+from lapsewatch.plans.maintenance import publish_verdicts
+from lapsewatch.plans.validation import buy_verdicts, stored_verdicts
 from lapsewatch.services import Service
-from lapsewatch.sources.scratch import stage
 from lapsewatch.sources.stores import UpsertTable
-from lapsewatch.sources.tables import SUBSCRIBERS
 from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.streaming.runner import drain, drop_copies
 
@@ -17,41 +16,37 @@ from lapsewatch.streaming.runner import drain, drop_copies
 def stream_apply_verdicts(
     subscribers: DataFrame, verdict_stream: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
-    """Keep a written copy of the subscribers up to date with their newest verdicts; return it.
+    """Bring the warehouse's subscriber table up to date with the verdicts that have arrived.
 
-    The stream's state is each subscriber's winning verdict, so a late, older one changes nothing.
-    ``verdict_no`` tells which verdict a row holds.
+    The stream keeps and stores only each subscriber's winning verdict, so a late, older one changes
+    nothing and a batch reads no subscriber. Once the backlog is empty, the winners are applied to
+    the current ``subscribers``. Returns those as published, each with its ``verdict_no``.
     """
-    spark, folder = warehouse.spark, warehouse.stream_folder("apply_verdicts")
-    schema = f"{SUBSCRIBERS.schema}, verdict_no bigint"
-    table = UpsertTable(spark, f"{folder}/subscribers", schema, ["id"])
-    table.start_from(subscribers.withColumn("verdict_no", F.lit(None)))
-
-    def publish(winners: DataFrame, batch_id: int) -> None:
-        updated = subscribers.join(stage(winners, spark), "id")
-        flags = {"checked": F.lit(True), "valid": F.col("verdict")}
-        table.upsert(updated.withColumns(flags), batch_id)
-
-    drain(latest_verdicts(verdict_stream), folder, publish)
-    return table.read()
+    folder = warehouse.stream_folder("apply_verdicts")
+    schema = "id bigint, verdict boolean, verdict_no bigint"
+    winners = UpsertTable(warehouse.spark, f"{folder}/winners", schema, ["id"])
+    drain(latest_verdicts(verdict_stream), folder, winners.upsert)
+    published = publish_verdicts(subscribers, winners.read(), warehouse)
+    return published.join(winners.read().drop("verdict"), "id", "left")
 
 
 def stream_validate_once(
     job_stream: DataFrame, validator: Service, warehouse: Warehouse
 ) -> DataFrame:
-    """Buy one verdict per address that jobs carry as unchecked, and count the checks ``saved``."""
+    """Buy one verdict per address that jobs carry as unchecked, and count the checks ``saved``.
+
+    An address that got no answer has a null verdict, and is asked about again at the next start.
+    """
     spark, folder = warehouse.spark, warehouse.stream_folder("validate_once")
-    schema = "email string, verdict boolean, jobs bigint, saved bigint"
-    table = UpsertTable(spark, f"{folder}/addresses", schema, ["email"])
+    demand = UpsertTable(spark, f"{folder}/demand", "email string, jobs bigint", ["email"])
 
     def publish(addresses: DataFrame, batch_id: int) -> None:
-        table.upsert(validate_emails(stage(addresses, spark), validator, warehouse), batch_id)
-
-    unchecked = usable_jobs(job_stream).where(~F.col("checked")).select("as_of", "job_no", "email")
-    demand = (
-        drop_copies(unchecked, ["as_of", "job_no"])
-        .groupBy("email")
-        .agg(F.count("*").alias("jobs"), (F.count("*") - 1).alias("saved"))
-    )
-    drain(demand, folder, publish)
-    return table.read()
+        buy_verdicts(demand.upsert(addresses, batch_id), validator, warehouse)
+
+    if demand.exists():
+        buy_verdicts(demand.read(), validator, warehouse)
+    unchecked = usable_jobs(job_stream).where(~F.col("checked")).select("job_no", "email")
+    jobs = drop_copies(unchecked, ["job_no"]).groupBy("email").agg(F.count("*").alias("jobs"))
+    drain(jobs, folder, publish)
+    answered = demand.read().join(stored_verdicts(warehouse), "email", "left")
+    return answered.selectExpr("email", "verdict", "jobs", "jobs - 1 AS saved")

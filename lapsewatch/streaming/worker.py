@@ -1,21 +1,22 @@
-"""The queue worker: from a stream of JSON jobs to outcomes, messages and live totals."""
+"""The queue worker: from a stream of JSON jobs to outcomes, messages, a trail and live totals."""
 
 import zlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.audience import needs_validation
-from lapsewatch.operators.jobs import decode_jobs
-from lapsewatch.operators.outcomes import decide, run_totals
+from lapsewatch.operators.jobs import decode_jobs, job_events
+from lapsewatch.operators.outcomes import decide, message_digest, run_totals
 from lapsewatch.operators.skew import salted_join
 from lapsewatch.plans.campaign import Campaign
 from lapsewatch.plans.validation import buy_verdicts
 from lapsewatch.session import run_together
 from lapsewatch.sources import files
+from lapsewatch.sources.buckets import buckets_of, covering, in_buckets
 from lapsewatch.sources.readers import stream_files
-from lapsewatch.sources.scratch import stage
-from lapsewatch.sources.stores import Ledger, UpsertTable, range_of
+from lapsewatch.sources.scratch import stage_and_measure
+from lapsewatch.sources.stores import Ledger, UpsertTable
 from lapsewatch.sources.tables import JOB_QUEUE
 from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.streaming.runner import drain
@@ -23,26 +24,24 @@ from lapsewatch.streaming.runner import drain
 _COUNTERS = ("handled", "sent", "spent", "corrupt")
 _TOTALS = "as_of bigint, " + ", ".join(f"{name} bigint" for name in _COUNTERS)
 _OUTCOME = (
-    f"{JOB_QUEUE.schema}, id bigint, username string, email string, "
-    "charged boolean, sendable boolean, reason string, batch bigint"
+    "job_no bigint, as_of bigint, id bigint, email string, "
+    "charged boolean, sendable boolean, corrupt boolean, batch bigint"
 )
-_QUARANTINED = f"{JOB_QUEUE.schema}, reason string"
 _JOB_KEY = ["as_of", "job_no"]
-_QUARANTINE_REASON = """
-    CASE WHEN corrupt THEN 'corrupt' WHEN NOT checked AND NOT charged THEN 'no_verdict' END
-"""
 
 
 class QueueWorker:
     """Works off one queue folder, for which it has its own checkpoint and tables.
 
-    * ``outcomes`` has one row per job, and is also the memory by which repeated jobs are dropped.
-    * ``quarantine`` keeps the payloads of 'corrupt' jobs and of those that got 'no_verdict'. It
-      is a queue folder itself, so the latter can be worked off once the validator answers again.
-    * ``totals`` has the counters of each run so far. ``spent`` books a check for every unchecked
+    * ``outcomes`` has one row per decided job, and is the memory by which repeats are dropped.
+    * ``waiting`` receives the jobs whose address got no answer. The worker follows this folder like
+      its queue, so they come again at every start until they are decided.
+    * ``quarantine`` keeps the corrupt jobs with their payloads.
+    * ``totals`` counts the decided jobs of each run. ``spent`` books a check for every unchecked
       job, though jobs that carry the same address share one call of the validator.
 
-    Messages go to ``warehouse.worker_outbox``, each distinct one once.
+    Messages go to ``warehouse.worker_outbox``, each distinct one once, and the events of every job
+    to ``warehouse.job_trail``. A batch reads only the runs and buckets of these that it touches.
     """
 
     def __init__(self, queue: str, campaign: Campaign, warehouse: Warehouse) -> None:
@@ -50,14 +49,18 @@ class QueueWorker:
         self.queue, self.campaign, self.warehouse = files.qualify(spark, queue), campaign, warehouse
         name = f"worker_{zlib.crc32(self.queue.encode()):08x}"
         self._folder = folder = warehouse.stream_folder(name)
-        self.outcomes = Ledger(spark, f"{folder}/outcomes", _OUTCOME, ["batch"])
-        self.quarantine = Ledger(spark, f"{folder}/quarantine", _QUARANTINED)
+        self.outcomes = Ledger(spark, f"{folder}/outcomes", _OUTCOME, ["as_of"], "job_no")
+        self.waiting = Ledger(spark, f"{folder}/waiting", JOB_QUEUE.schema)
+        self.quarantine = Ledger(spark, f"{folder}/quarantine", JOB_QUEUE.schema, [], "job_no")
         self.totals = UpsertTable(spark, f"{folder}/totals", _TOTALS, ["as_of"])
 
     def work_off(self, files_per_batch: int | None = None) -> None:
-        """Handle every job that has arrived and was not handled before, then stop."""
-        arriving = stream_files(self.warehouse.spark, self.queue, JOB_QUEUE, files_per_batch)
-        drain(arriving, self._folder, self._handle, output_mode="append")
+        """Handle every job that has arrived and is not decided yet, then stop."""
+        spark = self.warehouse.spark
+        files.make_folder(spark, self.waiting.path)
+        arriving = stream_files(spark, self.queue, JOB_QUEUE, files_per_batch)
+        waiting = stream_files(spark, self.waiting.path, JOB_QUEUE)
+        drain(arriving.union(waiting), self._folder, self._handle, output_mode="append")
 
     def grand_totals(self) -> DataFrame:
         """One row with the counters summed over all runs."""
@@ -65,34 +68,58 @@ class QueueWorker:
 
     def _handle(self, arrived: DataFrame, batch_id: int) -> None:
         spark, outbox = self.warehouse.spark, self.warehouse.worker_outbox
-        jobs = stage(decode_jobs(arrived.distinct()), spark)
-        settled, runs = run_together(
-            spark, lambda: self._settle(jobs), lambda: range_of(jobs, "as_of")
+        touched = F.collect_set("as_of"), buckets_of("job_no"), buckets_of("id")
+        jobs, (clocks, job_buckets, id_buckets) = stage_and_measure(
+            decode_jobs(arrived.distinct()), *touched, spark=spark
         )
-        self.outcomes.append_missing(settled.withColumn("batch", F.lit(batch_id)), _JOB_KEY, runs)
+        if not clocks:
+            return
+        runs = covering("as_of", clocks)
+        same_jobs, same_subscribers = runs & in_buckets(job_buckets), runs & in_buckets(id_buckets)
+        settled, (undecided, corrupt) = stage_and_measure(
+            self._settle(jobs), F.count_if(~F.col("decided")), F.count_if("corrupt")
+        )
+
+        decided = settled.where("decided").withColumn("batch", F.lit(batch_id))
+        messages = self.campaign.messages(decided).distinct()
+        writes = [
+            lambda: self.outcomes.append_missing(decided, _JOB_KEY, same_jobs),
+            lambda: outbox.append_missing(messages, messages.columns, same_subscribers),
+        ]
+        if undecided:
+            writes.append(lambda: self.waiting.append(settled.where("NOT decided")))
+        if corrupt:
+            unusable = settled.where("corrupt")
+            writes.append(lambda: self.quarantine.append_missing(unusable, _JOB_KEY, same_jobs))
+        run_together(spark, *writes)
 
-        # These are the jobs that this batch was the first to bring, also when it is replayed.
-        outcomes = self.outcomes.read().where(F.col("batch") == batch_id)
-        messages = self.campaign.messages(outcomes).distinct()
-        set_aside = outcomes.where(F.isnotnull("reason"))
+        # A job is closed and counted only now that its message is safe.
         run_together(
             spark,
-            lambda: outbox.append_missing(messages, messages.columns, runs),
-            lambda: self.quarantine.append_missing(set_aside, _JOB_KEY, runs),
-            lambda: self._count(outcomes, batch_id),
+            lambda: self._extend_trail(settled, same_jobs),
+            lambda: self._count(batch_id, runs, same_jobs),
         )
 
     def _settle(self, jobs: DataFrame) -> DataFrame:
         verdicts = buy_verdicts(needs_validation(jobs), self.campaign.validator, self.warehouse)
-        return (
-            decide(salted_join(jobs, verdicts, "email", "left", spread_by="job_no"))
-            .withColumn("reason", F.expr(_QUARANTINE_REASON))
-            .withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
+        outcomes = decide(salted_join(jobs, verdicts, "email", "left", spread_by="job_no"))
+        return outcomes.withColumn("decided", F.expr("corrupt OR checked OR charged"))
+
+    def _extend_trail(self, settled: DataFrame, same_jobs: Column) -> None:
+        digest = message_digest(*self.campaign.message_columns())
+        events = job_events(settled).withColumns(
+            {
+                "logged_at": F.current_timestamp(),
+                "message_digest": F.when(F.col("event") == "sent", digest),
+            }
         )
+        self.warehouse.job_trail.append_missing(events, [*_JOB_KEY, "seq"], same_jobs)
 
-    def _count(self, outcomes: DataFrame, batch_id: int) -> None:
-        corrupt = F.expr("count_if(reason = 'corrupt') AS corrupt")
+    def _count(self, batch_id: int, runs: Column, same_jobs: Column) -> None:
+        # These are the jobs that this batch was the first to decide, also when it is replayed.
+        outcomes = self.outcomes.read(same_jobs).where(F.col("batch") == batch_id)
+        corrupt = F.count_if("corrupt").alias("corrupt")
         added = outcomes.groupBy("as_of").agg(*run_totals(self.campaign.unit_cost), corrupt)
+        both = self.totals.read(runs, before=batch_id).unionByName(added)
         sums = (F.sum(name).alias(name) for name in _COUNTERS)
-        totals = self.totals.read(before=batch_id).unionByName(added).groupBy("as_of").agg(*sums)
-        self.totals.upsert(totals, batch_id)
+        self.totals.upsert(both.groupBy("as_of").agg(*sums), batch_id)

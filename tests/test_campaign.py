@@ -12,7 +12,7 @@ from lapsewatch.plans.validation import stored_verdicts, validate_emails
 from lapsewatch.queries import DRY_RUN_CLOCK as NOW
 from lapsewatch.queries import reminders, streams
 from lapsewatch.queries import reminders_sql as sql
-from lapsewatch.services import DRY_RUN_VALIDATOR, Service, digest_accepts
+from lapsewatch.services import DRY_RUN_VALIDATOR, Service, ServiceError, digest_accepts
 from lapsewatch.sources.readers import read_table
 from lapsewatch.sources.stores import VersionedTable
 from lapsewatch.sources.tables import SUBSCRIBERS
@@ -64,6 +64,8 @@ def test_repeating_a_run_buys_nothing_and_doubles_nothing(subscribers, warehouse
     assert bag(again.summary) == bag(first.summary)
     assert on_updated.summary.first().spent == 0
     assert bag(warehouse.outbox.read()) == bag(first.outbox)
+    assert bag(warehouse.run_summaries.read()) == bag(first.summary)
+    assert bag(warehouse.audit_log.read()) == bag(first.audit_log)
 
 
 def test_leads_wording_and_price_come_from_the_caller(subscribers, warehouse):
@@ -168,19 +170,24 @@ def test_a_task_that_dies_is_repeated_and_stores_nothing_twice(spark, warehouse,
     assert bag(verdicts) == bag((n, f"{n}@x", digest_accepts(f"{n}@x")) for n in range(60))
 
 
-def test_a_failed_job_keeps_the_verdicts_of_its_finished_waves(spark, warehouse, calls, tmp_path):
-    log = tmp_path / "calls.jsonl"
-
-    def break_down_late(email):
-        if len(log.read_text().splitlines()) > 50:
+@pytest.mark.parametrize("limits", [{"concurrency": 1, "calls_per_commit": 20}, {"concurrency": 8}])
+def test_an_error_in_mid_wave_loses_no_answer(spark, warehouse, calls, limits):
+    def break_down_on_one(email):
+        if email == "50@x":
             raise RuntimeError("validator broke down")
         return True
 
-    with pytest.raises(Exception, match="broke down"):
-        validator = calls.service(break_down_late, concurrency=1, calls_per_commit=20)
-        validate_emails(addresses(spark, 80), validator, warehouse)
-    kept, asked = stored_verdicts(warehouse).count(), len(calls.arguments())
+    with pytest.raises(ServiceError, match="broke down"):
+        validate_emails(addresses(spark, 80), calls.service(break_down_on_one, **limits), warehouse)
+    assert warehouse.verdicts.read().count() == len(calls.arguments())
     verdicts = validate_emails(addresses(spark, 80), calls.service(lambda _: True), warehouse)
 
-    assert kept >= 20 and len(calls.arguments()) - asked == 80 - kept
+    assert sorted(calls.arguments()) == sorted(f"{n}@x" for n in [*range(80), 50])
     assert verdicts.where("verdict").count() == 80
+
+
+def test_a_slow_service_is_committed_by_the_clock(spark, warehouse, calls):
+    validator = calls.service(digest_accepts, delay=0.1, concurrency=1, seconds_per_commit=0.35)
+    verdicts = validate_emails(addresses(spark, 10), validator, warehouse)
+    assert warehouse.verdicts.read().select("answered_at").distinct().count() >= 3
+    assert len(calls.arguments()) == verdicts.where("verdict IS NOT NULL").count() == 10

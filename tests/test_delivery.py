@@ -6,14 +6,14 @@ import pytest
 
 from lapsewatch.plans import delivery
 from lapsewatch.queries import DRY_RUN_CLOCK as NOW
-from lapsewatch.queries import reminders
+from lapsewatch.queries import reminders, streams
 from lapsewatch.queries import reminders_sql as sql
-from lapsewatch.services import Message, Service, accept_half_of_attempts
+from lapsewatch.services import Message, Service, ServiceError, accept_half_of_attempts
 from lapsewatch.sources.stores import Ledger
-from lapsewatch.sources.tables import DELIVERY_RECEIPTS
+from lapsewatch.sources.tables import DELIVERY_RECEIPTS, JOB_QUEUE
 from lapsewatch.sources.warehouse import MESSAGE
 from tests import awkward_rows
-from tests.support import Stop, assert_matches_sql, bag, frame, run_sql
+from tests.support import Stop, assert_matches_sql, bag, frame, run_sql, write_tables
 
 
 def test_a_second_delivery_sends_nothing(spark, awkward_dir, warehouse, calls):
@@ -71,3 +71,35 @@ def test_stopped_retries_go_on_where_they_were(spark, awkward_dir, warehouse, ca
     assert warehouse.receipts.read().count() == offers.total()
     dead = settled.where("status = 'dead'").select("as_of", "subscriber_id")
     assert dead.count() and bag(warehouse.dead_letters.read().select("as_of", "id")) == bag(dead)
+
+
+def test_an_error_of_the_transport_loses_no_receipt(spark, warehouse, calls):
+    def break_down_on_one(message):
+        if message.id == 20:
+            raise RuntimeError("transport broke down")
+        return True
+
+    messages = [(NOW, n, "from@x", f"{n}@x", "text") for n in range(60)]
+    outbox = warehouse.outbox.write(spark.createDataFrame(messages, MESSAGE), as_of=NOW)
+    with pytest.raises(ServiceError, match="broke down"):
+        transport = calls.service(break_down_on_one, concurrency=4)
+        delivery.deliver_messages(outbox, NOW, transport, warehouse)
+    delivery.deliver_messages(outbox, NOW, calls.service(lambda _: True), warehouse)
+
+    assert sorted(call[1] for call in calls.arguments()) == sorted([*range(60), 20])
+    assert warehouse.receipts.read().count() == 61
+
+
+def test_the_newest_job_decides_where_a_reminder_goes(spark, tmp_path, warehouse):
+    queued = [(1, "old@x"), (1, "new@x"), (2, "back@x"), (2, "gone@x"), (2, "back@x")]
+    jobs = [
+        (job_no, NOW, 0, awkward_rows.payload((who, "ann", NOW, True, True, True, email)))
+        for job_no, (who, email) in enumerate(queued, 1)
+    ]
+    data_dir = write_tables(tmp_path / "in", {JOB_QUEUE: jobs})
+    streams.stream_reminders(spark, data_dir, output=warehouse.root)
+    for _ in range(2):
+        chosen = delivery.stored_messages(warehouse, NOW)
+    assert bag(chosen.select("id", "recipient")) == bag([(1, "new@x"), (2, "back@x")])
+    superseded = warehouse.superseded_messages.read().select("job_no", "recipient")
+    assert bag(superseded) == bag([(1, "old@x"), (4, "gone@x")])

@@ -1,14 +1,17 @@
 """Competing sign-ups, against inserting and linking them one by one."""
 
 import random
+import re
+import unicodedata
 from collections import defaultdict
 
 import pytest
 
 from lapsewatch.operators.signups import conflict_clusters, insert_in_arrival_order
 from lapsewatch.queries import upkeep
+from lapsewatch.sources.readers import read_table
 from lapsewatch.sources.tables import SUBSCRIBER_IMPORTS, SUBSCRIBERS
-from tests.support import bag, frame, run_sql
+from tests.support import bag, frame, run_sql, write_tables
 
 
 def insert_one_by_one(stored, signups):
@@ -27,6 +30,30 @@ def insert_one_by_one(stored, signups):
             yield row_no, "inserted"
 
 
+def register_one_by_one(stored, signups):
+    def claims(*texts):
+        for column, text in enumerate(texts):
+            decomposed = unicodedata.normalize("NFD", text.lower())
+            yield column, "".join(c for c in decomposed if unicodedata.category(c) != "Mn")
+
+    holders = {claim: row[0] for row in sorted(stored, reverse=True) for claim in claims(*row[1:])}
+    last_id = max((row[0] for row in stored), default=0)
+    for row_no, username, email, validts, confirmed in sorted(signups):
+        complete = None not in (username, email) and confirmed in ("0", "1")
+        readable = validts is None or re.fullmatch("-?[0-9]{1,18}", validts)
+        if not (complete and readable and len(username) <= 32 and len(email) <= 320):
+            yield row_no, "bad_value", None
+            continue
+        name, address = claims(username, email)
+        if name in holders:
+            yield row_no, "username_taken", holders[name]
+        elif address in holders:
+            yield row_no, "email_taken", holders[address]
+        else:
+            holders[name] = holders[address] = last_id = last_id + 1
+            yield row_no, "inserted", last_id
+
+
 def flood_clusters(signups):
     values, holders = {}, defaultdict(list)
     for row_no, *texts in (row[:3] for row in signups):
@@ -66,13 +93,13 @@ def test_chains_longer_than_a_task_takes_are_inserted_exactly(spark):
     signups = tangle(chain_length=250)
     stored = frame(spark, SUBSCRIBERS, [(1, "KNOT5", None, False, False, False, "knot7")])
     offered = frame(spark, SUBSCRIBER_IMPORTS, signups)
-    outcomes = insert_in_arrival_order(stored, offered, max_task_rows=101)
+    outcomes = insert_in_arrival_order(stored, offered, slab_rows=101)
     assert bag(outcomes) == bag(insert_one_by_one([("KNOT5", "knot7")], signups))
 
 
 def test_contraction_alone_finds_the_clusters(spark):
     signups = tangle(chain_length=300)
-    clusters = conflict_clusters(frame(spark, SUBSCRIBER_IMPORTS, signups), max_task_rows=0)
+    clusters = conflict_clusters(frame(spark, SUBSCRIBER_IMPORTS, signups))
     assert bag(clusters) == bag(flood_clusters(signups))
 
 
@@ -84,3 +111,27 @@ def test_an_address_that_most_rows_share(spark):
     outcomes = insert_in_arrival_order(frame(spark, SUBSCRIBERS, []), offered)
     assert bag(outcomes) == bag(insert_one_by_one([], signups))
     assert bag(conflict_clusters(offered)) == bag(flood_clusters(signups))
+
+
+def test_registering_a_whole_feed(spark, sample_dir):
+    stored = run_sql(sample_dir, "SELECT id, username, email FROM subscribers")
+    signups = run_sql(sample_dir, "SELECT * FROM subscriber_imports")
+    registered = upkeep.register_signups(spark, sample_dir)
+    assert bag(registered) == bag(register_one_by_one(stored, signups))
+
+
+def test_accents_clash_where_asked_and_a_repeat_adds_nothing(spark, tmp_path, warehouse):
+    stored = [(n, name, None, True, True, True, f"{n}@x") for n, name in [(4, "Zoe"), (7, "Zoë")]]
+    pairs = [("ZOÉ", "a@x"), ("René", "Á@x"), ("bob", "a\u0301@x"), ("bob", "b@x"), (None, "c@x")]
+    signups = [(row_no, *pair, None, "0") for row_no, pair in enumerate(pairs)]
+    data_dir = write_tables(tmp_path / "in", {SUBSCRIBERS: stored, SUBSCRIBER_IMPORTS: signups})
+    outcomes = ["username_taken", "inserted", "email_taken", "inserted", "bad_value"]
+    for _ in range(2):
+        registered = upkeep.register_signups(spark, data_dir, output=warehouse.root)
+        assert bag(registered) == bag(zip(range(5), outcomes, [4, 8, 8, 9, None]))
+
+    added = [(8, "René", None, *[False] * 3, "Á@x"), (9, "bob", None, *[False] * 3, "b@x")]
+    assert bag(read_table(spark, warehouse.root, SUBSCRIBERS)) == bag(stored + added)
+    refused = warehouse.quarantine(SUBSCRIBER_IMPORTS).read().drop("load_id")
+    assert bag(refused) == bag((*signups[n], outcomes[n]) for n in (0, 2, 4))
+    assert bag(upkeep.load_subscribers(spark, data_dir, ignore_accents=True)) == bag(stored)

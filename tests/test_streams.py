@@ -7,7 +7,7 @@ import pytest
 from lapsewatch.plans.campaign import Campaign
 from lapsewatch.queries import operations, streams, streams_sql
 from lapsewatch.queries.operations_sql import DECODE_JOBS_SQL, REQUEUE_LOST_JOBS_SQL
-from lapsewatch.services import DRY_RUN_VALIDATOR, Service, digest_accepts
+from lapsewatch.services import Service, digest_accepts
 from lapsewatch.sources import tables
 from lapsewatch.sources.stores import UpsertTable
 from lapsewatch.streaming.worker import QueueWorker
@@ -17,6 +17,7 @@ from tests.support import Stop, add_file, assert_matches_sql, bag, run_sql, writ
 FEEDS = {
     "stream_reminders": [tables.JOB_QUEUE],
     "stream_counters": [tables.JOB_QUEUE],
+    "stream_job_trail": [tables.JOB_QUEUE],
     "stream_validate_once": [tables.JOB_QUEUE],
     "stream_apply_verdicts": [tables.EMAIL_VERDICTS],
     "stream_delivery_windows": [tables.DELIVERY_RECEIPTS],
@@ -24,7 +25,7 @@ FEEDS = {
     "stream_worker_sessions": [tables.WORKER_LOGS],
     "stream_reliable_accounts": [tables.PAYMENTS],
 }
-BUYING = ("stream_reminders", "stream_counters", "stream_validate_once")
+BUYING = ("stream_reminders", "stream_counters", "stream_job_trail", "stream_validate_once")
 
 
 def shuffled_thirds(table):
@@ -72,7 +73,7 @@ def test_the_worker_accounts_for_every_job_once(tmp_path, awkward_dir, warehouse
     outcomes = f"""
         SELECT job_no, NOT checked AS charged, if(checked, valid, md5(email) < '8') AS sendable
         FROM ({DECODE_JOBS_SQL}) WHERE NOT corrupt"""
-    recorded = worker.outcomes.read().where("reason IS NULL")
+    recorded = worker.outcomes.read().where("NOT corrupt")
     assert_matches_sql(recorded.select("job_no", "charged", "sendable"), awkward_dir, outcomes)
     unusable = f"""
         SELECT DISTINCT job_no, payload
@@ -80,18 +81,38 @@ def test_the_worker_accounts_for_every_job_once(tmp_path, awkward_dir, warehouse
     assert_matches_sql(worker.quarantine.read().select("job_no", "payload"), awkward_dir, unusable)
 
 
-def test_jobs_without_a_verdict_can_be_worked_off_later(awkward_dir, warehouse, caplog):
-    def unreachable(email):
-        raise ConnectionError(email)
+def unreachable(email):
+    raise ConnectionError(email)
 
-    queue = f"{awkward_dir}/job_queue.parquet"
-    first = QueueWorker(queue, Campaign(Service(unreachable)), warehouse)
-    first.work_off()
-    assert first.grand_totals().first().spent == 0 and "got no answer" in caplog.text
 
-    QueueWorker(first.quarantine.path, Campaign(DRY_RUN_VALIDATOR), warehouse).work_off()
-    messages = warehouse.worker_outbox.read()
-    assert_matches_sql(messages, awkward_dir, streams_sql.STREAM_REMINDERS_SQL)
+@pytest.mark.parametrize("name", ["stream_reminders", "stream_counters", "stream_validate_once"])
+def test_a_plain_restart_asks_again_where_there_was_no_answer(
+    spark, awkward_dir, warehouse, caplog, name
+):
+    job, statement = getattr(streams, name), getattr(streams_sql, f"{name.upper()}_SQL")
+    partial = job(spark, awkward_dir, validator=Service(unreachable), output=warehouse.root)
+    assert bag(partial) != bag(run_sql(awkward_dir, statement)) and "got no answer" in caplog.text
+    assert_matches_sql(job(spark, awkward_dir, output=warehouse.root), awkward_dir, statement)
+
+
+def test_the_trail_leaves_undecided_jobs_open_for_a_retry(spark, awkward_dir, warehouse):
+    root, trail_sql = warehouse.root, streams_sql.STREAM_JOB_TRAIL_SQL
+    unchecked = f"SELECT job_no FROM ({DECODE_JOBS_SQL}) WHERE NOT checked"
+    so_far = f"SELECT * FROM ({trail_sql}) WHERE seq = 1 OR job_no NOT IN ({unchecked})"
+    for _ in range(2):
+        trail = streams.stream_job_trail(
+            spark, awkward_dir, validator=Service(unreachable), output=root
+        )
+    assert_matches_sql(trail, awkward_dir, so_far)
+    assert_matches_sql(warehouse.retry_queue.read().select("job_no"), awkward_dir, unchecked)
+    progress = f"""
+        SELECT as_of, count(*) FILTER (seq = 1) AS jobs, count(*) FILTER (seq = 5) AS handled,
+            jobs = handled AS finished FROM ({so_far}) GROUP BY as_of"""
+    assert_matches_sql(warehouse.queue_progress.read().drop("percent"), awkward_dir, progress)
+
+    streams.stream_reminders(spark, root, queue="retry_queue", output=root)
+    timed = warehouse.job_trail.read().where("logged_at IS NOT NULL")
+    assert_matches_sql(timed.select(*trail.columns), awkward_dir, trail_sql)
 
 
 def test_lost_jobs_are_queued_again_once_and_can_be_worked_off(spark, awkward_dir, warehouse):
