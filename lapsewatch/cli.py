@@ -41,11 +41,11 @@ def jobs() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(available: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, by default those of :func:`jobs`."""
     parser = argparse.ArgumentParser(prog="lapsewatch", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (available or jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--input", required=True, help="folder that holds the tables")
@@ -63,10 +63,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, available: Mapping[str, Callable] | None = None
+) -> None:
     """Run the job that the arguments name, and print or save its result."""
-    arguments = build_parser().parse_args(argv)
-    job = jobs()[arguments.job]
+    available = available or jobs()
+    arguments = build_parser(available).parse_args(argv)
+    job = available[arguments.job]
     values = {option.name: _value(option, arguments) for option in _options(job)}
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("lapsewatch").setLevel(logging.INFO)

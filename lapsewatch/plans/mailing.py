@@ -6,11 +6,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.expiry import DAY
 from lapsewatch.operators.jobs import progress
 from lapsewatch.operators.outcomes import with_clock
 from lapsewatch.plans.campaign import Campaign, book_run, write_back
 from lapsewatch.plans.queueing import enqueue_due_jobs
-from lapsewatch.session import run_together
 from lapsewatch.sources.tables import SUBSCRIBERS
 from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.streaming.worker import QueueWorker
@@ -34,12 +34,9 @@ def send_and_report(
 
     clocks = [*_runs_to_rebook(worker, as_of), as_of]
     outcomes = worker.outcomes.read(F.col("as_of").isin(clocks))
-    bookings = (
-        partial(book_run, outcomes.where(F.col("as_of") == clock), clock, campaign, warehouse)
-        for clock in clocks
-    )
-    store_verdicts = partial(write_back, subscribers, outcomes, clocks, campaign, warehouse)
-    run_together(warehouse.spark, store_verdicts, *bookings)
+    write_back(subscribers, outcomes, clocks, campaign, warehouse)
+    for clock in clocks:
+        book_run(_first_to_pay(worker, clock), clock, campaign, warehouse)
 
     booked = warehouse.run_summaries
     parts = (
@@ -74,3 +71,16 @@ def _runs_to_rebook(worker: QueueWorker, as_of: int) -> list[int]:
     others = worker.totals.read(F.col("as_of") != as_of)
     lagging = others.join(worker.warehouse.run_summaries.read(), ["as_of", "handled"], "left_anti")
     return [row.as_of for row in lagging.collect()]
+
+
+def _first_to_pay(worker: QueueWorker, as_of: int) -> DataFrame:
+    """A run's outcomes, not ``charged`` for a verdict that an earlier reminder was charged for.
+
+    A subscriber whose job stays open is still unchecked when their next reminder is queued. Both
+    jobs then get the one verdict, which must be booked once.
+    """
+    since = as_of - max(worker.campaign.lead_days) * DAY
+    earlier = worker.outcomes.read(F.col("as_of").between(since, as_of - 1))
+    paid = earlier.where("charged").selectExpr("email", "true AS paid").distinct()
+    outcomes = worker.outcomes.read(F.col("as_of") == as_of).join(paid, "email", "left")
+    return outcomes.withColumn("charged", F.expr("charged AND paid IS NULL"))

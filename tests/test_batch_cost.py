@@ -62,7 +62,6 @@ def test_ten_more_rows_read_a_fraction_of_the_history(spark, large_dir, tmp_path
     with event_log(spark, tmp_path / "log") as log:
         result = job()
 
-    print(name, rows_read_in_batches(log))
     assert 10 <= rows_read_in_batches(log) < len(rows) / 5
     assert_matches_sql(result, str(tmp_path), getattr(streams_sql, f"{name.upper()}_SQL"))
 

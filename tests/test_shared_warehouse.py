@@ -85,7 +85,7 @@ def test_the_audits_see_the_queued_mailing_through_an_outage(spark, sample_dir,
     assert bag(operations.run_progress(spark, root)) == bag(report.drop("sent", "spent"))
     assert operations.requeue_lost_jobs(spark, root).count() == first.jobs - first.handled
 
-    reminders.send_and_report(spark, sample_dir, as_of=NOW + 9 * DAY, output=root)
+    reminders.send_and_report(spark, sample_dir, as_of=NOW + 2 * DAY, output=root)
     assert all(run.finished for run in operations.run_progress(spark, root).collect())
     whole_run = f"SELECT as_of, handled, sent, spent FROM ({reminders_sql.SEND_AND_REPORT_SQL})"
     assert_matches_sql(warehouse.run_summaries.read(as_of=NOW), sample_dir, whole_run)
