@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lapsewatch.llm import storage
-from lapsewatch.llm.frames import settle
+from lapsewatch.llm.frames import settle, shuffle_partitions
 from lapsewatch.llm.warc_records import ArchiveSplit
 
 SPLIT_BYTES = 2**23
 
+_SPLITS_PER_TASK = 32
 _BYTES_AT_ONCE = 2**22
 _RECORDS = pa.schema(
     {
@@ -50,8 +51,8 @@ def read_records(
     archives = archives.select("path", "length").where("path IS NOT NULL AND length > 0").distinct()
     numbers = F.expr(f"sequence(0, (length - 1) div {split_bytes})")
     splits = archives.select("path", F.explode(numbers).alias("split"))
-    tasks, longest = splits.agg(F.count("*"), F.max("split")).first()
-    tasks = max(tasks, 1)
+    count, longest = splits.agg(F.count("*"), F.max("split")).first()
+    tasks = max(min(count, shuffle_partitions(splits)), count // _SPLITS_PER_TASK, 1)
 
     def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
