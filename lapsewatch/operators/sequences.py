@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.skew import HotKeys, find_hot_keys, piece_count, size_sample
-from lapsewatch.sources.scratch import stage_and_measure
+from lapsewatch.sources.scratch import stage_and_count
 
 _RANGE = "_range"
 _CARRIED = "_carried"
@@ -29,14 +29,14 @@ def number_rows(rows: DataFrame, order: str, name: str, start: int = 1) -> DataF
 
 def number_and_count(rows: DataFrame, order: str, name: str, start: int) -> tuple[DataFrame, int]:
     """:func:`number_rows`, and the number of rows. The input is computed once."""
-    rows, (quantiles,) = stage_and_measure(rows, _quantiles(rows, order))
-    cuts = _cut_points(quantiles)
+    rows, count = stage_and_count(rows)
+    cuts = _cut_points(rows, order)
     ranged = _with_range(rows, order, cuts)
     sizes = dict(ranged.groupBy(_RANGE).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=start - 1)
     offset = F.expr(f"array({', '.join(f'{value}L' for value in offsets)})[{_RANGE}]")
     position = F.row_number().over(Window.partitionBy(_RANGE).orderBy(order))
-    return ranged.withColumn(name, offset + position).drop(_RANGE), sum(sizes.values())
+    return ranged.withColumn(name, offset + position).drop(_RANGE), count
 
 
 def sum_before(
@@ -101,8 +101,7 @@ def _fold_before(
         return rows.withColumn(name, fold(value).over(_earlier_rows([key], order)))
 
     is_hot = hot.holds(key)
-    sample = size_sample(shaped_like.where(is_hot).select(order))
-    cuts = _cut_points(sample.agg(_quantiles(rows, order)).first()[0])
+    cuts = _cut_points(size_sample(shaped_like.where(is_hot).select(order)), order)
     ranged = _with_range(rows, order, cuts)
     ranged = ranged.withColumn(_RANGE, F.when(is_hot, F.col(_RANGE)).otherwise(0))
     carried = (
@@ -124,14 +123,10 @@ def _earlier_rows(group: list[str], order: str) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _quantiles(rows: DataFrame, order: str) -> Column:
+def _cut_points(rows: DataFrame, order: str) -> list[float]:
     ranges = piece_count(rows)
-    shares = ", ".join(f"{index / ranges}D" for index in range(1, ranges))
-    return F.expr(f"approx_percentile(double({order}), array({shares}), {4 * ranges})")
-
-
-def _cut_points(quantiles: list[float] | None) -> list[float]:
-    return sorted(set(quantiles or [0.0]))
+    shares = [index / ranges for index in range(1, ranges)]
+    return sorted(set(rows.approxQuantile(order, shares, 0.25 / ranges))) or [0.0]
 
 
 def _with_range(rows: DataFrame, order: str, cuts: list[float]) -> DataFrame:
