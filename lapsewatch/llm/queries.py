@@ -5,11 +5,8 @@ that writes files takes an ``output`` folder, by default a new one in the shared
 """
 
 import os
-import zlib
-from collections.abc import Iterator
 from datetime import datetime, timezone
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,12 +114,4 @@ def store_and_verify(docs: DataFrame, output: str | None = None) -> DataFrame:
     tokenizer = f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"
     write_token_store(docs, folder, tokenizer, END_OF_DOCUMENT)
     stored = read_token_store(docs.sparkSession, folder)
-    columns = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
-    return stored.mapInArrow(_checksums, columns)
-
-
-def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, bounds = batch["ids"].values.to_numpy().astype("<u4"), batch["ids"].offsets.to_pylist()
-        sums = [zlib.crc32(ids[start:stop]) for start, stop in zip(bounds, bounds[1:])]
-        yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

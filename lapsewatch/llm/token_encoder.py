@@ -18,8 +18,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from lapsewatch.llm.arrays import text_slices, utf8_texts
 
-_SLICE_BYTES = 2**23
-_MAX_REMEMBERED_BYTES = 2**24
+_SLICE_BYTES = 2**21
+_MAX_REMEMBERED_BYTES = 2**23
 _PIECES_PER_CALL = 200
 _BLANKS, _PUNCTUATION = b" \n", b".,!"
 

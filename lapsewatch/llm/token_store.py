@@ -37,7 +37,7 @@ INDEX_ENTRY = np.dtype(
 _MAGIC = b"TOKIDX01"
 _HEADER = "<8s32sB"
 _MANIFEST = "shard int, name string, first_id bigint, last_id bigint, n_tokens bigint"
-_DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids array<int>"
+_DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _TOKENS_AT_ONCE = 2**20
 _SAMPLE_CHARS = 2048
 
@@ -114,8 +114,9 @@ def write_token_store(
 def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored document: ``doc_id``, ``start``, ``n_tokens`` and ``ids``.
 
-    ``start`` counts the ids of all documents before it. A damaged frame, or a dictionary other than
-    the one the shards were written with, fails the job.
+    ``start`` counts the ids of all documents before it. ``ids`` holds little-endian unsigned 32-bit
+    numbers, ready for ``numpy.frombuffer``. A damaged frame, or a dictionary other than the one the
+    shards were written with, fails the job.
     """
     manifest = _manifest(spark, folder)
     before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
@@ -158,18 +159,19 @@ class _Shard:
             data = file.read_at(bounds[-1], int(entries["offset"][0]))
         frames = (data[start:stop] for start, stop in zip(bounds, bounds[1:]))
         serialised = b"".join(map(self.decompressor.decompress, frames))
-        return np.frombuffer(serialised, f"<u{self.id_bytes}").astype(np.int32)
+        return np.frombuffer(serialised, f"<u{self.id_bytes}").astype("<u4")
 
     def read_all(self, ids_before: int) -> Iterator[pa.RecordBatch]:
         for start, stop in bounded_ranges(self.entries["n_tokens"], _TOKENS_AT_ONCE):
             entries = self.entries[start:stop]
             bounds = np.cumsum([0, *entries["n_tokens"].tolist()])
+            buffers = [None, *map(pa.py_buffer, (4 * bounds.astype(np.int32), self.read(entries)))]
             yield pa.record_batch(
                 {
                     "doc_id": pa.array(entries["doc_id"].copy(), mask=~entries["has_id"]),
                     "start": ids_before + bounds[:-1],
                     "n_tokens": np.diff(bounds),
-                    "ids": pa.ListArray.from_arrays(bounds, self.read(entries)),
+                    "ids": pa.Array.from_buffers(pa.binary(), len(entries), buffers),
                 }
             )
             ids_before += bounds[-1]

@@ -60,7 +60,8 @@ def test_odd_rows_round_trip_in_wide_ids(spark, tokenizer_path, tmp_path):
     write_token_store(docs, folder, tokenizer_path, end_id=70_000, shard_docs=2)
     stored = read_token_store(spark, folder).orderBy("start").collect()
     ids = [own + [70_000] for own in plain_ids(tokenizer_path, [text for _, text in rows])]
-    assert [(row.doc_id, row.ids) for row in stored] == [(r[0], own) for r, own in zip(rows, ids)]
+    assert [row.doc_id for row in stored] == [doc_id for doc_id, _ in rows]
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in stored] == ids
     assert [row.start for row in stored] == list(accumulate(map(len, ids[:-1]), initial=0))
     with pytest.raises(KeyError):
         read_document(spark, folder, 8)
