@@ -40,6 +40,7 @@ _MANIFEST = "shard int, name string, first_id bigint, last_id bigint, n_tokens b
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _TOKENS_AT_ONCE = 2**20
 _SAMPLE_CHARS = 2048
+_SAMPLED_PER_SHARD = 32
 
 
 def write_token_store(
@@ -78,7 +79,7 @@ def write_token_store(
     with storage.create(f"{folder}/dictionary.zdict") as file:
         file.write(dictionary)
     header = struct.pack(_HEADER, _MAGIC, hashlib.sha256(dictionary).digest(), id_bytes)
-    cuts = _shard_cuts(docs, max(math.ceil(count / shard_docs), shuffle_partitions(docs)))
+    cuts = _shard_cuts(docs, count, max(math.ceil(count / shard_docs), shuffle_partitions(docs)))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(dictionary)
@@ -197,25 +198,27 @@ def _train_dictionary(samples: list[bytes], size: int, level: int) -> bytes:
         return bytes(8) + b"".join(samples)[: size - 8]
 
 
-def _shard_cuts(docs: DataFrame, shards: int) -> np.ndarray:
-    """Ids that cut the documents into ranges of about equal count, found without reading text."""
-    shares = F.expr(f"array({', '.join(f'{step / shards}D' for step in range(shards))})")
-    quantiles = docs.agg(F.percentile_approx("doc_id", shares, 10 * shards)).first()[0]
-    return np.unique(np.array(quantiles or [], np.int64))[1:]
+def _shard_cuts(docs: DataFrame, count: int, shards: int) -> np.ndarray:
+    """Ids that cut the documents into ranges of about equal count, from a few ids per shard."""
+    one_in = max(count // (shards * _SAMPLED_PER_SHARD), 1)
+    sample = docs.select("doc_id").dropna().where(F.xxhash64("doc_id") % one_in == 0).distinct()
+    ids = np.sort(sample.toArrow()["doc_id"].to_numpy())
+    return np.unique(ids[np.arange(1, shards) * len(ids) // shards]) if len(ids) else ids
 
 
 def _write_shard(folder: str, shard: int, header: bytes, rows: Iterable[dict]) -> pa.RecordBatch:
     """Write the frames and index of one shard, and return its row of the manifest."""
     name = storage.attempt_name(f"{shard:06d}")
-    entries, offset = [], 0
+    entries, offset = bytearray(), 0
     with storage.create(f"{folder}/shards/{name}.ids") as file:
         for row in rows:
             doc_id, size = row["doc_id"], len(row["frame"])
-            entries.append((doc_id or 0, doc_id is not None, offset, size, row["n_tokens"]))
+            entry = doc_id or 0, doc_id is not None, offset, size, row["n_tokens"]
+            entries += np.array(entry, INDEX_ENTRY).tobytes()
             offset += file.write(row["frame"])
-    index = np.array(entries, INDEX_ENTRY)
     with storage.create(f"{folder}/shards/{name}.index") as file:
-        file.write(header + index.tobytes())
+        file.write(header + entries)
+    index = np.frombuffer(entries, INDEX_ENTRY)
     ids = index["doc_id"][index["has_id"]].tolist() or [None]
     return pa.record_batch(
         {
