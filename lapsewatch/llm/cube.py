@@ -13,6 +13,25 @@ CONSTRAINTS = 2
 
 _TOLERANCE = 1e-9
 _SETTLED_ONE_BY_ONE = 48
+_MAX_DRAWS = 32
+
+
+def draw(
+    chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, allowed_miss: float
+) -> np.ndarray:
+    """Fly and land, again if the landing misses the expected size by more than ``allowed_miss``.
+
+    That happens only where single documents are large against the whole. There the size total goes
+    before exact chances, and the closest of a few draws is taken.
+    """
+    closest, least_miss = chances, np.inf
+    for _ in range(_MAX_DRAWS):
+        landed = land(fly(chances, sizes, random), sizes)
+        if (miss := abs((landed - chances) @ sizes)) < least_miss:
+            closest, least_miss = landed, miss
+        if least_miss <= allowed_miss:
+            break
+    return closest
 
 
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:

@@ -20,6 +20,9 @@ from lapsewatch.llm.arrays import utf8_texts
 from lapsewatch.llm.frames import document_key, settle, whole_row
 from lapsewatch.operators.skew import salted_join
 
+# A draw that misses its target by more than this share is tried again.
+_ALLOWED_MISS = 0.005
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -151,7 +154,9 @@ def _fly_block(block: pa.Table) -> pa.Table:
     block = block.drop_columns("block").sort_by([("lot", "ascending"), ("chance", "ascending")])
     sizes, blocks = block["size"].to_numpy(), block["blocks"][0].as_py()
     random = np.random.default_rng([block["lot"][0].as_py() % 2**64, blocks])
-    chances = cube.fly(block["chance"].to_numpy(), sizes, random)
-    if blocks == 1:
-        chances = cube.land(chances, sizes)
+    chances = block["chance"].to_numpy()
+    if blocks > 1:
+        chances = cube.fly(chances, sizes, random)
+    else:
+        chances = cube.draw(chances, sizes, random, _ALLOWED_MISS * block["target"][0].as_py())
     return block.set_column(block.column_names.index("chance"), "chance", pa.array(chances))

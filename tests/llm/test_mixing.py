@@ -66,6 +66,13 @@ def test_a_flight_ends_on_degenerate_sizes(sizes):
     assert cube.is_open(flown).sum() <= 2 and flown @ sizes == pytest.approx(0.3 * sum(sizes))
 
 
+def test_a_giant_document_does_not_throw_its_source_off_target():
+    sizes = np.array([6000, *range(10, 810, 20)])
+    for seed in range(10):
+        drawn = cube.draw(np.full(len(sizes), 0.3), sizes, np.random.default_rng(seed), 30)
+        assert drawn @ sizes == pytest.approx(0.3 * sizes.sum(), abs=30)
+
+
 def test_odd_rows_and_a_hot_source_over_several_levels_of_blocks(spark):
     rows = [(doc_id, text, None) for doc_id, text in enumerate(ODD_TEXTS)]
     rows += [(100 + n, "w " * (n * n % 37), "hot" if n % 3 else "Zé😀b"[n % 4]) for n in range(450)]
