@@ -27,7 +27,9 @@ def address_features() -> dict[str, Column]:
     }
 
 
-def train_address_validity(subscribers: DataFrame, model_folder: str) -> DataFrame:
+def train_address_validity(
+    subscribers: DataFrame, model_folder: str, hash_buckets: int = classifier.HASH_BUCKETS
+) -> DataFrame:
     """Train on the checked subscribers, save the model, and return everyone's ``p_valid``.
 
     ``subset`` tells whether a row was learned from, held out as a test, or has no verdict.
@@ -36,7 +38,8 @@ def train_address_validity(subscribers: DataFrame, model_folder: str) -> DataFra
     subset = f"IF(checked, IF({classifier.HELD_OUT}, 'test', 'train'), 'unlabelled')"
     rows = subscribers.withColumns({**features, "subset": F.expr(subset)})
     with new_version(spark, model_folder) as folder:
-        model = classifier.fit(rows.where("subset = 'train'"), list(features), "valid", folder)
+        train = rows.where("subset = 'train'")
+        model = classifier.fit(train, list(features), "valid", folder, hash_buckets)
         scored = classifier.predict(model, rows, "p_valid")
         classifier.report_loss(scored.where("subset = 'test'"), "valid", "p_valid", folder)
     return scored.select("id", "subset", "p_valid")

@@ -23,7 +23,12 @@ _FEATURES = {
 }
 
 
-def train_payment_failure(orders: DataFrame, payments: DataFrame, model_folder: str) -> DataFrame:
+def train_payment_failure(
+    orders: DataFrame,
+    payments: DataFrame,
+    model_folder: str,
+    hash_buckets: int = classifier.HASH_BUCKETS,
+) -> DataFrame:
     """Train on four fifths of the payments, save the model, and score the held-out fifth.
 
     The histories of orders and customers are counted from the training rows and saved with the
@@ -38,7 +43,8 @@ def train_payment_failure(orders: DataFrame, payments: DataFrame, model_folder:
         _write_histories(orders, labelled.where("NOT held_out"), folder)
         described = _with_features(labelled, orders, folder, key="id")
         rows = stage(described.select("id", "failed", "held_out", *_FEATURES))
-        model = classifier.fit(rows.where("NOT held_out"), list(_FEATURES), "failed", folder)
+        train = rows.where("NOT held_out")
+        model = classifier.fit(train, list(_FEATURES), "failed", folder, hash_buckets)
         test = classifier.predict(model, rows.where("held_out"), "p_failed")
         classifier.report_loss(test, "failed", "p_failed", folder)
     return test.select("id", "failed", "p_failed")

@@ -14,7 +14,11 @@ from lapsewatch.sources.stores import new_version
 
 
 def train_renewal(
-    jobs: DataFrame, subscribers: DataFrame, as_of: int, model_folder: str
+    jobs: DataFrame,
+    subscribers: DataFrame,
+    as_of: int,
+    model_folder: str,
+    hash_buckets: int = classifier.HASH_BUCKETS,
 ) -> DataFrame:
     """Train on the terms that ended by ``as_of``, save the model, and return each ``p_renew``.
 
@@ -38,7 +42,8 @@ def train_renewal(
         .select("id", "validts", "subset", "renewed", *features)
     )
     with new_version(jobs.sparkSession, model_folder) as folder:
-        model = classifier.fit(rows.where("subset = 'train'"), list(features), "renewed", folder)
+        train = rows.where("subset = 'train'")
+        model = classifier.fit(train, list(features), "renewed", folder, hash_buckets)
         scored = classifier.predict(model, rows, "p_renew")
         classifier.report_loss(scored.where("subset = 'test'"), "renewed", "p_renew", folder)
     return scored.drop(*features)

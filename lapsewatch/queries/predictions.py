@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.models import address_validity, outliers, payment_failure, renewal, segments
+from lapsewatch.models.classifier import HASH_BUCKETS
 from lapsewatch.queries import DRY_RUN_CLOCK
 from lapsewatch.queries.billing import account_profiles
 from lapsewatch.sources.readers import read_table, read_tables
@@ -11,29 +12,43 @@ from lapsewatch.sources.warehouse import Warehouse
 
 
 def predict_address_validity(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    hash_buckets: int = HASH_BUCKETS,
+    output: str | None = None,
 ) -> DataFrame:
     """Score how likely each address is valid, to spend the validation budget on doubtful ones."""
     folder = Warehouse(spark, output).model_folder("address_validity")
-    return address_validity.train_address_validity(read_table(spark, data_dir, SUBSCRIBERS), folder)
+    subscribers = read_table(spark, data_dir, SUBSCRIBERS, output)
+    return address_validity.train_address_validity(subscribers, folder, hash_buckets)
 
 
 def predict_payment_failure(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    hash_buckets: int = HASH_BUCKETS,
+    output: str | None = None,
 ) -> DataFrame:
     """Learn which payments tend to fail, and score those held out from the training."""
     folder = Warehouse(spark, output).model_folder("payment_failure")
-    orders, payments = read_tables(spark, data_dir, ORDERS, PAYMENTS)
-    return payment_failure.train_payment_failure(orders, payments, folder)
+    orders, payments = read_tables(spark, data_dir, ORDERS, PAYMENTS, output=output)
+    return payment_failure.train_payment_failure(orders, payments, folder, hash_buckets)
 
 
 def predict_renewal(
-    spark: SparkSession, data_dir: str, *, as_of: int = DRY_RUN_CLOCK, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: int = DRY_RUN_CLOCK,
+    hash_buckets: int = HASH_BUCKETS,
+    output: str | None = None,
 ) -> DataFrame:
     """Score how likely each reminded subscriber is to renew the term."""
     folder = Warehouse(spark, output).model_folder("renewal")
-    jobs, subscribers = read_tables(spark, data_dir, JOB_QUEUE, SUBSCRIBERS)
-    return renewal.train_renewal(jobs, subscribers, as_of, folder)
+    jobs, subscribers = read_tables(spark, data_dir, JOB_QUEUE, SUBSCRIBERS, output=output)
+    return renewal.train_renewal(jobs, subscribers, as_of, folder, hash_buckets)
 
 
 def segment_accounts(spark: SparkSession, data_dir: str, *, count: int = 4) -> DataFrame:
