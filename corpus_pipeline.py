@@ -37,9 +37,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, TRAINING_MIX)
 
 
-def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def store_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Store every row as token ids, repeats included, and list what the store then holds."""
-    return store_and_verify(docs)
+    return store_and_verify(docs, output)
 
 
 STAGES = [
@@ -51,9 +53,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, and return the last one's result."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, and return the last one's result.
+
+    The token store goes to the new folder ``output``, by default one in the shared folder.
+    """
+    *preparations, (_, store) = STAGES
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = settle(apply_stage(spark, docs, sf_dir))
-    return docs
+    for _, prepare in preparations:
+        docs = settle(prepare(spark, docs, sf_dir))
+    return settle(store(spark, docs, sf_dir, output))
