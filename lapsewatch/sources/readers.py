@@ -53,10 +53,13 @@ def edition(
     growing: Sequence[Table] = (),
     output: str | None = None,
 ) -> str:
-    """A short name that changes when one of the tables is replaced, or a ``fixed`` one changes."""
-    places = [files.qualify(spark, locate(spark, data_dir, t, output)) for t in (*fixed, *growing)]
-    times = [files.modified_at(spark, place) for place in places[: len(fixed)]]
-    return hashlib.sha256(repr((places, times)).encode()).hexdigest()[:16]
+    """A short name that changes with any file of a ``fixed`` table, and with the version of a
+    ``growing`` one. Only the listings are read."""
+    places = [locate(spark, data_dir, table, output) for table in fixed]
+    listing = spark.read.load(places, format="binaryFile", recursiveFileLookup=True)
+    state = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    versions = [files.qualify(spark, locate(spark, data_dir, table, output)) for table in growing]
+    return hashlib.sha256(repr((state, versions)).encode()).hexdigest()[:16]
 
 
 def read_table(
