@@ -62,6 +62,7 @@ def test_the_job_equals_a_comparison_of_all_pairs(spark, data_root):
     assert removed_lines(queries.unrepeated_lines(spark, folder)) == expected and expected
 
 
+@pytest.mark.usefixtures("no_broadcasts")
 def test_odd_rows(spark):
     line, huge = prose(1, 9), prose(2, 9000)
     changed = f"!{huge[:-1]}?"

@@ -73,6 +73,7 @@ def test_a_giant_document_does_not_throw_its_source_off_target():
         assert drawn @ sizes == pytest.approx(0.3 * sizes.sum(), abs=30)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
 def test_odd_rows_and_a_hot_source_over_several_levels_of_blocks(spark):
     rows = [(doc_id, text, None) for doc_id, text in enumerate(ODD_TEXTS)]
     rows += [(100 + n, "w " * (n * n % 37), "hot" if n % 3 else "Zé😀b"[n % 4]) for n in range(450)]

@@ -75,6 +75,7 @@ def test_no_link_is_lost_at_the_boundaries_of_shards(spark):
     assert least_reachable(values, edges) == least_reachable(values, all_pairs)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
 def test_odd_rows_and_a_flood_of_copies(spark):
     long_text = prose(1, 40_000)
     rows = [*enumerate(ODD_TEXTS), (20, "ONE"), (20, "ONE"), (None, "one"), (None, "alone")]

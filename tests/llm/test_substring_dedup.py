@@ -50,6 +50,7 @@ def test_odd_rows_and_passages_at_the_limit(spark):
 
 
 @pytest.mark.parametrize(("window", "max_variants"), [(1, 1000), (7, 1000), (7, 3)])
+@pytest.mark.usefixtures("no_broadcasts")
 def test_tangled_repeats_in_small_shards(spark, window, max_variants):
     draw = random.Random(window)
     rows = [(n, " ".join(draw.choices("abc", k=draw.randrange(60)))) for n in range(120)]

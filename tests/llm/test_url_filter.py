@@ -61,6 +61,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
 
 
 @pytest.mark.parametrize("max_broadcast_grams", [0, 1_000_000])
+@pytest.mark.usefixtures("no_broadcasts")
 def test_unruled_urls_follow_the_ruled_ones_they_resemble(spark, max_broadcast_grams):
     def urls(host, words, seeds):
         return [f"http://{host}/{prose(seed, 3, words).replace(' ', '-')}" for seed in seeds]

@@ -1,9 +1,12 @@
 import gzip
+import os
 from datetime import datetime, timezone
 from itertools import accumulate
+from unittest.mock import patch
 
 import pytest
 
+from lapsewatch.llm import page_archive
 from lapsewatch.llm.page_archive import describe_page_archive, read_page_archive, write_page_archive
 from lapsewatch.llm.warc_reader import find_candidates, list_archives, read_records
 from tests.llm.corpus import ODD_TEXTS, in_any_order, prose, with_clashing_columns
@@ -51,6 +54,7 @@ def test_a_broken_chain_fails_unless_tolerated(spark, tmp_path):
 
 
 @pytest.mark.parametrize("compressed", [False, True])
+@pytest.mark.usefixtures("no_broadcasts")
 def test_odd_pages_round_trip(spark, tmp_path, compressed):
     shared, small = "é" * 50, "x" * 99
     rows = [(n, f"http://example.org/{n}", html) for n, html in enumerate(ODD_TEXTS)]
@@ -72,6 +76,24 @@ def test_odd_pages_round_trip(spark, tmp_path, compressed):
         write_page_archive(table, str(tmp_path), NOON)
 
 
+def test_a_writer_that_dies_leaves_no_record_twice(spark, tmp_path):
+    marker, folder = tmp_path / "has died", tmp_path / "archive"
+
+    def die_once(batches):
+        yield from batches
+        if not marker.exists():
+            marker.touch()
+            os._exit(1)
+
+    def no_revisits(*_):
+        return spark.createDataFrame([], "page_id bigint, digest string, refers_to bigint").limit(0)
+
+    pages = spark.range(30_000, numPartitions=1).selectExpr("id page_id", "'u' url", "'x' html")
+    with patch.object(page_archive, "_revisits", no_revisits):
+        write_page_archive(pages.mapInArrow(die_once, pages.schema), str(folder), NOON)
+    assert marker.exists() and describe_page_archive(spark, str(folder)).count() == 30_000
+
+
 def test_no_pages(spark, tmp_path):
     write_page_archive(spark.createDataFrame([], COLUMNS), str(tmp_path), NOON)
     assert describe_page_archive(spark, str(tmp_path)).count() == 0
