@@ -54,12 +54,51 @@ def projection_keys(text: Column, max_edits: int) -> Column:
     characters of one class. An edit touches two classes at most, so one is left untouched.
     """
     classes = 2 * max_edits + 1
-    codes = F.transform(F.split(text, ""), lambda char: F.ascii(char))
 
     def project(known: Column, number: int) -> Column:
         return F.xxhash64(F.lit(number), F.filter(known, lambda code: code % classes == number))
 
-    return _let(codes, lambda known: F.array([project(known, number) for number in range(classes)]))
+    return _let(_codes(text), lambda codes: F.array([project(codes, n) for n in range(classes)]))
+
+
+def parity_sketch(text: Column) -> Column:
+    """Bits that flip once per character, in ``singles``, and once per two neighbouring ones."""
+
+    def parities(hashes: Column) -> Column:
+        def flip(bits: Column, hashed: Column) -> Column:
+            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed))
+
+        return F.aggregate(hashes, F.lit(0).cast("bigint"), flip)
+
+    def sketch(codes: Column) -> Column:
+        padded = F.array_prepend(codes, -1)
+        return _let(
+            F.zip_with(padded, codes, lambda first, second: F.hash(first, second)),
+            lambda pairs: F.struct(
+                parities(codes).alias("singles"),
+                parities(F.filter(pairs, lambda hashed: hashed < 0)).alias("low_pairs"),
+                parities(F.filter(pairs, lambda hashed: hashed >= 0)).alias("high_pairs"),
+            ),
+        )
+
+    return _let(_codes(text), sketch)
+
+
+def sketches_allow(left: Column, right: Column, length_gap: Column, max_edits: int) -> Column:
+    """False only if two strings with these sketches must be more than ``max_edits`` apart.
+
+    A replacement flips at most 2 single and 4 pair bits. An insertion or deletion flips one fewer
+    of each, and there are at least as many of those as the lengths differ.
+    """
+
+    def flipped(word: str) -> Column:
+        return F.bit_count(left[word].bitwiseXOR(right[word]))
+
+    return (
+        (length_gap <= max_edits)
+        & (flipped("singles") + length_gap <= 2 * max_edits)
+        & (flipped("low_pairs") + flipped("high_pairs") + length_gap <= 4 * max_edits)
+    )
 
 
 def banded_distance(left: Column, right: Column, max_edits: int) -> Column:
@@ -122,6 +161,10 @@ def _reversed_after_common_start(pair: Column) -> Column:
     return _let(F.least(F.length(pair[0]), F.length(pair[1])), trim)
 
 
+def _codes(text: Column) -> Column:
+    return F.transform(F.split(text, ""), lambda char: F.ascii(char))
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, however often a loop in the body uses it."""
     return F.transform(F.array(value), body)[0]

@@ -6,19 +6,26 @@ Everything is DataFrame code, and up to the last step of the search only hashes
 2. Each distinct line is indexed under its segments, and probes with its own substrings.
 3. A bucket that many lines share, such as a common opening, is split by projections of the whole
    line, of which any two close lines must share one.
-4. Each line is compared, by banded edit distance, with the earlier lines of its buckets. A bucket
-   that is still large is searched a few tiles at a time, and a line stops at its first match, so a
-   large group of close lines is never paired in full.
+4. Each line is held against the earlier lines of its buckets, first by a sketch of a few words and
+   then by banded edit distance. A bucket that is still large is searched a few tiles at a time, and
+   a line stops at its first match, so a large group of close lines is never paired in full.
 
 None of these steps can lose a close pair.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.edit_join import banded_distance, projection_keys, segment_keys, segment_width
+from lapsewatch.llm.edit_join import (
+    banded_distance,
+    parity_sketch,
+    projection_keys,
+    segment_keys,
+    segment_width,
+    sketches_allow,
+)
 from lapsewatch.llm.frames import document_key, settle
 from lapsewatch.operators.skew import salted_join
 
@@ -96,7 +103,8 @@ def _near_repeats(
     tiles = F.ceil(F.col("lines") / bucket_lines)
     buckets = shared.where(F.col("lines") <= bucket_lines).unionByName(finer)
     buckets = buckets.withColumns({"tiles": tiles, "tile": F.pmod(F.xxhash64("line_id"), tiles)})
-    return _search_buckets(settle(buckets), texts, max_edits)
+    sketches = settle(texts.select("line_id", parity_sketch(F.col("line")).alias("sketch")))
+    return _search_buckets(settle(buckets.join(sketches, "line_id")), texts, max_edits)
 
 
 def _in_shared_buckets(entries: DataFrame) -> DataFrame:
@@ -126,13 +134,15 @@ def _candidate_pairs(
     """Each ``seeker_id`` with the ``other_id`` of likely lines, ``steps`` tiles from its own."""
     step = F.sequence(F.lit(steps.start), F.least(F.col("tiles"), F.lit(steps.stop)) - 1)
     visited = F.transform(step, lambda ahead: (F.col("tile") + ahead) % F.col("tiles"))
-    line = F.struct("line_id", "doc_id", "length", "indexed")
+    line = F.struct("line_id", "doc_id", "length", "indexed", "sketch")
     visits = seekers.select("key", F.explode(visited).alias("tile"), line.alias("seeker"))
-    likely = f"""
+    may_repeat = F.expr("""
         seeker.line_id <> other.line_id AND seeker.doc_id >= other.doc_id
-        AND abs(seeker.length - other.length) <= {max_edits}
         AND IF(seeker.length >= other.length, other.indexed, seeker.indexed)
-    """
+    """)
+    gap = F.expr("abs(seeker.length - other.length)")
+    sketches = F.col("seeker.sketch"), F.col("other.sketch")
+    likely = may_repeat & sketches_allow(*sketches, gap, max_edits)
     met = visits.join(entries.select("key", "tile", line.alias("other")), ["key", "tile"])
     pairs = met.where(likely).selectExpr("seeker.line_id AS seeker_id", "other.line_id AS other_id")
     return pairs.distinct()
