@@ -36,14 +36,14 @@ def write_page_archive(
     folder: str,
     captured_at: datetime,
     min_revisit_bytes: int = 100,
-    compressed: bool = False,
+    compressed: bool = True,
     file_bytes: int = 2**30,
 ) -> None:
     """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``) into the new ``folder``.
 
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the one with the smallest id is a
     response and the others are revisits of it. Only digests are shuffled to find them. A file is
-    closed once it reaches ``file_bytes``.
+    closed once it reaches ``file_bytes``. ``compressed`` gzips each record, as crawlers do.
 
     A null html is an empty payload and a null url an empty address. Spaces and control characters
     in a url are percent-encoded, so that none can forge a header. Repeated rows give repeated
