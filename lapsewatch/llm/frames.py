@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lapsewatch.sources.scratch import stage
 
-DOCUMENT_KEY = "doc struct<doc_id: bigint, content: bigint>"
+_KEY_TYPE = "struct<doc_id: bigint, content: bigint>"
+DOCUMENT_KEY = f"doc {_KEY_TYPE}"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -19,9 +20,10 @@ def document_key(*content: str) -> Column:
     """The column ``doc``, by which a decision finds its way back to its row.
 
     Unlike ``doc_id`` alone it matches null ids, and tells apart rows that share an id but differ
-    in their text or in the other ``content`` columns.
+    in their text or in the other ``content`` columns. Its fields are nullable, as they are once
+    stored: a join would otherwise cast the key, and a window on it shuffle the texts again.
     """
-    return F.struct(document_id(), F.xxhash64("text", *content).alias("content")).alias("doc")
+    return F.struct("doc_id", F.xxhash64("text", *content)).cast(_KEY_TYPE).alias("doc")
 
 
 def whole_row() -> Column:

@@ -1,3 +1,7 @@
+import re
+
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 
@@ -38,6 +42,14 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     assert ids[3] == ids[4] == sorted([*clean, *range(101, 140, 2)])
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("apply_stage", [corpus_pipeline.keep_one_copy, corpus_pipeline.mix])
+def test_texts_are_shuffled_once_to_meet_their_decisions(spark, capsys, apply_stage):
+    apply_stage(spark, spark.createDataFrame([(1, "a b", "en", "web", 3)], COLUMNS), "").explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\(doc#|doc#\d+, \d+\))", plan)) == 2
+
+
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     stored = corpus_pipeline.run(spark, str(tmp_path))
