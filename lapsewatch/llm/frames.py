@@ -21,7 +21,7 @@ def document_key(*content: str) -> Column:
 
     Unlike ``doc_id`` alone it matches null ids, and tells apart rows that share an id but differ
     in their text or in the other ``content`` columns. Its fields are nullable, as they are once
-    stored: a join would otherwise cast the key, and a window on it shuffle the texts again.
+    stored, so that a join with a staged table needs no cast.
     """
     return F.struct("doc_id", F.xxhash64("text", *content)).cast(_KEY_TYPE).alias("doc")
 

@@ -4,7 +4,7 @@ A source whose target is 1.4 times its size gives each document once, and a seco
 0.4. The cube method decides those chances so that the source's totals of words and of documents
 both come out as expected. It flies in blocks of bounded size, however large a source is. The two
 documents that a block may leave open meet those of other blocks in a further flight, until two per
-source remain to be landed. Only ids and sizes are shuffled for this.
+source remain to be landed. Only ids and sizes are shuffled for this, and repeated rows fly as one.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm import cube
 from lapsewatch.llm.arrays import utf8_texts
-from lapsewatch.llm.frames import document_key, settle, whole_row
+from lapsewatch.llm.copies import share_copies, take_copies
+from lapsewatch.llm.frames import document_key, settle
 from lapsewatch.operators.skew import salted_join
 
 # A draw that misses its target by more than this share is tried again.
@@ -71,23 +72,15 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     any other. The result depends on the rows and the recipe alone, not on their partitioning.
     """
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    drawn = _draw(docs, recipe)
+    sized = _sized(docs)
+    drawn = share_copies(sized.select("doc"), _draw(sized, recipe))
     return drawn.select("doc.doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows of ``docs``, unchanged, each as many times as :func:`plan_mix` takes it."""
-    copies = _draw(docs, recipe).groupBy("doc").agg(F.sum("copies").alias("copies"))
-    alike = Window.partitionBy("doc").orderBy("doc")
-    numbered = docs.select(document_key("source"), whole_row()).withColumns(
-        {"row_no": F.row_number().over(alike), "rows": F.count("*").over(alike)}
-    )
-    return (
-        numbered.join(copies, "doc")
-        .where("row_no <= copies")
-        .select("row", F.explode(F.sequence("row_no", "copies", "rows")))
-        .select("row.*")
-    )
+    decisions = _draw(_sized(docs), recipe).select("doc", "n_rows", "copies")
+    return take_copies(docs, decisions, "source")
 
 
 def source_targets(sources: DataFrame, total_share: float, max_epochs: int) -> DataFrame:
@@ -108,12 +101,16 @@ def source_targets(sources: DataFrame, total_share: float, max_epochs: int) -> D
         level = next_level
 
 
-def _draw(docs: DataFrame, recipe: Recipe) -> DataFrame:
+def _sized(docs: DataFrame) -> DataFrame:
     @F.arrow_udf("bigint")
     def count_words(texts: pa.Array) -> pa.Array:
         return pa.array((len(text.split()) for text in utf8_texts(texts)), pa.int64())
 
-    sized = settle(docs.select(document_key("source"), "source", count_words("text").alias("size")))
+    return settle(docs.select(document_key("source"), "source", count_words("text").alias("size")))
+
+
+def _draw(sized: DataFrame, recipe: Recipe) -> DataFrame:
+    """One row per ``doc``, with the ``copies`` that its ``n_rows`` rows give together."""
     sources = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.ceil(F.count("*") / recipe.block_rows).alias("blocks")
     )
@@ -123,14 +120,16 @@ def _draw(docs: DataFrame, recipe: Recipe) -> DataFrame:
     # Wrapped in a struct, a null source joins like any other.
     stratum = F.struct("source").alias("stratum")
     lookup = targets.select(stratum, "source_size", "target", "blocks")
-    epochs = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    undecided = salted_join(sized.select("*", stratum), lookup, "stratum", spread_by="doc").select(
+    units = sized.groupBy(*sized.columns).agg(F.count("*").alias("n_rows")).select("*", stratum)
+    expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) * F.col("n_rows")
+    undecided = salted_join(units, lookup, "stratum", spread_by="doc").select(
         *sized.columns,
+        "n_rows",
         "source_size",
         "target",
         "blocks",
-        F.floor(epochs).alias("certain"),
-        (epochs - F.floor(epochs)).alias("chance"),
+        F.floor(expected).alias("certain"),
+        (expected - F.floor(expected)).alias("chance"),
         F.xxhash64("doc", F.lit(recipe.seed)).alias("lot"),
     )
     decided = _decide(undecided, sources.agg(F.max("blocks")).first()[0] or 1, recipe)

@@ -14,11 +14,12 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import utf8_texts
-from lapsewatch.llm.frames import document_key, settle, shuffle_partitions, whole_row
+from lapsewatch.llm.copies import take_copies
+from lapsewatch.llm.frames import document_key, settle, shuffle_partitions
 from lapsewatch.llm.vantage_tree import VantageTree
 from lapsewatch.operators.components import connected_components
 from lapsewatch.operators.skew import salted_join
@@ -50,14 +51,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each of the :func:`near_duplicate_groups`: that with the smallest id."""
     grouped = _with_leaders(docs, shingle_words, max_distance, shard_size)
-    leaders = grouped.where("doc = leader.doc").select("doc")
-    return (
-        docs.select(document_key(), whole_row())
-        .join(leaders, "doc", "left_semi")
-        .withColumn("copy_no", F.row_number().over(Window.partitionBy("doc").orderBy("doc")))
-        .where("copy_no = 1")
-        .select("row.*")
-    )
+    leads = F.max(F.col("doc") == F.col("leader.doc")).cast("bigint")
+    decisions = grouped.groupBy("doc").agg(F.count("*").alias("n_rows"), leads.alias("copies"))
+    return take_copies(docs, decisions)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -130,7 +126,8 @@ def _with_leaders(
     group_leaders = linked.groupBy("label").agg(F.min("leader").alias("leader"))
     leaders = salted_join(linked.drop("leader"), group_leaders, "label", spread_by="fingerprint")
     leaders = leaders.unionByName(labelled.where("label IS NULL")).drop("label")
-    return salted_join(rows, leaders, "fingerprint", spread_by="doc")
+    rows = rows.withColumn("place", F.xxhash64("doc", F.spark_partition_id()))
+    return salted_join(rows, leaders, "fingerprint", spread_by="place").drop("place")
 
 
 def _shard_tree(distinct: DataFrame, shard_size: int) -> VantageTree:

@@ -22,7 +22,8 @@ ODD_TEXTS = [
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "row doc content fingerprint leader copy_no leaks verdict kept score size copies weight target "
-    "chance lot block line lines key digest shard tie found host path rule payload refers_to"
+    "chance lot block line lines key digest shard tie found host path rule payload refers_to "
+    "origin place n_rows row_no before unnamed earlier col"
 ).split()
 
 

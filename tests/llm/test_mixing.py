@@ -89,5 +89,12 @@ def test_odd_rows_and_a_hot_source_over_several_levels_of_blocks(spark):
     assert Counter(map(tuple, mixed.select("doc_id", "source").collect())) == Counter(wanted)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_flood_of_one_row_is_balanced_like_other_documents(spark):
+    rows = [(n, "w " * (n % 9 + 1), "abc"[n % 3]) for n in range(900)] + [(1, "x y", "c")] * 701
+    docs = spark.createDataFrame(rows, COLUMNS).repartition(6)
+    assert_balanced(plan_mix(docs, queries.TRAINING_MIX).collect(), rows)
+
+
 def test_no_documents(spark):
     assert mix_sources(spark.createDataFrame([], COLUMNS), queries.TRAINING_MIX).count() == 0
