@@ -37,7 +37,10 @@ INDEX_ENTRY = np.dtype(
 _MAGIC = b"TOKIDX01"
 _HEADER = "<8s32sB"
 _MANIFEST = "shard int, name string, first_id bigint, last_id bigint, n_tokens bigint"
+_FRAMES = "doc_id bigint, tie bigint, shard int, n_tokens bigint, frame binary"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+# The order of a store. A row's input partition comes last, so cuts can fall between equal rows.
+_PLACE = np.dtype([("unnamed", "?"), ("doc_id", "<i8"), ("tie", "<i8"), ("origin", "<i4")])
 _TOKENS_AT_ONCE = 2**20
 _SAMPLE_CHARS = 2048
 _SAMPLED_PER_SHARD = 32
@@ -58,7 +61,7 @@ def write_token_store(
 
     The dictionary is trained on excerpts of at most ``dictionary_docs`` documents; it affects only
     the size of the store. Texts are encoded and compressed where they are read, so only frames are
-    shuffled, into shards of at most about ``shard_docs`` documents.
+    shuffled, into shards of at most about ``shard_docs`` documents, however many share an id.
 
     A null text is empty, and so holds just the end id. Rows that share an id are all stored, in the
     order of a hash of their text, and rows without an id come last. No rows give no shards.
@@ -79,7 +82,10 @@ def write_token_store(
     with storage.create(f"{folder}/dictionary.zdict") as file:
         file.write(dictionary)
     header = struct.pack(_HEADER, _MAGIC, hashlib.sha256(dictionary).digest(), id_bytes)
-    cuts = _shard_cuts(docs, count, max(math.ceil(count / shard_docs), shuffle_partitions(docs)))
+    placed = docs.withColumns(
+        {"unnamed": F.isnull("doc_id"), "tie": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    )
+    cuts = _shard_cuts(placed, count, max(math.ceil(count / shard_docs), shuffle_partitions(docs)))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(dictionary)
@@ -89,9 +95,9 @@ def write_token_store(
             for ids in encoder.encode(batch["text"]):
                 lengths.append(len(ids) + 1)
                 frames.append(compressor.compress(serialise(ids)))
-            shards = np.searchsorted(cuts, batch["doc_id"].fill_null(2**63 - 1).to_numpy(), "right")
+            shards = np.searchsorted(cuts, _places(batch), "right")
             yield (
-                batch.drop_columns("text")
+                batch.select(["doc_id", "tie"])
                 .append_column("shard", pa.array(shards, pa.int32()))
                 .append_column("n_tokens", pa.array(lengths, pa.int64()))
                 .append_column("frame", pa.array(frames, pa.binary()))
@@ -103,8 +109,7 @@ def write_token_store(
             yield _write_shard(folder, shard, header, members)
 
     (
-        docs.withColumn("tie", F.xxhash64("text"))
-        .mapInArrow(compress, "doc_id bigint, tie bigint, shard int, n_tokens bigint, frame binary")
+        placed.mapInArrow(compress, _FRAMES)
         .repartitionById(len(cuts) + 1, "shard")
         .sortWithinPartitions(F.asc_nulls_last("doc_id"), "tie")
         .mapInArrow(write_shards, _MANIFEST)
@@ -134,7 +139,7 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
 def read_document(spark: SparkSession, folder: str, doc_id: int) -> np.ndarray:
     """The ids of the first document stored under ``doc_id``, from one index and one frame."""
     covers_it = F.lit(doc_id).between(F.col("first_id"), F.col("last_id"))
-    for row in _manifest(spark, folder).where(covers_it).take(1):
+    for row in _manifest(spark, folder).where(covers_it).orderBy("shard").take(1):
         shard = _Shard(folder, row.name)
         entries = shard.entries[shard.entries["has_id"] & (shard.entries["doc_id"] == doc_id)]
         if len(entries):
@@ -198,12 +203,18 @@ def _train_dictionary(samples: list[bytes], size: int, level: int) -> bytes:
         return bytes(8) + b"".join(samples)[: size - 8]
 
 
-def _shard_cuts(docs: DataFrame, count: int, shards: int) -> np.ndarray:
-    """Ids that cut the documents into ranges of about equal count, from a few ids per shard."""
-    one_in = max(count // (shards * _SAMPLED_PER_SHARD), 1)
-    sample = docs.select("doc_id").dropna().where(F.xxhash64("doc_id") % one_in == 0).distinct()
-    ids = np.sort(sample.toArrow()["doc_id"].to_numpy())
-    return np.unique(ids[np.arange(1, shards) * len(ids) // shards]) if len(ids) else ids
+def _shard_cuts(placed: DataFrame, count: int, shards: int) -> np.ndarray:
+    """Places that cut the documents into ranges of about equal count, from a few rows per shard."""
+    fraction = min(shards * _SAMPLED_PER_SHARD / max(count, 1), 1.0)
+    drawn = np.sort(_places(placed.select(*_PLACE.names).sample(fraction, seed=0).toArrow()))
+    return np.unique(drawn[np.arange(1, shards) * len(drawn) // shards]) if len(drawn) else drawn
+
+
+def _places(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    places = np.empty(len(rows), _PLACE)
+    for name in _PLACE.names:
+        places[name] = rows[name].cast(pa.int64()).fill_null(0).to_numpy()
+    return places
 
 
 def _write_shard(folder: str, shard: int, header: bytes, rows: Iterable[dict]) -> pa.RecordBatch:

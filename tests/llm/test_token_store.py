@@ -1,6 +1,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lapsewatch.llm import queries, token_encoder
@@ -69,6 +71,23 @@ def test_odd_rows_round_trip_in_wide_ids(spark, tokenizer_path, tmp_path):
         write_token_store(docs, folder, tokenizer_path, end_id=0)
 
 
+def test_floods_of_one_row_one_id_and_no_id_fill_many_shards(spark, tokenizer_path, tmp_path):
+    docs = spark.range(0, 1800, 1, 12).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 5 WHEN 1 THEN 7 END AS doc_id",
+        "IF(id % 3 = 0, 'the same', string(id)) AS text",
+    )
+    write_token_store(docs, str(tmp_path), tokenizer_path, end_id=0, shard_docs=150)
+    stored = read_token_store(spark, str(tmp_path)).selectExpr("*", "spark_partition_id() shard")
+    stored = sorted(stored.collect(), key=lambda row: row.start)
+    assert max(Counter(row.shard for row in stored).values()) <= 300
+
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).collect()
+    ids = [own + [0] for own in plain_ids(tokenizer_path, [row.text for row in ordered])]
+    assert [row.doc_id for row in stored] == [row.doc_id for row in ordered]
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in stored] == ids
+    assert read_document(spark, str(tmp_path), 7).tolist() == ids[600]
+
+
 def test_another_dictionary_is_refused(spark, tokenizer_path, tmp_path):
     write_token_store(documents(spark, [(1, "a b")]), str(tmp_path), tokenizer_path, end_id=0)
     (tmp_path / "dictionary.zdict").write_bytes(b"damaged on purpose")
