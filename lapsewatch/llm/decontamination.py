@@ -1,17 +1,19 @@
 """Finding and dropping documents that hold passages of a benchmark, verbatim or lightly edited.
 
 The benchmark is indexed in blocks of bounded size. Each block goes to all tasks and is held against
-every whole text in one pass, so no document is ever shuffled.
+every whole text in one pass. With one block no document is shuffled. With more, each earlier pass
+stores only the leaks that it found, and these meet the documents in a single join.
 """
 
 import math
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import text_slices, utf8_texts
-from lapsewatch.llm.frames import settle, whole_row
+from lapsewatch.llm.frames import document_key, settle, whole_row
 from lapsewatch.llm.qgram_filter import MatchRule, PassageIndex
 
 BLOCK_CHARS = 1_000_000
@@ -54,13 +56,23 @@ def _with_leaks(
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").where("text IS NOT NULL")
     items = items.distinct()
     blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars)
-    rows = docs.select(whole_row(), F.array().cast(_LEAKS).alias("leaks"))
-    for block in range(blocks):
-        if block:
-            rows = settle(rows)
+    no_leaks = F.array().cast(_LEAKS)
+
+    def leaks_of(block: int) -> Column:
         members = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).collect()
-        rows = rows.withColumn("leaks", F.concat("leaks", _leaks(F.col("row.text"), members, rule)))
-    return rows.withColumn("leaks", F.sort_array("leaks"))
+        return _leaks(F.col("text"), members, rule)
+
+    def stored_leaks_of(block: int) -> DataFrame:
+        return settle(docs.select(document_key(), F.explode(leaks_of(block)).alias("leak")))
+
+    leaks = leaks_of(blocks - 1) if blocks else no_leaks
+    rows = docs.select(document_key(), whole_row(), leaks.alias("leaks"))
+    if blocks > 1:
+        earlier = reduce(DataFrame.union, map(stored_leaks_of, range(blocks - 1)))
+        earlier = settle(earlier.groupBy("doc").agg(F.collect_set("leak").alias("earlier")))
+        both = F.concat("leaks", F.coalesce("earlier", no_leaks))
+        rows = rows.join(earlier, "doc", "left").withColumn("leaks", both)
+    return rows.select("row", F.sort_array(F.array_distinct("leaks")).alias("leaks"))
 
 
 def _leaks(text: Column, items: list[Row], rule: MatchRule) -> Column:

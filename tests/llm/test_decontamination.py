@@ -10,6 +10,7 @@ from tests.llm.corpus import (
     documents,
     edit_costs,
     edited,
+    in_any_order,
     prose,
     sample_table,
     with_clashing_columns,
@@ -82,6 +83,19 @@ def test_odd_rows_on_both_sides_in_several_blocks(spark):
     assert clean.collect() == docs.where("doc_id < 22").collect()
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_the_size_of_a_block_changes_no_result(spark):
+    items = [(number, prose(number, 20)) for number in range(6)]
+    rows = [*items, (6, " ".join(text for _, text in items)), (7, prose(7, 50)), (None, None)]
+    docs, items = with_clashing_columns(documents(spark, rows * 2)), benchmark(spark, items)
+    whole, split = (find_contamination(docs, items, block_chars=n).collect() for n in (10**6, 250))
+    assert in_any_order(split) == in_any_order(whole)
+    assert [len(row.leaks) for row in split if row.doc_id == 6] == [6, 6]
+
+    clean = drop_contaminated(docs, items, block_chars=250).collect()
+    assert in_any_order(clean) == in_any_order(docs.where("doc_id = 7 OR text IS NULL").collect())
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, prose(1, 30))]), benchmark(spark, [(1, prose(1, 30))])
     assert find_contamination(docs.limit(0), items).count() == 0
