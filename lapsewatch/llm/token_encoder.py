@@ -57,6 +57,13 @@ class TokenEncoder:
             else:
                 yield from (np.array(self._ids(text), np.uint32) for text in values)
 
+    def close(self) -> None:
+        """Give all memory back to the system, since a task's Python worker outlives the task."""
+        self._forget()
+        del self.tokenizer
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
     def _encode_by_pieces(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         data = b"".join(texts)
         text_bounds = np.cumsum([0, *map(len, texts)])

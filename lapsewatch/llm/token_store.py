@@ -102,6 +102,7 @@ def write_token_store(
                 .append_column("n_tokens", pa.array(lengths, pa.int64()))
                 .append_column("frame", pa.array(frames, pa.binary()))
             )
+        encoder.close()
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
