@@ -6,6 +6,7 @@ distinct piece be encoded once. The ids are exactly those of the whole text. Any
 given whole texts.
 """
 
+import codecs
 import json
 from collections.abc import Iterator
 from itertools import chain, pairwise
@@ -14,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from lapsewatch.llm.arrays import text_slices, utf8_texts
@@ -22,6 +24,9 @@ _SLICE_BYTES = 2**21
 _MAX_REMEMBERED_BYTES = 2**23
 _PIECES_PER_CALL = 200
 _BLANKS, _PUNCTUATION = b" \n", b".,!"
+_WORDS_PER_CALL = 32
+# Latin letters after at most one space, which a byte-level tokenizer never splits before merging.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 
 
 class TokenEncoder:
@@ -36,6 +41,7 @@ class TokenEncoder:
         self.tokenizer.no_padding()
         vocabulary = self.tokenizer.get_vocab()
         self.by_pieces = _is_plain_byte_level(self.tokenizer, vocabulary)
+        self.separator_id = _separator_id(self.tokenizer, vocabulary)
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._forget()
@@ -81,7 +87,10 @@ class TokenEncoder:
     def _look_up(self, pieces: pa.Array) -> pa.Array:
         if self.known_pieces.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(pieces, self.known_pieces).fill_null(-1).to_numpy().copy()
+        # A lookup hashes its second argument anew, so that is the smaller side.
+        met = pc.index_in(self.known_pieces, pieces).fill_null(-1).to_numpy()
+        places = np.full(len(pieces), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
         new = pieces.filter(places < 0)
         places[places < 0] = len(self.known_pieces) + np.arange(len(new))
         self.known_pieces = pa.concat_arrays([self.known_pieces, new])
@@ -89,6 +98,27 @@ class TokenEncoder:
         return self.known_ids.take(places)
 
     def _encode_new(self, pieces: pa.Array) -> pa.Array:
+        if self.separator_id is None:
+            return self._split_and_merge(pieces)
+        plain = pc.match_substring_regex(pieces.cast(pa.large_string()), _PLAIN_WORD)
+        plain = plain.to_numpy(zero_copy_only=False)
+        parts = [self._merge(pieces.filter(plain)), self._split_and_merge(pieces.filter(~plain))]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(~plain, kind="stable")))
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        """Plain words skip the costly splitting, and are kept apart by zero bytes instead."""
+        merger, symbols = Tokenizer(self.tokenizer.model), _byte_symbols()
+        words, ids = words.to_numpy(zero_copy_only=False).tolist(), []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            joined = b"\0".join(words[start : start + _WORDS_PER_CALL]) + b"\0"
+            text, _ = codecs.charmap_decode(joined, "strict", symbols)
+            ids += merger.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ids = np.array(ids, np.uint32)
+        ends = np.flatnonzero(ids == self.separator_id)
+        offsets = np.concatenate([[0], ends - np.arange(len(ends))])
+        return pa.LargeListArray.from_arrays(offsets, np.delete(ids, ends))
+
+    def _split_and_merge(self, pieces: pa.Array) -> pa.Array:
         """Pieces that meet at a safe cut share a call, whose ids are parted by their lengths."""
         data = b"".join(pieces.to_numpy(zero_copy_only=False))
         bounds = np.concatenate([[0], np.cumsum(pc.binary_length(pieces).to_numpy())])
@@ -127,6 +157,24 @@ def _is_plain_byte_level(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bo
     )
 
 
+def _separator_id(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> int | None:
+    """The id of the zero byte, if merges alone decide a word's ids and none takes in that byte."""
+    model, zero = tokenizer.model, _byte_symbols()[0]
+    separates = (
+        isinstance(model, BPE)
+        and not (model.ignore_merges or model.dropout)
+        and not any(zero in token for token in vocabulary if token != zero)
+        and not any(t.content.isalpha() for t in tokenizer.get_added_tokens_decoder().values())
+    )
+    return vocabulary.get(zero) if separates else None
+
+
+def _byte_symbols() -> str:
+    """The character that stands for each byte: itself if visible, else the next from U+0100."""
+    alphabet, spare = set(ByteLevel.alphabet()), iter(range(256, 512))
+    return "".join(chr(byte if chr(byte) in alphabet else next(spare)) for byte in range(256))
+
+
 def _safe_cuts(text: bytes) -> np.ndarray:
     """For each offset up to the text's length, whether its bytes prove that no token spans it."""
     data = np.frombuffer(text, np.uint8)
