@@ -2,9 +2,10 @@
 
 A passage of ``m`` characters that occurs with ``k`` edits still shares ``m + 1 - q * (k + 1)`` of
 its q-grams with the text, all on ``k + 1`` neighbouring diagonals. Hits are counted in bands of
-diagonals that overlap by half and are wide enough for one band to hold them all, so the filter
-loses no occurrence. Only bands that reach the bound are aligned (Rasmussen, Stoye and Myers,
-"Efficient q-gram filters for finding all epsilon-matches over a given length", 2006).
+diagonals that overlap by half and are wide enough for one band to hold them all, and within a band
+in a window that slides over the item, so the filter loses no occurrence at any offset. Only windows
+that reach the bound are aligned (Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding
+all epsilon-matches over a given length", 2006).
 """
 
 import unicodedata
@@ -20,16 +21,19 @@ _TEXT_END = 0
 _BASIC_PLANE = 0x10000
 _HITS_AT_ONCE = 2**20
 _BANDS_AT_ONCE = 2**12
+_OFFSET_BITS = 32
+_OFFSET_MASK = 2**_OFFSET_BITS - 1
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """What counts as a leak of a benchmark item.
 
-    Case is ignored, and every run of white space and punctuation reads as one space. An item is
-    cut into passages of ``passage_chars`` that overlap by half; a shorter item is one passage, and
-    one below ``min_chars`` is too short to be evidence. A passage may be ``error_rate`` times its
-    length in edits away from the text, or as many as still leave it one whole q-gram.
+    Case is ignored, and every run of white space and punctuation reads as one space. Any
+    ``passage_chars`` consecutive characters of an item are a passage; a shorter item is one
+    passage, and one below ``min_chars`` is too short to be evidence. A passage may be
+    ``error_rate`` times its length in edits away from the text, or as many as still leave it one
+    whole q-gram.
     """
 
     passage_chars: int = 80
@@ -47,42 +51,33 @@ class MatchRule:
         """How many edits a passage of this length may have."""
         return min(int(length * self.error_rate + 1e-9), length // self.q - 1)
 
-    def passage_starts(self, length: int) -> list[int]:
-        """Where the passages of an item of this length start."""
-        last = max(length - self.passage_chars, 0)
-        return [*range(0, last, self.passage_chars // 2), last] if length >= self.min_chars else []
-
 
 class PassageIndex:
-    """The q-grams of some items' passages, in a hash table whose clashes can only add hits."""
+    """The q-grams of some items by offset, in a hash table whose clashes can only add hits."""
 
     def __init__(self, items: Sequence[str], rule: MatchRule):
         self.rule = rule
         self.folding = _folding_table()
         self.slack = rule.budget(rule.passage_chars)
         self.band_bits = self.slack.bit_length()
-        passages, owners = [], []
-        for number, item in enumerate(items):
-            codes = self._fold([item])[0][:-1]
-            codes = codes[:-1] if len(codes) and codes[-1] == _SPACE else codes
-            starts = rule.passage_starts(len(codes))
-            passages += [codes[start : start + rule.passage_chars] for start in starts]
-            owners += [number] * len(starts)
-        self.item = np.array(owners, int)
-        self.length = np.array([len(passage) for passage in passages], int)
+        folded = (self._fold([item])[0][:-1] for item in items)
+        folded = [codes[:-1] if len(codes) and codes[-1] == _SPACE else codes for codes in folded]
+        sizes = np.array([len(codes) for codes in folded], int)
+        # The items lie end to end, and a passage is known by the offset at which it starts.
+        self.codes = np.concatenate([*folded, np.zeros(rule.passage_chars, np.uint32)])
+        self.length = np.minimum(sizes, rule.passage_chars)
+        self.first_passage = np.cumsum(sizes) - sizes
+        self.last_passage = self.first_passage + sizes - self.length
         self.budget = np.array([rule.budget(length) for length in self.length], int)
         self.min_hits = self.length + 1 - rule.q * (self.budget + 1)
-        self.codes = np.zeros((len(passages), rule.passage_chars), np.uint32)
-        for row, passage in zip(self.codes, passages):
-            row[: len(passage)] = passage
-        self._index_grams()
-
-    def _index_grams(self) -> None:
-        width = self.rule.passage_chars
-        places = expand_ranges(np.arange(len(self.codes)) * width, self.length - self.rule.q + 1)
-        self.slot_bits = min(len(places).bit_length() + 4, 23)
-        slots = self._slots(self.codes.ravel())[places]
-        self.gram_passage, self.gram_offset = np.divmod(places[np.argsort(slots)], width)
+        evidence = sizes >= rule.min_chars
+        self.fewest_hits = self.min_hits[evidence].min(initial=rule.passage_chars)
+        self._index_grams(expand_ranges(self.first_passage[evidence], sizes[evidence] - rule.q + 1))
+
+    def _index_grams(self, offsets: np.ndarray) -> None:
+        self.slot_bits = min(len(offsets).bit_length() + 4, 23)
+        slots = self._slots(self.codes)[offsets]
+        self.gram_offset = offsets[np.argsort(slots)]
         sizes = np.bincount(slots, minlength=2**self.slot_bits)
         self.slot_used = sizes > 0
         self.slot_start = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
@@ -93,18 +88,17 @@ class PassageIndex:
         ``end`` is the offset, in characters of the original text, at which the occurrence stops.
         """
         codes, origins, text_ends = self._fold(texts)
-        for passages, diagonals in self._candidate_bands(codes):
-            bands, owners = _texts_touched(diagonals, self._span(passages), text_ends)
-            for block in range(0, len(bands), _BANDS_AT_ONCE):
-                band = bands[block : block + _BANDS_AT_ONCE]
-                text = owners[block : block + _BANDS_AT_ONCE]
-                first = np.where(text > 0, text_ends[text - 1] + 1, 0)
+        for hits in self._band_hits(codes):
+            for items, passages, diagonals in self._candidates(hits):
+                band, text = _texts_touched(diagonals, self._span(items), text_ends)
+                item = items[band]
+                first, end = np.where(text > 0, text_ends[text - 1] + 1, 0), text_ends[text]
                 edits, last = self._align(
-                    codes, passages[band], diagonals[band], first, text_ends[text]
+                    codes, passages[band], self.length[item], diagonals[band], first, end
                 )
                 before = np.where(text > 0, origins[text_ends[text - 1]], -1)
-                found = np.stack([text, self.item[passages[band]], edits, origins[last] - before])
-                yield from map(tuple, found.T[edits <= self.budget[passages[band]]].tolist())
+                found = np.stack([text, item, edits, origins[last] - before])
+                yield from map(tuple, found.T[edits <= self.budget[item]].tolist())
 
     def _fold(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The texts end to end in compared form, each code's origin, and where each text ends."""
@@ -120,40 +114,50 @@ class PassageIndex:
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         return window_hashes(codes, self.rule.q) >> (32 - self.slot_bits)
 
-    def _span(self, passages: np.ndarray) -> np.ndarray:
-        """How many characters of text a band of each passage covers."""
-        return self.length[passages] + (2 << self.band_bits)
+    def _span(self, items: np.ndarray) -> np.ndarray:
+        """How many characters of text a band of a passage of each item covers."""
+        return self.length[items] + (2 << self.band_bits)
 
-    def _candidate_bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of each band with enough hits, a stretch at a time."""
+    def _band_hits(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """The distinct hits in order, a stretch at a time, each as its band above its offset."""
         slots = self._slots(codes)
         places = np.flatnonzero(self.slot_used.take(slots))
         slots = slots[places].astype(np.intp)
         starts = self.slot_start[slots]
         sizes = self.slot_start[slots + 1] - starts
-        lead = 2 * self.rule.passage_chars + (2 << self.band_bits)
         for start, stop in bounded_ranges(sizes, _HITS_AT_ONCE):
             # Stretches overlap by the length of an occurrence, so one of them holds all its hits.
             part = slice(start, stop + self.rule.passage_chars + self.slack)
-            grams = expand_ranges(starts[part], sizes[part])
-            diagonals = np.repeat(places[part] + lead, sizes[part]) - self.gram_offset[grams]
-            halves = np.sort(self.gram_passage[grams] << 32 | diagonals >> self.band_bits)
-            first, after = runs(halves)
-            # A band is two halves, of which one must hold at least half of the hits it needs.
-            heavy = np.flatnonzero(2 * (after - first) >= self.min_hits.min())
-            half, hits = halves[first[heavy]], after[heavy] - first[heavy]
-            bands = []
-            for side in (-1, 1):
-                other = np.clip(heavy + side, 0, len(first) - 1)
-                more = np.where(halves[first[other]] == half + side, after[other] - first[other], 0)
-                bands.append(half[hits + more >= self.min_hits[half >> 32]] + min(side, 0))
-            bands = np.union1d(*bands)
-            yield bands >> 32, ((bands & 0xFFFFFFFF) << self.band_bits) - lead
+            offsets = self.gram_offset[expand_ranges(starts[part], sizes[part])]
+            diagonals = np.repeat(places[part], sizes[part]) - offsets
+            hits = diagonals >> self.band_bits << _OFFSET_BITS | offsets
+            hits = np.sort(np.concatenate([hits, hits - (1 << _OFFSET_BITS)]))
+            yield hits[runs(hits)[0]]
+
+    def _candidates(self, hits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The item, offset and first diagonal of each passage with enough hits in a band."""
+        q, ahead = self.rule.q, hits[self.fewest_hits - 1 :]
+        first = np.flatnonzero(ahead - hits[: len(ahead)] <= self.rule.passage_chars - q)
+        offsets = hits[first] & _OFFSET_MASK
+        bands = hits[first] - offsets
+        items = np.searchsorted(self.first_passage, offsets, side="right") - 1
+        needed = first + self.min_hits[items] - 1
+        # A passage is listed under its first hit, and must reach the last hit that it needs.
+        after_previous = np.where(first > 0, hits[first - 1] - bands + 1, 0)
+        reaching = hits.take(needed, mode="clip") - bands + q - self.length[items]
+        lowest = np.maximum.reduce([after_previous, reaching, self.first_passage[items]])
+        counts = np.minimum(offsets, self.last_passage[items]) + 1 - lowest
+        enough = np.flatnonzero((counts > 0) & (needed < len(hits)))
+        for start, stop in bounded_ranges(counts[enough], _BANDS_AT_ONCE):
+            part = enough[start:stop]
+            hit, passages = np.repeat(part, counts[part]), expand_ranges(lowest[part], counts[part])
+            yield items[hit], passages, passages + (bands[hit] >> _OFFSET_BITS << self.band_bits)
 
     def _align(
         self,
         codes: np.ndarray,
         passages: np.ndarray,
+        lengths: np.ndarray,
         diagonals: np.ndarray,
         text_starts: np.ndarray,
         text_ends: np.ndarray,
@@ -163,12 +167,11 @@ class PassageIndex:
         places = diagonals + np.arange(self.rule.passage_chars + width)[:, None]
         inside = (places >= text_starts) & (places < text_ends)
         region = np.where(inside, codes.take(places, mode="clip"), _TEXT_END)
-        lengths = self.length[passages]
         costs = np.zeros((width, len(passages)), np.int16)
         final = costs.copy()
-        for row, wanted in enumerate(np.ascontiguousarray(self.codes[passages].T)):
+        for row in range(self.rule.passage_chars):
             deleted = costs[1:] + 1
-            costs += region[row : row + width] != wanted
+            costs += region[row : row + width] != self.codes[passages + row]
             np.minimum(costs[:-1], deleted, out=costs[:-1])
             for bit in range(self.band_bits):
                 inserted = 1 << bit

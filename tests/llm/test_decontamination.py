@@ -22,7 +22,8 @@ def benchmark(spark, rows):
 
 
 def fewest_edits(item, text, rule):
-    passages = [item[at : at + rule.passage_chars] for at in rule.passage_starts(len(item))]
+    starts = range(max(len(item) - rule.passage_chars, 0) + 1)
+    passages = [item[at : at + rule.passage_chars] for at in starts if len(item) >= rule.min_chars]
     costs = [(min(edit_costs(part, text, anywhere=True)), len(part)) for part in passages]
     return min((cost for cost, length in costs if cost <= rule.budget(length)), default=None)
 
@@ -54,6 +55,19 @@ def test_the_filter_loses_nothing_that_a_full_alignment_finds(rule, hits_at_once
     assert found == expected and expected
 
 
+@pytest.mark.parametrize("edits", [0, 8, 9])
+def test_an_excerpt_counts_wherever_it_starts_in_the_item(edits):
+    item = "".join(random.Random(1).choices("abcdefghij", k=250))
+    texts = []
+    for start in range(len(item) - 79):
+        excerpt = list(item[start : start + 80])
+        excerpt[7 : 8 * edits : 8] = "x" * edits
+        texts.append(f"zzz{''.join(excerpt)}zzz")
+    found = sorted(PassageIndex(["", item, item[::-1]], MatchRule()).search(texts), reverse=True)
+    closest = {(text, number): (cost, end) for text, number, cost, end in found}
+    assert closest == {(text, 1): (edits, 83) for text in range(len(texts)) if edits <= 8}
+
+
 def test_the_job_finds_every_verbatim_item_and_no_clean_document(spark, sample_dir):
     items = [(row["item_id"], row["text"].lower()) for row in sample_table(sample_dir, "benchmark")]
     texts = {row["doc_id"]: row["text"].lower() for row in sample_table(sample_dir, "documents")}
