@@ -1,93 +1,131 @@
-"""Column expressions for joining strings within a small edit distance, with no Python in tasks.
+"""The parts of a join of strings within an edit budget, with no Python in tasks.
 
 The index keys follow Li, Deng, Wang and Feng, "Pass-Join: a partition-based method for similarity
 joins", 2011. The distance is the bit-parallel recurrence of Wu and Manber, "Fast text searching
-allowing errors", 1992, confined to a band of diagonals.
+allowing errors", 1992, confined to a band of diagonals. Its band must fit one machine word, so
+budgets that grow with the length use Spark's banded ``levenshtein``.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WIDTH_BITS = 3
+_CLASSES_PER_DOUBLING = 4
+_NUMBERED_SEGMENTS = 8
+_CHAR_BYTES = 4
+_TRIPLE_WORDS = [f"triples_{number}" for number in range(16)]
 
 
-def segment_width(length: Column, max_edits: int) -> Column:
-    """The width of the ``max_edits + 1`` segments of a string of this length.
+@dataclass(frozen=True)
+class EditBudget:
+    """Strings may be ``edits`` apart, or ``rate`` times the longer one's length if that is more."""
 
-    It is rounded down to three significant bits. Strings of similar length thereby share one index,
-    and a probe seldom has to look in a second one.
-    """
-    exact = F.greatest(F.floor(length / (max_edits + 1)), F.lit(1)).cast("int")
-    spare_bits = F.greatest(F.floor(F.log2(exact + 0.5)).cast("int") + 1 - _WIDTH_BITS, F.lit(0))
-    return exact - exact % F.call_function("shiftleft", F.lit(1), spare_bits)
+    edits: int
+    rate: float
+
+    def of(self, length: Column) -> Column:
+        """The edits allowed when the longer string has this length."""
+        return F.greatest(F.floor(length * self.rate + 1e-9), F.lit(self.edits)).cast("int")
 
+    def reach(self, length: Column) -> Column:
+        """The length of the longest string that can be close to one of this length."""
+        return F.greatest(F.floor(length / (1 - self.rate) + 1e-6), length + self.edits).cast("int")
 
-def segment_keys(text: Column, length: Column, width: Column, max_edits: int) -> Column:
-    """The keys with which ``text`` probes the index of the strings with segments of ``width``.
 
-    Of ``max_edits + 1`` disjoint segments, some segment ``i`` is unedited and has exactly ``i``
-    edits before it, so it is found shifted by ``i`` at most. The last segment ends the string, and
-    is then not shifted at all. The first ``max_edits + 1`` keys are the unshifted segments: under
-    these, and its own width, a string is indexed itself.
+def with_length_classes(lines: DataFrame, budget: EditBudget) -> DataFrame:
+    """Each row once for the ``length_class`` of its ``length`` and each longer one within reach.
+
+    A class starts at the length ``shortest``, and allows ``edits``, the budget of its longest line.
     """
+    length, number, per = F.col("length"), F.col("length_class"), _CLASSES_PER_DOUBLING
+
+    def class_of(length: Column) -> Column:
+        doublings = F.greatest(F.floor(F.log2((length + 0.5) / per)), F.lit(0)).cast("int")
+        return per * doublings + F.call_function("shiftright", length, doublings)
+
+    def shortest(number: Column) -> Column:
+        doublings = F.greatest((number / per).cast("int") - 1, F.lit(0))
+        return F.call_function("shiftleft", number - per * doublings, doublings)
+
+    classes = F.explode(F.sequence(class_of(length), class_of(budget.reach(length))))
+    return lines.withColumn("length_class", classes).withColumns(
+        {"shortest": shortest(number), "edits": budget.of(shortest(number + 1) - 1)}
+    )
 
-    def key(segment: int, start: Column) -> Column:
-        return F.xxhash64(width, F.lit(segment), F.substring(text, start + 1, width))
 
-    unshifted = [key(segment, width * segment) for segment in range(max_edits)]
-    shifted = [
-        key(segment, width * segment + shift)
-        for segment in range(max_edits)
-        for shift in range(-segment, segment + 1)
-        if shift
-    ]
-    return F.array(*unshifted, key(max_edits, length - width), *shifted)
+def with_segment_keys(lines: DataFrame, min_chars: int) -> DataFrame:
+    """Each ``key`` with which a ``line`` probes a length class, and if it is ``indexed`` under it.
+
+    A line is indexed in its own class, by ``edits + 1`` disjoint segments laid out from both ends.
+    One of them, the ``rank``-th from its end, is unedited and has at most ``rank`` edits on that
+    side, so a close line holds it shifted by no more. Only every ``stride``-th place is probed; in
+    return a segment is indexed by its pieces at ``stride`` consecutive places. Segments far from
+    both ends share their keys, which keeps the probes in proportion to the length.
+    """
+    rank, width, stride, at = map(F.col, ("rank", "width", "stride", "at"))
+    length, segment, edits = map(F.col, ("length", "segment", "edits"))
+    number = F.least(rank, F.lit(_NUMBERED_SEGMENTS))
+    start, piece = rank * width, width - stride + 1
+    first = F.when(rank > _NUMBERED_SEGMENTS, start).otherwise(start - rank)
+    continued = (rank >= _NUMBERED_SEGMENTS) & (segment + 2 <= edits)
+    last = start + F.when(continued, width).otherwise(rank + stride) - 1
+    offset = F.when(segment % 2 == 0, at).otherwise(length - at - piece)
+    return (
+        _with_characters(lines)
+        .withColumn("segment", F.explode(F.sequence(F.lit(0), edits)))
+        .withColumn("rank", F.shiftright(segment, 1))
+        .withColumn("width", (F.greatest("shortest", F.lit(min_chars)) / (edits + 1)).cast("int"))
+        .withColumn("stride", F.least(F.sqrt(2 * number + 1), width / 5 + 1).cast("int"))
+        .withColumn("at", F.explode(F.sequence(first, last)))
+        .withColumn("indexed", (length >= F.col("shortest")) & (at - start).between(0, stride - 1))
+        .where((F.col("indexed") | (at % stride == 0)) & (at + piece <= length))
+        .withColumn("key", F.xxhash64("length_class", segment % 2, number, _piece(offset, piece)))
+    )
 
 
-def projection_keys(text: Column, max_edits: int) -> Column:
+def projection_keys(text: Column, max_edits: Column) -> Column:
     """Hashes of which two strings within ``max_edits`` share at least one.
 
     The alphabet is dealt into ``2 * max_edits + 1`` classes, and each hash covers the string's
     characters of one class. An edit touches two classes at most, so one is left untouched.
     """
     classes = 2 * max_edits + 1
+    numbers = F.sequence(F.lit(0), classes - 1)
 
-    def project(known: Column, number: int) -> Column:
-        return F.xxhash64(F.lit(number), F.filter(known, lambda code: code % classes == number))
+    def project(known: Column, number: Column) -> Column:
+        return F.xxhash64(number, F.filter(known, lambda code: code % classes == number))
 
-    return _let(_codes(text), lambda codes: F.array([project(codes, n) for n in range(classes)]))
+    return _let(_codes(text), lambda codes: F.transform(numbers, lambda n: project(codes, n)))
 
 
-def parity_sketch(text: Column) -> Column:
-    """Bits that flip once per character, in ``singles``, and once per two neighbouring ones."""
+def parity_sketches(lines: DataFrame) -> DataFrame:
+    """Per ``line_id`` a ``sketch``: bits that flip once per character, and per three in a row."""
+    at, single, triple = map(F.col, ("at", "single", "triple"))
 
-    def parities(hashes: Column) -> Column:
-        def flip(bits: Column, hashed: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed))
-
-        return F.aggregate(hashes, F.lit(0).cast("bigint"), flip)
-
-    def sketch(codes: Column) -> Column:
-        padded = F.array_prepend(codes, -1)
-        return _let(
-            F.zip_with(padded, codes, lambda first, second: F.hash(first, second)),
-            lambda pairs: F.struct(
-                parities(codes).alias("singles"),
-                parities(F.filter(pairs, lambda hashed: hashed < 0)).alias("low_pairs"),
-                parities(F.filter(pairs, lambda hashed: hashed >= 0)).alias("high_pairs"),
-            ),
-        )
+    def bit(hashed: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed)
 
-    return _let(_codes(text), sketch)
+    word = F.pmod(F.shiftright(triple, 6), len(_TRIPLE_WORDS))
+    triples = (
+        F.bit_xor(F.when(word == number, bit(triple)).otherwise(0)).alias(name)
+        for number, name in enumerate(_TRIPLE_WORDS)
+    )
+    return (
+        _with_characters(lines)
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
+        .withColumns({"single": F.hash(_piece(at, 1)), "triple": F.hash(_piece(at, 3))})
+        .groupBy("line_id")
+        .agg(F.struct(F.bit_xor(bit(single)).alias("singles"), *triples).alias("sketch"))
+    )
 
 
-def sketches_allow(left: Column, right: Column, length_gap: Column, max_edits: int) -> Column:
+def sketches_allow(left: Column, right: Column, length_gap: Column, max_edits: Column) -> Column:
     """False only if two strings with these sketches must be more than ``max_edits`` apart.
 
-    A replacement flips at most 2 single and 4 pair bits. An insertion or deletion flips one fewer
+    A replacement flips at most 2 single and 6 triple bits. An insertion or deletion flips one fewer
     of each, and there are at least as many of those as the lengths differ.
     """
 
@@ -97,15 +135,24 @@ def sketches_allow(left: Column, right: Column, length_gap: Column, max_edits: i
     return (
         (length_gap <= max_edits)
         & (flipped("singles") + length_gap <= 2 * max_edits)
-        & (flipped("low_pairs") + flipped("high_pairs") + length_gap <= 4 * max_edits)
+        & (sum(map(flipped, _TRIPLE_WORDS), length_gap) <= 6 * max_edits)
+    )
+
+
+def are_close(left: Column, right: Column, budget: EditBudget) -> Column:
+    """Whether the edit distance of two strings is within the budget."""
+    allowed = budget.of(F.greatest(F.length(left), F.length(right)))
+    narrow = banded_distance(left, right, budget.edits)
+    wide = _let(
+        _without_common_ends(left, right),
+        lambda pair: F.call_function("levenshtein", pair[0], pair[1], allowed),
     )
+    return F.when(allowed == budget.edits, narrow.isNotNull()).otherwise(wide >= 0)
 
 
 def banded_distance(left: Column, right: Column, max_edits: int) -> Column:
     """The edit distance of two strings in characters, or null if it exceeds ``max_edits``."""
-    ends_trimmed = _let(
-        _reversed_after_common_start(F.array(left, right)), _reversed_after_common_start
-    )
+    ends_trimmed = _without_common_ends(left, right)
     # A shared first character changes no distance, and keeps an empty string from splitting oddly.
     characters = F.transform(ends_trimmed, lambda text: F.split(F.concat(F.lit("^"), text), ""))
     return _let(characters, lambda pair: _bit_parallel_distance(pair[0], pair[1], max_edits))
@@ -143,6 +190,10 @@ def _bit_parallel_distance(pattern: Column, text: Column, max_edits: int) -> Col
     return F.aggregate(F.transform(text, matches), start.cast("array<int>"), advance, fewest_edits)
 
 
+def _without_common_ends(left: Column, right: Column) -> Column:
+    return _let(_reversed_after_common_start(F.array(left, right)), _reversed_after_common_start)
+
+
 def _reversed_after_common_start(pair: Column) -> Column:
     """Both strings without their common start, which a binary search finds, and reversed."""
 
@@ -161,6 +212,16 @@ def _reversed_after_common_start(pair: Column) -> Column:
     return _let(F.least(F.length(pair[0]), F.length(pair[1])), trim)
 
 
+def _with_characters(lines: DataFrame) -> DataFrame:
+    """Add the ``line`` at a fixed width per character, through a generator so it is made once."""
+    return lines.withColumn("characters", F.explode(F.array(F.encode("line", "UTF-32"))))
+
+
+def _piece(offset: Column, width: Column | int) -> Column:
+    """Some of the ``characters``, at a cost that doesn't grow with the offset."""
+    return F.substring("characters", offset * _CHAR_BYTES + 1, width * _CHAR_BYTES)
+
+
 def _codes(text: Column) -> Column:
     return F.transform(F.split(text, ""), lambda char: F.ascii(char))
 

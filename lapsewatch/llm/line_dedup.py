@@ -1,11 +1,12 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
+"""Removing lines that repeat an earlier line of the corpus, exactly or within an edit budget.
 
-Everything is DataFrame code, and up to the last step of the search only hashes are shuffled:
+Everything is DataFrame code:
 
 1. Equal lines are reduced to their first occurrence.
-2. Each distinct line is indexed under its segments, and probes with its own substrings.
-3. A bucket that many lines share, such as a common opening, is split by projections of the whole
-   line, of which any two close lines must share one.
+2. Each distinct line is indexed under its segments in its length class, and probes with its own
+   substrings. Of buckets that hold the same lines, one is enough.
+3. Where few edits are allowed, a bucket that many lines share, such as a common opening, is split
+   by projections of the whole line, of which any two close lines must share one.
 4. Each line is held against the earlier lines of its buckets, first by a sketch of a few words and
    then by banded edit distance. A bucket that is still large is searched a few tiles at a time, and
    a line stops at its first match, so a large group of close lines is never paired in full.
@@ -13,37 +14,49 @@ Everything is DataFrame code, and up to the last step of the search only hashes
 None of these steps can lose a close pair.
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.edit_join import (
-    banded_distance,
-    parity_sketch,
+    EditBudget,
+    are_close,
+    parity_sketches,
     projection_keys,
-    segment_keys,
-    segment_width,
     sketches_allow,
+    with_length_classes,
+    with_segment_keys,
 )
 from lapsewatch.llm.frames import document_key, settle
 from lapsewatch.operators.skew import salted_join
 
 _MAX_EDITS = 15
+_MAX_ERROR_RATE = 0.25
+# With more edits, a projection has too few characters to tell lines apart.
+_PROJECTED_EDITS = 4
+_PASS_CHARS = 20_000_000
+_MAX_PASSES = 12
 _SEARCH_GROWTH = 16
 _VISIBLE_CHARACTER = r"[^\x20\x09-\x0D]"
 
 
 def remove_repeated_lines(
-    docs: DataFrame, max_edits: int = 2, min_chars: int = 20, bucket_lines: int = 16
+    docs: DataFrame,
+    max_edits: int = 2,
+    min_chars: int = 20,
+    bucket_lines: int = 16,
+    error_rate: float = 0.0,
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_lines``, ``n_removed``, ``removed`` and ``text``.
 
     Lines end at ``\\n`` and are numbered from 0. A line is removed if one in a document with a
     smaller id, or higher up in the same document, is at most ``max_edits`` character edits away,
-    judged on the input. Lines under ``min_chars`` must be equal to match. ``removed`` lists the
-    numbers of the lines that went, and ``text`` is the rest. A bucket of more than ``bucket_lines``
-    lines is split further, which doesn't change the result.
+    or ``error_rate`` times the length of the longer of the two if that is more, judged on the
+    input. Lines under ``min_chars`` must be equal to match. ``removed`` lists the numbers of the
+    lines that went, and ``text`` is the rest. A bucket of more than ``bucket_lines`` lines is split
+    further, which doesn't change the result.
 
     Blank lines always stay. A null text stays null and has no lines. Wholly repeated rows are one
     document and each get its result; other rows that share an id are ordered by a hash of their
@@ -51,76 +64,98 @@ def remove_repeated_lines(
     """
     if not 0 <= max_edits <= _MAX_EDITS or min_chars <= max_edits:
         raise ValueError(f"expected 0 <= max_edits <= {_MAX_EDITS} and min_chars > max_edits")
+    if not 0 <= error_rate <= _MAX_ERROR_RATE:
+        raise ValueError(f"expected 0 <= error_rate <= {_MAX_ERROR_RATE}")
     docs = docs.select(document_key(), "text")
-    lines = settle(_hashed_lines(docs, max_edits, min_chars))
-    firsts = lines.groupBy("digest").agg(F.min(F.struct("place", "length", "keys")).alias("first"))
-    firsts = settle(firsts.select("first.*", F.monotonically_increasing_id().alias("line_id")))
-    near = _near_repeats(docs, firsts, max_edits, bucket_lines)
+    firsts = settle(_distinct_lines(docs))
+    near = _near_repeats(firsts, EditBudget(max_edits, error_rate), min_chars, bucket_lines)
 
     staying = firsts.join(near, "line_id", "left_anti").select("place.*")
     staying = settle(staying.groupBy("doc").agg(F.collect_list("line_no").alias("staying")))
     return _rebuild(docs.join(staying.hint("shuffle_hash"), "doc", "left"))
 
 
-def _hashed_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """The ``place``, ``digest``, ``length`` and index ``keys`` of each line that isn't blank."""
-    line, length = F.col("line"), F.col("length")
-    lines = (
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """Each ``line`` that isn't blank, with its first ``place``, ``length`` and a ``line_id``."""
+    return (
         docs.where("doc.doc_id IS NOT NULL")
         .select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(line.rlike(_VISIBLE_CHARACTER))
-        .withColumn("length", F.length(line))
-        .withColumn("width", segment_width(length, max_edits))
-        .withColumn("narrower", segment_width(length - max_edits, max_edits))
-    )
-    own = segment_keys(line, length, F.col("width"), max_edits)
-    both = F.concat(own, segment_keys(line, length, F.col("narrower"), max_edits))
-    keys = F.when(F.col("width") == F.col("narrower"), own).otherwise(both)
-    return lines.select(
-        F.struct("doc", "line_no").alias("place"),
-        F.array(F.xxhash64(line), F.xxhash64(length, line)).alias("digest"),
-        length,
-        F.when(length >= min_chars, keys).alias("keys"),
+        .where(F.col("line").rlike(_VISIBLE_CHARACTER))
+        .groupBy("line")
+        .agg(F.min(F.struct("doc", "line_no")).alias("place"))
+        .withColumns({"length": F.length("line"), "line_id": F.monotonically_increasing_id()})
     )
 
 
 def _near_repeats(
-    docs: DataFrame, firsts: DataFrame, max_edits: int, bucket_lines: int
+    firsts: DataFrame, budget: EditBudget, min_chars: int, bucket_lines: int
 ) -> DataFrame:
     """The ``line_id`` of each distinct line that is close to an earlier one."""
-    keys = F.posexplode("keys").alias("key_no", "key")
-    entries = firsts.select("line_id", "place.doc.doc_id", "length", keys)
-    entries = entries.withColumn("indexed", F.col("key_no") <= max_edits).drop("key_no")
-    shared = settle(_in_shared_buckets(entries))
-    texts = settle(_fetch_lines(docs, firsts.join(shared, "line_id", "left_semi")))
-
-    crowded = shared.where(F.col("lines") > bucket_lines)
-    projected = texts.join(crowded, "line_id", "left_semi").select(
-        "line_id", F.explode(projection_keys(F.col("line"), max_edits)).alias("projection")
-    )
-    finer = crowded.join(projected, "line_id").withColumn("key", F.xxhash64("key", "projection"))
-    finer = _in_shared_buckets(settle(finer.select(*entries.columns)))
+    shared = _segment_buckets(firsts.where(F.col("length") >= min_chars), budget, min_chars)
+    texts = settle(firsts.join(shared.select("line_id").distinct(), "line_id", "left_semi"))
+
+    to_split = (F.col("lines") > bucket_lines) & (F.col("edits") <= _PROJECTED_EDITS)
+    crowded = shared.where(to_split)
+    projections = F.explode(projection_keys(F.col("line"), F.col("edits"))).alias("projection")
+    projected = texts.join(crowded.select("line_id", "edits").distinct(), "line_id")
+    finer = crowded.join(projected.select("line_id", "edits", projections), ["line_id", "edits"])
+    finer = finer.withColumn("key", F.xxhash64("key", "projection")).drop("projection", "lines")
+    buckets = shared.where(~to_split).unionByName(_in_shared_buckets(settle(finer)))
+
+    # Tiles are ranges of one hash, so a line meets the same neighbours in buckets that are alike.
     tiles = F.ceil(F.col("lines") / bucket_lines)
-    buckets = shared.where(F.col("lines") <= bucket_lines).unionByName(finer)
-    buckets = buckets.withColumns({"tiles": tiles, "tile": F.pmod(F.xxhash64("line_id"), tiles)})
-    sketches = settle(texts.select("line_id", parity_sketch(F.col("line")).alias("sketch")))
-    return _search_buckets(settle(buckets.join(sketches, "line_id")), texts, max_edits)
+    tile = F.floor(F.pmod(F.xxhash64("line_id"), 2**32) / 2**32 * tiles)
+    buckets = buckets.select("line_id", "key", "indexed", tiles.alias("tiles"), tile.alias("tile"))
+    traits = texts.select("line_id", "place", "length").join(parity_sketches(texts), "line_id")
+    return _search_buckets(settle(buckets.join(traits, "line_id")), texts, budget)
+
+
+def _segment_buckets(lines: DataFrame, budget: EditBudget, min_chars: int) -> DataFrame:
+    """The entries of the lines that share a segment.
+
+    The keys outweigh the text, so a large corpus goes through its length classes in several passes,
+    each of which frees its shuffle files before the next one starts.
+    """
+    chars = lines.agg(F.sum("length")).first()[0] or 1
+    passes = min(math.ceil(chars / _PASS_CHARS), _MAX_PASSES)
+    classed = with_length_classes(lines, budget)
+
+    def buckets_of(number: int) -> DataFrame:
+        keys = with_segment_keys(classed.where(F.col("length_class") % passes == number), min_chars)
+        return settle(_in_shared_buckets(keys.select("line_id", "edits", "key", "indexed")))
+
+    return reduce(DataFrame.union, map(buckets_of, range(passes)))
 
 
 def _in_shared_buckets(entries: DataFrame) -> DataFrame:
-    """The entries that have company under a key that some line is indexed by, and its ``lines``."""
-    sizes = entries.groupBy("key").agg(F.count("*").alias("lines"), F.max("indexed").alias("used"))
-    shared = settle(sizes.where("lines > 1 AND used").drop("used"))
-    return salted_join(entries, shared.hint("shuffle_hash"), "key", spread_by="line_id")
+    """The entries that have company under a key that some line is indexed by, and its ``lines``.
+
+    Close lines share many keys. Of the keys that have the very same entries, one stands for all.
+    """
+    sizes = entries.groupBy("key").agg(
+        F.count("*").alias("lines"),
+        F.max("indexed").alias("used"),
+        F.min("line_id").alias("lowest"),
+        F.max("line_id").alias("highest"),
+        F.sum(F.shiftright(F.xxhash64("line_id", "indexed"), 32)).alias("checksum"),
+        F.bit_xor(F.xxhash64("line_id", "indexed").bitwiseAND(2**32 - 1)).alias("parity"),
+    )
+    alike = sizes.where("lowest < highest AND used").groupBy(sizes.drop("key").columns)
+    shared = settle(alike.agg(F.min("key").alias("key")).select("key", "lines"))
+    return salted_join(entries, shared.hint("shuffle_hash"), "key", spread_by="line_id").distinct()
 
 
-def _search_buckets(entries: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+def _search_buckets(entries: DataFrame, texts: DataFrame, budget: EditBudget) -> DataFrame:
     """Each line looks in its own tile, and then in ever more others until it has a match."""
     matched, seekers, searched = [], entries, 0
     while not matched or not seekers.isEmpty():
         reach = max(searched * _SEARCH_GROWTH, 1)
-        pairs = _candidate_pairs(seekers, entries, range(searched, reach), max_edits)
-        matched.append(settle(_verified_seekers(pairs, texts, max_edits)))
+        pairs = settle(_candidate_pairs(seekers, entries, range(searched, reach), budget))
+        # One match is enough, and most lines find it in the first candidate that they try.
+        one_each = pairs.groupBy("seeker_id").agg(F.min("other_id").alias("other_id"))
+        at_once = settle(_verified_seekers(one_each, texts, budget))
+        others = pairs.join(at_once.toDF("seeker_id"), "seeker_id", "left_anti")
+        matched.append(at_once.union(settle(_verified_seekers(others, texts, budget))))
         searched = reach
         seekers = seekers.where(F.col("tiles") > searched)
         seekers = settle(seekers.join(matched[-1], "line_id", "left_anti"))
@@ -129,43 +164,32 @@ def _search_buckets(entries: DataFrame, texts: DataFrame, max_edits: int) -> Dat
 
 
 def _candidate_pairs(
-    seekers: DataFrame, entries: DataFrame, steps: range, max_edits: int
+    seekers: DataFrame, entries: DataFrame, steps: range, budget: EditBudget
 ) -> DataFrame:
     """Each ``seeker_id`` with the ``other_id`` of likely lines, ``steps`` tiles from its own."""
     step = F.sequence(F.lit(steps.start), F.least(F.col("tiles"), F.lit(steps.stop)) - 1)
     visited = F.transform(step, lambda ahead: (F.col("tile") + ahead) % F.col("tiles"))
-    line = F.struct("line_id", "doc_id", "length", "indexed", "sketch")
+    line = F.struct("line_id", "place", "length", "indexed", "sketch")
     visits = seekers.select("key", F.explode(visited).alias("tile"), line.alias("seeker"))
     may_repeat = F.expr("""
-        seeker.line_id <> other.line_id AND seeker.doc_id >= other.doc_id
-        AND IF(seeker.length >= other.length, other.indexed, seeker.indexed)
+        IF(seeker.length >= other.length, seeker.indexed, other.indexed)
+        AND seeker.place > other.place
     """)
     gap = F.expr("abs(seeker.length - other.length)")
+    allowed = budget.of(F.greatest("seeker.length", "other.length"))
     sketches = F.col("seeker.sketch"), F.col("other.sketch")
-    likely = may_repeat & sketches_allow(*sketches, gap, max_edits)
+    likely = may_repeat & sketches_allow(*sketches, gap, allowed)
     met = visits.join(entries.select("key", "tile", line.alias("other")), ["key", "tile"])
     pairs = met.where(likely).selectExpr("seeker.line_id AS seeker_id", "other.line_id AS other_id")
     return pairs.distinct()
 
 
-def _verified_seekers(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+def _verified_seekers(pairs: DataFrame, texts: DataFrame, budget: EditBudget) -> DataFrame:
     for side in ("other", "seeker"):
-        lines = texts.select(F.col("line_id").alias(f"{side}_id"), F.struct("*").alias(side))
+        lines = texts.select(F.col("line_id").alias(f"{side}_id"), F.col("line").alias(side))
         pairs = pairs.join(lines, f"{side}_id")
-    distance = banded_distance(F.col("seeker.line"), F.col("other.line"), max_edits)
-    close = pairs.where((F.col("seeker.place") > F.col("other.place")) & distance.isNotNull())
-    return close.select("seeker.line_id").distinct()
-
-
-def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``line_id``, ``place`` and text, as ``line``, of the wanted lines."""
-    by_document = wanted.groupBy("place.doc").agg(
-        F.collect_list(F.struct("line_id", "place.line_no")).alias("wanted")
-    )
-    picked = F.transform("wanted", lambda one: one.withField("line", F.get("lines", one.line_no)))
-    found = _with_lines(docs.join(by_document.hint("shuffle_hash"), "doc"))
-    lines = found.select("doc", F.inline(picked)).distinct()
-    return lines.select("line_id", F.struct("doc", "line_no").alias("place"), "line")
+    close = pairs.where(are_close(F.col("seeker"), F.col("other"), budget))
+    return close.select(F.col("seeker_id").alias("line_id")).distinct()
 
 
 def _rebuild(docs: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ URL_RULES = (
     UrlRule(BLOCK, "com", "/de/"),
 )
 TRAINING_MIX = Recipe(cycle_weights((5, 2, 1)), total_share=1.5, max_epochs=2)
+LINE_ERROR_RATE = 0.05
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
 
@@ -57,7 +58,8 @@ def stored_tokens(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every document without the lines that repeat, or nearly repeat, an earlier one."""
-    return remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return remove_repeated_lines(docs, error_rate=LINE_ERROR_RATE)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

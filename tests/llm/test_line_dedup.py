@@ -3,8 +3,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewatch.llm import queries
-from lapsewatch.llm.edit_join import banded_distance
+from lapsewatch.llm import line_dedup, queries
+from lapsewatch.llm.edit_join import EditBudget, are_close, banded_distance
 from lapsewatch.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -17,13 +17,14 @@ from tests.llm.corpus import (
 )
 
 
-def removed_by_all_pairs(docs, max_edits, min_chars):
+def removed_by_all_pairs(docs, max_edits, min_chars, percent=0):
     lines = docs.selectExpr("doc_id", "posexplode(split(text, '\\n')) AS (line_no, line)")
     lines = lines.where("trim(line) <> ''").withColumn("n", F.length("line"))
+    allowed = f"int(greatest({max_edits}, greatest(a.n, b.n) * {percent} div 100))"
     close = f"""
-        (a.doc_id, a.line_no) > (b.doc_id, b.line_no) AND abs(a.n - b.n) <= {max_edits}
+        (a.doc_id, a.line_no) > (b.doc_id, b.line_no) AND abs(a.n - b.n) <= {allowed}
         AND (a.line = b.line
-             OR least(a.n, b.n) >= {min_chars} AND levenshtein(a.line, b.line, {max_edits}) >= 0)
+             OR least(a.n, b.n) >= {min_chars} AND levenshtein(a.line, b.line, {allowed}) >= 0)
     """
     later = lines.alias("a").join(lines.alias("b"), F.expr(close), "left_semi")
     return sorted(map(tuple, later.select("doc_id", "line_no").collect()))
@@ -56,9 +57,48 @@ def test_the_join_equals_a_comparison_of_all_pairs(spark, max_edits, bucket_line
     assert removed_lines(result) == removed_by_all_pairs(docs, max_edits, 6)
 
 
+def test_closeness_equals_the_full_table(spark):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("ab😀", k=draw.randrange(50))) for _ in range(800)]
+    pairs = [(text, edited(text, draw.randrange(16), draw, "ab😀")) for text in texts]
+    table = spark.createDataFrame(pairs, "a string, b string")
+    found = table.select(are_close(F.col("a"), F.col("b"), EditBudget(2, 0.2))).collect()
+    expected = [edit_costs(a, b)[-1] <= max(2, len(a) // 5, len(b) // 5) for a, b in pairs]
+    assert [row[0] for row in found] == expected
+
+
+def test_a_budget_that_grows_with_the_length_loses_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_PASS_CHARS", 500_000)
+    draw, lines = random.Random(0), []
+    for length in [*range(15, 700), 1023, 1024, 3000]:
+        line = changed = prose(length, length)[:length]
+        # Evenly spread edits leave the fewest segments whole, and shift them the furthest.
+        edits = max(2, length // 20) + draw.choice([0, 0, 1])
+        added, dropped = draw.choice([(1, 0), (0, 1), (1, 1)])
+        step = min(draw.randint(14, 19), length // edits)
+        places = [n // 2 * step if n % 2 else length - 1 - n // 2 * step for n in range(edits)]
+        for at in sorted(places, reverse=True):
+            changed = changed[:at] + "😀" * added + changed[at + dropped :]
+        lines += [line, changed]
+    lines += [f"{prose(1, 25)} {prose(seed, 3)}" for seed in range(150)]
+    lines += ["ab" * count for count in (200, 209, 230)]
+    draw.shuffle(lines)
+    docs = documents(spark, [(at, "\n".join(lines[at : at + 5])) for at in range(0, len(lines), 5)])
+    result = remove_repeated_lines(docs, error_rate=0.05)
+    assert removed_lines(result) == removed_by_all_pairs(docs, 2, 20, percent=5)
+
+
+def test_the_job_removes_a_line_with_a_changed_word(spark, tmp_path):
+    line = prose(1, 100)[:300]
+    rows = [(1, line), (2, f"{line[:90]}{'#' * 15}{line[105:]}"), (3, "%" * 16 + line[16:])]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert removed_lines(queries.unrepeated_lines(spark, str(tmp_path))) == [(2, 0)]
+
+
 def test_the_job_equals_a_comparison_of_all_pairs(spark, data_root):
     folder = str(data_root / "sf0.001")
-    expected = removed_by_all_pairs(queries.read_corpus_table(spark, folder, "documents"), 2, 20)
+    docs = queries.read_corpus_table(spark, folder, "documents")
+    expected = removed_by_all_pairs(docs, 2, 20, percent=5)
     assert removed_lines(queries.unrepeated_lines(spark, folder)) == expected and expected
 
 
