@@ -1,5 +1,6 @@
 """The rules of a table definition, applied to whole tables: types, checks, keys and cascades."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.raw_values import is_decimal, read_as
 from lapsewatch.functions.text import strip_accents
-from lapsewatch.operators.skew import salted_join
+from lapsewatch.operators.skew import HotKeys, find_hot_keys, salted_join
 from lapsewatch.sources.scratch import stage
 from lapsewatch.sources.tables import Field, Table
 
+_VALUES_PER_TASK = 500_000
+
 
 class BillingTables(NamedTuple):
     """The three tables that foreign keys tie together."""
@@ -68,14 +71,17 @@ def column_violations(rows: DataFrame, table: Table, key: str = "row_no") -> Dat
 
 def duplicate_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values that more than one row holds in one of ``columns``, ignoring case and nulls."""
-    return _value_counts(rows, columns).where("n > 1")
+    return _value_counts(rows, columns, rows.count()).where("n > 1")
 
 
 def accent_insensitive_duplicates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values of ``columns`` that have several spellings which differ only by accents."""
+    size = rows.count()
+    folded = strip_accents(F.col("key_value")).alias("folded")
+    spellings = _value_counts(rows, columns, size).select("column_name", folded, "n")
     return (
-        _value_counts(rows, columns)
-        .groupBy("column_name", strip_accents(F.col("key_value")).alias("folded"))
+        _in_bounded_tasks(spellings, size * len(columns), "column_name", "folded")
+        .groupBy("column_name", "folded")
         .agg(F.sum("n").alias("n"), F.count("*").alias("spellings"))
         .where("spellings > 1")
     )
@@ -132,12 +138,31 @@ def _broken_rule(field: Field, found_type: str) -> Column:
     return rule
 
 
-def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _value_counts(rows: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
+    """How often each value of ``columns`` occurs among the ``size`` rows.
+
+    Nearly all values of a key are distinct, so counting them before the shuffle would hold a whole
+    input split in memory and save nothing. Only hot values are counted there.
+    """
     types = dict(rows.dtypes)
 
     def counts(name: str) -> DataFrame:
         key = F.lower(name) if types[name] == "string" else F.col(name)
-        grouped = rows.where(F.isnotnull(name)).groupBy(key.alias("key")).count()
+        keys = rows.where(F.isnotnull(name)).select(key.alias("key"))
+        is_hot = (find_hot_keys(keys, "key") if size > _VALUES_PER_TASK else HotKeys()).holds("key")
+        parts = keys.where(is_hot), _in_bounded_tasks(keys.where(~is_hot), size, "key")
+        grouped = reduce(DataFrame.union, (part.groupBy("key").count() for part in parts))
         return grouped.selectExpr(f"'{name}' column_name", "string(key) key_value", "count AS n")
 
     return reduce(DataFrame.unionByName, map(counts, columns))
+
+
+def _in_bounded_tasks(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """Deal up to ``size`` rows by ``keys`` over enough tasks for each to group its share in memory.
+
+    Spark sizes tasks by shuffled bytes, of which a short key takes far fewer than in a hash table.
+    """
+    if size <= _VALUES_PER_TASK:
+        return rows
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(partitions, math.ceil(size / _VALUES_PER_TASK)), *keys)

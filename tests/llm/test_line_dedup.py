@@ -1,10 +1,12 @@
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.llm import line_dedup, queries
 from lapsewatch.llm.edit_join import EditBudget, are_close, banded_distance
+from lapsewatch.llm.frames import settle
 from lapsewatch.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -15,6 +17,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
+from tests.support import Stop
 
 
 def removed_by_all_pairs(docs, max_edits, min_chars, percent=0):
@@ -88,6 +91,52 @@ def test_a_budget_that_grows_with_the_length_loses_no_pair(spark, monkeypatch):
     assert removed_lines(result) == removed_by_all_pairs(docs, 2, 20, percent=5)
 
 
+def test_keys_are_not_shuffled_before_they_have_company(spark, monkeypatch, capsys):
+    def explain_first_keys(rows):
+        if "key" not in rows.columns:
+            return settle(rows)
+        rows.explain()
+        raise Stop
+
+    monkeypatch.setattr(line_dedup, "settle", explain_first_keys)
+    with pytest.raises(Stop):
+        remove_repeated_lines(documents(spark, [(1, prose(1, 100))]), error_rate=0.05)
+    below_the_join = capsys.readouterr().out.rpartition("Join")[2]
+    assert set(re.findall(r"hashpartitioning\((.*)#\w+, \d+\)", below_the_join)) == {"zone"}
+
+
+def test_zones_too_large_for_a_task_lose_no_pair_and_none_is_verified_twice(spark, monkeypatch):
+    verify, verified = line_dedup._verified_seekers, []
+
+    def record(pairs, *arguments):
+        verified.extend(pairs.select("seeker_id", "other_id").collect())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_verified_seekers", record)
+    monkeypatch.setattr(line_dedup, "_ZONE_SEGMENTS", 20)
+    draw = random.Random(0)
+    originals = [prose(length, length)[:length] for length in range(20, 900, 7)]
+    lines = [edited(line, len(line) // 20 + draw.randrange(2), draw) for line in originals]
+    lines += originals + [f"{prose(seed, 12)[:30]}{'-' * 400}" for seed in range(60)]
+    draw.shuffle(lines)
+    docs = documents(spark, enumerate(lines))
+    result = remove_repeated_lines(docs, error_rate=0.05)
+    assert removed_lines(result) == removed_by_all_pairs(docs, 2, 20, percent=5)
+    assert verified and len(verified) == len(set(verified))
+
+
+def test_closeness_of_long_strings_equals_their_full_distance(spark):
+    draw = random.Random(0)
+    texts = [prose(seed, draw.randrange(80, 250)) for seed in range(100)] + ["ab😀" * 300] * 10
+    pairs = [(text, edited(text, len(text) // 20 + draw.randint(-9, 9), draw)) for text in texts]
+    pairs += [(text, f"!{text[:200]}{text[230:]}?") for text in texts[:30]] + [texts[:2]]
+    table = spark.createDataFrame(pairs, "a string, b string").select(
+        are_close(F.col("a"), F.col("b"), EditBudget(2, 0.05)),
+        F.expr("levenshtein(a, b) <= greatest(length(a), length(b)) div 20"),
+    )
+    assert set(map(tuple, table.collect())) == {(True, True), (False, False)}
+
+
 def test_the_job_removes_a_line_with_a_changed_word(spark, tmp_path):
     line = prose(1, 100)[:300]
     rows = [(1, line), (2, f"{line[:90]}{'#' * 15}{line[105:]}"), (3, "%" * 16 + line[16:])]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lapsewatch.operators import jobs, sequences
+from lapsewatch.operators import integrity, jobs, sequences
 from lapsewatch.operators.sequences import last_before, number_rows, sum_before
 from lapsewatch.operators.skew import find_hot_keys, salted_join
 from lapsewatch.queries import operations, operations_sql
@@ -99,3 +99,19 @@ def test_runs_too_many_to_broadcast_are_joined(spark, awkward_dir, monkeypatch):
     with settings(spark, PLAIN_SHUFFLES):
         missed = operations.missed_reminders(spark, awkward_dir)
         assert_matches_sql(missed, awkward_dir, operations_sql.MISSED_REMINDERS_SQL)
+
+
+def test_a_task_counts_a_bounded_number_of_key_values(spark, monkeypatch):
+    monkeypatch.setattr(integrity, "_VALUES_PER_TASK", 2000)
+    rows = spark.range(30_000).selectExpr("IF(id < 20000, id div 2, IF(id < 29000, -1, NULL)) id")
+    found = integrity.duplicate_keys(rows, ["id"])
+    assert bag(found) == bag([("id", "-1", 9000), *(("id", str(n), 2) for n in range(10_000))])
+    assert largest_share(found) * 10_001 <= 2000
+
+
+def test_a_task_folds_a_bounded_number_of_spellings(spark, monkeypatch):
+    monkeypatch.setattr(integrity, "_VALUES_PER_TASK", 2000)
+    name = "IF(id < 20000, IF(id % 2 = 0, 'e', 'É') || (id div 2), 'E0') AS name"
+    found = integrity.accent_insensitive_duplicates(spark.range(30_000).selectExpr(name), ["name"])
+    assert bag(found) == bag(("name", f"e{n}", 2 if n else 10_002, 2) for n in range(10_000))
+    assert largest_share(found) * 10_000 <= 2000
