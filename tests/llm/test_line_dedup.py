@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,6 +138,72 @@ def test_closeness_of_long_strings_equals_their_full_distance(spark):
     assert set(map(tuple, table.collect())) == {(True, True), (False, False)}
 
 
+@pytest.mark.parametrize("percent", [5, 25])
+def test_closeness_is_exact_at_the_edge_of_the_budget(spark, percent):
+    draw, pairs = random.Random(percent), []
+    for length in [*range(60, 400, 17), 1300, 1500]:
+        most = length * percent // 100
+        scripts = prose(length, length), prose(length, length, "日本😀𝔘éa"), "ab" * length
+        for text, edits in product([text[:length] for text in scripts], (most, most + 1)):
+            spread = re.sub(f"(.{{{length // edits - 1}}}).", r"\1#", text, count=edits)
+            moved = text[edits // 2 :] + "#" * (edits - edits // 2)
+            others = text[edits:], text[:-edits], spread, moved, edited(text, edits, draw)
+            pairs += [pair for other in others for pair in ((text, other), (other, text))]
+    table = spark.createDataFrame(pairs, "a string, b string").select(
+        are_close(F.col("a"), F.col("b"), EditBudget(2, percent / 100)),
+        F.expr(f"levenshtein(a, b) <= greatest(length(a), length(b)) * {percent} div 100"),
+    )
+    assert set(map(tuple, table.collect())) == {(True, True), (False, False)}
+
+
+def test_lines_that_their_sketches_rule_out_are_not_shuffled_for_verifying(spark, monkeypatch):
+    verify, shuffled = line_dedup._verified_seekers, set()
+
+    def record(pairs, texts, budget):
+        shuffled.update(row.line for row in texts.collect())
+        return verify(pairs, texts, budget)
+
+    monkeypatch.setattr(line_dedup, "_verified_seekers", record)
+    lines = [f"{prose(0, 10)} {prose(seed, 100)}"[:300] for seed in range(1, 11)]
+    lines.append(f"{lines[0][:-5]}#####")
+    result = remove_repeated_lines(documents(spark, enumerate(lines)), error_rate=0.05)
+    assert removed_lines(result) == [(10, 0)]
+    assert shuffled == {lines[0], lines[10]}
+
+
+def test_variants_of_one_line_are_searched_in_few_crowded_buckets(spark, monkeypatch):
+    search, crowded = line_dedup._search_buckets, []
+
+    def record(entries, *arguments):
+        crowded.append(entries.where("tiles > 1").count())
+        return search(entries, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_search_buckets", record)
+    draw = random.Random(0)
+    lines = [edited(prose(1, 200)[:600], draw.randrange(10, 25), draw) for _ in range(120)]
+    docs = documents(spark, enumerate(lines))
+    result = remove_repeated_lines(docs, error_rate=0.05)
+    assert removed_lines(result) == removed_by_all_pairs(docs, 2, 20, percent=5)
+    assert 0 < crowded[0] < 30 * len(lines)
+
+
+def test_a_pair_is_found_whichever_line_is_ahead_at_its_last_whole_segment(spark):
+    draw, lines = random.Random(0), []
+    for seed, length in enumerate([40, 64, 80, 96, 128, 160, 224, 320] * 100):
+        line = changed = prose(seed, length)[:length]
+        edits = length // 20
+        width = int(length / (length / 20 + 1))
+        middles = [n // 2 * width + width // 2 for n in range(edits + 1)]
+        places = [length - 1 - at if n % 2 else at for n, at in enumerate(middles)]
+        kinds = draw.choices([(1, 0), (0, 1), (1, 1)], k=2)
+        for at in sorted(draw.sample(places, edits), reverse=True):
+            added, dropped = kinds[at < length // 2]
+            changed = changed[:at] + "#" * added + changed[at + dropped :]
+        lines += draw.sample([line, changed], 2)
+    result = remove_repeated_lines(documents(spark, enumerate(lines)), error_rate=0.05)
+    assert removed_lines(result) == [(at, 0) for at in range(1, len(lines), 2)]
+
+
 def test_the_job_removes_a_line_with_a_changed_word(spark, tmp_path):
     line = prose(1, 100)[:300]
     rows = [(1, line), (2, f"{line[:90]}{'#' * 15}{line[105:]}"), (3, "%" * 16 + line[16:])]
