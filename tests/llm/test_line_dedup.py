@@ -187,6 +187,28 @@ def test_variants_of_one_line_are_searched_in_few_crowded_buckets(spark, monkeyp
     assert 0 < crowded[0] < 30 * len(lines)
 
 
+def test_variants_without_a_match_are_not_paired_anew_in_each_bucket(spark, monkeypatch):
+    draw, lines = random.Random(0), []
+    for _ in range(200):
+        words = prose(1, 70).split()
+        for at in draw.sample(range(len(words)), draw.randint(1, 5)):
+            words[at] = "".join(draw.choices("QWXYZ", k=len(words[at])))
+        lines.append(" ".join(words))
+    docs = documents(spark, enumerate(lines))
+    distinct, listed = type(docs).distinct, []
+
+    def record(rows):
+        if "other_id" in rows.columns:
+            listed.extend(rows.collect())
+        return distinct(rows)
+
+    monkeypatch.setattr(type(docs), "distinct", record)
+    removed = removed_lines(remove_repeated_lines(docs, error_rate=0.05))
+    assert removed == removed_by_all_pairs(docs, 2, 20, percent=5)
+    assert 20 < len(removed) < 180
+    assert 0 < len(listed) < 1.5 * len(set(listed))
+
+
 def test_a_pair_is_found_whichever_line_is_ahead_at_its_last_whole_segment(spark):
     draw, lines = random.Random(0), []
     for seed, length in enumerate([40, 64, 80, 96, 128, 160, 224, 320] * 100):
