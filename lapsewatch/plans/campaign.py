mailing_ledger: stop repeating work within a start

Symptom: Every start of the mailing read the whole subscriber table three times and built its audit events twice.
Evidence: On 592,800 subscribers, 15 table scans made up 8.9 of the 10.9 million rows read, and the audit log and the summary ran the same joins.
Fix: Stage the due subscribers once for the queue and the write-back, keep the published table when a rerun cannot change it, and sum the summary from the stored log.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 598 -> 718 s, shuffle 0.27 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.69 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 1583 -> 1656 s, shuffle 3.13 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 25.27 -> 15.74 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 588 -> 678 s, shuffle 0.27 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.69 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -91,12 +91,9 @@ def book_run(
     if log.exists(as_of=as_of):
         purchases = log.read(~F.col("seq").isin(1, CLOSING_SEQ), as_of=as_of)
         events = events.unionByName(purchases).distinct()
-    summary = with_clock(logged_totals(events, campaign.unit_cost), as_of)
-    stored, _ = run_together(
-        warehouse.spark,
-        lambda: log.write(events, run_day=run_clock(as_of).date(), as_of=as_of),
-        lambda: warehouse.run_summaries.write(summary, as_of=as_of),
-    )
+    stored = log.write(events, run_day=run_clock(as_of).date(), as_of=as_of)
+    summary = with_clock(logged_totals(stored, campaign.unit_cost), as_of)
+    warehouse.run_summaries.write(summary, as_of=as_of)
     return stored
 
 
@@ -107,15 +104,19 @@ def write_back(
     campaign: Campaign,
     warehouse: Warehouse,
     label: str = "",
+    candidates: DataFrame | None = None,
 ) -> DataFrame:
     """Publish the subscribers with the verdicts that the runs at ``clocks`` were charged for.
 
     Only unchecked due subscribers can change. The rest of the table is copied without a shuffle.
+    ``candidates`` is a staged part of the table with everyone who is due at ``clocks``. It spares
+    the second pass that would look for them.
     """
+    candidates = subscribers if candidates is None else candidates
     verdicts = outcomes.where("charged").selectExpr("email", "sendable AS verdict").distinct()
     due = reduce(or_, (is_due(F.col("validts"), as_of, campaign.lead_days) for as_of in clocks))
     may_change = due.eqNullSafe(True) & ~F.col("checked")
-    changed = apply_verdicts(subscribers.where(may_change), verdicts, on="email")
+    changed = apply_verdicts(candidates.where(may_change), verdicts, on="email")
     updated = subscribers.where(~may_change).unionByName(changed)
     return warehouse.table(SUBSCRIBERS).write(updated, label=label)
 

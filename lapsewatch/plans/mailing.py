@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.expiry import DAY
+from lapsewatch.operators.audience import due_subscribers
 from lapsewatch.operators.jobs import progress
 from lapsewatch.operators.outcomes import with_clock
 from lapsewatch.plans.campaign import Campaign, book_run, write_back
 from lapsewatch.plans.queueing import enqueue_due_jobs
+from lapsewatch.sources.scratch import stage_and_measure
 from lapsewatch.sources.tables import SUBSCRIBERS
 from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.streaming.worker import QueueWorker
@@ -27,14 +29,24 @@ def send_and_report(
     run is not ``finished``, and the next start asks again. Verdicts, audit log and summary are
     stored for this run and for any earlier one whose open jobs were decided meanwhile.
     ``spent_total`` is the booked spend of all runs.
+
+    ``subscribers`` is read once to find those who are due, and once to publish it with their
+    verdicts. If it is the published table and nobody can get a verdict, that version stays.
     """
-    queued = enqueue_due_jobs(subscribers, as_of, warehouse, campaign.lead_days)
+    due, (unchecked,) = stage_and_measure(
+        due_subscribers(subscribers, as_of, campaign.lead_days).select(*subscribers.columns),
+        F.count_if(~F.col("checked")),
+    )
+    queued = enqueue_due_jobs(due, as_of, warehouse, campaign.lead_days)
     worker = QueueWorker(warehouse.queue.path, campaign, warehouse)
     worker.work_off()
 
-    clocks = [*_runs_to_rebook(worker, as_of), as_of]
-    outcomes = worker.outcomes.read(F.col("as_of").isin(clocks))
-    write_back(subscribers, outcomes, clocks, campaign, warehouse)
+    other_runs = _runs_to_rebook(worker, as_of)
+    clocks = [*other_runs, as_of]
+    if other_runs or unchecked or not _is_published(subscribers, warehouse):
+        outcomes = worker.outcomes.read(F.col("as_of").isin(clocks))
+        candidates = subscribers if other_runs else due
+        write_back(subscribers, outcomes, clocks, campaign, warehouse, candidates=candidates)
     for clock in clocks:
         book_run(_first_to_pay(worker, clock), clock, campaign, warehouse)
 
@@ -66,6 +78,14 @@ def mailing_ledger(
     return reduce(DataFrame.union, reports)
 
 
+def _is_published(subscribers: DataFrame, warehouse: Warehouse) -> bool:
+    """Whether ``subscribers`` is a plain read of the warehouse's current version of the table."""
+    table = warehouse.table(SUBSCRIBERS)
+    # The warehouse's read ends in a projection, which a direct read of the same folder lacks.
+    plans = subscribers, subscribers.select("*")
+    return table.exists() and any(map(table.read().sameSemantics, plans))
+
+
 def _runs_to_rebook(worker: QueueWorker, as_of: int) -> list[int]:
     """The other runs whose stored summary lags behind the worker. Both have one row per run."""
     others = worker.totals.read(F.col("as_of") != as_of)
