@@ -15,7 +15,7 @@ from lapsewatch.session import run_together
 from lapsewatch.sources import files
 from lapsewatch.sources.buckets import buckets_of, covering, in_buckets
 from lapsewatch.sources.readers import stream_files
-from lapsewatch.sources.scratch import stage_and_measure
+from lapsewatch.sources.scratch import pin_and_measure, stage, stage_and_measure
 from lapsewatch.sources.stores import Ledger, UpsertTable
 from lapsewatch.sources.tables import JOB_QUEUE
 from lapsewatch.sources.warehouse import Warehouse
@@ -76,7 +76,9 @@ class QueueWorker:
             return
         runs = covering("as_of", clocks)
         same_jobs, same_subscribers = runs & in_buckets(job_buckets), runs & in_buckets(id_buckets)
-        settled, (undecided, corrupt) = stage_and_measure(
+        # Pinning keeps the partitions. Read from Parquet, far more of these narrow rows would
+        # come to each of the tasks that sort them below.
+        settled, (undecided, corrupt) = pin_and_measure(
             self._settle(jobs), F.count_if(~F.col("decided")), F.count_if("corrupt")
         )
 
@@ -87,9 +89,9 @@ class QueueWorker:
             lambda: outbox.append_missing(messages, messages.columns, same_subscribers),
         ]
         if undecided:
-            writes.append(lambda: self.waiting.append(settled.where("NOT decided")))
+            writes.append(lambda: self._keep_waiting(jobs, settled))
         if corrupt:
-            unusable = settled.where("corrupt")
+            unusable = jobs.where("corrupt")
             writes.append(lambda: self.quarantine.append_missing(unusable, _JOB_KEY, same_jobs))
         run_together(spark, *writes)
 
@@ -102,9 +104,18 @@ class QueueWorker:
 
     def _settle(self, jobs: DataFrame) -> DataFrame:
         verdicts = buy_verdicts(needs_validation(jobs), self.campaign.validator, self.warehouse)
-        outcomes = decide(salted_join(jobs, verdicts, "email", "left", spread_by="job_no"))
+        # The payloads stay out of this join, since only waiting and corrupt jobs need them again.
+        fields = jobs.select(*_JOB_KEY, "id", "username", "email", "checked", "valid", "corrupt")
+        outcomes = decide(salted_join(fields, verdicts, "email", "left", spread_by="job_no"))
         return outcomes.withColumn("decided", F.expr("corrupt OR checked OR charged"))
 
+    def _keep_waiting(self, jobs: DataFrame, settled: DataFrame) -> None:
+        # Staging gives the join the true size of the list, which is short unless in an outage.
+        unanswered = stage(settled.where("NOT decided").select("email").distinct())
+        unchecked = jobs.where("NOT checked")
+        waiting = salted_join(unchecked, unanswered, "email", "left_semi", spread_by="job_no")
+        self.waiting.append(waiting)
+
     def _extend_trail(self, settled: DataFrame, same_jobs: Column) -> None:
         digest = message_digest(*self.campaign.message_columns())
         events = job_events(settled).withColumns(

@@ -1,9 +1,12 @@
-"""What the queued mailing stores, and how much it reads for that.
+"""What the queued mailing stores, and how much it reads and shuffles for that.
 
-The names and addresses are made up for the tests.
+The names, addresses and payloads, damaged ones included, are made up for the tests.
 """
 
 import json
+import random
+
+import pytest
 
 from lapsewatch.functions.expiry import DAY
 from lapsewatch.plans.campaign import Campaign, book_run
@@ -13,12 +16,15 @@ from lapsewatch.queries import reminders
 from lapsewatch.services import Service
 from lapsewatch.sources.readers import read_table
 from lapsewatch.sources.scratch import stage
-from lapsewatch.sources.tables import SUBSCRIBERS
-from tests.support import bag, frame, write_tables
+from lapsewatch.sources.tables import JOB_QUEUE, SUBSCRIBERS
+from lapsewatch.streaming.worker import QueueWorker
+from tests.awkward_rows import payload
+from tests.support import add_file, bag, frame, settings, write_tables
 from tests.test_batch_cost import event_log
 from tests.test_streams import unreachable
 
 ACCEPTING = Campaign(Service(lambda email: True))
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def subscriber(row_id, validts=NOW + 1, checked=False, email="{}@x"):
@@ -99,3 +105,51 @@ def test_nulls_repeated_ids_and_shared_addresses_are_all_kept(spark, warehouse,
     assert bag(warehouse.table(SUBSCRIBERS).read()) == bag([*map(accepted, bought), *untouched])
     messages = warehouse.worker_outbox.read().select("id", "recipient")
     assert bag(messages) == bag([(1, "1@x"), (2, "1@x")])
+
+
+def test_a_new_run_is_not_shuffled_against_unrelated_runs(spark, warehouse, tmp_path):
+    later = NOW + 10 * DAY
+    rows = [subscriber(n, later + 1 if n else NOW + 1, checked=True) for n in range(1001)]
+    subscribers = frame(spark, SUBSCRIBERS, rows)
+    send_and_report(subscribers, NOW, ACCEPTING, warehouse)
+    with settings(spark, NO_BROADCASTS), event_log(spark, tmp_path / "log") as log:
+        report = send_and_report(subscribers, later, ACCEPTING, warehouse)
+    assert rows_shuffled(log) // 1000 == 1
+    assert report.first() == (later, 1000, 1000, 0, 0, 0, 100, True)
+
+
+def test_payloads_are_shuffled_once(spark, warehouse, tmp_path):
+    noise = random.Random(1).randbytes
+    jobs = [(n, NOW, None, payload(subscriber(n), note=noise(5000).hex())) for n in range(100)]
+    worker = QueueWorker(add_file(tmp_path, JOB_QUEUE, jobs), ACCEPTING, warehouse)
+    with settings(spark, NO_BROADCASTS), event_log(spark, tmp_path / "log") as log:
+        worker.work_off()
+    shuffled = task_total(log, "Shuffle Write Metrics", "Shuffle Bytes Written")
+    assert shuffled < 1.5 * sum(len(job[3]) for job in jobs)
+    assert worker.grand_totals().first() == (100, 100, 100, 0)
+
+
+@pytest.mark.parametrize("joins", [{}, NO_BROADCASTS])
+def test_waiting_and_corrupt_jobs_keep_their_payloads(spark, warehouse, tmp_path, joins):
+    def time_out_on_one(email):
+        if email == "1@x":
+            raise TimeoutError("no answer")
+        return True
+
+    waiting = [
+        (1, NOW, None, payload(subscriber(1), note="kept")),
+        (2, NOW, None, payload(subscriber(2, email="1@x"))),
+        (None, NOW, None, payload(subscriber(1))),
+    ]
+    decided = [
+        (1, NOW, None, payload(subscriber(3))),
+        (4, NOW, None, payload(subscriber(4, checked=True, email="1@x"))),
+    ]
+    corrupt = [(5, NOW, None, None), (6, NOW, None, ""), (7, NOW, None, "{")]
+    queue = add_file(tmp_path, JOB_QUEUE, 2 * (waiting + decided + corrupt))
+    worker = QueueWorker(queue, Campaign(Service(time_out_on_one)), warehouse)
+    with settings(spark, joins):
+        worker.work_off()
+    assert bag(worker.waiting.read()) == bag(waiting)
+    assert bag(worker.quarantine.read()) == bag(corrupt)
+    assert worker.grand_totals().first() == (2, 1, 1, 3)
