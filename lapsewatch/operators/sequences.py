job_traces: shuffle the log lines once

Symptom: Tracing jobs shuffled 49 MB for 15 MB of logs.
Evidence: The lines moved twice: 22 MB to drop copies that change none of a job's figures, and 27 MB to order them, with each opening line's fields sent double.
Fix: Partition the lines by file once and build the opening record afterwards. Copies are merged beforehand only when a sample shows a flood of one line.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 214 -> 197 s, shuffle 0.56 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 218 -> 104 MB; at 6 GB of input CPU 627 -> 468 s, shuffle 3.33 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 570 -> 149 MB; with hot keys, at 1 GB of input CPU 175 -> 200 s, shuffle 0.56 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 218 -> 104 MB.

@@ -64,11 +64,12 @@ def last_before(
     value: Column,
     name: str,
     shaped_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add the latest non-null ``value`` among the earlier rows of the same ``key``.
 
     ``shaped_like`` is a cheaper table with about the same keys and order values, from which to
-    choose the cuts.
+    choose the cuts. Exact copies of a row may occur, and come one after the other.
     """
     return _fold_before(
         rows,
@@ -80,6 +81,7 @@ def last_before(
         summary=F.max_by(value, F.when(value.isNotNull(), F.col(order))),
         merge=F.coalesce,
         shaped_like=rows if shaped_like is None else shaped_like,
+        hot=hot,
     )
 
 

@@ -37,6 +37,10 @@ def test_payloads_and_times_are_parsed_once_per_row(plan_of):
     assert plan.count("unix_seconds(") == 1
 
 
+def test_job_traces_shuffle_the_lines_once(plan_of):
+    assert plan_of(operations.job_traces).count("Exchange") == 1
+
+
 def test_a_large_domain_is_cut_to_its_sample_before_the_shuffle(plan_of):
     plan = plan_of(mailing_list.sample_unchecked_addresses)
     assert re.search(r"WindowGroupLimit .*Partial", plan)

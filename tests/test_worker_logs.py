@@ -2,10 +2,15 @@
 
 from pathlib import Path
 
+import pytest
+
 from lapsewatch.queries import operations
-from lapsewatch.queries.operations_sql import PARSE_WORKER_LOGS_SQL
+from lapsewatch.queries.operations_sql import JOB_TRACES_SQL, PARSE_WORKER_LOGS_SQL
 from lapsewatch.sources.log_files import read_log_files
-from tests.support import assert_matches_sql, bag, settings
+from lapsewatch.sources.tables import WORKER_LOGS
+from tests.support import assert_matches_sql, bag, settings, write_tables
+from tests.test_batch_cost import event_log
+from tests.test_mailing import rows_shuffled
 
 MIDNIGHT = 1_703_980_800
 LOG = """\
@@ -37,6 +42,28 @@ def test_jobs_are_traced_from_plain_log_files(spark, tmp_path):
     )
 
 
+def log_rows(name, repeats=1):
+    return [(name, *line) for line in enumerate(LOG.splitlines() * repeats, 1)]
+
+
+def test_copies_and_nulls_leave_the_traces_as_they_are(spark, tmp_path):
+    odd = [("a.log", 14, None), ("b.log", 1, None), ("b.log", 2, "31.12.2023 00:00:35 | #1 done")]
+    rows = 2 * (log_rows("a.log") + log_rows(None) + odd)
+    traces = operations.job_traces(spark, write_tables(tmp_path, {WORKER_LOGS: rows[::-1]}))
+    jobs = [(2, 34, True, "sent"), (9, 0, False, "skipped"), (11, None, False, "lost")]
+    expected = [(name, *job) for name in ("a.log", None) for job in jobs]
+    assert bag(traces.drop("id", "started_at")) == bag(expected)
+
+
+@pytest.mark.parametrize("flood", [0, 50_000])
+def test_copies_in_a_large_file_count_once(spark, tmp_path, flood):
+    rows = 2 * log_rows("a.log", repeats=300) + log_rows("b.log")
+    data_dir = write_tables(tmp_path / "input", {WORKER_LOGS: rows + flood * [rows[1]]})
+    with event_log(spark, tmp_path / "events") as log:
+        assert_matches_sql(operations.job_traces(spark, data_dir), data_dir, JOB_TRACES_SQL)
+    assert rows_shuffled(log) < (2 if flood else 1) * len(rows)
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     logs = {"a.log": [f"line {n} {'ж' * (n % 9)}" for n in range(900)], "b.log": ["", "only"]}
     for name, lines in {**logs, "notes.txt": ["no log"]}.items():
